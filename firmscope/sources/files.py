@@ -1,0 +1,72 @@
+"""Paths on any file system that Spark can reach, and all-or-nothing publishing."""
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the fully qualified path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Raise ``ValueError`` if the output is an input, holds one or lies inside one."""
+    target = locate(spark, output)[1].toString().rstrip("/") + "/"
+    for path in inputs:
+        source = locate(spark, path)[1].toString().rstrip("/") + "/"
+        if source.startswith(target) or target.startswith(source):
+            raise ValueError(f"output {output} overlaps input {path}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to, and rename it to ``path`` once the block has finished.
+
+    Readers see the output whole or not at all, so its existence tells a restarted job that the
+    step is done. An existing ``path`` is never replaced.
+    """
+    system, target = locate(spark, path)
+    if system.exists(target):
+        raise FileExistsError(f"{path} already exists")
+    pending = f"{target.getParent().toString()}/_pending-{uuid4().hex}"
+    yield pending
+    if system.exists(target) or not system.rename(locate(spark, pending)[1], target):
+        raise OSError(f"could not publish {pending} as {path}")
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small UTF-8 document as one file."""
+    with publishing(spark, path) as pending:
+        system, location = locate(spark, pending)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()

@@ -1,0 +1,60 @@
+"""Intermediate results on shared storage, where they survive the loss of an executor."""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmscope.sources.files import locate
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmscope-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one. It lasts until the application exits."""
+    folder = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid4().hex}"
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and continue from the stored rows.
+
+    A Parquet table cuts the lineage as a checkpoint does. It also lets later steps prune
+    columns, and lets Spark choose joins by its true size instead of an inherited estimate.
+    """
+    return _store(df, scratch_folder(df.sparkSession), df.sparkSession)
+
+
+@contextmanager
+def held_briefly(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless job leaves nothing behind."""
+    folder = scratch_folder(spark)
+    try:
+        yield _store(df, folder, spark)
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
+def _store(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")

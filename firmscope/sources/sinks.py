@@ -1,0 +1,40 @@
+"""Writing Parquet tables and CSV exports. Each writer returns the rows as they were stored."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from firmscope.sources.files import publishing
+
+# UTF-8 with ';' between fields and doubled inner quotes, as Brazilian spreadsheets expect.
+CSV_DIALECT = {
+    "header": True,
+    "sep": ";",
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_registry(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish rows as a new Parquet folder. An existing path, such as an input, is refused."""
+    with publishing(df.sparkSession, path) as pending:
+        df.write.parquet(pending, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Publish rows as a new folder of CSV files, each with a header, written in parallel."""
+    with publishing(df.sparkSession, path) as pending:
+        df.write.csv(pending, emptyValue="", **CSV_DIALECT)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV in the export dialect; without a schema every field is text.
+
+    Quoted fields may span lines. Empty fields are null.
+    """
+    return spark.read.csv(path, schema=schema, multiLine=True, **CSV_DIALECT)

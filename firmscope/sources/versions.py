@@ -1,0 +1,47 @@
+"""A table that is replaced as a whole while its earlier versions stay readable."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmscope.sources.files import list_names
+from firmscope.sources.sinks import write_registry
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A folder of Parquet tables named ``<number>-<release>``; the highest number is live.
+
+    Publishing is a single rename and touches no earlier version, so a job may stop at any point
+    without losing the live table or its backup. It is meant for one writer at a time.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def releases(self) -> list[str]:
+        """The names under which versions were published, oldest first."""
+        return [name.partition("-")[2] for name in list_names(self.spark, self.folder)]
+
+    def path(self, age: int = 0) -> str:
+        """Where the live version lies, or the one ``age`` publications before it."""
+        names = list_names(self.spark, self.folder)
+        if age >= len(names):
+            raise FileNotFoundError(f"{self.folder} holds only {len(names)} versions")
+        return f"{self.folder}/{names[-1 - age]}"
+
+    def live(self) -> DataFrame:
+        """The rows of the newest version."""
+        return self.spark.read.parquet(self.path())
+
+    def backup(self) -> DataFrame:
+        """The rows of the version that was live before."""
+        return self.spark.read.parquet(self.path(age=1))
+
+    def publish(self, df: DataFrame, release: str) -> None:
+        """Make ``df`` the live version. A release that is already there is left alone."""
+        if not release or "/" in release:
+            raise ValueError(f"{release!r} cannot name a release")
+        published = self.releases()
+        if release not in published:
+            write_registry(df, f"{self.folder}/{len(published) + 1:06d}-{release}")
