@@ -1,18 +1,25 @@
 """Predictors drawn from the registry, and the split that keeps some companies out of training."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.domain import MARKER_LABELS
 from firmscope.functions.columns import ColumnOrName, is_true
-from firmscope.functions.identifiers import ROOT_LENGTH, activity_division
-from firmscope.operators.cleaning import with_valid_ids
+from firmscope.functions.identifiers import ROOT_LENGTH, activity_division, company_root
+from firmscope.operators.cleaning import company_sizes, with_valid_ids
+from firmscope.operators.joins import lookup
 
 # Hashing fixes the size of a model, however many categories the data holds.
-FEATURE_SLOTS = 1 << 14
+CATEGORY_SLOTS = 1024
+
+# Share capital in R$ from which its effect may take a new slope.
+CAPITAL_KNOTS = (10_000, 100_000, 1_000_000, 10_000_000)
+
+# The weight of the ridge penalty against the summed loss, so it fades as the training set grows.
+PRIOR_STRENGTH = 10
 
 
 def is_held_out() -> Column:
@@ -25,33 +32,42 @@ def log_scale(amount: ColumnOrName) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def registry_predictors() -> dict[str, Column]:
-    """What a registry row says about the size and kind of a business."""
+def profiles(registry: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per valid ID with ``held_out`` and predictors of its size and kind of business.
+
+    A repeated ID is described by its row with the most capital. ``extra`` columns are kept too.
+    """
+    row = F.struct(*(value.alias(name) for name, value in _row_predictors().items()), *extra)
+    picked = with_valid_ids(registry).groupBy("cnpj").agg(F.max(row).alias("row"))
+    return lookup(picked, company_root(), company_sizes(registry), on="root").select(
+        "cnpj", is_held_out().alias("held_out"), "row.*", F.log("n_establishments").alias("branches")
+    )
+
+
+def with_features(examples: DataFrame, target: str) -> DataFrame:
+    """Add the vector ``features`` of all columns but the ID, ``held_out`` and the target."""
+    kinds = dict(examples.drop("cnpj", "held_out", target).dtypes)
+    categories = [name for name, kind in kinds.items() if kind == "string"]
+    numbers = [name for name in kinds if name not in categories]
+    hasher = FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
+    return assembler.transform(hasher.transform(examples))
+
+
+def _row_predictors() -> dict[str, Column]:
+    capital = F.col("capital_social")
+    undeclared = ~is_true(capital > 0)
     categories = ("porte", "regime_tributario", "situacao", "natureza", "matriz_filial")
-    opening_year = F.year("data_abertura")
     return {
+        "capital": log_scale(capital),
+        **{f"capital_over_{k}": F.log(F.greatest(capital / k, F.lit(1))) for k in CAPITAL_KNOTS},
+        "no_capital": undeclared,
+        # Where no capital is declared, the size class has to say more.
+        "size_without_capital": F.when(undeclared, F.col("porte")),
         **{name: F.col(name) for name in categories},
         "division": activity_division(),
-        "opening_period": (opening_year - opening_year % 5).cast("string"),
-        "capital": log_scale("capital_social"),
-        "has_capital": is_true(F.col("capital_social") > 0),
+        "opening_decade": F.floor(F.year("data_abertura") / 10).cast("string"),
         "debt": log_scale("divida"),
         "partners": log_scale("qtd_socios"),
-        **{marker: F.col(marker).cast("double") for marker in MARKER_LABELS},
+        **{marker: is_true(marker) for marker in MARKER_LABELS},
     }
-
-
-def profiles(registry: DataFrame, predictors: Mapping[str, Column]) -> DataFrame:
-    """One row per valid ID with ``held_out`` and the predictors of one of its rows.
-
-    The row is picked by its values, so the choice is the same in every run.
-    """
-    row = F.struct(*(value.alias(name) for name, value in predictors.items()))
-    picked = with_valid_ids(registry).groupBy("cnpj").agg(F.max(row).alias("row"))
-    return picked.select("cnpj", is_held_out().alias("held_out"), "row.*")
-
-
-def with_features(df: DataFrame, predictors: list[str]) -> DataFrame:
-    """Add the sparse vector ``features``: numbers as they are, other columns as categories."""
-    hasher = FeatureHasher(inputCols=predictors, outputCol="features", numFeatures=FEATURE_SLOTS)
-    return hasher.transform(df)

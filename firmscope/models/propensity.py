@@ -8,54 +8,47 @@ from pyspark.sql import functions as F
 from firmscope.domain import BENEFICIARY_LIST, INNOVATION_LISTS, REGISTER_LISTS, REVENUE_LIMIT
 from firmscope.functions.columns import is_true
 from firmscope.functions.conditions import is_normal_regime
-from firmscope.models.features import profiles, registry_predictors, with_features
+from firmscope.models.features import PRIOR_STRENGTH, profiles, with_features
 from firmscope.operators.matching import revenue_by_id
 from firmscope.operators.public_lists import lists_by_id
 from firmscope.operators.taxonomy import classify_rd_intensity
 from firmscope.sources.scratch import materialize
 
-# The penalty weighs as much as this many examples, so it fades as the training set grows.
-PRIOR_STRENGTH = 50
-
 
 def predict_actual_profit(
     registry: DataFrame, revenues: DataFrame, revenue_limit: int = REVENUE_LIMIT
 ) -> DataFrame:
     """Per ID, the ``probability`` that its revenue exceeds the limit; ``label`` where known."""
-    predictors = registry_predictors()
     label = (F.col("receita_anual") > revenue_limit).alias("label")
     labels = revenue_by_id(revenues).select("cnpj", label)
-    examples = profiles(registry, predictors).join(labels, "cnpj", "left")
-    return _probabilities(examples, list(predictors))
+    return _probabilities(profiles(registry).join(labels, "cnpj", "left"))
 
 
 def beneficiary_lookalikes(registry: DataFrame, entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Per Normal-regime ID, the ``propensity`` to use the incentive; ``label`` says if it does."""
-    predictors = {**registry_predictors(), "pd_nivel": F.col("pd_nivel")}
-    signals = [*INNOVATION_LISTS, *REGISTER_LISTS]
-    lists = {**{name: name for name in signals}, "label": BENEFICIARY_LIST}
+    lists = {name: name for name in (*INNOVATION_LISTS, *REGISTER_LISTS)}
+    lists["label"] = BENEFICIARY_LIST
     examples = (
-        profiles(classify_rd_intensity(registry.where(is_normal_regime()), rules), predictors)
+        profiles(classify_rd_intensity(registry.where(is_normal_regime()), rules), ["pd_nivel"])
         .join(lists_by_id(entries), "cnpj", "left")
         .withColumns({c: is_true(F.array_contains("listas", name)) for c, name in lists.items()})
         .drop("listas")
     )
-    scored = _probabilities(examples, [*predictors, *signals])
-    return scored.withColumnRenamed("probability", "propensity")
+    return _probabilities(examples).withColumnRenamed("probability", "propensity")
 
 
-def _probabilities(examples: DataFrame, predictors: list[str]) -> DataFrame:
+def _probabilities(examples: DataFrame) -> DataFrame:
     """Learn from the labelled examples that are not held out, and score all of them."""
-    examples = with_features(materialize(examples), predictors)
+    examples = with_features(materialize(examples), target="label")
     training = examples.where("NOT held_out AND label IS NOT NULL")
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if 0 < positives < size:
         learner = LogisticRegression(
-            labelCol="target", regParam=PRIOR_STRENGTH / size, maxIter=40, tol=1e-4
+            labelCol="target", regParam=PRIOR_STRENGTH / size, standardization=False, maxIter=40
         )
         model = learner.fit(training.withColumn("target", F.col("label").cast("double")))
-        examples, probability = model.transform(examples), vector_to_array("probability")[1]
+        examples, estimate = model.transform(examples), vector_to_array("probability")[1]
     else:
         # With one class or none there is nothing to tell apart, only a smoothed base rate.
-        probability = F.lit((positives + 1) / (size + 2))
-    return examples.select("cnpj", "held_out", "label", F.round(probability, 8).alias("probability"))
+        estimate = F.lit((positives + 1) / (size + 2))
+    return examples.select("cnpj", "held_out", "label", F.round(estimate, 6).alias("probability"))

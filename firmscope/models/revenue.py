@@ -4,13 +4,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.models.features import profiles, registry_predictors, with_features
+from firmscope.models.features import PRIOR_STRENGTH, profiles, with_features
 from firmscope.operators.matching import revenue_by_id
 from firmscope.sources.scratch import materialize
 
-# The penalty weighs as much as this many examples, so it fades as the training set grows.
-PRIOR_STRENGTH = 20
-
 
 def estimate_revenue(registry: DataFrame, revenues: DataFrame) -> DataFrame:
     """Per ID, an ``estimate`` by ridge regression on the logarithm of revenue.
@@ -18,17 +15,16 @@ def estimate_revenue(registry: DataFrame, revenues: DataFrame) -> DataFrame:
     ``receita_anual`` is the greatest positive revenue bought, if any. Estimates stay within the
     range seen in training.
     """
-    predictors = registry_predictors()
     labels = revenue_by_id(revenues.where("receita_anual > 0")).select("cnpj", "receita_anual")
-    labelled = materialize(profiles(registry, predictors).join(labels, "cnpj", "left"))
-    examples = with_features(labelled, list(predictors))
+    labelled = materialize(profiles(registry).join(labels, "cnpj", "left"))
+    examples = with_features(labelled, target="receita_anual")
     training = examples.where("NOT held_out AND receita_anual IS NOT NULL").withColumn(
         "label", F.log("receita_anual")
     )
     size, low, high = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if low != high:
         learner = LinearRegression(
-            solver="l-bfgs", regParam=PRIOR_STRENGTH / size, maxIter=40, tol=1e-4
+            solver="normal", regParam=PRIOR_STRENGTH / size, standardization=False
         )
         examples = learner.fit(training).transform(examples)
         logarithm = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))

@@ -36,6 +36,12 @@ def root_set(df: DataFrame) -> DataFrame:
     return with_valid_ids(df).select(company_root().alias("root")).distinct()
 
 
+def company_sizes(registry: DataFrame) -> DataFrame:
+    """Per company ``root``, its number of distinct valid IDs, ``n_establishments``."""
+    companies = valid_id_set(registry).groupBy(company_root().alias("root"))
+    return companies.agg(F.count("*").alias("n_establishments"))
+
+
 def name_set(df: DataFrame, col: str) -> DataFrame:
     """The distinct non-blank folded names in ``col``, as the single column ``name``."""
     return df.select(fold(col).alias("name")).where("name != ''").distinct()

@@ -22,7 +22,7 @@ from firmscope.functions.conditions import (
     is_research_sector,
 )
 from firmscope.functions.identifiers import company_root
-from firmscope.operators.cleaning import root_set, valid_id_set, with_valid_ids
+from firmscope.operators.cleaning import company_sizes, root_set, with_valid_ids
 from firmscope.operators.enrichment import score_eligibility
 from firmscope.operators.matching import flag_registers
 from firmscope.operators.ordering import number_rows, paginate
@@ -113,11 +113,9 @@ def company_potential(
     registry: DataFrame, evidence: Evidence, proxy: ProfitProxy = ProfitProxy()
 ) -> DataFrame:
     """The companies that have a prospect and use the incentive in none of their establishments."""
-    root = company_root().alias("root")
-    sizes = valid_id_set(registry).groupBy(root).agg(F.count("*").alias("n_establishments"))
     companies = (
         with_valid_ids(prospects(registry, evidence, proxy))
-        .groupBy(root)
+        .groupBy(company_root().alias("root"))
         .agg(
             F.count_distinct("cnpj").alias("n_prospects"),
             F.max("score_lei_do_bem").alias("best_score"),
@@ -126,7 +124,7 @@ def company_potential(
     )
     if evidence.beneficiaries is not None:
         companies = companies.join(root_set(evidence.beneficiaries), "root", "left_anti")
-    return sizes.join(companies, "root")
+    return company_sizes(registry).join(companies, "root")
 
 
 def proxy_sensitivity(

@@ -124,7 +124,6 @@ def approx_frequent_debtors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unusual_debtors(spark: SparkSession, folder: str) -> DataFrame:
-    """Establishments that owe far more than peers of the same sector, size and regime."""
+    """All debtors in the registry, flagged as ``unusual`` if they owe far more than their peers."""
     inputs = Inputs(spark, folder)
-    scored = score_debtors(inputs.registry, inputs["debt_entries"], inputs["revenues"])
-    return scored.where("unusual").drop("unusual")
+    return score_debtors(inputs.registry, inputs["debt_entries"], inputs["revenues"])

@@ -67,7 +67,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(table_path(folder, name)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
