@@ -41,3 +41,9 @@ def csv_fields(line: ColumnOrName, delimiter: str) -> Column:
     quoted = '"(?:[^"]++|"")*+"'
     field = f"((?:{quoted})?+[^{delimiter}]*+){delimiter}"
     return F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field), 1)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of a CSV field: without its enclosing quotes, and with inner quotes single."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

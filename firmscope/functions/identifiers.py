@@ -9,10 +9,13 @@ ID_LENGTH = 14
 ROOT_LENGTH = 8
 ACTIVITY_LENGTH = 7
 
+# Spellings of an ID. The last covers them all; the plain and printed forms just match sooner.
+_ID_SPELLINGS = (r"\d{14}", r"\d\d\.\d{3}\.\d{3}/\d{4}-\d\d", r"\D*+(?:\d\D*+){14}")
+
 
 def digits(value: ColumnOrName) -> Column:
     """The ASCII digits of a text, in order."""
-    return F.regexp_replace(value, "[^0-9]", "")
+    return F.regexp_replace(value, r"\D+", "")
 
 
 def is_digits(value: ColumnOrName, length: int) -> Column:
@@ -20,11 +23,23 @@ def is_digits(value: ColumnOrName, length: int) -> Column:
     return as_column(value).rlike(rf"\A[0-9]{{{length}}}\z")
 
 
+def is_valid_id(value: ColumnOrName = "cnpj") -> Column:
+    """Whether a text holds exactly 14 ASCII digits, whatever stands between them."""
+    return as_column(value).rlike(rf"\A(?:{'|'.join(_ID_SPELLINGS)})\z")
+
+
+def plain_spelling(value: ColumnOrName = "cnpj") -> Column:
+    """The 14 digits of an ID that is known to be valid.
+
+    Declaring it never null keeps Spark from cleaning it a second time for a join's null check.
+    """
+    text = F.coalesce(value, F.lit(""))
+    return F.coalesce(F.when(F.octet_length(text) > ID_LENGTH, digits(text)), text)
+
+
 def valid_id(value: ColumnOrName = "cnpj") -> Column:
     """The digits of an ID if there are exactly 14, else null. Nothing is padded."""
-    cleaned = digits(value)
-    already_plain = F.when(is_digits(value, ID_LENGTH), as_column(value))
-    return already_plain.when(F.octet_length(cleaned) == ID_LENGTH, cleaned)
+    return F.when(is_valid_id(value), plain_spelling(value))
 
 
 def company_root(plain_id: ColumnOrName = "cnpj") -> Column:

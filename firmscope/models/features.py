@@ -11,6 +11,14 @@ from firmscope.functions.columns import ColumnOrName, is_true
 from firmscope.functions.identifiers import ROOT_LENGTH, activity_division, company_root
 from firmscope.operators.cleaning import company_sizes, with_valid_ids
 from firmscope.operators.joins import lookup
+from firmscope.sources.scratch import materialize
+
+CATEGORIES = ("porte", "regime_tributario", "situacao", "natureza", "matriz_filial")
+DESCRIBED_BY = (
+    *("capital_social", "cnae_principal", "data_abertura", "divida", "qtd_socios"),
+    *CATEGORIES,
+    *MARKER_LABELS,
+)
 
 # Hashing fixes the size of a model, however many categories the data holds.
 CATEGORY_SLOTS = 1024
@@ -32,16 +40,17 @@ def log_scale(amount: ColumnOrName) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def profiles(registry: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per valid ID with ``held_out`` and predictors of its size and kind of business.
+def profiles(registry: DataFrame, facts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per valid ID with ``held_out``, its predictors and its row of ``facts``, if any.
 
     A repeated ID is described by its row with the most capital. ``extra`` columns are kept too.
     """
-    row = F.struct(*(value.alias(name) for name, value in _row_predictors().items()), *extra)
-    picked = with_valid_ids(registry).groupBy("cnpj").agg(F.max(row).alias("row"))
-    return lookup(picked, company_root(), company_sizes(registry), on="root").select(
-        "cnpj", is_held_out().alias("held_out"), "row.*", F.log("n_establishments").alias("branches")
-    )
+    row = F.max(F.struct(*DESCRIBED_BY, *extra)).alias("row")
+    picked = with_valid_ids(registry).groupBy("cnpj").agg(row).select("cnpj", "row.*")
+    labelled = picked.join(facts, "cnpj", "left")
+    stored = materialize(lookup(labelled, company_root(), company_sizes(registry), on="root"))
+    predictors = (value.alias(name) for name, value in _predictors().items())
+    return stored.select(*facts.columns, is_held_out().alias("held_out"), *predictors, *extra)
 
 
 def with_features(examples: DataFrame, target: str) -> DataFrame:
@@ -54,20 +63,20 @@ def with_features(examples: DataFrame, target: str) -> DataFrame:
     return assembler.transform(hasher.transform(examples))
 
 
-def _row_predictors() -> dict[str, Column]:
-    capital = F.col("capital_social")
+def _predictors() -> dict[str, Column]:
+    capital = F.col("capital_social").cast("double")
     undeclared = ~is_true(capital > 0)
-    categories = ("porte", "regime_tributario", "situacao", "natureza", "matriz_filial")
     return {
         "capital": log_scale(capital),
         **{f"capital_over_{k}": F.log(F.greatest(capital / k, F.lit(1))) for k in CAPITAL_KNOTS},
         "no_capital": undeclared,
         # Where no capital is declared, the size class has to say more.
         "size_without_capital": F.when(undeclared, F.col("porte")),
-        **{name: F.col(name) for name in categories},
+        **{name: F.col(name) for name in CATEGORIES},
         "division": activity_division(),
         "opening_decade": F.floor(F.year("data_abertura") / 10).cast("string"),
         "debt": log_scale("divida"),
         "partners": log_scale("qtd_socios"),
+        "branches": F.log("n_establishments"),
         **{marker: is_true(marker) for marker in MARKER_LABELS},
     }

@@ -12,7 +12,6 @@ from firmscope.models.features import PRIOR_STRENGTH, profiles, with_features
 from firmscope.operators.matching import revenue_by_id
 from firmscope.operators.public_lists import lists_by_id
 from firmscope.operators.taxonomy import classify_rd_intensity
-from firmscope.sources.scratch import materialize
 
 
 def predict_actual_profit(
@@ -21,16 +20,16 @@ def predict_actual_profit(
     """Per ID, the ``probability`` that its revenue exceeds the limit; ``label`` where known."""
     label = (F.col("receita_anual") > revenue_limit).alias("label")
     labels = revenue_by_id(revenues).select("cnpj", label)
-    return _probabilities(profiles(registry).join(labels, "cnpj", "left"))
+    return _probabilities(profiles(registry, labels))
 
 
 def beneficiary_lookalikes(registry: DataFrame, entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Per Normal-regime ID, the ``propensity`` to use the incentive; ``label`` says if it does."""
     lists = {name: name for name in (*INNOVATION_LISTS, *REGISTER_LISTS)}
     lists["label"] = BENEFICIARY_LIST
+    eligible = classify_rd_intensity(registry.where(is_normal_regime()), rules)
     examples = (
-        profiles(classify_rd_intensity(registry.where(is_normal_regime()), rules), ["pd_nivel"])
-        .join(lists_by_id(entries), "cnpj", "left")
+        profiles(eligible, lists_by_id(entries), extra=["pd_nivel"])
         .withColumns({c: is_true(F.array_contains("listas", name)) for c, name in lists.items()})
         .drop("listas")
     )
@@ -39,7 +38,7 @@ def beneficiary_lookalikes(registry: DataFrame, entries: DataFrame, rules: DataF
 
 def _probabilities(examples: DataFrame) -> DataFrame:
     """Learn from the labelled examples that are not held out, and score all of them."""
-    examples = with_features(materialize(examples), target="label")
+    examples = with_features(examples, target="label")
     training = examples.where("NOT held_out AND label IS NOT NULL")
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if 0 < positives < size:

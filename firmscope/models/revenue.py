@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from firmscope.models.features import PRIOR_STRENGTH, profiles, with_features
 from firmscope.operators.matching import revenue_by_id
-from firmscope.sources.scratch import materialize
 
 
 def estimate_revenue(registry: DataFrame, revenues: DataFrame) -> DataFrame:
@@ -16,8 +15,7 @@ def estimate_revenue(registry: DataFrame, revenues: DataFrame) -> DataFrame:
     range seen in training.
     """
     labels = revenue_by_id(revenues.where("receita_anual > 0")).select("cnpj", "receita_anual")
-    labelled = materialize(profiles(registry).join(labels, "cnpj", "left"))
-    examples = with_features(labelled, target="receita_anual")
+    examples = with_features(profiles(registry, labels), target="receita_anual")
     training = examples.where("NOT held_out AND receita_anual IS NOT NULL").withColumn(
         "label", F.log("receita_anual")
     )

@@ -34,7 +34,7 @@ def predict_sections(registry: DataFrame, activities: DataFrame) -> DataFrame:
     training = rows.where("NOT held_out AND secao IS NOT NULL").select("name", "secao").distinct()
     priors = _priors(training) or _priors(activities.dropna(subset="secao"))
     if not priors:
-        raise ValueError("the activities table names no section")
+        return rows.drop("name").withColumn("predicted_secao", F.lit(None).cast("string"))
 
     words = rows.select("name").distinct().select("name", _each_word())
     totals = (F.sum(F.col("weights")[i]) + F.log(F.lit(p)) for i, p in enumerate(priors.values()))

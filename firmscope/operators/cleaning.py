@@ -5,7 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.functions.identifiers import company_root, digits, valid_id
+from firmscope.functions.columns import is_true
+from firmscope.functions.identifiers import (
+    company_root,
+    digits,
+    is_valid_id,
+    plain_spelling,
+    valid_id,
+)
 from firmscope.functions.text import fold
 
 COUNTRY_CALLING_CODE = "55"
@@ -23,7 +30,7 @@ def fold_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def with_valid_ids(df: DataFrame, col: str = "cnpj") -> DataFrame:
     """Keep the rows that have a valid ID, and spell it as its 14 digits."""
-    return df.withColumn(col, valid_id(col)).where(F.col(col).isNotNull())
+    return df.where(is_valid_id(col)).withColumn(col, plain_spelling(col))
 
 
 def valid_id_set(df: DataFrame, col: str = "cnpj") -> DataFrame:
@@ -49,7 +56,7 @@ def name_set(df: DataFrame, col: str) -> DataFrame:
 
 def without_valid_id(df: DataFrame) -> DataFrame:
     """The rows that no ID can match, unchanged."""
-    return df.where(valid_id().isNull())
+    return df.where(~is_true(is_valid_id()))
 
 
 def match_keys(registry: DataFrame) -> DataFrame:

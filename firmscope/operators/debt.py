@@ -5,41 +5,44 @@ even, and the sums after it are combined within each task, so a debtor that hold
 register never ends up in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.domain import DEBT_CATEGORIES
-from firmscope.functions.columns import MONEY_TOTAL, ascending, money_sum
+from firmscope.functions.columns import MONEY_TOTAL, ColumnOrName, ascending, money_sum
 from firmscope.functions.conditions import is_blocking
-from firmscope.functions.identifiers import company_root, valid_id
+from firmscope.functions.identifiers import company_root
 from firmscope.operators.cleaning import root_set, valid_id_set, with_valid_ids
-from firmscope.operators.joins import lookup
+from firmscope.operators.joins import lookup_by_id
 from firmscope.operators.ordering import running_total, top, top_per_group
 
 DEBT_COLUMNS = ("divida", *DEBT_CATEGORIES, "qtd_inscricoes_uniao")
 
 
-def distinct_entries(debts: DataFrame) -> DataFrame:
-    """Each entry that names a valid ID, once. Works on streams too."""
-    return with_valid_ids(debts).dropDuplicates(["inscricao_id"])
+def distinct_entries(debts: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The number, valid ID and ``columns`` of each entry, once. Works on streams too."""
+    entries = with_valid_ids(debts).select("inscricao_id", "cnpj", *columns)
+    # Copies agree in everything. With the text in the key Spark can hash them instead of sorting.
+    text = [name for name, kind in entries.dtypes if kind == "string"]
+    return entries.dropDuplicates(["inscricao_id", *text])
 
 
 def debt_by_id(debts: DataFrame) -> DataFrame:
     """Per debtor: entries, total, components and what blocks the incentive. Works on streams."""
-    amount = F.col("valor")
-    components = (
-        money_sum(F.when(F.col("categoria") == category, amount)).alias(category)
-        for category in DEBT_CATEGORIES
-    )
+
+    def owed_where(flag: str) -> Column:
+        return money_sum(F.when(F.col(flag), F.col("valor")))
+
+    in_category = ((F.col("categoria") == name).alias(f"is_{name}") for name in DEBT_CATEGORIES)
     return (
-        distinct_entries(debts)
+        distinct_entries(debts, "valor", is_blocking().alias("blocks"), *in_category)
         .groupBy("cnpj")
         .agg(
             F.count("*").alias("n_entries"),
-            money_sum(amount).alias("divida"),
-            *components,
-            F.count_if(is_blocking()).alias("n_blocking"),
-            money_sum(F.when(is_blocking(), amount)).alias("blocking_total"),
+            money_sum("valor").alias("divida"),
+            *(owed_where(f"is_{name}").alias(name) for name in DEBT_CATEGORIES),
+            F.count_if("blocks").alias("n_blocking"),
+            owed_where("blocks").alias("blocking_total"),
         )
         .withColumn("regular", F.col("n_blocking") == 0)
     )
@@ -53,7 +56,7 @@ def registry_debt(debts: DataFrame) -> DataFrame:
 
 def attach_debt(df: DataFrame, debts: DataFrame) -> DataFrame:
     """Set ``flag_pgfn`` and the ``DEBT_COLUMNS`` from a release; the latter null without debt."""
-    matched = lookup(df.drop(*DEBT_COLUMNS), valid_id(), registry_debt(debts))
+    matched = lookup_by_id(df.drop(*DEBT_COLUMNS), registry_debt(debts))
     flagged = matched.withColumn("flag_pgfn", F.col("qtd_inscricoes_uniao").isNotNull())
     return flagged.select(*dict.fromkeys([*df.columns, "flag_pgfn", *DEBT_COLUMNS]))
 
@@ -89,7 +92,7 @@ def debt_composition(registry: DataFrame, debts: DataFrame) -> DataFrame:
     """The debt of the registry's establishments by category and collection status."""
     cell = ["categoria", "situacao_debito"]
     per_debtor = (
-        distinct_entries(debts)
+        distinct_entries(debts, *cell, "valor")
         .groupBy("cnpj", *cell)
         .agg(F.count("*").alias("n"), F.sum("valor").alias("valor"))
     )

@@ -168,12 +168,12 @@ def explore_page(
 ) -> DataFrame:
     """Answer one request: a page of matches with ``position`` and ``total_matches``.
 
-    ``order`` refers to the ``columns`` shown, which also break remaining ties, so successive
-    pages neither repeat nor skip a row.
+    The ``columns`` shown break any ties left by ``order``, so successive pages neither repeat nor
+    skip a row.
     """
-    matches = explore(df, search).select(*(columns or df.columns))
+    matches, shown = explore(df, search), columns or df.columns
     leading = ascending(*DEFAULT_ORDER) if order is None else order
-    rows = paginate(matches, [*leading, *ascending(*matches.columns)], page, size)
+    rows = paginate(matches, [*leading, *ascending(*shown)], page, size).select("position", *shown)
     return rows.withColumn("total_matches", matches.agg(F.count("*")).scalar())
 
 

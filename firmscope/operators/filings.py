@@ -10,6 +10,7 @@ from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.debt import registry_debt
 from firmscope.operators.joins import lookup
 from firmscope.operators.matching import REGISTER_MARKERS, attach_labels, register_markers
+from firmscope.sources.scratch import materialize
 
 # Of two filings for one ID, the greater in these columns holds the later state.
 RECENCY = ("filed_at", "filing_id")
@@ -91,17 +92,6 @@ def assemble_registry(
     return counted.fillna({"qtd_socios": 0, **dict.fromkeys(REGISTER_MARKERS, False)})
 
 
-def as_merge_target(snapshot: DataFrame) -> DataFrame:
-    """Give a registry the bookkeeping columns of ``merge_states`` that it does not have yet."""
-    bookkeeping = {
-        "filed_at": F.lit(None).cast("timestamp"),
-        "filing_id": F.lit(None).cast("long"),
-        "action": F.lit("kept"),
-    }
-    missing = {name: value for name, value in bookkeeping.items() if name not in snapshot.columns}
-    return snapshot.withColumns(missing)
-
-
 def merge_states(registry: DataFrame, states: DataFrame) -> DataFrame:
     """Replace all rows of an ID by its ``current_states`` row, if that is newer, or add the row.
 
@@ -109,10 +99,10 @@ def merge_states(registry: DataFrame, states: DataFrame) -> DataFrame:
     Each row remembers its filing, and ``action`` ('kept', 'updated' or 'inserted') refers to the
     first snapshot. Batches may therefore be merged in any order and more than once.
     """
-    stored = as_merge_target(registry)
+    stored, states = _with_bookkeeping(registry), materialize(states)
     carried = [name for name in stored.columns if name not in states.columns]
     incoming = states.select("cnpj", F.struct(*RECENCY).alias("_incoming"))
-    matched = lookup(stored, valid_id(), incoming)
+    matched = lookup(stored, valid_id(), incoming, on="cnpj")
     untouched = matched.where(~is_true(F.col("_incoming") > F.struct(*RECENCY)))
 
     latest_row = F.max(F.struct(F.struct(*RECENCY).alias("_stored"), *carried))
@@ -129,3 +119,14 @@ def merge_states(registry: DataFrame, states: DataFrame) -> DataFrame:
         .withColumn("action", action)
     )
     return untouched.select(stored.columns).unionByName(replacements.select(stored.columns))
+
+
+def _with_bookkeeping(snapshot: DataFrame) -> DataFrame:
+    """Give a registry the bookkeeping columns of ``merge_states`` that it does not have yet."""
+    bookkeeping = {
+        "filed_at": F.lit(None).cast("timestamp"),
+        "filing_id": F.lit(None).cast("long"),
+        "action": F.lit("kept"),
+    }
+    missing = {name: value for name, value in bookkeeping.items() if name not in snapshot.columns}
+    return snapshot.withColumns(missing)

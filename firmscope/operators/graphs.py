@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from firmscope.operators.joins import lookup
 from firmscope.sources.scratch import materialize
 
-CONTRACTION_RADIUS = 4
+CLUSTER_RADIUS = 4
 HOPS_PER_WAVE = 6
 
 
@@ -86,7 +86,7 @@ def _clusters(edges: DataFrame, seed: int) -> DataFrame:
     arcs = both_ways(edges).union(_loops(edges))
     ticket = F.struct(F.xxhash64("src", F.lit(seed)).alias("hash"), F.col("src").alias("holder"))
     offers = arcs.withColumn("ticket", ticket)
-    for _ in range(CONTRACTION_RADIUS):
+    for _ in range(CLUSTER_RADIUS):
         least = offers.groupBy(F.col("dst").alias("node")).agg(F.min("ticket").alias("ticket"))
         offers = lookup(arcs, "src", least, on="node", how="inner")
     return least.select("node", F.col("ticket.holder").alias("component"))

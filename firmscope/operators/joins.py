@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import ColumnOrName, as_column
+from firmscope.functions.identifiers import valid_id
+from firmscope.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,7 +17,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    df: DataFrame, key: ColumnOrName, table: DataFrame, on: str = "cnpj", how: str = "left"
+    df: DataFrame, key: ColumnOrName, table: DataFrame, on: str, how: str = "left"
 ) -> DataFrame:
     """Join to each row the one row of ``table`` whose column ``on`` equals the row's ``key``.
 
@@ -29,6 +31,22 @@ def lookup(
     return keyed.join(table.withColumnRenamed(on, "_match"), same_key, how).drop("_key", "_match")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The table, stored first if Spark estimates it to be too large to broadcast.
+
+    Estimates ignore filters and aggregation, and by the time adaptive execution knows better the
+    other side of the join has been shuffled. A stored table is judged by its true size, so a
+    short list drawn from a large source does not cost a shuffle of the whole registry.
+    """
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table if estimate <= _broadcast_limit(table) else materialize(table)
+
+
+def lookup_by_id(df: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+    """``lookup`` of each row's valid ID in a table with one row per plain ``cnpj``."""
+    return lookup(df, valid_id(), measured(table), on="cnpj", how=how)
+
+
 def flag_members(df: DataFrame, key: ColumnOrName, sets: Mapping[str, DataFrame]) -> DataFrame:
     """Add one never-null flag per named set, true if the row's ``key`` is in it.
 
@@ -44,4 +62,8 @@ def flag_members(df: DataFrame, key: ColumnOrName, sets: Mapping[str, DataFrame]
     memberships = tagged.groupBy("member").agg(F.bit_or("bit").alias("_sets"))
     bits = F.coalesce("_sets", F.lit(0))
     flags = {name: bits.bitwiseAND(1 << index) != 0 for index, name in enumerate(sets)}
-    return lookup(df, key, memberships, on="member").withColumns(flags).drop("_sets")
+    return lookup(df, key, measured(memberships), on="member").withColumns(flags).drop("_sets")
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -20,7 +20,7 @@ from firmscope.operators.cleaning import (
     with_valid_ids,
     without_valid_id,
 )
-from firmscope.operators.joins import flag_members, lookup, union_all
+from firmscope.operators.joins import flag_members, lookup, lookup_by_id, union_all
 
 REGISTER_MARKERS = {f"flag_{name.lower()}": name for name in REGISTER_LISTS}
 
@@ -37,9 +37,8 @@ def union_id_lists(*lists: DataFrame) -> DataFrame:
 
 def flag_registers(df: DataFrame, lists: Mapping[str, DataFrame | None]) -> DataFrame:
     """Set one flag per list, true if the row's whole ID is on it. A missing list flags nothing."""
-    ids = {
-        flag: entries.select(valid_id()) for flag, entries in lists.items() if entries is not None
-    }
+    given = {flag: entries for flag, entries in lists.items() if entries is not None}
+    ids = {flag: with_valid_ids(entries.select("cnpj")) for flag, entries in given.items()}
     return flag_members(df.withColumns(dict.fromkeys(lists, F.lit(False))), valid_id(), ids)
 
 
@@ -61,7 +60,7 @@ def register_markers(entries: DataFrame) -> DataFrame:
 
 def refresh_markers(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """Replace the six register markers with what the current list entries say."""
-    matched = lookup(registry.drop(*REGISTER_MARKERS), valid_id(), register_markers(entries))
+    matched = lookup_by_id(registry.drop(*REGISTER_MARKERS), register_markers(entries))
     filled = matched.withColumns({flag: is_true(flag) for flag in REGISTER_MARKERS})
     return filled.select(*dict.fromkeys([*registry.columns, *REGISTER_MARKERS]))
 
@@ -92,12 +91,12 @@ def match_by_name(df: DataFrame, entries: DataFrame, name_col: str = "nome") ->
 
 def exclude_beneficiaries(df: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ID is not listed, including those without valid ID."""
-    return lookup(df, valid_id(), valid_id_set(ids), how="left_anti")
+    return lookup_by_id(df, valid_id_set(ids), how="left_anti")
 
 
 def lookup_records(df: DataFrame, ids: DataFrame) -> DataFrame:
     """The full rows of a batch of IDs of any size."""
-    return lookup(df, valid_id(), valid_id_set(ids), how="left_semi")
+    return lookup_by_id(df, valid_id_set(ids), how="left_semi")
 
 
 def attach_labels(df: DataFrame, dim: DataFrame, on: ColumnOrName, **labels: str) -> DataFrame:
@@ -127,7 +126,7 @@ def revenue_by_id(revenues: DataFrame) -> DataFrame:
 
 def attach_revenue(df: DataFrame, revenues: DataFrame) -> DataFrame:
     """Add ``receita_anual`` and ``empregados``; null where none was bought."""
-    return lookup(df.drop("receita_anual", "empregados"), valid_id(), revenue_by_id(revenues))
+    return lookup_by_id(df.drop("receita_anual", "empregados"), revenue_by_id(revenues))
 
 
 def _match_kind(df: DataFrame, entries: DataFrame, fallback: str) -> DataFrame:

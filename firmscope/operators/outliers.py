@@ -1,6 +1,6 @@
 """Debtors that are far out of line with their peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import is_true
@@ -11,12 +11,10 @@ from firmscope.operators.joins import lookup
 from firmscope.operators.matching import revenue_by_id
 from firmscope.sources.scratch import materialize
 
-# Peer groups from the narrowest to the widest.
-PEER_GROUPS = {
-    "sector_size_regime": ("divisao", "porte", "regime_tributario"),
-    "size_regime": ("porte", "regime_tributario"),
-    "all_debtors": (),
-}
+TRAITS = ("divisao", "porte", "regime_tributario")
+
+# Peer groups from the narrowest to the widest, with the traits that their members share.
+PEER_GROUPS = {"sector_size_regime": TRAITS, "size_regime": TRAITS[1:], "all_debtors": ()}
 
 # Debts are compared on a logarithmic scale with this many steps to each power of ten.
 STEPS_PER_DECADE = 100
@@ -44,23 +42,13 @@ def score_debtors(
     its debt is under ``affordable_share`` of a known yearly revenue.
     """
     debtors = materialize(_debtors(registry, debts, revenues))
-    histogram = debtors.groupBy(*PEER_GROUPS["sector_size_regime"], "level").count()
-    for name, traits in PEER_GROUPS.items():
-        key = F.struct(F.lit(name), *traits)
-        groups = histogram.groupBy(key.alias("group")).agg(
-            F.sum("count").alias("n_peers"),
-            F.percentile("level", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
-        )
-        peers = F.struct(F.lit(name).alias("peer_group"), "n_peers", "quartiles").alias(name)
-        large_enough = groups.where(F.col("n_peers") >= (min_peers if traits else 0))
-        debtors = lookup(debtors, key, large_enough.select("group", peers), on="group")
-
+    compared = lookup(debtors, "traits", _peers(debtors, min_peers), on="traits")
     lower, median, upper = (F.col("peers.quartiles")[place] for place in range(3))
     spread = F.greatest((upper - lower) / NORMAL_IQR, F.lit(MIN_SPREAD))
     revenue = F.when(F.col("receita_anual") > 0, F.col("receita_anual").cast("double"))
-    scored = debtors.withColumn("peers", F.coalesce(*PEER_GROUPS)).select(
+    scored = compared.select(
         "cnpj",
-        *PEER_GROUPS["sector_size_regime"],
+        "traits.*",
         "divida",
         "peers.peer_group",
         "peers.n_peers",
@@ -73,12 +61,33 @@ def score_debtors(
 
 
 def _debtors(registry: DataFrame, debts: DataFrame, revenues: DataFrame) -> DataFrame:
-    """One row per indebted ID, with its traits and its debt's ``level`` on the logarithmic scale."""
+    """One row per indebted ID, with its ``traits`` and the logarithmic ``level`` of its debt."""
     traits = F.struct(activity_division().alias("divisao"), "porte", "regime_tributario")
     profiles = with_valid_ids(registry).groupBy("cnpj").agg(F.max(traits).alias("traits"))
     level = F.round(F.log10("divida") * STEPS_PER_DECADE).cast("int").alias("level")
     return (
         profiles.join(debt_by_id(debts).where("divida > 0"), "cnpj")
         .join(revenue_by_id(revenues), "cnpj", "left")
-        .select("cnpj", "traits.*", "divida", "receita_anual", level)
+        .select("cnpj", "traits", "divida", "receita_anual", level)
     )
+
+
+def _peers(debtors: DataFrame, min_peers: int) -> DataFrame:
+    """Per combination of ``traits``, its peer group with the group's size and quartiles."""
+    groups = F.explode(F.array([_group_key(name) for name in PEER_GROUPS])).alias("group")
+    histogram = debtors.groupBy("traits", "level").count().select("*", groups)
+    summaries = histogram.groupBy("group").agg(
+        F.sum("count").alias("n_peers"),
+        F.percentile("level", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
+    )
+    usable = (F.col("n_peers") >= min_peers) | (F.col("group.n_traits") == 0)
+    narrowest = F.max_by(F.struct("group.peer_group", "n_peers", "quartiles"), "group.n_traits")
+    options = histogram.select("traits", "group").distinct().join(summaries.where(usable), "group")
+    return options.groupBy("traits").agg(narrowest.alias("peers"))
+
+
+def _group_key(name: str) -> Column:
+    shared = PEER_GROUPS[name]
+    values = F.array(*(F.col("traits")[trait] for trait in shared)).cast("array<string>")
+    size = F.lit(len(shared)).alias("n_traits")
+    return F.struct(F.lit(name).alias("peer_group"), size, values.alias("values"))

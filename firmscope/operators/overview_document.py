@@ -78,7 +78,7 @@ def document_figures(document: DataFrame) -> DataFrame:
         )
 
     def from_list(panel: str, value: str, *labels: str) -> Column:
-        return F.transform(panel, lambda item: figure(panel, item[value], *(item[x] for x in labels)))
+        return F.transform(panel, lambda row: figure(panel, row[value], *map(row.getField, labels)))
 
     def from_object(panel: str) -> Column:
         names = document.schema[panel].dataType.names
@@ -111,7 +111,8 @@ def _ranked_counts(registry: DataFrame) -> DataFrame:
         *(F.count_if(flag).alias(flag) for flag in ("active", *MARKER_LABELS)),
     )
     all_statuses = F.col("panel").isin([name for name, p in PANELS.items() if not p.active_only])
-    limit = F.coalesce(*(F.when(F.col("panel") == n, p.limit) for n, p in PANELS.items() if p.limit))
+    limits = {name: panel.limit for name, panel in PANELS.items() if panel.limit}
+    limit = F.coalesce(*(F.when(F.col("panel") == name, k) for name, k in limits.items()))
 
     # Keys are null outside their own panel, so years ascend and everything else goes by count.
     order = Window.partitionBy("panel").orderBy(

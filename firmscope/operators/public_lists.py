@@ -17,7 +17,7 @@ def lists_by_id(entries: DataFrame) -> DataFrame:
 
 def list_coverage(entries: DataFrame, registry: DataFrame) -> DataFrame:
     """Per list, how many of its IDs the registry holds, knows only by company, or lacks."""
-    known = registry.select(valid_id().alias("cnpj"))
+    known = with_valid_ids(registry.select("cnpj"))
     listed = entries.groupBy("lista", valid_id().alias("cnpj")).count()
     by_id = flag_members(listed, "cnpj", {"by_id": known})
     located = flag_members(by_id, company_root(), {"by_root": known.select(company_root())})

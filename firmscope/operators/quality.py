@@ -10,7 +10,7 @@ from firmscope.functions.identifiers import (
     company_root,
     digits,
     is_digits,
-    valid_id,
+    is_valid_id,
 )
 from firmscope.functions.text import fold, trim_space
 from firmscope.operators.cleaning import name_set, with_valid_ids, without_valid_id
@@ -20,7 +20,7 @@ from firmscope.operators.joins import flag_members
 def invalid_rows(registry: DataFrame) -> DataFrame:
     """The rows that would silently fail to match, classify or score, with their ``reasons``."""
     checks = {
-        "id": valid_id().isNotNull(),
+        "id": is_valid_id(),
         "activity": is_digits("cnae_principal", ACTIVITY_LENGTH),
         "regime": F.col("regime_tributario").isin(*REGIMES),
         "status": F.col("situacao").isin(*STATUSES),

@@ -9,6 +9,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ from firmscope.operators.explorer import TIE_BREAKERS, Search, explore, sort_ord
 from firmscope.operators.joins import union_all
 from firmscope.operators.matching import attach_section
 from firmscope.operators.ordering import PAGE_SIZE, SHALLOW_RANK, paginate, top_per_group
+from firmscope.sources.tables import no_rows
 
 SEARCHES_PER_SCAN = 64
 DEFAULT_SORT_COLUMN = "razao_social"
+PAGE_SCHEMA = "search_id long, position long, cnpj string, razao_social string"
 
 # The column of the saved-searches table that holds each field of a Search.
 STORED_AS = {
@@ -72,6 +76,12 @@ class SavedSearch:
         """The position at which the wanted page ends."""
         return (self.page + 1) * PAGE_SIZE
 
+    @property
+    def sort_keys(self) -> dict[str, str]:
+        """The columns that decide the order, each 'ascending' or 'descending'."""
+        keys = dict.fromkeys([self.sort_column, *TIE_BREAKERS], "ascending")
+        return {**keys, self.sort_column: "descending"} if self.descending else keys
+
     def matches(self) -> Column:
         """Whether a row that has the search's derived columns passes all its filters."""
         return all_of([*self.search.stored_conditions(), *self.search.text_conditions()])
@@ -80,7 +90,7 @@ class SavedSearch:
 def saved_search_counts(registry: DataFrame, saved: DataFrame, activities: DataFrame) -> DataFrame:
     """The number ``n`` of registry rows that each stored search matches."""
     rows = attach_section(registry, activities)
-    answers = [_no_rows(saved, "search_id long, n long")]
+    answers = [no_rows(saved.sparkSession, "search_id long, n long")]
     for batch in _batches(saved, registry.columns):
         counts = [F.count_if(state.matches()).alias(str(state.search_id)) for state in batch]
         per_search = _with_derived(rows, batch).agg(*counts).unpivot([], None, "search_id", "n")
@@ -91,7 +101,7 @@ def saved_search_counts(registry: DataFrame, saved: DataFrame, activities: DataF
 def saved_search_pages(registry: DataFrame, saved: DataFrame, activities: DataFrame) -> DataFrame:
     """The stored page of each stored search: ``position``, ``cnpj`` and ``razao_social``."""
     rows = attach_section(registry, activities)
-    answers = [_no_rows(saved, "search_id long, position long, cnpj string, razao_social string")]
+    answers = [no_rows(saved.sparkSession, PAGE_SCHEMA)]
     for batch in _batches(saved, registry.columns):
         shallow = [state for state in batch if state.last_position <= SHALLOW_RANK]
         if shallow:
@@ -101,18 +111,46 @@ def saved_search_pages(registry: DataFrame, saved: DataFrame, activities: DataFr
 
 
 def _shallow_pages(rows: DataFrame, batch: Sequence[SavedSearch]) -> DataFrame:
-    """Pages near the front, from one scan in which each task keeps its best rows per search."""
-    matched = F.array([F.when(state.matches(), index) for index, state in enumerate(batch)])
-    hits = _with_derived(rows, batch).withColumn("_search", F.explode(matched))
+    """Pages near the front, ranked among the rows that each task of one scan puts forward."""
     order = [*_shared_sort_keys(rows, batch), *ascending(*TIE_BREAKERS)]
     deepest = max(state.last_position for state in batch)
-    ranked = top_per_group(hits.where("_search IS NOT NULL"), ["_search"], order, deepest)
+    ranked = top_per_group(_contenders(rows, batch), ["_search"], order, deepest)
     last = F.get(F.lit([state.last_position for state in batch]), "_search")
     search_id = F.get(F.lit([state.search_id for state in batch]), "_search")
     on_page = F.col("position").between(last - PAGE_SIZE + 1, last)
     return ranked.where(on_page).withColumn("search_id", search_id)
 
 
+def _contenders(rows: DataFrame, batch: Sequence[SavedSearch]) -> DataFrame:
+    """Each task's best matches of each search (``_search``), as many as its page can need.
+
+    A ranking window would sort a copy of every row for every search that it matches. Selecting
+    on Arrow batches holds only the best rows so far, and is several times faster.
+    """
+    shown = list(dict.fromkeys(name for state in batch for name in state.sort_keys))
+    wanted = [(state.sort_keys, state.last_position) for state in batch]
+
+    def best_rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {}
+        for chunk in chunks:
+            for index, (keys, k) in enumerate(wanted):
+                flag = f"_in_{index}"
+                hits = chunk.select([flag, *keys]).filter(chunk[flag])
+                if hits.num_rows:
+                    pool = pa.concat_batches([best[index], hits]) if index in best else hits
+                    # Arrow skips nulls in the first sort key and puts them last in the others.
+                    order = [(flag, "ascending"), *keys.items()]
+                    best[index] = pool.take(pc.select_k_unstable(pool, k, order))
+        for index, kept in best.items():
+            absent = {name: pa.nulls(len(kept), chunk[name].type) for name in shown}
+            values = {name: kept[name] for name in wanted[index][0]}
+            yield pa.record_batch({"_search": [index] * len(kept), **absent, **values})
+
+    flags = (state.matches().alias(f"_in_{index}") for index, state in enumerate(batch))
+    schema = rows.select(F.lit(0).cast("long").alias("_search"), *shown).schema.toNullable()
+    return _with_derived(rows, batch).select(*shown, *flags).mapInArrow(best_rows, schema)
+
+
 def _shared_sort_keys(rows: DataFrame, batch: Sequence[SavedSearch]) -> Iterator[Column]:
     """One sort key per data type and direction. Each search fills one and leaves the rest null."""
     slots = defaultdict(lambda: defaultdict(list))
@@ -127,8 +165,7 @@ def _shared_sort_keys(rows: DataFrame, batch: Sequence[SavedSearch]) -> Iterator
 
 
 def _deep_page(rows: DataFrame, state: SavedSearch) -> DataFrame:
-    shown = dict.fromkeys([state.sort_column, *TIE_BREAKERS])
-    matches = explore(rows, state.search).select(*shown)
+    matches = explore(rows, state.search).select(*state.sort_keys)
     page = paginate(matches, sort_order(state.sort_column, state.descending), state.page)
     return page.withColumn("search_id", F.lit(state.search_id))
 
@@ -144,7 +181,3 @@ def _with_derived(rows: DataFrame, batch: Sequence[SavedSearch]) -> DataFrame:
     for state in batch:
         derived |= state.search.derived_columns()
     return rows.withColumns(derived)
-
-
-def _no_rows(like: DataFrame, schema: str) -> DataFrame:
-    return like.sparkSession.createDataFrame([], schema).limit(0)

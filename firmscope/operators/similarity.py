@@ -25,7 +25,7 @@ def nearest_names(
     Both inputs hold distinct values in a column ``name``. Ties go to the smallest candidate. A
     block is compared once either side has at most ``crowd`` names, which affects only the speed.
     """
-    pairs = _candidate_pairs(sought, known, max_edits, crowd)
+    pairs = candidate_pairs(sought, known, max_edits, crowd)
     close = pairs.withColumn("distance", F.levenshtein("name", "candidate", max_edits))
     return (
         close.where("distance >= 0")
@@ -35,7 +35,10 @@ def nearest_names(
     )
 
 
-def _candidate_pairs(sought: DataFrame, known: DataFrame, k: int, crowd: int) -> DataFrame:
+def candidate_pairs(
+    sought: DataFrame, known: DataFrame, k: int = 2, crowd: int = CROWD
+) -> DataFrame:
+    """Pairs of ``name`` and ``candidate``, possibly repeated, that include all within k edits."""
     sought, known = _by_length(sought, slack=k), _by_length(known, slack=0)
     pairs = []
     while True:
@@ -54,8 +57,8 @@ def _by_length(names: DataFrame, slack: int) -> DataFrame:
 
     ``rest`` is what is left of a name to compare, and ``size`` the length of the known rests.
     """
-    length = F.length("name")
-    sized = names.select("name", F.explode(F.sequence(length - slack, length + slack)).alias("size"))
+    sizes = F.sequence(F.length("name") - slack, F.length("name") + slack)
+    sized = names.select("name", F.explode(sizes).alias("size"))
     start = {"block": F.col("size").cast("long"), "rest": F.col("name")}
     return sized.where("size >= 0").withColumns(start)
 

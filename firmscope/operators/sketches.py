@@ -10,9 +10,11 @@ from firmscope.functions.conditions import is_active
 from firmscope.functions.identifiers import company_root
 from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.crosstabs import with_margins
+from firmscope.operators.joins import lookup
+from firmscope.sources.scratch import materialize
 
-# Sketches of all tasks are merged in this many groups before they are merged into one.
-MERGE_GROUPS = 256
+# The sketches of this many tasks are merged first, so that no one task has to read them all.
+TASKS_PER_MERGE = 512
 
 
 def company_counts(registry: DataFrame, precision: int = 13) -> DataFrame:
@@ -34,38 +36,46 @@ def company_counts(registry: DataFrame, precision: int = 13) -> DataFrame:
 def capital_quantiles(
     registry: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
-    """Share-capital quantiles of active rows per regime and size, off by ``1 / accuracy`` in rank."""
+    """Share-capital quantiles of active rows per regime and size class.
+
+    Each is one of the group's values, at most ``1 / accuracy`` away from the wanted rank.
+    """
     group = ["regime_tributario", "porte"]
-    fractions = [percentile / 100 for percentile in percentiles]
-    values = F.percentile_approx("capital_social", fractions, accuracy)
-    return (
-        registry.where(is_active() & F.col("capital_social").isNotNull())
-        .groupBy(group)
-        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("q"))
-        .select(*group, "n", F.explode("q").alias("percentile", "capital"))
-        .select(*group, "percentile", "n", "capital")
+    rows = registry.where(is_active() & F.col("capital_social").isNotNull()).withColumn(
+        "approximate", F.col("capital_social").cast("double")
     )
+    values = F.percentile_approx("approximate", [p / 100 for p in percentiles], accuracy)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), values).alias("values")
+    quantiles = materialize(
+        rows.groupBy(group)
+        .agg(F.count("*").alias("n"), by_percentile)
+        .select(*group, "n", F.explode("values").alias("percentile", "approximate"))
+    )
+    # The sketch holds doubles, which drop the cents of huge amounts, so fetch the stored values.
+    key = F.struct(*group, "approximate")
+    found = lookup(rows, key, quantiles.select(key.alias("key"), "percentile", "n"), "key", "inner")
+    return found.groupBy(*group, "percentile", "n").agg(F.min("capital_social").alias("capital"))
 
 
 def frequent_debtors(debts: DataFrame, share: float = 0.001) -> DataFrame:
     """Companies with at least ``share`` of the debt register's rows, and none under half of it.
 
-    The frequent-items sketch is sized to err by less than a quarter of ``share``, so a cut at
-    three quarters of it keeps both promises.
+    A frequent-items sketch errs by at most 3.5 rows in ``counters``. It is sized to err by a
+    quarter of ``share``, so a cut at three quarters of ``share`` keeps both promises.
     """
-    counters = math.ceil(14 / share)
-    partial = (
-        with_valid_ids(debts)
-        .select(company_root().alias("root"), (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
-        .groupBy("part")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(root, {counters}) AS items"))
+    counters = math.ceil(3.5 / (share / 4))
+    rows = with_valid_ids(debts).select(
+        company_root().alias("root"), (F.spark_partition_id() / TASKS_PER_MERGE).alias("place")
+    )
+    partial = rows.groupBy(F.floor("place")).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(root, {counters}) AS items")
     )
-    merged = partial.selectExpr(
-        "sum(n) AS total", f"approx_top_k_combine(items, {counters}) AS items"
+    # Grouping by a constant gives no row for no input, where there would be no sketch to read.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("total"), F.expr(f"approx_top_k_combine(items, {counters}) AS items")
     )
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(items, {math.ceil(2 / share)}))")
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(items, {math.ceil(2 / share)}))")
         .where(F.col("count") >= F.col("total") * (0.75 * share))
         .selectExpr("item AS root", "count AS n_rows")
     )

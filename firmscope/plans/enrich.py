@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmscope.operators.enrichment import Weights, enrich_registry
 from firmscope.operators.taxonomy import RULE_KEY, ignored_rules
 from firmscope.sources.files import refuse_overlap
-from firmscope.sources.id_lists import Paths, as_paths, read_id_lists
+from firmscope.sources.id_lists import Paths, as_paths, read_entries
 from firmscope.sources.sinks import write_registry
 from firmscope.sources.tables import scan_registry
 from firmscope.sources.taxonomy import read_taxonomy, standard_taxonomy
@@ -27,20 +27,28 @@ def run_enrichment(
     innovator_paths: Paths = None,
     *,
     whole_companies: bool = False,
+    innovator_name_hint: str | None = None,
     weights: Weights = Weights(),
 ) -> DataFrame:
     """Write a Parquet registry with its four enrichment columns to a new folder, and return it.
 
     The rules are a ';'-separated CSV; ``None`` selects the standard taxonomy. Each list is any
-    number of CSV files or folders in any layout, and may be left out.
+    number of CSV files or folders in any layout, and may be left out. ``whole_companies`` matches
+    beneficiaries by company root. With ``innovator_name_hint``, innovator entries without valid ID
+    match by the legal name in the column so named.
     """
-    lists = [as_paths(beneficiary_paths), as_paths(innovator_paths)]
-    refuse_overlap(spark, output_path, [registry_path, *as_paths(rules_path), *lists[0], *lists[1]])
-    registry = scan_registry(spark, registry_path)
-    rules = load_rules(spark, rules_path)
-    beneficiaries, innovators = (read_id_lists(spark, paths) if paths else None for paths in lists)
+    inputs = (registry_path, rules_path, beneficiary_paths, innovator_paths)
+    refuse_overlap(spark, output_path, [path for paths in inputs for path in as_paths(paths)])
+    registry, rules = scan_registry(spark, registry_path), load_rules(spark, rules_path)
+    innovators = read_entries(spark, innovator_paths, name_hint=innovator_name_hint)
     enriched = enrich_registry(
-        registry, rules, beneficiaries, innovators, whole_companies=whole_companies, weights=weights
+        registry,
+        rules,
+        read_entries(spark, beneficiary_paths),
+        innovators,
+        whole_companies=whole_companies,
+        named_innovators=innovators if innovator_name_hint else None,
+        weights=weights,
     )
     return write_registry(enriched, output_path)
 

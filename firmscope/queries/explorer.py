@@ -56,10 +56,8 @@ FROM establishments
 WHERE {sql.ACTIVE_NORMAL} AND {sql.has_text("email")} AND {sql.has_text("telefone")}
 """
 
-_EXACT_CONTROLS = " AND ".join(
-    f"(s.{name} IS NULL OR s.{name} = r.{name})"
-    for name in "secao natureza matriz_filial regime_tributario situacao porte municipio_nome".split()
-)
+_CHOICES = "secao natureza matriz_filial regime_tributario situacao porte municipio_nome".split()
+_EXACT_CONTROLS = " AND ".join(f"(s.{name} IS NULL OR s.{name} = r.{name})" for name in _CHOICES)
 _MARKER_CONTROLS = " AND ".join(
     f"(s.{flag} IS NULL OR s.{flag} = (r.{flag} IS TRUE))" for flag in MARKER_LABELS
 )

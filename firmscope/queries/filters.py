@@ -13,7 +13,8 @@ _WHO = ("cnpj", "razao_social")
 
 
 def _listing_sql(columns: str, condition: str) -> str:
-    return f"{sql.WITH_VIEWS} SELECT cnpj, razao_social, {columns} FROM classified WHERE {condition}"
+    return f"""{sql.WITH_VIEWS}
+        SELECT cnpj, razao_social, {columns} FROM classified WHERE {condition}"""
 
 
 def filter_sector(spark: SparkSession, folder: str) -> DataFrame:

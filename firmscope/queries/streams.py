@@ -2,25 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.domain import BENEFICIARY_LIST, DEBT_CATEGORIES, PATENT_LIST
-from firmscope.operators.enrichment import enrich_registry
+from firmscope.domain import DEBT_CATEGORIES
 from firmscope.queries import sql
-from firmscope.queries.inputs import Inputs
 from firmscope.sources.scratch import scratch_folder
-from firmscope.sources.tables import table_path
-from firmscope.streaming.debts import start_closed_debtors, start_debt_totals
-from firmscope.streaming.filings import start_daily_filings, start_registry_upsert, start_scoring
-from firmscope.streaming.lists import start_list_flags
-from firmscope.streaming.runner import read_stream
-
-
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_stream(spark, name, table_path(folder, name))
+from firmscope.streaming import jobs
 
 
 def stream_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each establishment's current state, kept up to date from the stream of filings."""
-    return start_registry_upsert(_stream(spark, folder, "filings"), scratch_folder(spark)).result()
+    return jobs.registry_upsert(spark, folder, scratch_folder(spark)).result()
 
 
 STREAM_REGISTRY_UPSERT_SQL = f"""{sql.WITH_VIEWS}
@@ -31,16 +21,7 @@ FROM latest
 
 def stream_score_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Every filing classified and scored on arrival."""
-    inputs = Inputs(spark, folder)
-    job = start_scoring(
-        _stream(spark, folder, "filings"),
-        rules=inputs["sector_rules"],
-        beneficiaries=inputs.listed(BENEFICIARY_LIST),
-        innovators=inputs.listed(PATENT_LIST),
-        debts=inputs["debt_entries"],
-        folder=scratch_folder(spark),
-    )
-    return job.result()
+    return jobs.score_filings(spark, folder, scratch_folder(spark)).result()
 
 
 STREAM_SCORE_FILINGS_SQL = f"""
@@ -59,7 +40,7 @@ FROM (
 
 def stream_debt_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each debtor's total, components and regularity, kept from the stream of debt entries."""
-    job = start_debt_totals(_stream(spark, folder, "debt_entries"), scratch_folder(spark))
+    job = jobs.debt_totals(spark, folder, scratch_folder(spark))
     return job.result().select("cnpj", "n_entries", "divida", *DEBT_CATEGORIES, "regular")
 
 
@@ -74,7 +55,7 @@ FROM debts GROUP BY id
 
 def stream_daily_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Filings per day and status, and how many of them came late."""
-    return start_daily_filings(_stream(spark, folder, "filings"), scratch_folder(spark)).result()
+    return jobs.daily_filings(spark, folder, scratch_folder(spark)).result()
 
 
 STREAM_DAILY_FILINGS_SQL = """
@@ -86,9 +67,7 @@ FROM (SELECT DISTINCT * FROM filings) GROUP BY ALL
 
 def stream_list_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The flags and scores of a registry enriched without lists, after the lists streamed in."""
-    inputs = Inputs(spark, folder)
-    unflagged = enrich_registry(inputs.registry, inputs["sector_rules"])
-    job = start_list_flags(_stream(spark, folder, "list_entries"), unflagged, scratch_folder(spark))
+    job = jobs.list_flags(spark, folder, scratch_folder(spark))
     return job.result().select(
         "cnpj", "flag_lei_do_bem", "flag_inova", "score_lei_do_bem", "flagged_since"
     )
@@ -104,8 +83,7 @@ FROM enriched
 
 def stream_closed_debtors(spark: SparkSession, folder: str) -> DataFrame:
     """Establishments that closed while owing enforceable debt, watched on both streams."""
-    filings, debts = _stream(spark, folder, "filings"), _stream(spark, folder, "debt_entries")
-    return start_closed_debtors(filings, debts, scratch_folder(spark)).result()
+    return jobs.closed_debtors(spark, folder, scratch_folder(spark)).result()
 
 
 STREAM_CLOSED_DEBTORS_SQL = f"""{sql.WITH_VIEWS}

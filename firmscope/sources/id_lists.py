@@ -2,6 +2,7 @@
 
 Each file's layout is worked out from its header and joined back onto its lines. Any number of
 files is thus read by one Spark job, and a large file is split between tasks like any other text.
+A record is one line.
 """
 
 import logging
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import ColumnOrName, sum_or_zero
-from firmscope.functions.fields import csv_fields
+from firmscope.functions.fields import csv_fields, unquoted
 from firmscope.functions.identifiers import valid_id
 from firmscope.functions.text import fold, fold_string
 from firmscope.operators.joins import lookup
 from firmscope.sources.scratch import materialize
+from firmscope.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -32,18 +34,25 @@ def as_paths(paths: Paths) -> list[str]:
 
 def read_id_list(spark: SparkSession, paths: Paths, key_hint: str = "cnpj") -> DataFrame:
     """The distinct valid IDs in some CSV files or folders of them; empty without a path."""
-    return read_id_lists(spark, paths, key_hint).select("cnpj").distinct()
+    return read_entries(spark, paths, key_hint).select("cnpj").distinct()
 
 
-def read_id_lists(spark: SparkSession, paths: Paths, key_hint: str = "cnpj") -> DataFrame:
-    """One row per file (``file_name``, its full path) and distinct valid ID (``cnpj``)."""
+def read_entries(
+    spark: SparkSession, paths: Paths, key_hint: str = "cnpj", name_hint: str | None = None
+) -> DataFrame:
+    """The distinct entries of each file: ``file_name`` (its full path), ``cnpj`` and ``nome``.
+
+    A line gives its valid ID or, failing that and given a ``name_hint``, its name. Lines with
+    more fields than their header are skipped.
+    """
     if not paths:
-        return spark.createDataFrame([], "file_name string, cnpj string").limit(0)
-    return extract_ids(*read_downloads(spark, paths, key_hint))
+        return no_rows(spark, "file_name string, cnpj string, nome string")
+    outcomes = _outcomes(*read_downloads(spark, paths, key_hint, name_hint))
+    return outcomes.select("file_name", "cnpj", "nome").dropna(how="all", subset=["cnpj", "nome"])
 
 
 def read_downloads(
-    spark: SparkSession, paths: Paths, key_hint: str = "cnpj"
+    spark: SparkSession, paths: Paths, key_hint: str = "cnpj", name_hint: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The lines and the layouts of UTF-8 CSV files, with a warning if some have no key column."""
     text = spark.read.text(as_paths(paths), recursiveFileLookup=True)
@@ -59,35 +68,36 @@ def read_downloads(
         .groupBy("file_name")
         .agg(F.min_by("line_text", "serial").alias("line_text"))
     )
-    layouts = materialize(detect_layouts(headers, key_hint))
+    layouts = materialize(detect_layouts(headers, key_hint, name_hint))
     _warn_about_keyless_files(layouts, key_hint)
     return lines.drop("offset"), layouts
 
 
-def detect_layouts(headers: DataFrame, key_hint: str = "cnpj") -> DataFrame:
-    """Each file's ``header``, ``delimiter``, ``width`` and ``key_position`` (from 1, or null).
+def detect_layouts(
+    headers: DataFrame, key_hint: str = "cnpj", name_hint: str | None = None
+) -> DataFrame:
+    """Each file's ``header``, ``delimiter``, ``width``, ``key_position`` and ``name_position``.
 
-    The delimiter is ';' if the header holds one, else ','. The key is the first column whose
-    name contains ``key_hint``, ignoring case and accents.
+    The delimiter is ';' if the header holds one, else ','. A position counts from 1 and is that
+    of the first column whose name contains the hint, ignoring case and accents, or else null.
     """
-    delimited = headers.select(
-        "file_name",
-        F.col("line_text").alias("header"),
-        F.when(F.col("line_text").contains(";"), ";").otherwise(",").alias("delimiter"),
-    )
-    names = _fields(F.ltrim("header", F.lit(BYTE_ORDER_MARK)))
-    is_key = F.transform(names, lambda name: fold(name).contains(fold_string(key_hint)))
-    key_position = F.nullifzero(F.array_position("is_key", True)).cast("int")
-    return (
-        delimited.withColumn("is_key", is_key)
-        .withColumns({"width": F.size("is_key"), "key_position": key_position})
-        .drop("is_key")
-    )
 
+    def position(hint: str | None) -> Column:
+        if hint is None:
+            return F.lit(None).cast("int")
+        fits = F.transform("names", lambda name: name.contains(fold_string(hint)))
+        return F.nullifzero(F.array_position(fits, True)).cast("int")
 
-def extract_ids(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per file and distinct valid ID. Lines wider than their header are skipped."""
-    return _outcomes(lines, layouts).where("cnpj IS NOT NULL").select("file_name", "cnpj")
+    header = F.col("line_text")
+    delimiter = F.when(header.contains(";"), ";").otherwise(",")
+    names = F.transform(_fields(F.ltrim("header", F.lit(BYTE_ORDER_MARK))), fold)
+    positions = {"key_position": position(key_hint), "name_position": position(name_hint)}
+    return (
+        headers.select("file_name", header.alias("header"), delimiter.alias("delimiter"))
+        .withColumn("names", names)
+        .withColumns({"width": F.size("names"), **positions})
+        .drop("names")
+    )
 
 
 def load_report(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -109,19 +119,25 @@ def load_report(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _outcomes(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The number ``n`` of data lines per file, ID found and whether the line is too wide."""
+    """The number ``n`` of data lines per file, entry found and whether the line is too wide."""
     # Text files carry no line numbers, so the header is counted with the rest and taken off once.
     counted = lookup(lines.select("file_name", "line_text"), "file_name", layouts, on="file_name")
     taken_off = layouts.withColumns({"line_text": F.col("header"), "weight": F.lit(-1)})
     too_wide = F.size("fields") > F.col("width")
-    key = F.when(~too_wide, F.try_element_at("fields", F.col("key_position")))
+    key, name = (
+        F.when(~too_wide, F.try_element_at("fields", F.col(position)))
+        for position in ("key_position", "name_position")
+    )
+    # Filters are not pushed through a generator, so this parses each line only once.
+    fields = F.explode(F.array(_fields("line_text")))
     return (
         counted.withColumn("weight", F.lit(1))
         .unionByName(taken_off)
         .where("line_text != ''")
-        .withColumn("fields", _fields("line_text"))
-        .select("file_name", "weight", too_wide.alias("too_wide"), key.alias("key"))
-        .groupBy("file_name", "too_wide", valid_id("key").alias("cnpj"))
+        .withColumn("fields", fields)
+        .withColumns({"too_wide": too_wide, "cnpj": valid_id(key)})
+        .withColumn("nome", F.when(F.col("cnpj").isNull(), unquoted(name)))
+        .groupBy("file_name", "too_wide", "cnpj", "nome")
         .agg(F.sum("weight").alias("n"))
         .where("n > 0")
     )

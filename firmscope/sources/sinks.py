@@ -22,7 +22,7 @@ def write_registry(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Publish rows as a new Parquet folder. An existing path, such as an input, is refused."""
     with publishing(df.sparkSession, path) as pending:
         df.write.parquet(pending, partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, name, table_path(folder, name))
 
 
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops it from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def scan_registry(
     spark: SparkSession, path: str, required: Iterable[str] = CORE_COLUMNS
 ) -> DataFrame:

@@ -14,8 +14,7 @@ from firmscope.streaming.runner import StreamJob, start_upserts
 
 def start_debt_totals(debts: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each debtor's total, components and regularity."""
-    entries = debts.select("inscricao_id", "cnpj", "categoria", "situacao_debito", "valor")
-    return start_upserts(debt_by_id(entries), ["cnpj"], folder, every)
+    return start_upserts(debt_by_id(debts), ["cnpj"], folder, every)
 
 
 def start_closed_debtors(
@@ -28,7 +27,7 @@ def start_closed_debtors(
     """
     filing = F.struct(*RECENCY, "situacao").alias("filing")
     statuses = with_valid_ids(filings).select("cnpj", filing)
-    blocking = distinct_entries(debts.where(is_blocking()).select("cnpj", "inscricao_id", "valor"))
+    blocking = distinct_entries(debts.where(is_blocking()), "valor")
     standing = (
         statuses.unionByName(blocking, allowMissingColumns=True)
         .groupBy("cnpj")

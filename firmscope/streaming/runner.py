@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ def start_query(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

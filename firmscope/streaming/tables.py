@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from firmscope.operators.joins import lookup
 from firmscope.sources.files import list_names
 from firmscope.sources.sinks import write_registry
+from firmscope.sources.tables import no_rows
 
 # The number under which a table's initial rows are stored, before batch 0.
 INITIAL = -1
@@ -41,7 +42,7 @@ class AppendTable:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         paths = list(map(self.path, self.batches() if batches is None else batches))
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
 

@@ -62,6 +62,11 @@ def by_key(df: DataFrame, key: str, *values: str) -> dict:
     return mapping
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; once the DataFrame has been collected, as adaptive execution left it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB with the tables of a folder as views."""
     with duckdb.connect() as connection:
