@@ -1,13 +1,14 @@
 """All overview panels as one nested document, with every count taken in a single scan."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.domain import MARKER_LABELS
-from firmscope.functions.columns import MONEY_TOTAL, sum_or_zero
+from firmscope.functions.columns import MONEY_TOTAL
 from firmscope.functions.conditions import is_active
 from firmscope.operators import overview
 from firmscope.operators.debt import debt_totals, top_debtors
@@ -40,58 +41,39 @@ DIMENSIONS = list(dict.fromkeys(key for panel in PANELS.values() for key in pane
 
 def overview_document(registry: DataFrame, activities: DataFrame, as_of: date) -> DataFrame:
     """One row with a column per panel, stamped with ``gerado_em``."""
-    items = attach_description(_ranked_counts(registry), activities)
-
-    # Every row has exactly one status, so the status panel also yields the overall counts.
-    def overall(column: str) -> Column:
-        return sum_or_zero(F.when(F.col("panel") == "por_situacao", F.col(column)))
-
-    counts = items.agg(
-        overall("n").alias("total"),
-        overall("active").alias("total_ativas"),
-        F.lit(f"{as_of:%d/%m/%Y}").alias("gerado_em"),
-        *(
-            _in_order(F.col("panel") == name, *panel.keys, *panel.labels, "n").alias(name)
-            for name, panel in PANELS.items()
-        ),
-        F.struct(*(overall(f).alias(label) for f, label in MARKER_LABELS.items())).alias("flags"),
+    lists = (
+        _in_order([*panel.keys, *panel.labels, "n"], f"panel = '{name}'") + f" AS {name}"
+        for name, panel in PANELS.items()
+    )
+    markers = ", ".join(f"{_overall(flag)} AS `{label}`" for flag, label in MARKER_LABELS.items())
+    counts = attach_description(_ranked_counts(registry), activities).selectExpr(
+        f"{_overall('n')} AS total",
+        f"{_overall('active')} AS total_ativas",
+        f"'{as_of:%d/%m/%Y}' AS gerado_em",
+        *lists,
+        f"struct({markers}) AS flags",
     )
     debtors = top_debtors(registry)
     return counts.withColumns(
         {
-            "pgfn": debt_totals(registry).select(F.struct("*")).scalar(),
-            "pgfn_top": debtors.agg(_in_order(F.lit(True), *debtors.columns[1:])).scalar(),
+            "pgfn": debt_totals(registry).selectExpr("struct(*)").scalar(),
+            "pgfn_top": debtors.selectExpr(_in_order(debtors.drop("position").columns)).scalar(),
         }
     )
 
 
 def document_figures(document: DataFrame) -> DataFrame:
     """Flatten an overview document to one row per figure: panel, up to two labels, ``valor``."""
-
-    def figure(panel: str, value: Column, *labels: Column) -> Column:
-        label, label2, *_ = (*labels, F.lit(None), F.lit(None))
-        return F.struct(
-            F.lit(panel).alias("panel"),
-            label.cast("string").alias("label"),
-            label2.cast("string").alias("label2"),
-            value.cast(MONEY_TOTAL).alias("valor"),
-        )
-
-    def from_list(panel: str, value: str, *labels: str) -> Column:
-        return F.transform(panel, lambda row: figure(panel, row[value], *map(row.getField, labels)))
-
-    def from_object(panel: str) -> Column:
-        names = document.schema[panel].dataType.names
-        return F.array([figure(panel, F.col(panel)[name], F.lit(name)) for name in names])
-
-    figures = F.concat(
-        F.array([figure(name, F.col(name)) for name in ("total", "total_ativas")]),
-        *(from_list(name, "n", *panel.keys) for name, panel in PANELS.items()),
-        from_object("flags"),
-        from_object("pgfn"),
-        from_list("pgfn_top", "divida", "cnpj"),
+    singles = [_figure(name, name) for name in ("total", "total_ativas")]
+    for name in ("flags", "pgfn"):
+        members = document.schema[name].dataType.names
+        singles += [_figure(name, f"{name}.`{member}`", f"'{member}'") for member in members]
+    listed = {name: ("n", *panel.keys) for name, panel in PANELS.items()}
+    lists = (
+        f"transform({name}, item -> {_figure(name, *(f'item.{field}' for field in fields))})"
+        for name, fields in {**listed, "pgfn_top": ("divida", "cnpj")}.items()
     )
-    return document.select(F.inline(figures))
+    return document.selectExpr(f"inline(concat(array({', '.join(singles)}), {', '.join(lists)}))")
 
 
 def _ranked_counts(registry: DataFrame) -> DataFrame:
@@ -106,36 +88,46 @@ def _ranked_counts(registry: DataFrame) -> DataFrame:
         }
     )
     groups = rows.groupingSets([panel.keys for panel in PANELS.values()], *DIMENSIONS).agg(
-        _panel_of(F.grouping_id()).alias("panel"),
+        F.expr(f"{_panel_of_group()} AS panel"),
         F.count("*").alias("rows"),
         *(F.count_if(flag).alias(flag) for flag in ("active", *MARKER_LABELS)),
     )
-    all_statuses = F.col("panel").isin([name for name, p in PANELS.items() if not p.active_only])
-    limits = {name: panel.limit for name, panel in PANELS.items() if panel.limit}
-    limit = F.coalesce(*(F.when(F.col("panel") == name, k) for name, k in limits.items()))
-
     # Keys are null outside their own panel, so years ascend and everything else goes by count.
-    order = Window.partitionBy("panel").orderBy(
-        "ano", F.desc("n"), *map(F.asc_nulls_last, DIMENSIONS)
-    )
+    order = ", ".join(["ano", "n DESC", *(f"{key} NULLS LAST" for key in DIMENSIONS)])
     return (
-        groups.withColumn("n", F.when(all_statuses, F.col("rows")).otherwise(F.col("active")))
-        .where(f"n > 0 AND (panel != 'por_ano' OR ano >= {overview.FIRST_YEAR})")
-        .withColumn("position", F.row_number().over(order))
-        .where(limit.isNull() | (F.col("position") <= limit))
+        groups.withColumn("n", F.expr("if(panel.active_only, active, rows)"))
+        .where(f"n > 0 AND (panel.name != 'por_ano' OR ano >= {overview.FIRST_YEAR})")
+        .withColumn("position", F.expr(f"row_number() OVER (PARTITION BY panel ORDER BY {order})"))
+        .where("panel.limit IS NULL OR position <= panel.limit")
+        .withColumn("panel", F.col("panel.name"))
     )
 
 
-def _panel_of(grouping_id: Column) -> Column:
+def _panel_of_group() -> str:
     """The panel of a grouping set, whose ID has a 1 bit for each dimension that it leaves out."""
     cases = []
     for name, panel in PANELS.items():
         bits = "".join("0" if key in panel.keys else "1" for key in DIMENSIONS)
-        cases.append(F.when(grouping_id == int(bits, 2), name))
-    return F.coalesce(*cases)
+        cases.append(
+            f"WHEN {int(bits, 2)} THEN struct('{name}' AS name, "
+            f"{panel.active_only} AS active_only, {panel.limit or 'NULL'} AS limit)"
+        )
+    return f"CASE grouping_id() {' '.join(cases)} END"
+
+
+def _overall(column: str) -> str:
+    """A count over the whole registry, taken from the status panel, in which every row is once."""
+    return f"coalesce(sum({column}) FILTER (WHERE panel = 'por_situacao'), 0)"
+
 
+def _in_order(fields: Sequence[str], condition: str = "true") -> str:
+    """The rows that meet a condition as a list of objects, ordered by ``position``."""
+    ranked = f"struct(position, struct({', '.join(fields)}) AS item)"
+    return f"sort_array(collect_list({ranked}) FILTER (WHERE {condition})).item"
 
-def _in_order(selected: Column, *fields: str) -> Column:
-    """Aggregate the selected rows into a list of objects, ordered by ``position``."""
-    ranked = F.when(selected, F.struct("position", F.struct(*fields).alias("item")))
-    return F.sort_array(F.collect_list(ranked))["item"]
+
+def _figure(panel: str, value: str, label: str = "NULL", label2: str = "NULL") -> str:
+    return (
+        f"struct('{panel}' AS panel, string({label}) AS label, string({label2}) AS label2, "
+        f"CAST({value} AS {MONEY_TOTAL}) AS valor)"
+    )

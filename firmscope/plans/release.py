@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 # Columns of the full registry that no explorer filter or listing uses.
 NOT_EXPLORED = (*DEBT_CATEGORIES, "qtd_inscricoes_uniao", *RECENCY)
 
+# The explorer's commonest filters. Files sorted by them let Parquet skip most of their pages.
+CLUSTERED_BY = ("situacao", "regime_tributario", "municipio_nome")
+
 
 @dataclass(frozen=True)
 class ReleaseSources(RawSources):
@@ -65,4 +68,4 @@ def _write_explorer_table(
         on_lists(entries, BENEFICIARY_LIST),
         on_lists(entries, PATENT_LIST),
     )
-    write_registry(enriched, output_path)
+    write_registry(enriched.sortWithinPartitions(*CLUSTERED_BY), output_path)

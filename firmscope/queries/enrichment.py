@@ -78,22 +78,6 @@ def score_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 SCORE_ELIGIBILITY_SQL = f"{sql.WITH_VIEWS} SELECT cnpj, score_lei_do_bem FROM enriched"
 
 
-def taxonomy_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules of the sector taxonomy that classification uses."""
-    return taxonomy.taxonomy_rules(Inputs(spark, folder)["sector_rules"])
-
-
-TAXONOMY_RULES_SQL = f"{sql.WITH_VIEWS} FROM rules"
-
-
-def ignored_taxonomy_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules of the sector taxonomy that have no effect and probably need correcting."""
-    return taxonomy.ignored_rules(Inputs(spark, folder)["sector_rules"])
-
-
-IGNORED_TAXONOMY_RULES_SQL = f"{sql.WITH_VIEWS} FROM tidy_rules EXCEPT FROM rules"
-
-
 def taxonomy_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What each rule matches, and what would change without it."""
     inputs = Inputs(spark, folder)

@@ -56,9 +56,14 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     if system.exists(target):
         raise FileExistsError(f"{path} already exists")
     pending = f"{target.getParent().toString()}/_pending-{uuid4().hex}"
-    yield pending
-    if system.exists(target) or not system.rename(locate(spark, pending)[1], target):
-        raise OSError(f"could not publish {pending} as {path}")
+    _, written = locate(spark, pending)
+    try:
+        yield pending
+        if system.exists(target) or not system.rename(written, target):
+            raise OSError(f"could not publish {pending} as {path}")
+    except Exception:
+        system.delete(written, True)
+        raise
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:

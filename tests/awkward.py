@@ -181,9 +181,9 @@ def _downloads(rng: random.Random) -> list[dict]:
             fields = ["", "x", f'"a{delimiter}""b"""', plain, f'"{punctuated(plain)}"', plain[1:]]
             texts.append(delimiter.join(rng.choices(fields, k=rng.randrange(5))))
         texts += [header] * (index % 2)
-        file = {"file_name": f"lista {index}%.csv", "lista": ["MCTI", "INPI"][index % 2]}
+        name, lists = f"lista {index}%.csv", ["MCTI", "INPI"]
         lines += [
-            {**file, "line_no": number, "line_text": text}
+            {"file_name": name, "line_no": number, "lista": rng.choice(lists), "line_text": text}
             for number, text in enumerate(texts, start=1)
             if text is not None
         ]
