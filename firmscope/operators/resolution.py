@@ -54,8 +54,9 @@ def resolve_entities(entries: DataFrame, registry: DataFrame) -> DataFrame:
     )
     companies = materialize(_company_names(registry, entries))
     names = mentions.select("name").distinct()
-    probes = _probes(names, companies.select("name").distinct())
-    hits = lookup(probes, "key", _directory(companies), on="key", how="inner")
+    probes = materialize(_probes(names, materialize(companies.select("name").distinct())))
+    directory = _directory(companies, probes.select("key").distinct())
+    hits = lookup(probes, "key", directory, on="key", how="inner")
     first_hit = F.min(F.struct("trust", "root", "n_candidates")).alias("hit")
     links = hits.groupBy("name").agg(first_hit).select("name", "hit.*")
     words = F.coalesce(F.nullif(significant_words("name"), F.lit("")), "name")
@@ -84,8 +85,8 @@ def _company_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
     return flagged.select("root", "name", standing.alias("standing"))
 
 
-def _directory(companies: DataFrame) -> DataFrame:
-    """One row per ``key`` under which companies can be found, with the one it points to.
+def _directory(companies: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per wanted ``key`` under which companies are found, with the one it points to.
 
     Namesakes are settled here by aggregation, so an entry is never paired with each of them.
     """
@@ -102,10 +103,11 @@ def _directory(companies: DataFrame) -> DataFrame:
         F.array(_key("name", "name"), _key("words", F.array_join(words, " "))),
         F.transform(shortenings, lambda kept: _key("part", F.array_join(kept, " "))),
     )
+    keyed = companies.withColumn("words", F.split(significant_words("name"), " ")).select(
+        "root", "standing", F.explode(keys).alias("key")
+    )
     rivals = (
-        companies.withColumn("words", F.split(significant_words("name"), " "))
-        .select("root", "standing", F.explode(F.array_distinct(keys)).alias("key"))
-        .where("key IS NOT NULL")
+        lookup(keyed, "key", wanted, on="key", how="left_semi")
         .groupBy("key", "root")
         .agg(F.max("standing").alias("standing"))
     )
@@ -136,4 +138,4 @@ def _probes(names: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _key(kind: str, text: ColumnOrName) -> Column:
-    return F.when(F.length(text) > 0, F.concat(F.lit(f"{kind}:"), text))
+    return F.when(F.length(text) > 0, F.xxhash64(F.lit(kind), text))

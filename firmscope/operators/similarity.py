@@ -5,17 +5,21 @@ and nearly in place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012), so only n
 segment need comparing. Company names share many segments, such as "comercio de" or "ltda", which
 makes some blocks crowded on both sides. But taking the shared segment out of two close names
 leaves two close remainders, so a crowded block is cut again by the same rule instead of being
-paired up. No match is lost, and each name meets a bounded number of others in each block.
+paired up, this time through the stretch in which its names differ. No match is lost, and the
+comparisons in a block grow only in step with its size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.joins import lookup, union_all
+from firmscope.operators.joins import lookup, measured, union_all
 from firmscope.sources.scratch import materialize
 
 CROWD = 32
 
+# Long names are slow to compare, so each stretch of this many characters counts as one name.
+USUAL_LENGTH = 50
+
 
 def nearest_names(
     sought: DataFrame, known: DataFrame, max_edits: int = 2, crowd: int = CROWD
@@ -25,12 +29,14 @@ def nearest_names(
     Both inputs hold distinct values in a column ``name``. Ties go to the smallest candidate. A
     block is compared once either side has at most ``crowd`` names, which affects only the speed.
     """
-    pairs = candidate_pairs(sought, known, max_edits, crowd)
-    close = pairs.withColumn("distance", F.levenshtein("name", "candidate", max_edits))
     return (
-        close.where("distance >= 0")
+        candidate_pairs(sought, known, max_edits, crowd)
+        .where(F.levenshtein("rest", "candidate_rest", max_edits) >= 0)
+        .groupBy("name", "candidate")
+        .agg(F.levenshtein("name", "candidate", max_edits).alias("distance"))
         .groupBy("name")
-        .agg(F.min(F.struct("distance", "candidate")).alias("nearest"))
+        .agg(F.expr("min(struct(distance, candidate)) FILTER (WHERE distance >= 0) AS nearest"))
+        .where("nearest IS NOT NULL")
         .select("name", "nearest.candidate", "nearest.distance")
     )
 
@@ -38,47 +44,49 @@ def nearest_names(
 def candidate_pairs(
     sought: DataFrame, known: DataFrame, k: int = 2, crowd: int = CROWD
 ) -> DataFrame:
-    """Pairs of ``name`` and ``candidate``, possibly repeated, that include all within k edits."""
+    """Pairs of ``name`` and ``candidate`` with what is left of them to compare.
+
+    Two names within k edits appear at least once with remainders that are within k edits too.
+    """
     sought, known = _by_length(sought, slack=k), _by_length(known, slack=0)
     pairs = []
     while True:
         sought, known = _cut(sought, k, shifted=True), _cut(known, k, shifted=False)
-        blocks = materialize(_shared_blocks(sought, known, k, crowd))
-        roomy, crowded = (blocks.where(c).select("block") for c in ("NOT crowded", "crowded"))
-        candidates = known.select("block", F.col("name").alias("candidate"))
-        pairs.append(lookup(_within(sought, roomy), "block", candidates, on="block", how="inner"))
+        crowded = materialize(_crowded_blocks(sought, known, k, crowd))
+        candidates = known.selectExpr("block", "name AS candidate", "rest AS candidate_rest")
+        pairs.append(_by_block(_by_block(sought, crowded, "left_anti"), candidates, "inner"))
         if crowded.isEmpty():
-            return union_all(pairs).select("name", "candidate")
-        sought, known = (materialize(_within(side, crowded).distinct()) for side in (sought, known))
+            return union_all(pairs).select("name", "rest", "candidate", "candidate_rest")
+        sought = materialize(_by_block(sought, crowded, "inner").distinct())
+        known = materialize(_by_block(known, crowded, "inner"))
 
 
 def _by_length(names: DataFrame, slack: int) -> DataFrame:
     """Put each name into the block of every length that a known name close to it may have.
 
-    ``rest`` is what is left of a name to compare, and ``size`` the length of the known rests.
+    ``rest`` is what is left of a name to compare. The known rests of a block have length ``size``
+    and differ only within the ``span`` characters that follow their common ``head``.
     """
     sizes = F.sequence(F.length("name") - slack, F.length("name") + slack)
-    sized = names.select("name", F.explode(sizes).alias("size"))
-    start = {"block": F.col("size").cast("long"), "rest": F.col("name")}
-    return sized.where("size >= 0").withColumns(start)
+    sized = names.select("name", F.explode(sizes).alias("size")).where("size >= 0")
+    return sized.selectExpr("*", "size AS block", "name AS rest", "0 AS head", "size AS span")
 
 
 def _cut(rows: DataFrame, k: int, shifted: bool) -> DataFrame:
     """Move each row into one sub-block per segment, taking that segment out of its ``rest``.
 
-    Some segment i has at most i edits before it and k - i after it, which limits how far it may
-    have shifted in a sought name.
+    The segments share the span evenly. Some segment i has at most i edits before it and k - i
+    after it, which limits how far it may have shifted in a sought name.
     """
-    placements = [
-        F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
-        for segment in range(k + 1)
-        for shift in (range(-segment, segment + 1) if shifted else [0])
-    ]
-    start, end = (f"(segment + {step}) * size DIV {k + 1}" for step in (0, 1))
+    borders = ["0", *(f"int(head + {i} * span DIV {k + 1})" for i in range(1, k + 1)), "size"]
+    placements = ", ".join(
+        f"({i}, {shift}, {borders[i]} + {shift}, {borders[i + 1]} - {borders[i]})"
+        for i in range(k + 1)
+        for shift in (range(-i, i + 1) if shifted else [0])
+    )
     return (
-        rows.select("*", F.inline(F.array(placements)))
+        rows.selectExpr("*", f"inline(array({placements})) AS (segment, shift, start, width)")
         .where(f"abs(length(rest) - size - shift) <= {k} - segment")
-        .selectExpr("*", f"int({start} + shift) AS start", f"int({end} - {start}) AS width")
         .where("start >= 0 AND start + width <= length(rest)")
         .selectExpr(
             "name",
@@ -89,13 +97,29 @@ def _cut(rows: DataFrame, k: int, shifted: bool) -> DataFrame:
     )
 
 
-def _shared_blocks(sought: DataFrame, known: DataFrame, k: int, crowd: int) -> DataFrame:
-    """The blocks that have names on both sides, and whether each should be cut again."""
-    wanted = sought.groupBy("block").agg(F.count("*").alias("n_sought"))
-    offered = known.groupBy("block").agg(F.count("*").alias("n_known"), F.min("size").alias("size"))
-    crowded = (F.least("n_sought", "n_known") > crowd) & (F.col("size") > k)
-    return wanted.join(offered, "block").select("block", crowded.alias("crowded"))
+def _crowded_blocks(sought: DataFrame, known: DataFrame, k: int, crowd: int) -> DataFrame:
+    """The blocks to cut again, with the ``head`` and ``span`` of their known rests.
+
+    A span of k characters or fewer cannot be cut, but then the alphabet bounds the block's size.
+    """
+    load = F.sum(F.ceil(F.col("size") / USUAL_LENGTH)).alias("load")
+    busy = sought.groupBy("block").agg(load).where(F.col("load") > crowd).select("block")
+    head, tail = _common_length(F.col("rest")), _common_length(F.reverse("rest"))
+    span = F.min("size") - head - tail
+    return (
+        _by_block(known, measured(busy), "left_semi")
+        .groupBy("block")
+        .agg(F.count("*").alias("n"), head.alias("head"), span.alias("span"))
+        .where((F.col("n") > crowd) & (F.col("span") > k))
+        .drop("n")
+    )
+
+
+def _common_length(text: Column) -> Column:
+    """How many leading characters the texts of a group share; null if they are all the same."""
+    agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a == b)
+    return F.nullifzero(F.array_position(agree, False)) - 1
 
 
-def _within(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    return lookup(rows, "block", blocks, on="block", how="left_semi")
+def _by_block(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    return lookup(rows, "block", table, on="block", how=how)

@@ -51,6 +51,14 @@ def test_names_with_a_common_ending_are_not_all_compared(names):
     assert pairs.count() < 2000 * 2000 / 100
 
 
+def test_long_names_that_differ_in_one_word_do_not_multiply(names):
+    rng = random.Random(11)
+    known = ["".join(rng.choices("abcdefghij", k=12)) + " e filhos" * 150 for _ in range(200)]
+    sought = {name[:700] + "#" + name[700:]: name for name in known[:100]}
+    assert candidate_pairs(names(sought), names(known)).count() < 20 * len(sought)
+    assert by_key(nearest_names(names(sought), names(known)), "name", "candidate") == sought
+
+
 def test_entries_are_resolved_by_the_most_trusted_method(table):
     companies = {
         1: ("Aurora Têxtil S/A", ACTIVE),
