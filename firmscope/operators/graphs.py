@@ -5,17 +5,19 @@ within tasks and the join splits hot keys, so a node with very many arcs is no b
 hops share one Spark plan, after which the state is stored to cut the lineage.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.columns import ColumnOrName, as_column
 from firmscope.operators.joins import lookup
 from firmscope.sources.scratch import materialize
 
 CLUSTER_RADIUS = 4
 HOPS_PER_WAVE = 6
+WAVES_WITHOUT_SHORTCUTS = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -56,18 +58,54 @@ def shortest_paths(arcs: DataFrame, sources: DataFrame, nearest_only: bool = Fal
     Each wave starts from the paths that the wave before it found last and so has yet to extend.
     """
     key = ["node"] if nearest_only else ["node", "source"]
-    stay = _loops(arcs).withColumn("length", F.lit(0))
-    arcs = materialize(arcs.select(stay.columns).unionByName(stay))
+    networks = _networks(arcs.select("src", "dst", F.col("length").cast("long")))
     paths = materialize(
-        sources.toDF("node").selectExpr("node", "0 AS distance", "node AS source", "true AS open")
+        sources.toDF("node").selectExpr("node", "0L AS distance", "node AS source", "true AS open")
     )
     while not (wave := paths.where("open")).isEmpty():
+        network = next(networks)
         for _ in range(HOPS_PER_WAVE):
-            wave = _shortest(_extend(wave, arcs), key)
+            wave = _shortest(_extend(wave, network), key)
         paths = materialize(_shortest(paths.withColumn("open", F.lit(False)).union(wave), key))
     return paths.drop("open")
 
 
+def _networks(arcs: DataFrame) -> Iterator[DataFrame]:
+    """The arcs for each wave: the graph with its loops and, if the search drags on, shortcuts."""
+    network = materialize(arcs.union(_loops(arcs).withColumn("length", F.lit(0))))
+    yield from repeat(network, WAVES_WITHOUT_SHORTCUTS)
+    for shortcuts in _shortcuts(network.where("src != dst")):
+        network = network.union(shortcuts)
+        yield network
+    yield from repeat(network)
+
+
+def _shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Arcs that span 2, 4, 8, ... steps of an unbranched chain, so that few hops cross any chain.
+
+    An arc with only one way into it points to the arc ``before`` it, and following these pointers
+    doubles what each spans. There are never more shortcuts of one size than there are arcs.
+    """
+    steps = arcs.groupBy("src", "dst").agg(F.min("length").alias("length"))
+    ways_in = steps.groupBy(F.col("dst").alias("node")).agg(
+        F.when(F.count("*") <= 2, F.array(F.min("src"), F.max("src"))).alias("ways")
+    )
+    ways = F.array_except("ways", F.array("dst"))
+    before = F.when(F.size(ways) == 1, _arc(F.get(ways, 0), "src")).alias("before")
+    spans = lookup(steps, "src", ways_in, on="node").select(
+        "src", "dst", "length", _arc("src", "dst").alias("last"), before
+    )
+    spans = materialize(spans)
+    while not spans.where("before IS NOT NULL").isEmpty():
+        earlier = spans.select("last", F.struct("src", "length", "before").alias("earlier"))
+        doubled = lookup(spans, "before", earlier, on="last", how="inner").selectExpr(
+            "earlier.src", "dst", "length + earlier.length AS length", "last", "earlier.before"
+        )
+        # Spans around a ring would double for ever.
+        spans = materialize(doubled.where(f"src != dst AND length < {1 << 32}"))
+        yield spans.select("src", "dst", "length")
+
+
 def _extend(paths: DataFrame, arcs: DataFrame) -> DataFrame:
     """All paths carried over by the loops, and the open ones lengthened by one arc."""
     return (
@@ -106,5 +144,5 @@ def _loops(arcs: DataFrame) -> DataFrame:
     return nodes.withColumn("dst", F.col("src"))
 
 
-def _arc(src: str, dst: str) -> Column:
-    return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+def _arc(src: ColumnOrName, dst: str) -> Column:
+    return F.struct(as_column(src).alias("src"), F.col(dst).alias("dst"))

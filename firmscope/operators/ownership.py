@@ -36,11 +36,12 @@ def ultimate_owners(partners: DataFrame) -> DataFrame:
         _stakes(partners, COMPANY)
         .where("socio_id != cnpj_raiz")
         .selectExpr("socio_id AS src", "cnpj_raiz AS dst", "1 AS length")
+        .distinct()
     )
     owned = holdings.select(F.col("dst").alias("src")).distinct()
     tops = holdings.select("src").distinct().join(owned, "src", "left_anti")
     paths = shortest_paths(holdings, tops).where("distance > 0")
-    return paths.selectExpr("node AS root", "source AS owner_root", "distance AS depth")
+    return paths.selectExpr("node AS root", "source AS owner_root", "int(distance) AS depth")
 
 
 def beneficiary_distance(partners: DataFrame, beneficiaries: DataFrame) -> DataFrame:
@@ -55,6 +56,28 @@ def beneficiary_distance(partners: DataFrame, beneficiaries: DataFrame) -> DataF
     )
 
 
+def group_potential(groups: DataFrame, companies: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """Roll ``company_potential`` up to ``economic_groups``, with the members that already use it.
+
+    A company without known partners is a group of its own. ``n_users`` of 0 marks a group to
+    which the incentive would be new.
+    """
+    users = root_set(beneficiaries).withColumn("uses", F.lit(True))
+    return (
+        companies.unionByName(users, allowMissingColumns=True)
+        .join(groups, "root", "left")
+        .groupBy(F.coalesce("group_id", "root").alias("group_id"))
+        .agg(
+            F.coalesce(F.max("group_size"), F.lit(1)).alias("group_size"),
+            F.count("n_prospects").alias("n_companies"),
+            F.sum("n_prospects").alias("n_prospects"),
+            F.max("best_score").alias("best_score"),
+            F.count("uses").alias("n_users"),
+        )
+        .where("n_companies > 0")
+    )
+
+
 def _links(partners: DataFrame) -> DataFrame:
     """Undirected edges that keep the distances between companies.
 
@@ -62,10 +85,10 @@ def _links(partners: DataFrame) -> DataFrame:
     stays a node, so their companies are never paired up.
     """
     personal = _stakes(partners, PERSON)
-    people = personal.groupBy("socio_id").agg(
-        F.count("*").alias("n"), F.min("cnpj_raiz").alias("first"), F.max("cnpj_raiz").alias("last")
-    )
-    widely_held = lookup(personal, "socio_id", people.where("n > 2"), on="socio_id", how="inner")
+    extremes = F.min("cnpj_raiz").alias("first"), F.max("cnpj_raiz").alias("last")
+    people = personal.distinct().groupBy("socio_id").agg(F.count("*").alias("n"), *extremes)
+    shared = materialize(people.where("n > 1"))
+    spokes = lookup(personal, "socio_id", shared.where("n > 2"), on="socio_id", how="left_semi")
 
     def edges(rows: DataFrame, src: Column, dst: str, length: int) -> DataFrame:
         return rows.select(src, _node(COMPANY, dst), F.lit(length)).toDF("src", "dst", "length")
@@ -73,15 +96,15 @@ def _links(partners: DataFrame) -> DataFrame:
     return union_all(
         [
             edges(_stakes(partners, COMPANY), _node(COMPANY, "socio_id"), "cnpj_raiz", LINK),
-            edges(people.where("n = 2"), _node(COMPANY, "first"), "last", LINK),
-            edges(widely_held, _node(PERSON, "socio_id"), "cnpj_raiz", LINK // 2),
+            edges(shared.where("n = 2"), _node(COMPANY, "first"), "last", LINK),
+            edges(spokes, _node(PERSON, "socio_id"), "cnpj_raiz", LINK // 2),
         ]
-    )
+    ).distinct()
 
 
 def _stakes(partners: DataFrame, kind: str) -> DataFrame:
     known = (F.col("tipo_socio") == kind) & F.col("socio_id").isNotNull()
-    return partners.where(known).select("socio_id", "cnpj_raiz").distinct()
+    return partners.where(known).select("socio_id", "cnpj_raiz")
 
 
 def _companies(partners: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from firmscope.functions.identifiers import (
 from firmscope.functions.text import fold, trim_space
 from firmscope.operators.cleaning import name_set, with_valid_ids, without_valid_id
 from firmscope.operators.joins import flag_members
+from firmscope.sources.scratch import materialize
 
 
 def invalid_rows(registry: DataFrame) -> DataFrame:
@@ -56,16 +57,25 @@ def ambiguous_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
 
 def shared_contacts(registry: DataFrame, min_companies: int = 5) -> DataFrame:
     """Phones and e-mail addresses of so many companies that they reach a bookkeeper."""
-    contacts = (
-        with_valid_ids(registry)
-        .select("cnpj", digits("telefone").alias("phone"), _email_address().alias("email"))
-        .unpivot("cnpj", ["phone", "email"], "kind", "contact")
-    )
-    return _shared(contacts.where("contact != ''"), ["kind", "contact"], min_companies)
+    contacts = _contacts()
+    listed = with_valid_ids(registry).withColumns(contacts)
+    used = listed.unpivot("cnpj", list(contacts), "kind", "contact").where("contact IS NOT NULL")
+    return _shared(used, ["kind", "contact"], min_companies)
+
+
+def with_direct_contacts(df: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``direct_phone`` and ``direct_email``: the cleaned contact, or null if it is shared."""
+    shared = materialize(shared)
+    for kind, contact in _contacts().items():
+        widely_used = shared.where(F.col("kind") == kind).select("contact")
+        flagged = flag_members(df, contact, {"_shared": widely_used})
+        df = flagged.withColumn(f"direct_{kind}", F.when(~F.col("_shared"), contact))
+    return df.drop("_shared")
 
 
-def _email_address() -> Column:
-    return F.when(F.col("email").contains("@"), trim_space(F.lower("email")))
+def _contacts() -> dict[str, Column]:
+    address = F.when(F.col("email").contains("@"), trim_space(F.lower("email")))
+    return {"phone": F.nullif(digits("telefone"), F.lit("")), "email": address}
 
 
 def _shared(df: DataFrame, keys: list[str], min_companies: int) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.domain import BENEFICIARY_LIST
 from firmscope.functions.conditions import is_candidate
-from firmscope.operators import eligibility, matching, targeting
+from firmscope.operators import eligibility, matching, quality, targeting
 from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs, new_output
+from firmscope.queries.matching import SHARED_CONTACTS_SQL
 from firmscope.sources.sinks import write_registry
 
 _WITH_STAGES = f"""{sql.WITH_VIEWS}, screened AS (
@@ -55,6 +56,26 @@ FROM staged WHERE reached = 6
 """
 
 
+def prospect_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each prospect with the phone and e-mail address that reach it rather than its bookkeeper."""
+    inputs = Inputs(spark, folder)
+    prospects = eligibility.prospects(inputs.registry, inputs.evidence())
+    direct = quality.with_direct_contacts(prospects, quality.shared_contacts(inputs.registry))
+    return direct.select("cnpj", "razao_social", "score_lei_do_bem", "direct_phone", "direct_email")
+
+
+PROSPECT_CONTACTS_SQL = f"""{_WITH_STAGES}, shared AS ({SHARED_CONTACTS_SQL})
+SELECT cnpj, razao_social, score_lei_do_bem,
+       if(phone <> '' AND phone NOT IN (SELECT contact FROM shared), phone, NULL) AS direct_phone,
+       if(address LIKE '%@%' AND address NOT IN (SELECT contact FROM shared), address, NULL)
+           AS direct_email
+FROM (
+    SELECT *, {sql.digits("telefone")} AS phone, {sql.trimmed("lower(email)")} AS address
+    FROM staged WHERE reached = 6
+)
+"""
+
+
 def company_potential(spark: SparkSession, folder: str) -> DataFrame:
     """The companies that could use the incentive and use it nowhere."""
     inputs = Inputs(spark, folder)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.domain import BENEFICIARY_LIST
 from firmscope.operators import ownership
+from firmscope.operators.eligibility import company_potential
 from firmscope.queries import sql
+from firmscope.queries.eligibility import COMPANY_POTENTIAL_SQL
 from firmscope.queries.inputs import Inputs
 
 # Every two linked companies in both orders, and every company with itself.
@@ -74,3 +76,26 @@ reached(root, distance, nearest_user) USING KEY (root) AS (
 )
 FROM reached
 """
+
+
+def group_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Economic groups that hold potential users, and how many of their members already use it."""
+    inputs = Inputs(spark, folder)
+    companies = company_potential(inputs.registry, inputs.evidence())
+    groups = ownership.economic_groups(inputs["partners"])
+    return ownership.group_potential(groups, companies, inputs.listed(BENEFICIARY_LIST))
+
+
+GROUP_POTENTIAL_SQL = f"""
+WITH membership AS MATERIALIZED ({ECONOMIC_GROUPS_SQL}), potential AS (
+    SELECT coalesce(group_id, root) AS group_id, coalesce(group_size, 1) AS group_size,
+           count(*) AS n_companies, sum(n_prospects)::BIGINT AS n_prospects,
+           max(best_score) AS best_score
+    FROM ({COMPANY_POTENTIAL_SQL}) LEFT JOIN membership USING (root) GROUP BY ALL
+), users AS (
+    SELECT coalesce(group_id, root) AS group_id, count(DISTINCT root) AS n
+    FROM ({sql.WITH_VIEWS} FROM entries WHERE lista = 'MCTI')
+    LEFT JOIN membership USING (root) GROUP BY ALL
+)
+SELECT potential.*, coalesce(n, 0) AS n_users FROM potential LEFT JOIN users USING (group_id)
+"""
