@@ -3,14 +3,17 @@
 import argparse
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.operators.enrichment import enrichment_summary
 from firmscope.operators.explorer import Search, explore_page, sort_order
+from firmscope.operators.matching import attach_section
 from firmscope.operators.ordering import PAGE_SIZE
 from firmscope.operators.overview import marker_counts, registry_totals
 from firmscope.plans import registry as registry_jobs
@@ -56,6 +59,7 @@ OPTIONS = {
     "whole-companies": {"action": "store_true", "help": "match beneficiaries by company root"},
     "name-column": {"help": "match innovators without ID by the name in this column"},
     "search": {"type": parse_search, "default": Search(), "help": "filters as a JSON object"},
+    "sections-from": {"help": "Parquet activity labels, for searching by section"},
     "sort": {"help": "column to sort by; status and name if left out"},
     "descending": {"action": "store_true", "help": "reverse the order of --sort"},
     "page": {"type": int, "default": 0, "help": "page to show, from 0"},
@@ -94,18 +98,25 @@ def _overview(spark: SparkSession, args: Arguments) -> DataFrame:
     return document.select("gerado_em", "total", "total_ativas")
 
 
-@_command("explore", "registry search sort descending page columns")
+def _searchable(spark: SparkSession, args: Arguments) -> DataFrame:
+    registry = scan_registry(spark, args.registry)
+    if args.sections_from:
+        return attach_section(registry, read_declared(spark, "activities", args.sections_from))
+    return registry
+
+
+@_command("explore", "registry search sections-from sort descending page columns")
 def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show one page of the rows that match a search."""
     order = sort_order(args.sort, args.descending) if args.sort else None
-    registry, shown = scan_registry(spark, args.registry), args.columns or LISTED_COLUMNS
+    registry, shown = _searchable(spark, args), args.columns or LISTED_COLUMNS
     return explore_page(registry, args.search, order, args.page, columns=shown).orderBy("position")
 
 
-@_command("export", "registry search out columns")
+@_command("export", "registry search sections-from out columns")
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export all rows that match a search as CSV."""
-    registry, columns = scan_registry(spark, args.registry), args.columns or EXPORT_COLUMNS
+    registry, columns = _searchable(spark, args), args.columns or EXPORT_COLUMNS
     return export_csv(registry, args.search, args.out, columns).groupBy().count()
 
 
@@ -194,4 +205,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()
-    args.run(spark, args).show(PAGE_SIZE, truncate=60)
+    try:
+        args.run(spark, args).show(PAGE_SIZE, truncate=60)
+    except (AnalysisException, OSError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {str(error).partition(os.linesep)[0]}\n")

@@ -71,7 +71,7 @@ class Search:
         return "".join(re.findall("[0-9]", self.id_fragment or ""))
 
     def derived_columns(self) -> dict[str, Column]:
-        """The computed columns that ``text_condition`` reads, so that searches can share them."""
+        """The computed columns that ``text_conditions`` read, so that searches can share them."""
         derived = {}
         if self.folded_name:
             derived["_name"] = fold("razao_social")
@@ -137,6 +137,10 @@ class Search:
 
 def explore(df: DataFrame, search: Search) -> DataFrame:
     """The rows that match a search, unchanged. Text is only examined on rows still in the race."""
+    if search.sections is not None and "secao" not in df.columns:
+        raise ValueError("filtering by section needs a registry with activity sections attached")
+    if (search.rd_levels is not None or search.potential) and "pd_nivel" not in df.columns:
+        raise ValueError("filtering by research intensity or potential needs an enriched registry")
     derived = search.derived_columns()
     narrowed = df.where(all_of(search.stored_conditions()))
     return narrowed.withColumns(derived).where(all_of(search.text_conditions())).drop(*derived)

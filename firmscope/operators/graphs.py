@@ -19,6 +19,9 @@ CLUSTER_RADIUS = 4
 HOPS_PER_WAVE = 6
 WAVES_WITHOUT_SHORTCUTS = 4
 
+# Shortcuts around a ring would otherwise double until their length overflows.
+LONGEST_SHORTCUT = 1 << 32
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge (``src``, ``dst``) as two arcs, with its other columns kept."""
@@ -101,8 +104,7 @@ def _shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
         doubled = lookup(spans, "before", earlier, on="last", how="inner").selectExpr(
             "earlier.src", "dst", "length + earlier.length AS length", "last", "earlier.before"
         )
-        # Spans around a ring would double for ever.
-        spans = materialize(doubled.where(f"src != dst AND length < {1 << 32}"))
+        spans = materialize(doubled.where(f"src != dst AND length < {LONGEST_SHORTCUT}"))
         yield spans.select("src", "dst", "length")
 
 

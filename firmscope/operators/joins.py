@@ -1,4 +1,4 @@
-"""Joins that keep the row count of their left side and tolerate hot keys."""
+"""Joins of a large table with a side table that tolerate hot keys."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -19,7 +19,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(
     df: DataFrame, key: ColumnOrName, table: DataFrame, on: str, how: str = "left"
 ) -> DataFrame:
-    """Join to each row the one row of ``table`` whose column ``on`` equals the row's ``key``.
+    """Join to each row the rows of ``table``, usually one, whose column ``on`` equals ``key``.
 
     No broadcast is forced: Spark broadcasts ``table`` only if its size is under the session's
     threshold. Otherwise both sides are shuffled and adaptive execution splits the partitions of

@@ -20,7 +20,7 @@ from firmscope.operators.cleaning import (
     with_valid_ids,
     without_valid_id,
 )
-from firmscope.operators.joins import flag_members, lookup, lookup_by_id, union_all
+from firmscope.operators.joins import flag_members, lookup, lookup_by_id, measured, union_all
 
 REGISTER_MARKERS = {f"flag_{name.lower()}": name for name in REGISTER_LISTS}
 
@@ -105,7 +105,7 @@ def attach_labels(df: DataFrame, dim: DataFrame, on: ColumnOrName, **labels: str
     An unknown code gives null.
     """
     table = dim.select("codigo", *(F.col(source).alias(name) for name, source in labels.items()))
-    return lookup(df.drop(*labels), on, table, on="codigo")
+    return lookup(df.drop(*labels), on, measured(table), on="codigo")
 
 
 def attach_section(df: DataFrame, activities: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from firmscope.functions.conditions import is_active, is_normal_regime
 from firmscope.functions.identifiers import activity_class, activity_division
 from firmscope.functions.text import trim_space
 from firmscope.operators.cleaning import fold_text
-from firmscope.operators.joins import lookup
+from firmscope.operators.joins import lookup, measured
 
 RULE_KEY = ["nivel", "tipo", "codigo"]
 
@@ -54,7 +54,7 @@ def classify_rd_intensity(df: DataFrame, rules: DataFrame) -> DataFrame:
     )
     high = F.col("_high") | F.array_contains("_high_classes", activity_class())
     return (
-        lookup(df, activity_division(), per_division, on="division")
+        lookup(df, activity_division(), measured(per_division), on="division")
         .withColumn("pd_nivel", F.when(high, HIGH).when(F.col("_medium"), MEDIUM))
         .drop("_high_classes", "_high", "_medium")
     )

@@ -66,3 +66,12 @@ def test_an_unknown_filter_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("""explore --registry anywhere --search '{"colour": "red"}'""")
     assert "colour" in capsys.readouterr().err
+
+
+def test_searching_by_section_asks_for_the_activity_labels(run, capsys):
+    search = """explore --registry $DATA/establishments.parquet --search '{"sections": "A"}'"""
+    with pytest.raises(SystemExit):
+        run(search)
+    assert "firmscope: filtering by section needs" in capsys.readouterr().err
+    page = run(f"{search} --sections-from $DATA/activities.parquet --columns secao")
+    assert {row["secao"] for row in page} == {"A"}

@@ -63,6 +63,13 @@ def test_short_lists_from_a_large_source_do_not_shuffle_the_registry(inputs, con
     assert "list_entries" not in plan
 
 
+def test_side_tables_of_unknown_size_do_not_shuffle_the_registry(spark, inputs):
+    rules = spark.createDataFrame([("Alta", "divisao", "62")], ["nivel", "tipo", "codigo"])
+    beneficiaries = spark.createDataFrame([(make_id(1),)], ["cnpj"])
+    plan = physical_plan(enrich_registry(inputs.registry, rules, beneficiaries))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize(
     "name", ["score_eligibility", "eligibility_funnel", "lookup_records", "list_coverage"]
 )
