@@ -27,7 +27,7 @@ def lookup(
     a table just aggregated by its key has not. The redundant second join key provides one.
     """
     same_key = F.expr("_key = _match AND hash(_key) = hash(_match)")
-    keyed = df.withColumn("_key", as_column(key))
+    keyed = df.withColumn("_key", as_column(key).cast(dict(table.dtypes)[on]))
     return keyed.join(table.withColumnRenamed(on, "_match"), same_key, how).drop("_key", "_match")
 
 

@@ -13,8 +13,8 @@ from firmscope.operators.crosstabs import with_margins
 from firmscope.operators.joins import lookup
 from firmscope.sources.scratch import materialize
 
-# The sketches of this many tasks are merged first, so that no one task has to read them all.
-TASKS_PER_MERGE = 512
+# A scan is run in at most this many tasks, which bounds the sketches that one task has to merge.
+MAX_SKETCHES = 8192
 
 
 def company_counts(registry: DataFrame, precision: int = 13) -> DataFrame:
@@ -26,6 +26,7 @@ def company_counts(registry: DataFrame, precision: int = 13) -> DataFrame:
     axes = {"municipio": "municipio_nome", "regime": "regime_tributario"}
     cells = (
         with_valid_ids(registry.where(is_active()))
+        .coalesce(MAX_SKETCHES)
         .groupBy(*axes.values())
         .agg(F.hll_sketch_agg(company_root(), precision).alias("sketch"))
     )
@@ -47,7 +48,8 @@ def capital_quantiles(
     values = F.percentile_approx("approximate", [p / 100 for p in percentiles], accuracy)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), values).alias("values")
     quantiles = materialize(
-        rows.groupBy(group)
+        rows.coalesce(MAX_SKETCHES)
+        .groupBy(group)
         .agg(F.count("*").alias("n"), by_percentile)
         .select(*group, "n", F.explode("values").alias("percentile", "approximate"))
     )
@@ -64,18 +66,13 @@ def frequent_debtors(debts: DataFrame, share: float = 0.001) -> DataFrame:
     quarter of ``share``, so a cut at three quarters of ``share`` keeps both promises.
     """
     counters = math.ceil(3.5 / (share / 4))
-    rows = with_valid_ids(debts).select(
-        company_root().alias("root"), (F.spark_partition_id() / TASKS_PER_MERGE).alias("place")
-    )
-    partial = rows.groupBy(F.floor("place")).agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(root, {counters}) AS items")
-    )
-    # Grouping by a constant gives no row for no input, where there would be no sketch to read.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.sum("n").alias("total"), F.expr(f"approx_top_k_combine(items, {counters}) AS items")
-    )
+    commonest = F.expr(f"approx_top_k(root, {math.ceil(2 / share)}, {counters})")
     return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(items, {math.ceil(2 / share)}))")
+        with_valid_ids(debts)
+        .select(company_root().alias("root"))
+        .coalesce(MAX_SKETCHES)
+        .agg(F.count("*").alias("total"), commonest.alias("items"))
+        .select("total", F.inline("items"))
         .where(F.col("count") >= F.col("total") * (0.75 * share))
         .selectExpr("item AS root", "count AS n_rows")
     )

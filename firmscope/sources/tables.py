@@ -29,14 +29,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_declared(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read the Parquet data at ``path`` with the declared schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table of a folder of inputs with its declared schema, opening no file yet."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder of inputs with its declared schema."""
-    return read_declared(spark, name, table_path(folder, name))
+def read_declared(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read the Parquet data at ``path`` with the declared schema of table ``name``.
+
+    Spark would fill missing columns with nulls, and a job given the wrong path would publish a
+    result without matches. So their presence is checked first.
+    """
+    found = spark.read.parquet(path).columns
+    missing = [column for column in SCHEMAS[name].names if column not in found]
+    if missing:
+        raise SchemaError(f"{path} does not hold {name}: no column {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:

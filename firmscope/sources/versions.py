@@ -42,6 +42,6 @@ class VersionedTable:
         """Make ``df`` the live version. A release that is already there is left alone."""
         if not release or "/" in release:
             raise ValueError(f"{release!r} cannot name a release")
-        published = self.releases()
-        if release not in published:
-            write_registry(df, f"{self.folder}/{len(published) + 1:06d}-{release}")
+        if release not in self.releases():
+            numbers = (int(name.partition("-")[0]) for name in list_names(self.spark, self.folder))
+            write_registry(df, f"{self.folder}/{max(numbers, default=0) + 1:06d}-{release}")

@@ -14,7 +14,13 @@ from firmscope.sources import id_lists
 from firmscope.sources.files import refuse_overlap
 from firmscope.sources.scratch import held_briefly, materialize, shared_folder
 from firmscope.sources.sinks import write_registry
-from firmscope.sources.tables import SchemaError, scan_registry, with_exact_money
+from firmscope.sources.tables import (
+    SchemaError,
+    read_declared,
+    scan_registry,
+    table_path,
+    with_exact_money,
+)
 from firmscope.sources.taxonomy import read_taxonomy
 from firmscope.sources.versions import VersionedTable
 from tests.support import bag, by_key, make_id, punctuated
@@ -89,6 +95,11 @@ def test_a_registry_with_a_missing_or_mistyped_column_is_refused(spark, table, t
         scan_registry(spark, str(tmp_path / "registry"))
 
 
+def test_the_wrong_table_is_refused_instead_of_read_as_nulls(spark, empty):
+    with pytest.raises(SchemaError, match="does not hold debt_entries: no column inscricao_id"):
+        read_declared(spark, "debt_entries", table_path(empty, "list_entries"))
+
+
 def test_float_amounts_are_accepted_and_summed_exactly(spark, table, tmp_path):
     floats = table("establishments", {}, {}, {}).withColumns(
         dict.fromkeys(["capital_social", "divida"], F.lit(0.1))
@@ -126,16 +137,24 @@ def test_a_failed_publication_leaves_live_and_backup_alone(spark, tmp_path):
     with pytest.raises(PySparkException):
         versions.publish(failing, "2025")
     assert (versions.live().count(), versions.backup().count()) == (2, 1)
+    assert versions.releases() == ["2023", "2024"]
     for _ in range(2):
         versions.publish(spark.range(3), "2025")
     assert versions.releases() == ["2023", "2024", "2025"]
     assert (versions.live().count(), versions.backup().count()) == (3, 2)
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+def test_publishing_goes_on_after_old_versions_have_expired(spark, tmp_path):
+    write_registry(spark.range(1), str(tmp_path / "000007-2024"))
+    versions = VersionedTable(spark, str(tmp_path))
+    versions.publish(spark.range(2), "2025")
+    assert versions.releases() == ["2024", "2025"]
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
     rows = materialize(spark.range(3).withColumn("double", F.col("id") * 2))
     assert by_key(rows, "id", "double") == {0: 0, 1: 2, 2: 4}
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
 def test_rows_held_briefly_are_removed_afterwards(spark):
@@ -145,8 +164,24 @@ def test_rows_held_briefly_are_removed_afterwards(spark):
     assert not stored.exists()
 
 
+def session_on(master, settings):
+    """A stand-in with just what ``shared_folder`` asks of a session."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    assert shared_folder(session_on(master, {"spark.checkpoint.dir": "hdfs:/c"})) == "hdfs:/c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_on(master, {}))
+
+
+def test_a_local_session_gets_a_folder_once(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_on("local[2]", {})
+    assert {shared_folder(session), shared_folder(session)} == set(map(str, tmp_path.iterdir()))
+    assert len(list(tmp_path.iterdir())) == 1
