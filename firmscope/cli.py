@@ -192,8 +192,7 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     return write_registry(rows, args.save) if args.save else rows
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one sub-command and print the first rows of its result."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmscope", description="Business-registry analytics")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
@@ -201,6 +200,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(f"--{option}", **OPTIONS[option])
+    reports = commands.choices["report"]
+    reports.formatter_class = argparse.RawDescriptionHelpFormatter
+    reports.epilog = "\n".join(f"{name}: {report.__doc__}" for name, report in catalog().items())
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one sub-command and print the first rows of its result."""
+    parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -39,11 +39,12 @@ def significant_words(folded_name: ColumnOrName) -> Column:
 def resolve_entities(entries: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per list and non-blank name without valid ID, with the entity it stands for.
 
+    A company is known by its names in the registry and in the entries that do give its ID.
     ``method`` is the first of ``METHODS`` that finds any company, and ``n_candidates`` how many
     it finds. Among namesakes, a company that stands on some list by ID is preferred, then an
     active one. If that leaves several, ``root`` stays null rather than being guessed.
-    ``entity_id`` is the root, or else the significant words, so that the entries of a company
-    outside the registry are still tied together across lists.
+    ``entity_id`` is the root, or else the significant words, so that the entries of an unknown
+    company are still tied together across lists.
     """
     mentions = materialize(
         without_valid_id(entries)
@@ -60,12 +61,14 @@ def resolve_entities(entries: DataFrame, registry: DataFrame) -> DataFrame:
     first_hit = F.min(F.struct("trust", "root", "n_candidates")).alias("hit")
     links = hits.groupBy("name").agg(first_hit).select("name", "hit.*")
     words = F.coalesce(F.nullif(significant_words("name"), F.lit("")), "name")
-    return lookup(mentions, "name", links, on="name").select(
+    linked = lookup(mentions, "name", links, on="name")
+    return flag_members(linked, "root", {"in_registry": root_set(registry)}).select(
         "lista",
         "nome",
         "n_entries",
         F.coalesce("root", F.concat(F.lit("name:"), words)).alias("entity_id"),
         "root",
+        "in_registry",
         F.get(F.lit(list(METHODS)), "trust").alias("method"),
         F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
     )
@@ -73,8 +76,9 @@ def resolve_entities(entries: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _company_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """Each company's folded names, with its ``standing`` against namesakes."""
+    aliases = entries.select("cnpj", F.col("nome").alias("razao_social"))
     names = (
-        with_valid_ids(registry)
+        with_valid_ids(registry.unionByName(aliases, allowMissingColumns=True))
         .select(company_root().alias("root"), fold("razao_social").alias("name"), "situacao")
         .where("name != ''")
         .groupBy("root", "name")

@@ -32,10 +32,11 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
-        """Wait for the queries to end and return the table."""
+        """Wait for the queries to end and return the table. If one fails, all are stopped."""
+        running = self.queries
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.read()

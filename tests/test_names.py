@@ -9,7 +9,7 @@ from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.resolution import resolve_entities
 from firmscope.operators.similarity import candidate_pairs, nearest_names
 from firmscope.queries.inputs import Inputs
-from tests.support import by_key, make_id
+from tests.support import bag, by_key, make_id
 
 
 def edit_distance(left, right):
@@ -80,6 +80,7 @@ def test_entries_are_resolved_by_the_most_trusted_method(table):
         "Cedro Moveis": ("00000003", "same_words", 2),
         "Duna Turismo": ("name:duna turismo", "same_name", 2),
         "Elo Redes": ("00000008", "same_name", 2),
+        "Gruta Minas": ("00000009", "same_words", 1),
         "Farol Pescados Ltda": ("name:farol pescados", None, 0),
         "FAROL PESCADOS S.A.": ("name:farol pescados", None, 0),
     }
@@ -89,8 +90,9 @@ def test_entries_are_resolved_by_the_most_trusted_method(table):
     )
     registry = table("establishments", *rows)
     mentions = [{"lista": "INPI", "nome": name} for name in [*expected, *expected, None, " "]]
-    entries = table("list_entries", *mentions, {"lista": "FINEP", "cnpj": make_id(8, 2)})
-    resolved = resolve_entities(entries, registry)
+    with_ids = [{"cnpj": make_id(8, 2)}, {"cnpj": make_id(9), "nome": "Gruta Minas Ltda"}]
+    resolved = resolve_entities(table("list_entries", *mentions, *with_ids), registry)
+    assert bag(resolved.where("root IS NOT NULL AND NOT in_registry"), "root") == {("00000009",): 1}
     assert by_key(resolved, "nome", "entity_id", "method", "n_candidates") == expected
 
 
