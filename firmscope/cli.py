@@ -23,9 +23,9 @@ from firmscope.plans.release import ReleaseSources, run_release
 from firmscope.queries import catalog
 from firmscope.session import create_session
 from firmscope.sources.id_lists import read_entries
-from firmscope.sources.sinks import write_registry
 from firmscope.sources.tables import read_declared, scan_registry
-from firmscope.sources.versions import VersionedTable
+from firmscope.storage.sinks import write_table
+from firmscope.storage.versions import VersionedTable
 from firmscope.streaming.jobs import STREAM_JOBS
 
 Arguments = argparse.Namespace
@@ -189,7 +189,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made report over a folder of input tables."""
     rows = catalog()[args.name](spark, args.tables)
-    return write_registry(rows, args.save) if args.save else rows
+    return write_table(rows, args.save) if args.save else rows
 
 
 def _parser() -> argparse.ArgumentParser:

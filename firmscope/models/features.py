@@ -1,5 +1,6 @@
 """Predictors drawn from the registry, and the split that keeps some companies out of training."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -11,7 +12,7 @@ from firmscope.functions.columns import ColumnOrName, is_true
 from firmscope.functions.identifiers import ROOT_LENGTH, activity_division, company_root
 from firmscope.operators.cleaning import company_sizes, with_valid_ids
 from firmscope.operators.joins import lookup
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 CATEGORIES = ("porte", "regime_tributario", "situacao", "natureza", "matriz_filial")
 DESCRIBED_BY = (
@@ -29,6 +30,10 @@ CAPITAL_KNOTS = (10_000, 100_000, 1_000_000, 10_000_000)
 # The weight of the ridge penalty against the summed loss, so it fades as the training set grows.
 PRIOR_STRENGTH = 10
 
+# Every step of an optimizer starts a task for each partition of the training set.
+ROWS_PER_TASK = 50_000
+MAX_TASKS = 4096
+
 
 def is_held_out() -> Column:
     """A fifth of all companies, chosen by the last digit of the root so that branches go along."""
@@ -63,6 +68,15 @@ def with_features(examples: DataFrame, target: str) -> DataFrame:
     return assembler.transform(hasher.transform(examples))
 
 
+def in_stable_order(training: DataFrame, size: int) -> DataFrame:
+    """Lay ``size`` training rows out by their IDs alone, in tasks of a fitting size.
+
+    Sums of floats depend on their order, which must not carry a trace of the held-out rows.
+    """
+    tasks = min(math.ceil(size / ROWS_PER_TASK), MAX_TASKS)
+    return training.repartition(tasks, "cnpj").sortWithinPartitions("cnpj")
+
+
 def _predictors() -> dict[str, Column]:
     capital = F.col("capital_social").cast("double")
     undeclared = ~is_true(capital > 0)

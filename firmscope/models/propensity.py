@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmscope.domain import BENEFICIARY_LIST, INNOVATION_LISTS, REGISTER_LISTS, REVENUE_LIMIT
 from firmscope.functions.columns import is_true
 from firmscope.functions.conditions import is_normal_regime
-from firmscope.models.features import PRIOR_STRENGTH, profiles, with_features
+from firmscope.models.features import PRIOR_STRENGTH, in_stable_order, profiles, with_features
 from firmscope.operators.matching import revenue_by_id
 from firmscope.operators.public_lists import lists_by_id
 from firmscope.operators.taxonomy import classify_rd_intensity
@@ -45,7 +45,8 @@ def _probabilities(examples: DataFrame) -> DataFrame:
         learner = LogisticRegression(
             labelCol="target", regParam=PRIOR_STRENGTH / size, standardization=False, maxIter=40
         )
-        model = learner.fit(training.withColumn("target", F.col("label").cast("double")))
+        targets = training.select("cnpj", "features", F.col("label").cast("double").alias("target"))
+        model = learner.fit(in_stable_order(targets, size))
         examples, estimate = model.transform(examples), vector_to_array("probability")[1]
     else:
         # With one class or none there is nothing to tell apart, only a smoothed base rate.

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.models.features import PRIOR_STRENGTH, profiles, with_features
+from firmscope.models.features import PRIOR_STRENGTH, in_stable_order, profiles, with_features
 from firmscope.operators.matching import revenue_by_id
 
 
@@ -24,7 +24,8 @@ def estimate_revenue(registry: DataFrame, revenues: DataFrame) -> DataFrame:
         learner = LinearRegression(
             solver="normal", regParam=PRIOR_STRENGTH / size, standardization=False
         )
-        examples = learner.fit(training).transform(examples)
+        model = learner.fit(in_stable_order(training.select("cnpj", "features", "label"), size))
+        examples = model.transform(examples)
         logarithm = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     else:
         logarithm = F.lit(low or 0.0)

@@ -8,7 +8,7 @@ from firmscope.models.features import is_held_out
 from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.joins import lookup
 from firmscope.operators.matching import attach_section
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 # Each word is credited with this many extra names, spread like all names. A rare word, such as a
 # family name, thus says little.

@@ -10,7 +10,7 @@ from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.debt import registry_debt
 from firmscope.operators.joins import lookup
 from firmscope.operators.matching import REGISTER_MARKERS, attach_labels, register_markers
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 # Of two filings for one ID, the greater in these columns holds the later state.
 RECENCY = ("filed_at", "filing_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmscope.functions.columns import ColumnOrName, as_column
 from firmscope.operators.joins import lookup
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 CLUSTER_RADIUS = 4
 HOPS_PER_WAVE = 6

@@ -1,14 +1,20 @@
-"""Joins of a large table with a side table that tolerate hot keys."""
+"""Unions, and joins of a large table with a side table that tolerate hot keys."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmscope.functions.columns import ColumnOrName, as_column
 from firmscope.functions.identifiers import valid_id
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops it from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

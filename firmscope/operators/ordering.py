@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 PAGE_SIZE = 50
 

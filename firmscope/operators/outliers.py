@@ -9,7 +9,7 @@ from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.debt import debt_by_id
 from firmscope.operators.joins import lookup
 from firmscope.operators.matching import revenue_by_id
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 TRAITS = ("divisao", "porte", "regime_tributario")
 

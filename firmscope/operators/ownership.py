@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmscope.operators.cleaning import root_set
 from firmscope.operators.graphs import both_ways, connected_components, shortest_paths
 from firmscope.operators.joins import lookup, union_all
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 # Kinds of partner. They also prefix graph nodes, since a person's code may equal a company's.
 PERSON = "PF"

@@ -15,7 +15,7 @@ from firmscope.functions.identifiers import (
 from firmscope.functions.text import fold, trim_space
 from firmscope.operators.cleaning import name_set, with_valid_ids, without_valid_id
 from firmscope.operators.joins import flag_members
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 
 def invalid_rows(registry: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from firmscope.functions.text import fold
 from firmscope.operators.cleaning import name_set, root_set, with_valid_ids, without_valid_id
 from firmscope.operators.joins import flag_members, lookup
 from firmscope.operators.similarity import nearest_names
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 # Legal-form abbreviations and connectives, which publishers add, respell and drop at will.
 FILLER_WORDS = (

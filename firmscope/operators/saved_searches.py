@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from firmscope.domain import MARKER_LABELS
 from firmscope.functions.columns import all_of, ascending
 from firmscope.operators.explorer import TIE_BREAKERS, Search, explore, sort_order
-from firmscope.operators.joins import union_all
+from firmscope.operators.joins import no_rows, union_all
 from firmscope.operators.matching import attach_section
 from firmscope.operators.ordering import PAGE_SIZE, SHALLOW_RANK, paginate, top_per_group
-from firmscope.sources.tables import no_rows
 
 SEARCHES_PER_SCAN = 64
 DEFAULT_SORT_COLUMN = "razao_social"

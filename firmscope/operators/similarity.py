@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.operators.joins import lookup, measured, union_all
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 CROWD = 32
 

@@ -11,7 +11,7 @@ from firmscope.functions.identifiers import company_root
 from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.crosstabs import with_margins
 from firmscope.operators.joins import lookup
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 
 # A scan is run in at most this many tasks, which bounds the sketches that one task has to merge.
 MAX_SKETCHES = 8192

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.operators.enrichment import Weights, enrich_registry
 from firmscope.operators.taxonomy import RULE_KEY, ignored_rules
-from firmscope.sources.files import refuse_overlap
 from firmscope.sources.id_lists import Paths, as_paths, read_entries
-from firmscope.sources.sinks import write_registry
 from firmscope.sources.tables import scan_registry
 from firmscope.sources.taxonomy import read_taxonomy, standard_taxonomy
-from firmscope.sources.versions import VersionedTable
+from firmscope.storage.files import check_output
+from firmscope.storage.sinks import write_table
+from firmscope.storage.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def run_enrichment(
     match by the legal name in the column so named.
     """
     inputs = (registry_path, rules_path, beneficiary_paths, innovator_paths)
-    refuse_overlap(spark, output_path, [path for paths in inputs for path in as_paths(paths)])
+    check_output(spark, output_path, [path for paths in inputs for path in as_paths(paths)])
     registry, rules = scan_registry(spark, registry_path), load_rules(spark, rules_path)
     innovators = read_entries(spark, innovator_paths, name_hint=innovator_name_hint)
     enriched = enrich_registry(
@@ -50,7 +50,7 @@ def run_enrichment(
         named_innovators=innovators if innovator_name_hint else None,
         weights=weights,
     )
-    return write_registry(enriched, output_path)
+    return write_table(enriched, output_path)
 
 
 def republish(

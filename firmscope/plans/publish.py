@@ -10,9 +10,9 @@ from firmscope.domain import MARKER_LABELS
 from firmscope.operators.debt import DEBT_COLUMNS
 from firmscope.operators.explorer import Search, explore
 from firmscope.operators.overview_document import overview_document
-from firmscope.sources.files import refuse_overlap, write_text_file
-from firmscope.sources.sinks import write_csv
 from firmscope.sources.tables import CORE_COLUMNS, read_declared, scan_registry, with_exact_money
+from firmscope.storage.files import check_output, write_text_file
+from firmscope.storage.sinks import write_csv
 
 OVERVIEW_COLUMNS = (
     *CORE_COLUMNS,
@@ -49,7 +49,7 @@ def run_overview(
     spark: SparkSession, registry_path: str, activities_path: str, output_path: str, as_of: date
 ) -> DataFrame:
     """Publish the overview of the registry at ``registry_path``."""
-    refuse_overlap(spark, output_path, [registry_path, activities_path])
+    check_output(spark, output_path, [registry_path, activities_path])
     registry = scan_registry(spark, registry_path, required=dict.fromkeys(OVERVIEW_COLUMNS))
     activities = read_declared(spark, "activities", activities_path)
     return write_overview(registry, activities, output_path, as_of)

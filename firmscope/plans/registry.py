@@ -9,10 +9,10 @@ from firmscope.operators.debt import attach_debt
 from firmscope.operators.filings import assemble_registry, current_states, merge_states
 from firmscope.operators.matching import refresh_markers
 from firmscope.operators.quality import invalid_rows
-from firmscope.sources.files import exists, refuse_overlap
-from firmscope.sources.sinks import write_registry
 from firmscope.sources.tables import read_declared, scan_registry, table_path
-from firmscope.sources.versions import VersionedTable
+from firmscope.storage.files import check_output, exists, refuse_overlap
+from firmscope.storage.sinks import write_table
+from firmscope.storage.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -44,14 +44,14 @@ def run_build(
     Filings without valid ID go to the quarantine folder, unless an interrupted run already put
     them there.
     """
-    refuse_overlap(spark, output_path, [*astuple(sources), quarantine_path])
+    check_output(spark, output_path, [*astuple(sources), quarantine_path])
     refuse_overlap(spark, quarantine_path, astuple(sources))
     filings, municipalities, legal_forms, debts, entries, partners = (
         sources.read(spark, field.name) for field in fields(RawSources)
     )
     _set_aside(filings, quarantine_path)
     states = current_states(filings, municipalities, legal_forms)
-    return write_registry(assemble_registry(states, debts, entries, partners), output_path)
+    return write_table(assemble_registry(states, debts, entries, partners), output_path)
 
 
 def run_upsert(
@@ -74,30 +74,30 @@ def run_upsert(
 
 def run_validation(spark: SparkSession, registry_path: str, output_path: str) -> DataFrame:
     """Check a registry's schema, then write its failing rows with their ``reasons``."""
-    refuse_overlap(spark, output_path, [registry_path])
-    return write_registry(invalid_rows(scan_registry(spark, registry_path)), output_path)
+    check_output(spark, output_path, [registry_path])
+    return write_table(invalid_rows(scan_registry(spark, registry_path)), output_path)
 
 
 def run_marker_refresh(
     spark: SparkSession, registry_path: str, entries_path: str, output_path: str
 ) -> DataFrame:
     """Write the registry with its six register markers taken from the current lists."""
-    refuse_overlap(spark, output_path, [registry_path, entries_path])
+    check_output(spark, output_path, [registry_path, entries_path])
     entries = read_declared(spark, "list_entries", entries_path)
     registry = scan_registry(spark, registry_path, required=["cnpj"])
-    return write_registry(refresh_markers(registry, entries), output_path)
+    return write_table(refresh_markers(registry, entries), output_path)
 
 
 def run_debt_refresh(
     spark: SparkSession, registry_path: str, debts_path: str, output_path: str
 ) -> DataFrame:
     """Write the registry with its debt columns taken from the current release."""
-    refuse_overlap(spark, output_path, [registry_path, debts_path])
+    check_output(spark, output_path, [registry_path, debts_path])
     debts = read_declared(spark, "debt_entries", debts_path)
     registry = scan_registry(spark, registry_path, required=["cnpj"])
-    return write_registry(attach_debt(registry, debts), output_path)
+    return write_table(attach_debt(registry, debts), output_path)
 
 
 def _set_aside(filings: DataFrame, path: str) -> None:
     if not exists(filings.sparkSession, path):
-        write_registry(without_valid_id(filings), path)
+        write_table(without_valid_id(filings), path)

@@ -12,9 +12,9 @@ from firmscope.operators.filings import RECENCY
 from firmscope.operators.matching import attach_section, on_lists
 from firmscope.plans.publish import run_overview
 from firmscope.plans.registry import RawSources, run_build
-from firmscope.sources.files import exists, refuse_overlap
-from firmscope.sources.sinks import write_registry
 from firmscope.sources.tables import scan_registry
+from firmscope.storage.files import exists, refuse_overlap
+from firmscope.storage.sinks import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -68,4 +68,4 @@ def _write_explorer_table(
         on_lists(entries, BENEFICIARY_LIST),
         on_lists(entries, PATENT_LIST),
     )
-    write_registry(enriched.sortWithinPartitions(*CLUSTERED_BY), output_path)
+    write_table(enriched.sortWithinPartitions(*CLUSTERED_BY), output_path)

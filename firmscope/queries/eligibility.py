@@ -8,7 +8,7 @@ from firmscope.operators import eligibility, matching, quality, targeting
 from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs, new_output
 from firmscope.queries.matching import SHARED_CONTACTS_SQL
-from firmscope.sources.sinks import write_registry
+from firmscope.storage.sinks import write_table
 
 _WITH_STAGES = f"""{sql.WITH_VIEWS}, screened AS (
     SELECT *, coalesce(id IN (SELECT id FROM bought WHERE receita_anual > 78000000), false) AS rich,
@@ -45,7 +45,7 @@ def rank_prospects(spark: SparkSession, folder: str) -> DataFrame:
     """The whole outreach list as written, establishments with innovation signals first."""
     inputs = Inputs(spark, folder)
     ranked = eligibility.rank_prospects(eligibility.prospects(inputs.registry, inputs.evidence()))
-    return write_registry(ranked, new_output(spark, "prospects"))
+    return write_table(ranked, new_output(spark, "prospects"))
 
 
 RANK_PROSPECTS_SQL = f"""{_WITH_STAGES}

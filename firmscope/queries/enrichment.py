@@ -7,12 +7,13 @@ from firmscope.operators import enrichment, taxonomy
 from firmscope.operators.enrichment import ADDED_COLUMNS
 from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs, new_output
-from firmscope.sources import id_lists, sinks
+from firmscope.sources import id_lists
+from firmscope.storage.sinks import write_table
 
 
 def write_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched registry with all its columns, as written to Parquet."""
-    return sinks.write_registry(Inputs(spark, folder).enriched(), new_output(spark, "enriched"))
+    return write_table(Inputs(spark, folder).enriched(), new_output(spark, "enriched"))
 
 
 WRITE_REGISTRY_SQL = f"{sql.WITH_VIEWS} SELECT * EXCLUDE (id, root, secao) FROM enriched"
@@ -42,7 +43,7 @@ def enrich_with_fallback_matching(spark: SparkSession, folder: str) -> DataFrame
         whole_companies=True,
         named_innovators=inputs.listed(*LISTS_MATCHED_BY_NAME),
     )
-    written = sinks.write_registry(enriched, new_output(spark, "enriched"))
+    written = write_table(enriched, new_output(spark, "enriched"))
     return written.select("cnpj", "razao_social", *ADDED_COLUMNS)
 
 

@@ -10,8 +10,8 @@ from firmscope.operators.eligibility import Evidence
 from firmscope.operators.enrichment import enrich_registry
 from firmscope.operators.matching import on_lists
 from firmscope.operators.taxonomy import classify_rd_intensity
-from firmscope.sources.scratch import scratch_folder
 from firmscope.sources.tables import read_table
+from firmscope.storage.scratch import scratch_folder
 
 # The day on which the registry snapshot was taken.
 SNAPSHOT_DATE = date(2026, 3, 31)

@@ -7,7 +7,7 @@ from firmscope.domain import BENEFICIARY_LIST, INNOVATION_LISTS, LISTS_MATCHED_B
 from firmscope.operators import cleaning, matching, public_lists, quality, resolution
 from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs, new_output
-from firmscope.sources.sinks import write_csv
+from firmscope.storage.sinks import write_csv
 
 _SOUGHT_NAMES = f"""
     SELECT DISTINCT {sql.folded("nome")} AS name FROM entries

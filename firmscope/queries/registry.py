@@ -11,7 +11,7 @@ from firmscope.queries import sql
 from firmscope.queries.inputs import SNAPSHOT_DATE, Inputs, new_output
 from firmscope.sources import tables
 from firmscope.sources.tables import table_path
-from firmscope.sources.versions import VersionedTable
+from firmscope.storage.versions import VersionedTable
 
 _MARKERS_SQL = ", ".join(
     f"{sql.listed(repr(name))} AS {flag}" for flag, name in REGISTER_MARKERS.items()

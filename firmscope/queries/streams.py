@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.domain import DEBT_CATEGORIES
 from firmscope.queries import sql
-from firmscope.sources.scratch import scratch_folder
+from firmscope.storage.scratch import scratch_folder
 from firmscope.streaming import jobs
 
 

@@ -1 +1 @@
-"""Readers, writers and stored tables."""
+"""Readers of the registry, the raw tables, the sector taxonomy and list downloads."""

@@ -15,9 +15,8 @@ from firmscope.functions.columns import ColumnOrName, sum_or_zero
 from firmscope.functions.fields import csv_fields, unquoted
 from firmscope.functions.identifiers import valid_id
 from firmscope.functions.text import fold, fold_string
-from firmscope.operators.joins import lookup
-from firmscope.sources.scratch import materialize
-from firmscope.sources.tables import no_rows
+from firmscope.operators.joins import lookup, no_rows
+from firmscope.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -47,11 +47,6 @@ def read_declared(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    """An empty table. The limit tells the optimizer so, which then drops it from any plan."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def scan_registry(
     spark: SparkSession, path: str, required: Iterable[str] = CORE_COLUMNS
 ) -> DataFrame:

@@ -45,6 +45,13 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
             raise ValueError(f"output {output} overlaps input {path}")
 
 
+def check_output(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an output that overlaps an input or already exists, before any work is spent."""
+    refuse_overlap(spark, output, inputs)
+    if exists(spark, output):
+        raise FileExistsError(f"{output} already exists")
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``path`` once the block has finished.

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.sources.files import locate
+from firmscope.storage.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

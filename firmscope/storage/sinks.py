@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmscope.sources.files import publishing
+from firmscope.storage.files import publishing
 
 # UTF-8 with ';' between fields and doubled inner quotes, as Brazilian spreadsheets expect.
 CSV_DIALECT = {
@@ -18,7 +18,7 @@ CSV_DIALECT = {
 }
 
 
-def write_registry(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish rows as a new Parquet folder. An existing path, such as an input, is refused."""
     with publishing(df.sparkSession, path) as pending:
         df.write.parquet(pending, partitionBy=list(partition_by) or None)

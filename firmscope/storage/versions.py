@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.sources.files import list_names
-from firmscope.sources.sinks import write_registry
+from firmscope.storage.files import list_names
+from firmscope.storage.sinks import write_table
 
 
 @dataclass(frozen=True)
@@ -44,4 +44,4 @@ class VersionedTable:
             raise ValueError(f"{release!r} cannot name a release")
         if release not in self.releases():
             numbers = (int(name.partition("-")[0]) for name in list_names(self.spark, self.folder))
-            write_registry(df, f"{self.folder}/{max(numbers, default=0) + 1:06d}-{release}")
+            write_table(df, f"{self.folder}/{max(numbers, default=0) + 1:06d}-{release}")

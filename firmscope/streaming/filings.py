@@ -17,7 +17,7 @@ from firmscope.operators.filings import infer_tax_regime, latest_filings, parse_
 from firmscope.operators.joins import union_all
 from firmscope.operators.matching import flag_registers
 from firmscope.operators.taxonomy import classify_rd_intensity
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 from firmscope.streaming.runner import StreamJob, start_query, start_upserts
 from firmscope.streaming.tables import AppendTable
 

@@ -8,9 +8,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firmscope.sources.files import is_file
 from firmscope.sources.schemas import SCHEMAS
-from firmscope.sources.scratch import held_briefly
+from firmscope.storage.files import is_file
+from firmscope.storage.scratch import held_briefly
 from firmscope.streaming.tables import UpsertTable
 
 # Records count however late they come, so no watermark may expire state. RocksDB keeps that

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from firmscope.operators.joins import lookup
-from firmscope.sources.files import list_names
-from firmscope.sources.sinks import write_registry
-from firmscope.sources.tables import no_rows
+from firmscope.operators.joins import lookup, no_rows
+from firmscope.storage.files import list_names
+from firmscope.storage.sinks import write_table
 
 # The number under which a table's initial rows are stored, before batch 0.
 INITIAL = -1
@@ -35,7 +34,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, whole or not at all."""
         if batch not in self.batches():
-            write_registry(rows.select(self.schema.names), self.path(batch))
+            write_table(rows.select(self.schema.names), self.path(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches or of the given ones, each with its ``batch``."""

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from firmscope.operators import graphs, ownership
-from firmscope.sources.scratch import materialize
+from firmscope.storage.scratch import materialize
 from tests.support import bag, by_key, make_id
 
 

@@ -36,8 +36,7 @@ def held_out_auc(df, score):
 
 
 def assert_same_scores(left, right, score):
-    expected = pytest.approx(by_key(right, "cnpj", score), rel=1e-5, abs=2e-6)
-    assert by_key(left, "cnpj", score) == expected
+    assert by_key(left, "cnpj", score) == by_key(right, "cnpj", score)
 
 
 def test_high_revenue_is_predicted_without_the_held_out_labels(inputs):

@@ -20,9 +20,9 @@ from firmscope.plans.enrich import republish, run_enrichment
 from firmscope.plans.publish import export_csv, write_overview
 from firmscope.queries.inputs import Inputs
 from firmscope.queries.registry import REFRESH_END_TO_END_SQL
-from firmscope.sources.sinks import write_registry
 from firmscope.sources.tables import table_path
-from firmscope.sources.versions import VersionedTable
+from firmscope.storage.sinks import write_table
+from firmscope.storage.versions import VersionedTable
 from tests.support import assert_matches_sql, bag, by_key, instant, make_id, punctuated
 
 AS_OF = date(2026, 3, 31)
@@ -37,7 +37,7 @@ def test_enrichment_from_files(spark, table, tmp_path, caplog):
     names = {make_id(1): "Sol", make_id(1, 2): "Sol", make_id(2): "Lua", make_id(3): "Már"}
     rows = ({"cnpj": c, "razao_social": n, "cnae_principal": "0711"} for c, n in names.items())
     registry = table("establishments", *rows).withColumn("extra", F.lit(7))
-    write_registry(registry, str(tmp_path / "in"))
+    write_table(registry, str(tmp_path / "in"))
     (tmp_path / "rules").write_text("nivel;tipo;codigo\nAlta;divisao;07\nMedia;classe;0711\n")
     (tmp_path / "users").write_text(f"CNPJ;ano\n{punctuated(make_id(1))};2024\n")
     (tmp_path / "patents").write_text(f"titular,cnpj\nx,{make_id(2)}\nMAR,\n")

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from firmscope.operators.taxonomy import taxonomy_rules
 from firmscope.sources import id_lists
-from firmscope.sources.files import refuse_overlap
-from firmscope.sources.scratch import held_briefly, materialize, shared_folder
-from firmscope.sources.sinks import write_registry
 from firmscope.sources.tables import (
     SchemaError,
     read_declared,
@@ -22,7 +19,10 @@ from firmscope.sources.tables import (
     with_exact_money,
 )
 from firmscope.sources.taxonomy import read_taxonomy
-from firmscope.sources.versions import VersionedTable
+from firmscope.storage.files import refuse_overlap
+from firmscope.storage.scratch import held_briefly, materialize, shared_folder
+from firmscope.storage.sinks import write_table
+from firmscope.storage.versions import VersionedTable
 from tests.support import bag, by_key, make_id, punctuated
 
 A, B, C = make_id(1), make_id(2), make_id(3)
@@ -90,7 +90,7 @@ def test_a_taxonomy_needs_its_three_columns(spark, tmp_path):
 
 def test_a_registry_with_a_missing_or_mistyped_column_is_refused(spark, table, tmp_path):
     broken = table("establishments", {"cnpj": A}).withColumn("cnpj", F.col("cnpj").cast("long"))
-    write_registry(broken.drop("porte"), str(tmp_path / "registry"))
+    write_table(broken.drop("porte"), str(tmp_path / "registry"))
     with pytest.raises(SchemaError, match="cnpj is bigint instead of string; porte is missing"):
         scan_registry(spark, str(tmp_path / "registry"))
 
@@ -104,14 +104,14 @@ def test_float_amounts_are_accepted_and_summed_exactly(spark, table, tmp_path):
     floats = table("establishments", {}, {}, {}).withColumns(
         dict.fromkeys(["capital_social", "divida"], F.lit(0.1))
     )
-    write_registry(floats, str(tmp_path / "registry"))
+    write_table(floats, str(tmp_path / "registry"))
     exact = with_exact_money(scan_registry(spark, str(tmp_path / "registry")))
     assert exact.agg(F.sum("divida")).first()[0] == Decimal("0.30")
 
 
 def test_a_partitioned_table_reads_back_unchanged(table, tmp_path):
     rows = table("establishments", {"cnpj": A, "cnae_principal": "0111301"}, {"cnpj": B})
-    written = write_registry(rows, str(tmp_path / "registry"), partition_by=["cnae_principal"])
+    written = write_table(rows, str(tmp_path / "registry"), partition_by=["cnae_principal"])
     assert bag(written) == bag(rows)
 
 
@@ -123,9 +123,9 @@ def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
 
 
 def test_an_existing_folder_is_never_replaced(spark, tmp_path):
-    stored = write_registry(spark.range(3), str(tmp_path / "table"))
+    stored = write_table(spark.range(3), str(tmp_path / "table"))
     with pytest.raises(FileExistsError):
-        write_registry(stored.limit(1), str(tmp_path / "table"))
+        write_table(stored.limit(1), str(tmp_path / "table"))
     assert stored.count() == 3
 
 
@@ -145,7 +145,7 @@ def test_a_failed_publication_leaves_live_and_backup_alone(spark, tmp_path):
 
 
 def test_publishing_goes_on_after_old_versions_have_expired(spark, tmp_path):
-    write_registry(spark.range(1), str(tmp_path / "000007-2024"))
+    write_table(spark.range(1), str(tmp_path / "000007-2024"))
     versions = VersionedTable(spark, str(tmp_path))
     versions.publish(spark.range(2), "2025")
     assert versions.releases() == ["2024", "2025"]
