@@ -112,3 +112,13 @@ def test_debtors_are_judged_against_their_own_peers(table):
         if row.divisao == "47":
             deviation = (math.log10(row.divida) - median) / ((upper - lower) / 1.349)
             assert row.deviation == pytest.approx(deviation, rel=0.03, abs=0.05)
+
+
+def test_every_indebted_id_of_the_registry_is_scored(inputs):
+    owed = exact(
+        inputs,
+        """SELECT id, sum(valor) AS owed FROM debts SEMI JOIN registry USING (id)
+           GROUP BY id HAVING owed > 0""",
+    )
+    scored = score_debtors(inputs.registry, inputs["debt_entries"], inputs["revenues"])
+    assert by_key(scored.dropna(subset=["deviation", "unusual"]), "cnpj", "divida") == dict(owed)

@@ -8,8 +8,9 @@ from firmscope.domain import ACTIVE, CLOSED
 from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.resolution import resolve_entities
 from firmscope.operators.similarity import candidate_pairs, nearest_names
+from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs
-from tests.support import bag, by_key, make_id
+from tests.support import assert_matches_sql, bag, by_key, make_id
 
 
 def edit_distance(left, right):
@@ -96,6 +97,15 @@ def test_entries_are_resolved_by_the_most_trusted_method(table):
     assert by_key(resolved, "nome", "entity_id", "method", "n_candidates") == expected
 
 
+def test_no_awkward_entry_is_lost_or_doubled(spark, awkward):
+    inputs = Inputs(spark, awkward)
+    resolved = resolve_entities(inputs["list_entries"], inputs.registry)
+    mentions = f"""{sql.WITH_VIEWS}
+        SELECT lista, nome, count(*) AS n_entries FROM entries
+        WHERE id IS NULL AND {sql.has_text("nome")} GROUP BY ALL"""
+    assert_matches_sql(resolved.select("lista", "nome", "n_entries"), mentions, awkward)
+
+
 def test_hidden_companies_are_recovered_from_damaged_names(spark, generated, table):
     rng, registry = random.Random(8), Inputs(spark, generated).registry
     named = with_valid_ids(registry).where("size(split(trim(razao_social), ' ')) > 3")

@@ -14,8 +14,10 @@ from firmscope.operators.ordering import (
     running_total,
     top_per_group,
 )
+from firmscope.operators.saved_searches import saved_search_pages
+from firmscope.queries.explorer import SAVED_SEARCH_PAGES_SQL
 from firmscope.queries.inputs import Inputs
-from tests.support import bag, by_key
+from tests.support import assert_matches_sql, bag, by_key
 
 # A third of the values are equal, as when one row was copied over and over.
 VALUES = [*random.Random(3).choices(range(1000), k=2000), *[500] * 1000]
@@ -75,6 +77,15 @@ def test_explorer_pages_neither_repeat_nor_skip_tied_rows(spark, awkward):
     assert pages[1].first().total_matches == matches.total()
 
 
+def test_saved_pages_are_right_when_rows_come_in_many_small_batches(spark, awkward, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    inputs = Inputs(spark, awkward)
+    pages = saved_search_pages(
+        inputs.registry.repartition(3), inputs["saved_searches"], inputs["activities"]
+    )
+    assert_matches_sql(pages, SAVED_SEARCH_PAGES_SQL, awkward)
+
+
 def test_an_empty_search_keeps_every_row_unchanged(spark, awkward):
     registry = Inputs(spark, awkward).registry
     assert bag(explore(registry, Search(name=" ", markers={"flag_pat": None}))) == bag(registry)
