@@ -28,11 +28,11 @@ def tax_regime_history(filings: DataFrame, span: timedelta = timedelta(hours=1))
 
 def _runs_within_slices(filings: DataFrame, span: timedelta) -> DataFrame:
     """Runs cut at slice borders; ``valid_to`` is null for the last run of a slice."""
+    last_word = (F.max_by(option, "filing_id") for option in ("opcao_mei", "opcao_simples"))
     instants = (
         with_valid_ids(filings)
         .groupBy("cnpj", F.col("filed_at").alias("valid_from"))
-        .agg(tax_regime(*(F.max_by(o, "filing_id") for o in ("opcao_mei", "opcao_simples"))))
-        .toDF("cnpj", "valid_from", REGIME)
+        .agg(tax_regime(*last_word).alias(REGIME))
         .withColumn("slice", F.floor(F.unix_seconds("valid_from") / span.total_seconds()))
     )
     in_slice = Window.partitionBy("cnpj", "slice").orderBy("valid_from")

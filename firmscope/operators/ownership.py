@@ -19,11 +19,9 @@ LINK = 2
 def economic_groups(partners: DataFrame) -> DataFrame:
     """Each company with its group, named after the smallest member, and the group's size."""
     components = connected_components(_links(partners))
-    members = materialize(
-        lookup(_companies(partners), _node(COMPANY, "root"), components, on="node").withColumn(
-            "component", F.coalesce("component", _node(COMPANY, "root"))
-        )
-    )
+    node = _node(COMPANY, "root")
+    placed = lookup(_companies(partners), node, components, on="node")
+    members = materialize(placed.withColumn("component", F.coalesce("component", node)))
     groups = members.groupBy("component").agg(
         F.min("root").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -51,13 +51,13 @@ def candidate_pairs(
     sought, known = _by_length(sought, slack=k), _by_length(known, slack=0)
     pairs = []
     while True:
-        sought, known = _cut(sought, k, shifted=True), _cut(known, k, shifted=False)
+        sought, known = materialize(_cut(sought, k, shifted=True)), _cut(known, k, shifted=False)
         crowded = materialize(_crowded_blocks(sought, known, k, crowd))
         candidates = known.selectExpr("block", "name AS candidate", "rest AS candidate_rest")
         pairs.append(_by_block(_by_block(sought, crowded, "left_anti"), candidates, "inner"))
         if crowded.isEmpty():
             return union_all(pairs).select("name", "rest", "candidate", "candidate_rest")
-        sought = materialize(_by_block(sought, crowded, "inner").distinct())
+        sought = _by_block(sought, crowded, "inner").distinct()
         known = materialize(_by_block(known, crowded, "inner"))
 
 

@@ -3,8 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmscope.operators.enrichment import Weights, enrich_registry
+from firmscope.operators.enrichment import Weights, enrich_registry, input_summary
+from firmscope.operators.joins import union_all
 from firmscope.operators.taxonomy import RULE_KEY, ignored_rules
 from firmscope.sources.id_lists import Paths, as_paths, read_entries
 from firmscope.sources.tables import scan_registry
@@ -40,11 +42,13 @@ def run_enrichment(
     inputs = (registry_path, rules_path, beneficiary_paths, innovator_paths)
     check_output(spark, output_path, [path for paths in inputs for path in as_paths(paths)])
     registry, rules = scan_registry(spark, registry_path), load_rules(spark, rules_path)
+    beneficiaries = read_entries(spark, beneficiary_paths)
     innovators = read_entries(spark, innovator_paths, name_hint=innovator_name_hint)
+    _log_inputs(rules, beneficiaries=beneficiaries, innovators=innovators)
     enriched = enrich_registry(
         registry,
         rules,
-        read_entries(spark, beneficiary_paths),
+        beneficiaries,
         innovators,
         whole_companies=whole_companies,
         named_innovators=innovators if innovator_name_hint else None,
@@ -77,3 +81,11 @@ def load_rules(spark: SparkSession, path: str | None) -> DataFrame:
     if ignored:
         logger.warning("%s has rules of no effect: %s", path, ", ".join(map("/".join, ignored)))
     return taxonomy
+
+
+def _log_inputs(rules: DataFrame, **lists: DataFrame) -> None:
+    """Say how many rules and valid IDs were found. Counting is skipped if nobody listens."""
+    if logger.isEnabledFor(logging.INFO):
+        entries = union_all(rows.withColumn("lista", F.lit(name)) for name, rows in lists.items())
+        counts = {row.name: row.n for row in input_summary(rules, entries).collect()}
+        logger.info("usable rules and valid IDs: %s", dict.fromkeys(lists, 0) | counts)

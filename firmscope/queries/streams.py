@@ -10,7 +10,9 @@ from firmscope.streaming import jobs
 
 def stream_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each establishment's current state, kept up to date from the stream of filings."""
-    return jobs.registry_upsert(spark, folder, scratch_folder(spark)).result()
+    states = jobs.registry_upsert(spark, folder, scratch_folder(spark)).result()
+    shown = ("razao_social", "situacao", "cnae_principal", "regime_tributario")
+    return states.select("cnpj", "filing_id", "filed_at", *shown)
 
 
 STREAM_REGISTRY_UPSERT_SQL = f"""{sql.WITH_VIEWS}

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from firmscope.functions.fields import utc_day
 from firmscope.operators.cleaning import valid_id_set, with_valid_ids, without_valid_id
 from firmscope.operators.enrichment import score_eligibility
-from firmscope.operators.filings import infer_tax_regime, latest_filings, parse_filings
+from firmscope.operators.filings import FILED_COLUMNS, RECENCY, latest_filings, parse_filings
 from firmscope.operators.joins import union_all
 from firmscope.operators.matching import flag_registers
 from firmscope.operators.taxonomy import classify_rd_intensity
@@ -21,16 +21,6 @@ from firmscope.storage.scratch import materialize
 from firmscope.streaming.runner import StreamJob, start_query, start_upserts
 from firmscope.streaming.tables import AppendTable
 
-STATE_COLUMNS = (
-    "cnpj",
-    "filing_id",
-    "filed_at",
-    "razao_social",
-    "situacao",
-    "cnae_principal",
-    "regime_tributario",
-)
-
 SCORED_FROM = ("cnae_principal", "porte", "regime_tributario", "capital_social")
 SCORED_SCHEMA = (
     "filing_id long, cnpj string, pd_nivel string, "
@@ -39,8 +29,11 @@ SCORED_SCHEMA = (
 
 
 def start_registry_upsert(filings: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Keep each ID's latest state. Filings without valid ID go to ``folder``/quarantine."""
-    states = latest_filings(infer_tax_regime(filings).select(*STATE_COLUMNS))
+    """Keep each ID's latest state, in the shape that ``merge_states`` takes.
+
+    Filings without valid ID go to ``folder``/quarantine.
+    """
+    states = latest_filings(parse_filings(filings).select("cnpj", *RECENCY, *FILED_COLUMNS))
     upserts = start_upserts(states, ["cnpj"], folder, every)
     quarantine = AppendTable(filings.sparkSession, f"{folder}/quarantine", filings.schema)
     rejections = start_query(

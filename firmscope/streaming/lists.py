@@ -29,7 +29,8 @@ def start_list_flags(
     table.initialize(initial)
 
     def apply(listings: DataFrame, batch: int) -> None:
-        named = lookup(table.read(), "plain_id", listings, on="cnpj", how="inner")
+        # A listing sums up all entries of its ID so far, so older rows serve as well as new ones.
+        named = lookup(table.read_snapshot(), "plain_id", listings, on="cnpj", how="inner")
         changes = {flag: F.col(flag) | F.col(f"listed.{flag}") for flag in FLAG_LISTS}
         changes["flagged_since"] = F.col("listed.since")
         table.upsert(score_eligibility(named.withColumns(changes)), batch)

@@ -95,6 +95,11 @@ class UpsertTable:
             rows = rows.where("_newest IS NULL OR batch = _newest")
         return rows.where(self._keep).drop("batch", "_newest")
 
+    def read_snapshot(self) -> DataFrame:
+        """The rows as of the last snapshot, which take no join to read."""
+        snapshot, _ = self._current()
+        return self._snapshots.read(snapshot).drop("batch")
+
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer needs, for a retention policy to expire."""
         snapshot, recent = self._current()

@@ -50,7 +50,9 @@ def test_enrichment_from_files(spark, table, tmp_path, caplog):
         return [scores[cnpj] for cnpj in names]
 
     assert run("bare") == [25, 25, 25, 25]
-    assert run("strict", "users", "patents") == [None, 25, 45, 25]
+    with caplog.at_level("INFO", logger="firmscope"):
+        assert run("strict", "users", "patents") == [None, 25, 45, 25]
+    assert "'beneficiaries': 1, 'innovators': 1, 'alta/divisao': 1" in caplog.text
     loose = run("loose", "users", "patents", whole_companies=True, innovator_name_hint="titular")
     assert loose == [None, None, 45, 45]
     assert "rules of no effect: media/classe/0711" in caplog.text

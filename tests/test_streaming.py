@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from firmscope.operators.cleaning import without_valid_id
+from firmscope.operators.filings import current_states
 from firmscope.queries import streams
 from firmscope.sources.tables import read_table, table_path
 from firmscope.streaming import jobs
@@ -65,7 +66,9 @@ def test_a_job_that_dies_after_storing_a_batch_resumes_exactly(spark, tmp_path,
     assert_matches_sql(final.select(expected.column_names), statement, tables)
     if name == "registry_upsert":
         set_aside = spark.read.parquet(f"{out}/quarantine").drop("batch")
-        assert bag(set_aside) == bag(without_valid_id(read_table(spark, tables, "filings")))
+        filings = read_table(spark, tables, "filings")
+        assert bag(set_aside) == bag(without_valid_id(filings))
+        assert bag(final) == bag(current_states(filings), *final.columns)
 
 
 def test_a_running_job_follows_new_files(spark, tmp_path):
