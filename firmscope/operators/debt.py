@@ -105,6 +105,7 @@ def debt_composition(registry: DataFrame, debts: DataFrame) -> DataFrame:
             money_sum("valor").alias("total"),
         )
     )
+    # This window sees only the few cells.
     overall = F.sum("total").over(Window.partitionBy())
     return cells.withColumn("share", F.try_divide(F.col("total").cast("double"), overall))
 

@@ -70,6 +70,7 @@ def yearly_turnover(entries: DataFrame) -> DataFrame:
             F.count_if(F.col("gap") > 1).alias("n_returned"),
         )
     )
+    # This window sees one row per year.
     by_year = Window.orderBy("ano")
     follows_on = is_true(year - F.lag("ano").over(by_year) == 1)
     dropped = F.lag("n_companies").over(by_year) - F.col("n_stayed")

@@ -39,6 +39,7 @@ def score_distribution(enriched: DataFrame) -> DataFrame:
         .groupBy(SCORE)
         .agg(F.sum("count").alias("n"), F.count_if("is_best").alias("companies"))
     )
+    # This window sees one row per score.
     this_or_better = Window.orderBy(F.desc(SCORE))
     return per_score.select(
         SCORE,
@@ -69,7 +70,7 @@ def annual_potential(
     """Per reported year, the research-sector IDs over the revenue limit and whether they ``used``.
 
     A revenue stands from its year until the ID's next one. Each such period is expanded into the
-    reported years it covers, which spares pairing every revenue with every year.
+    few reported years, after the revenues under the limit have been dropped.
     """
     reported_years = beneficiaries.agg(F.collect_set("ano")).scalar()
     next_year = F.lead("ano_receita").over(Window.partitionBy("cnpj").orderBy("ano_receita"))
