@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from firmscope.storage.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -34,27 +37,50 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and continue from the stored rows.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a DataFrame once and continue from the stored rows, in ``spark`` if that is given.
 
     A Parquet table cuts the lineage as a checkpoint does. It also lets later steps prune
     columns, and lets Spark choose joins by its true size instead of an inherited estimate.
     """
-    return _store(df, scratch_folder(df.sparkSession), df.sparkSession)
+    spark = spark or df.sparkSession
+    folder = scratch_folder(spark)
+    try:
+        df.write.parquet(f"{folder}/rows")
+    except Exception:
+        _remove(spark, folder)
+        raise
+    stored = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        if table not in _folders:
+            raise ValueError("only a result of materialize can be discarded, and only once")
+        _remove(table.sparkSession, _folders.pop(table))
+
+
+def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Store the next state of a loop, then free the stored state that it was computed from."""
+    stored = materialize(successor)
+    discard(table)
+    return stored
 
 
 @contextmanager
-def held_briefly(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def held_briefly(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that an endless job leaves nothing behind."""
-    folder = scratch_folder(spark)
+    stored = materialize(df, spark)
     try:
-        yield _store(df, folder, spark)
+        yield stored
     finally:
-        system, location = locate(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        discard(stored)
 
 
-def _store(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
-    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)

@@ -7,6 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from firmscope.sources.schemas import SCHEMAS
 from firmscope.storage.files import is_file
@@ -14,13 +15,16 @@ from firmscope.storage.scratch import held_briefly
 from firmscope.streaming.tables import UpsertTable
 
 # Records count however late they come, so no watermark may expire state. RocksDB keeps that
-# state on disk instead of on the heap, and checkpoints only what changed.
+# state on disk instead of on the heap, checkpoints only what changed, and shares one memory
+# allowance among all partitions of an executor.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+BATCH_BYTES = 64 << 30
 _starting = Lock()
 
 
@@ -48,9 +52,16 @@ class StreamJob:
 
 
 def read_stream(
-    spark: SparkSession, name: str, path: str, max_batch_bytes: int = 64 << 30
+    spark: SparkSession, name: str, path: str, max_batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files arriving at ``path``, with the declared schema of table ``name``.
+    """``stream_parquet`` with the declared schema of table ``name``."""
+    return stream_parquet(spark, SCHEMAS[name], path, max_batch_bytes)
+
+
+def stream_parquet(
+    spark: SparkSession, schema: StructType | str, path: str, max_batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet files arriving at ``path``.
 
     A backlog is worked off in batches of at most ``max_batch_bytes``, but at least one file.
     """
@@ -58,7 +69,7 @@ def read_stream(
         # The file source takes a folder or a pattern, so name the single file by a pattern.
         folder, separator, file_name = path.rpartition("/")
         path = f"{folder}{separator}{{{file_name}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
 
 
