@@ -75,10 +75,27 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small UTF-8 document as one file."""
+    write_file(spark, path, text.encode("utf-8"))
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Publish a few bytes as one file."""
     with publishing(spark, path) as pending:
         system, location = locate(spark, pending)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 document, or ``None`` if there is none."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
