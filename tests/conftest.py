@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.session import create_session
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, write_tables
+from tests.support import arrow_table, watching_writes, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,3 +71,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans() -> Iterator[list[str]]:
+    """The plans of everything that the test writes, intermediate tables included."""
+    plans = []
+    with watching_writes(plans.append):
+        yield plans

@@ -1,22 +1,29 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from firmscope.sources.schemas import SCHEMAS
 from firmscope.sources.tables import table_path
+from firmscope.storage.scratch import shared_folder
 
 Rows = Iterable[Mapping[str, object]]
 
+# Operators that pair all rows with all rows, or call Python row by row.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 
 def make_id(company: int, branch: int = 1) -> str:
     """A made-up 14-digit establishment ID."""
@@ -67,21 +74,54 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
+@contextmanager
+def watching_writes(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Show ``inspect`` the plan of every Parquet or CSV write before it runs, in any thread."""
+
+    def watched(write: Callable) -> Callable:
+        def inspect_and_write(writer: DataFrameWriter, *arguments: object, **options: object):
+            inspect(physical_plan(writer._df))
+            write(writer, *arguments, **options)
+
+        return inspect_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables that are in the shared folder just now."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return {rows.parent.name for rows in folder.glob("scratch-*/rows")}
+
+
+def tables_read_by(df: DataFrame) -> set[str]:
+    """Those of the ``scratch_tables`` that a DataFrame reads."""
+    return set(re.findall(r"scratch-\w+", " ".join(df.inputFiles())))
+
+
+def run_sql(statement: str, folder: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run a statement in DuckDB with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(table_path(folder, name)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
     """Check that a DataFrame has the columns, types and rows that a statement gives."""
-    actual, expected = df.toArrow(), run_sql(statement, folder)
+    assert_same_rows(df.toArrow(), run_sql(statement, folder))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-12) -> None:
+    """Check that two tables have the same columns, types and rows, in any order."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, found, wanted)), f"{found} instead of {wanted}"
+        same = (_same(*values, tolerance) for values in zip(found, wanted))
+        assert all(same), f"{found} instead of {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -93,7 +133,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def _same(found: object, wanted: object) -> bool:
+def _same(found: object, wanted: object, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-12)
+        return math.isclose(found, wanted, rel_tol=tolerance)
     return found == wanted
