@@ -6,11 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from firmscope.llm.frames import text_or_empty
+from firmscope.shipping import ship_package
 
 SLICE_BYTES = 1 << 20
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +31,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
         for texts in batches:
             yield from map(function, slices(texts))
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)(text_or_empty())
 
 

@@ -35,8 +35,7 @@ class Forest:
         step = f"IF({features}[{feature}[node]] <= {threshold}[node], {left}[node], {right}[node])"
         leaf = f"reduce(sequence(1, {self.depth}), root, (node, level) -> {step})"
         total = f"reduce({_array(self.roots)}, 0D, (total, root) -> total + {share}[{leaf}])"
-        # Naming the features twice keeps the optimizer from recomputing them at every node.
-        return F.when(F.size(features) > 0, F.expr(total) / len(self.roots))
+        return F.expr(total) / len(self.roots)
 
 
 def train_forest(examples: DataFrame, trees: int, depth: int) -> Forest:

@@ -17,6 +17,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, behind a generator, so the optimizer cannot copy it into each of its uses."""
+    return F.explode(F.array(value))
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of the same name."""
     name = f"record_{uuid4().hex}"

@@ -166,7 +166,7 @@ NAMES = (
     ("apache-1.1", "apache", f"apache (?:software )?{LICENSE} {V}1 1"),
     ("apache-2.0", "apache", f"apache (?:software |public )?{LICENSE} {V}2(?: 0)?"),
     ("apache-2.0", "apache", f"apache {V}2(?: 0)? {LICENSE}d?"),
-    ("apache-2.0", "apache", f"(?:under|{LICENSE}) (?:the )?apache {V}2 0"),
+    ("apache-2.0", "apache under", f"under (?:the )?apache {V}2 0"),
     ("apsl-2.0", "apple source", f"apple public source {LICENSE} {V}2 0"),
     ("artistic-1.0", "artistic", f"artistic {LICENSE} {V}1 0"),
     ("artistic-2.0", "artistic", f"artistic {LICENSE} {V}2(?: 0)?"),
@@ -257,7 +257,7 @@ NAMES = (
     ("icu", "icu", f"icu {LICENSE}"),
     ("imagemagick", "imagemagick", f"imagemagick {LICENSE}"),
     ("ipl-1.0", "ibm public", f"ibm public {LICENSE}"),
-    ("isc", "isc", f"(?:isc {LICENSE}d?|{LICENSE} isc)"),
+    ("isc", "isc", f"isc {LICENSE}d?"),
     ("lgpl-2.0", "library general", f"library {GPL} {V}2(?: 0)?"),
     ("lgpl-2.0-or-later", "library general or", f"library {GPL} {V}2(?: 0)? {OR_LATER}"),
     ("lgpl-2.1", "lesser", f"lesser (?:{GPL}|gpl) (?:lgpl )?{V}2(?: 1)?"),
@@ -277,7 +277,6 @@ NAMES = (
     ("mit", "mit under", f"(?:{LICENSE}d|released|distributed|available) under (?:the )?mit"),
     ("mit", "mit licensed", "mit licensed"),
     ("mit", "mit licence", "mit licence"),
-    ("mit", "mit license", "license mit"),
     ("mit", "expat", f"expat {LICENSE}"),
     ("mit-0", "mit attribution", "mit no attribution"),
     ("mpl-1.1", "mozilla", f"mozilla public {LICENSE} {V}1 1"),
@@ -328,12 +327,13 @@ BASE_PHRASES = (
     ("gpl", "general public license", "general public license"),
 )
 
-# Families without a version, and reservations or waivers of rights.
+# Families without a version, fields like "License: MIT", and reservations or waivers of rights.
 MENTIONS = (
     *BASE_PHRASES,
     ("agpl", "affero", f"affero (?:{GPL}|gpl)"),
     ("agpl", "agpl", "agpl"),
     ("apache", "apache software", f"apache software {LICENSE}"),
+    ("apache-2.0", "apache", f"{LICENSE} apache {V}2 0"),
     ("artistic", "artistic perl", f"perl artistic {LICENSE}"),
     ("artistic", "perl itself", "under the same terms as perl itself"),
     ("bsd", "bsd", f"bsd (?:style |like )?{LICENSE}d?"),
@@ -348,8 +348,10 @@ MENTIONS = (
     ("gpl", "gpl", f"(?:gnu gpl|under (?:the )?gpl|gpl {LICENSE}d?)"),
     ("gpl", "publique générale", "licence publique générale gnu"),
     ("gpl", "pública gnu", "(?:licencia pública general|licença pública geral) (?:de )?gnu"),
+    ("isc", "isc", f"{LICENSE} isc"),
     ("lgpl", "general public", f"(?:lesser|library) {GPL}"),
     ("lgpl", "lgpl", "lgpl"),
+    ("mit", "mit license", "license mit"),
     ("mpl", "mozilla public", f"mozilla public {LICENSE}"),
     ("ofl", "open font", f"open font {LICENSE}"),
     ("ogl", "open government", f"open government {LICENSE}"),

@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from firmscope.llm.batches import as_bytes, lists, map_texts, record
 from firmscope.llm.frames import with_fields
 from firmscope.llm.piece_merging import GAP, MergeTable
+from firmscope.shipping import ship_package
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
@@ -108,6 +109,8 @@ class Codec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, without the blank that encoding put in front."""
         flat, owners = ids.flatten().to_numpy(), pc.list_parent_indices(ids).to_numpy()
+        if ((flat < 0) | (flat >= self.merges.size)).any():
+            raise ValueError("an id lies outside the vocabulary")
         spoken = ~self.is_silent[flat]
         parts = lists(self.surfaces.take(flat[spoken]), owners[spoken], len(ids))
         opens_word = np.append(self.opens_word[flat[spoken]], False)[parts.offsets[:-1]]
@@ -151,6 +154,7 @@ def load_codec(model: bytes) -> Codec:
 def _broadcast_model(df: DataFrame, path: str) -> Broadcast:
     if os.path.getsize(path) > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
+    ship_package(df.sparkSession)
     return df.sparkSession.sparkContext.broadcast(Path(path).read_bytes())
 
 

@@ -62,9 +62,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-UNIGRAM_SCORES_SQL = r"""
+_CRC32_OF_ID = """xor(list_reduce(
+    [ascii(digit)::BIGINT FOR digit IN split(doc_id::VARCHAR, '')],
+    lambda crc, byte: list_reduce(
+        range(8), lambda bits, step: xor(bits >> 1, (bits & 1) * 3988292384), xor(crc, byte)),
+    4294967295), 4294967295)"""
+
+UNIGRAM_SCORES_SQL = rf"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS row, doc_id, crc32(doc_id::VARCHAR) % 10 AS fold,
+    SELECT row_number() OVER () AS row, doc_id, {_CRC32_OF_ID} % 10 AS fold,
            translate(coalesce(text, ''),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.llm.forest import Forest, train_forest
-from firmscope.llm.frames import bounded_sample
+from firmscope.llm.frames import bounded_sample, computed_once
 from firmscope.storage.scratch import held_briefly
 
 ASSIGNMENT = r"""[=:] {0,2}["']?"""
@@ -116,7 +116,7 @@ def fit_secret_model(
 def judge_candidates(candidates: DataFrame, model: SecretModel, cutoff: float = 0.5) -> DataFrame:
     """Add or replace ``probability`` and ``is_secret``, which holds from ``cutoff`` upwards."""
     rows = candidates.select(F.struct("*").alias("row"), *FINDING_COLUMNS)
-    probability = model.forest.probability("features").alias("probability")
+    probability = computed_once(model.forest.probability("features")).alias("probability")
     judged = _with_features(rows, model.vocabulary).select("row", probability)
     verdict = F.col("row").withField("probability", F.col("probability"))
     verdict = verdict.withField("is_secret", F.col("probability") >= cutoff)
@@ -209,7 +209,8 @@ def _with_features(findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ]
     letters = F.lower(F.regexp_replace("candidate", r"[^\x00-\x7F]", "?")).cast("binary")
     vector = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
-    return findings.withColumn("letters", letters).withColumn("features", F.expr(f"array({vector})"))
+    lettered = findings.withColumn("letters", computed_once(letters))
+    return lettered.withColumn("features", computed_once(F.expr(f"array({vector})")))
 
 
 def _cue_places() -> list[str]:
