@@ -168,17 +168,13 @@ def _learn_vocabulary(sample: DataFrame, sizes: dict[bool, int], limit: int) ->
 
 
 def _with_features(findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    # Slicing bytes takes constant time, where slicing a string walks it from its start.
-    def piece(length: int) -> str:
-        return f"string(substring(letters, at, {length}))"
-
-    places = "sequence(1, length(letters))"
-    word_length = " ".join(
-        f"WHEN {_among(piece(n), (w for w in vocabulary.dictionary if len(w) == n))} THEN {n}"
-        for n in WORD_LENGTHS
-    )
+    def among_words(length: int) -> str:
+        words = (word for word in vocabulary.dictionary if len(word) == length)
+        return _among(f"left(next, {length})", words)
+
+    word_length = " ".join(f"WHEN {among_words(n)} THEN {n}" for n in WORD_LENGTHS)
     covered = f"""reduce(
-        transform({places}, at -> named_struct(
+        transform(ahead, (next, at) -> named_struct(
             'start', at, 'stop', at + CASE {word_length} ELSE 0 END)),
         named_struct('letters', 0, 'reach', 0),
         (done, word) -> named_struct(
@@ -193,7 +189,7 @@ def _with_features(findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "regexp_count(candidate, '[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])')",
         "regexp_count(candidate, '[a-z](?=[A-Z])')",
         r"regexp_count(candidate, r'(.)(?=\1)')",
-        f"size(filter({places}, at -> {_among(piece(2), pairs)}))",
+        f"size(filter(ahead, next -> {_among('left(next, 2)', pairs)}))",
         covered,
     ]
     features = [
@@ -207,10 +203,11 @@ def _with_features(findings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for cues in (vocabulary.alarming, vocabulary.calming)
         ),
     ]
-    letters = F.lower(F.regexp_replace("candidate", r"[^\x00-\x7F]", "?")).cast("binary")
+    # The next few characters at each place. Taking substrings would walk from the start each time.
+    ahead = F.regexp_extract_all(F.lower("candidate"), F.lit(f"(?=(.{{1,{max(WORD_LENGTHS)}}}))"))
     vector = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
-    lettered = findings.withColumn("letters", computed_once(letters))
-    return lettered.withColumn("features", computed_once(F.expr(f"array({vector})")))
+    cut = findings.withColumn("ahead", computed_once(ahead))
+    return cut.withColumn("features", computed_once(F.expr(f"array({vector})")))
 
 
 def _cue_places() -> list[str]:
