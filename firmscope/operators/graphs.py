@@ -2,7 +2,8 @@
 
 Values travel along arcs and each node keeps the least that it receives. The minimum is combined
 within tasks and the join splits hot keys, so a node with very many arcs is no bottleneck. Several
-hops share one Spark plan, after which the state is stored to cut the lineage.
+hops share one Spark plan, after which the state is stored to cut the lineage. Each search returns
+one stored table and frees all others.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import ColumnOrName, as_column
-from firmscope.operators.joins import lookup
-from firmscope.storage.scratch import materialize
+from firmscope.operators.joins import lookup, union_all
+from firmscope.storage.scratch import Store, discard, materialize, workspace
 
 CLUSTER_RADIUS = 4
 HOPS_PER_WAVE = 6
@@ -40,15 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for seed in count():
         levels.append(materialize(_clusters(edges, seed)))
-        edges = materialize(_between_clusters(edges, levels[-1]))
+        edges, finer = materialize(_between_clusters(edges, levels[-1])), edges
+        discard(finer)
         if edges.isEmpty():
             break
+    discard(edges)
     components = levels.pop()
     for clusters in reversed(levels):
-        merged = components.toDF("cluster", "merged")
-        components = lookup(clusters, "component", merged, on="cluster").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
+        merged = lookup(clusters, "component", components.toDF("cluster", "merged"), on="cluster")
+        component = F.coalesce("merged", "component").alias("component")
+        components, coarser = materialize(merged.select("node", component)), components
+        discard(clusters, coarser)
     return components
 
 
@@ -58,32 +61,40 @@ def shortest_paths(arcs: DataFrame, sources: DataFrame, nearest_only: bool = Fal
     ``arcs`` has ``src``, ``dst`` and a positive ``length``; ``sources`` has one column of distinct
     nodes. With ``nearest_only`` a node keeps just its nearest source, the smallest on a tie.
 
-    Each wave starts from the paths that the wave before it found last and so has yet to extend.
+    Each wave starts from the paths that the wave before it found last and so has yet to extend,
+    and stores only the paths that are better than any found before.
     """
     key = ["node"] if nearest_only else ["node", "source"]
-    networks = _networks(arcs.select("src", "dst", F.col("length").cast("long")))
-    paths = materialize(
-        sources.toDF("node").selectExpr("node", "0L AS distance", "node AS source", "true AS open")
-    )
-    while not (wave := paths.where("open")).isEmpty():
-        network = next(networks)
-        for _ in range(HOPS_PER_WAVE):
-            wave = _shortest(_extend(wave, network), key)
-        paths = materialize(_shortest(paths.withColumn("open", F.lit(False)).union(wave), key))
-    return paths.drop("open")
-
-
-def _networks(arcs: DataFrame) -> Iterator[DataFrame]:
+    start = sources.toDF("node").selectExpr("node", "0L AS distance", "node AS source", "true open")
+    with workspace() as store:
+        networks = _networks(arcs.select("src", "dst", F.col("length").cast("long")), store)
+        found = [store(start)]
+        while not (wave := found[-1].where("open")).isEmpty():
+            network = next(networks)
+            for _ in range(HOPS_PER_WAVE):
+                wave = _shortest(_extend(wave, network), key)
+            found.append(store(_improvements(wave, union_all(found), key)))
+        return materialize(_shortest(union_all(found), key).drop("open"))
+
+
+def _improvements(wave: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    same_key = " AND ".join(f"known.{name} = wave.{name}" for name in key)
+    as_good = "(known.distance, known.source) <= (wave.distance, wave.source)"
+    outdone = F.expr(f"{same_key} AND {as_good}")
+    return wave.alias("wave").join(known.alias("known"), outdone, "left_anti")
+
+
+def _networks(arcs: DataFrame, store: Store) -> Iterator[DataFrame]:
     """The arcs for each wave: the graph with its loops and, if the search drags on, shortcuts."""
-    network = materialize(arcs.union(_loops(arcs).withColumn("length", F.lit(0))))
+    network = store(arcs.union(_loops(arcs).withColumn("length", F.lit(0))))
     yield from repeat(network, WAVES_WITHOUT_SHORTCUTS)
-    for shortcuts in _shortcuts(network.where("src != dst")):
+    for shortcuts in _shortcuts(network.where("src != dst"), store):
         network = network.union(shortcuts)
         yield network
     yield from repeat(network)
 
 
-def _shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+def _shortcuts(arcs: DataFrame, store: Store) -> Iterator[DataFrame]:
     """Arcs that span 2, 4, 8, ... steps of an unbranched chain, so that few hops cross any chain.
 
     An arc with only one way into it points to the arc ``before`` it, and following these pointers
@@ -98,13 +109,13 @@ def _shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
     spans = lookup(steps, "src", ways_in, on="node").select(
         "src", "dst", "length", _arc("src", "dst").alias("last"), before
     )
-    spans = materialize(spans)
+    spans = store(spans)
     while not spans.where("before IS NOT NULL").isEmpty():
         earlier = spans.select("last", F.struct("src", "length", "before").alias("earlier"))
         doubled = lookup(spans, "before", earlier, on="last", how="inner").selectExpr(
             "earlier.src", "dst", "length + earlier.length AS length", "last", "earlier.before"
         )
-        spans = materialize(doubled.where(f"src != dst AND length < {LONGEST_SHORTCUT}"))
+        spans = store(doubled.where(f"src != dst AND length < {LONGEST_SHORTCUT}"))
         yield spans.select("src", "dst", "length")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmscope.operators.cleaning import root_set
 from firmscope.operators.graphs import both_ways, connected_components, shortest_paths
 from firmscope.operators.joins import lookup, union_all
-from firmscope.storage.scratch import materialize
+from firmscope.storage.scratch import discard, held_briefly, materialize
 
 # Kinds of partner. They also prefix graph nodes, since a person's code may equal a company's.
 PERSON = "PF"
@@ -18,10 +18,12 @@ LINK = 2
 
 def economic_groups(partners: DataFrame) -> DataFrame:
     """Each company with its group, named after the smallest member, and the group's size."""
-    components = connected_components(_links(partners))
+    links = _stored_links(partners)
+    components = connected_components(links)
     node = _node(COMPANY, "root")
     placed = lookup(_companies(partners), node, components, on="node")
     members = materialize(placed.withColumn("component", F.coalesce("component", node)))
+    discard(links, components)
     groups = members.groupBy("component").agg(
         F.min("root").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -39,6 +41,7 @@ def ultimate_owners(partners: DataFrame) -> DataFrame:
     owned = holdings.select(F.col("dst").alias("src")).distinct()
     tops = holdings.select("src").distinct().join(owned, "src", "left_anti")
     paths = shortest_paths(holdings, tops).where("distance > 0")
+    discard(holdings)
     return paths.selectExpr("node AS root", "source AS owner_root", "int(distance) AS depth")
 
 
@@ -46,7 +49,9 @@ def beneficiary_distance(partners: DataFrame, beneficiaries: DataFrame) -> DataF
     """The fewest links from each company to one that uses the incentive, and to which one."""
     users = _companies(partners).join(root_set(beneficiaries), "root", "left_semi")
     sources = users.select(_node(COMPANY, "root"))
-    paths = shortest_paths(both_ways(materialize(_links(partners))), sources, nearest_only=True)
+    links = _stored_links(partners)
+    paths = shortest_paths(both_ways(links), sources, nearest_only=True)
+    discard(links)
     return paths.where(F.col("node").startswith(COMPANY)).select(
         _code("node").alias("root"),
         (F.col("distance") / LINK).cast("int").alias("distance"),
@@ -76,7 +81,7 @@ def group_potential(groups: DataFrame, companies: DataFrame, beneficiaries: Data
     )
 
 
-def _links(partners: DataFrame) -> DataFrame:
+def _stored_links(partners: DataFrame) -> DataFrame:
     """Undirected edges that keep the distances between companies.
 
     A person in one company links nothing, and one in two becomes a direct link. Anyone in more
@@ -85,19 +90,18 @@ def _links(partners: DataFrame) -> DataFrame:
     personal = _stakes(partners, PERSON)
     extremes = F.min("cnpj_raiz").alias("first"), F.max("cnpj_raiz").alias("last")
     people = personal.distinct().groupBy("socio_id").agg(F.count("*").alias("n"), *extremes)
-    shared = materialize(people.where("n > 1"))
-    spokes = lookup(personal, "socio_id", shared.where("n > 2"), on="socio_id", how="left_semi")
 
     def edges(rows: DataFrame, src: Column, dst: str, length: int) -> DataFrame:
         return rows.select(src, _node(COMPANY, dst), F.lit(length)).toDF("src", "dst", "length")
 
-    return union_all(
-        [
+    with held_briefly(people.where("n > 1")) as shared:
+        spokes = lookup(personal, "socio_id", shared.where("n > 2"), on="socio_id", how="left_semi")
+        kinds = [
             edges(_stakes(partners, COMPANY), _node(COMPANY, "socio_id"), "cnpj_raiz", LINK),
             edges(shared.where("n = 2"), _node(COMPANY, "first"), "last", LINK),
             edges(spokes, _node(PERSON, "socio_id"), "cnpj_raiz", LINK // 2),
         ]
-    ).distinct()
+        return materialize(union_all(kinds).distinct())
 
 
 def _stakes(partners: DataFrame, kind: str) -> DataFrame:

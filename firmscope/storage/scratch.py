@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -13,6 +13,8 @@ from firmscope.storage.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -63,13 +65,6 @@ def discard(*tables: DataFrame) -> None:
         _remove(table.sparkSession, _folders.pop(table))
 
 
-def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
-    """Store the next state of a loop, then free the stored state that it was computed from."""
-    stored = materialize(successor)
-    discard(table)
-    return stored
-
-
 @contextmanager
 def held_briefly(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that an endless job leaves nothing behind."""
@@ -80,6 +75,24 @@ def held_briefly(df: DataFrame, spark: SparkSession | None = None) -> Iterator[D
         discard(stored)
 
 
+@contextmanager
+def workspace() -> Iterator[Store]:
+    """A ``materialize`` whose tables are all freed at the end of the block.
+
+    A table that is already stored is not copied but taken over.
+    """
+    tables = []
+
+    def store(df: DataFrame) -> DataFrame:
+        tables.append(df if df in _folders else materialize(df))
+        return tables[-1]
+
+    try:
+        yield store
+    finally:
+        discard(*tables)
+
+
 def _remove(spark: SparkSession, folder: str) -> None:
     system, location = locate(spark, folder)
     system.delete(location, True)

@@ -7,8 +7,7 @@ from itertools import pairwise
 import pytest
 
 from firmscope.operators import graphs, ownership
-from firmscope.storage.scratch import materialize
-from tests.support import bag, by_key, make_id
+from tests.support import bag, by_key, make_id, scratch_tables, tables_read_by
 
 
 def root(number):
@@ -93,30 +92,20 @@ def test_distance_to_the_nearest_beneficiary(partners, links, table):
     assert by_key(found, "root", "distance", "nearest_user") == nearest
 
 
-@pytest.fixture
-def stored(monkeypatch):
-    """Records the intermediate tables of the graph algorithms, which count their passes."""
-    tables = []
-
-    def record(df):
-        tables.append(materialize(df))
-        return tables[-1]
-
-    monkeypatch.setattr(graphs, "materialize", record)
-    return tables
-
-
-def test_a_very_long_chain_is_one_component_after_a_few_passes(spark, stored):
-    chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
-    assert list(bag(graphs.connected_components(chain), "component").values()) == [2001]
-    assert len(stored) < 20
+def test_a_very_long_chain_is_one_component_after_a_few_passes(spark, written_plans):
+    before, chain = scratch_tables(spark), spark.range(2000).selectExpr("id src", "id + 1 dst")
+    components = graphs.connected_components(chain)
+    assert list(bag(components, "component").values()) == [2001]
+    assert len(written_plans) < 20
+    assert scratch_tables(spark) - before == tables_read_by(components)
 
 
 @pytest.mark.parametrize("directed", [True, False])
-def test_a_very_long_ring_is_crossed_in_a_few_passes(spark, stored, directed):
+def test_a_very_long_ring_is_crossed_in_a_few_passes(spark, written_plans, directed):
     ring = spark.range(999).selectExpr("id AS src", "(id + 1) % 999 AS dst", "1 AS length")
-    arcs = ring if directed else graphs.both_ways(ring)
+    before, arcs = scratch_tables(spark), ring if directed else graphs.both_ways(ring)
     paths = graphs.shortest_paths(arcs, spark.range(1), nearest_only=not directed)
     expected = {node: node if directed else min(node, 999 - node) for node in range(999)}
     assert by_key(paths, "node", "distance") == expected
-    assert len(stored) < 30
+    assert len(written_plans) < 30
+    assert scratch_tables(spark) - before == tables_read_by(paths)
