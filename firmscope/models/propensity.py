@@ -1,5 +1,7 @@
 """Probabilities learned by logistic regression: of high revenue, and of using the incentive."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,6 +15,13 @@ from firmscope.operators.matching import revenue_by_id
 from firmscope.operators.public_lists import lists_by_id
 from firmscope.operators.taxonomy import classify_rd_intensity
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 40
+
+# A fit counts as settled once an iteration lowers its loss by less than this share.
+SETTLED = 1e-3
+
 
 def predict_actual_profit(
     registry: DataFrame, revenues: DataFrame, revenue_limit: int = REVENUE_LIMIT
@@ -43,10 +52,16 @@ def _probabilities(examples: DataFrame) -> DataFrame:
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if 0 < positives < size:
         learner = LogisticRegression(
-            labelCol="target", regParam=PRIOR_STRENGTH / size, standardization=False, maxIter=40
+            labelCol="target",
+            regParam=PRIOR_STRENGTH / size,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
         )
         targets = training.select("cnpj", "features", F.col("label").cast("double").alias("target"))
         model = learner.fit(in_stable_order(targets, size))
+        losses = model.summary.objectiveHistory
+        if len(losses) > MAX_ITERATIONS and losses[-2] - losses[-1] > SETTLED * losses[-1]:
+            logger.warning("the fit had not settled after %d iterations", MAX_ITERATIONS)
         examples, estimate = model.transform(examples), vector_to_array("probability")[1]
     else:
         # With one class or none there is nothing to tell apart, only a smoothed base rate.

@@ -1,5 +1,6 @@
 """Market segments of active establishments, by k-means."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from firmscope.functions.conditions import is_active
 from firmscope.models.features import log_scale
 
+logger = logging.getLogger(__name__)
+
 ATTEMPTS = 3
+MAX_ITERATIONS = 50
 
 
 def segment_establishments(
@@ -38,7 +42,8 @@ def segment_establishments(
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
     """Cluster the points, seeding more thoroughly if a cluster comes out empty.
 
-    That happens when most points coincide. With fewer than ``k`` distinct points it must.
+    That happens when most points coincide. With fewer than ``k`` distinct points it must, and
+    a warning says so.
     """
     for attempt in range(ATTEMPTS):
         learner = KMeans(
@@ -47,10 +52,15 @@ def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
             k=k,
             seed=seed + attempt,
             initSteps=2 + attempt * k,
-            maxIter=50,
+            maxIter=MAX_ITERATIONS,
             tol=0.01,
         )
         model = learner.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == k:
             break
+    else:
+        logger.warning("only %d of %d segments could be filled", filled, k)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("the segments had not settled after %d iterations", MAX_ITERATIONS)
     return model

@@ -3,18 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.columns import MONEY
 from firmscope.functions.conditions import is_active
 from firmscope.functions.identifiers import company_root
 from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.crosstabs import with_margins
-from firmscope.operators.joins import lookup
-from firmscope.storage.scratch import materialize
 
-# A scan is run in at most this many tasks, which bounds the sketches that one task has to merge.
-MAX_SKETCHES = 8192
+# The sketches of all tasks are first merged in this many groups, so no task has to merge them all.
+MERGE_GROUPS = 512
 
 
 def company_counts(registry: DataFrame, precision: int = 13) -> DataFrame:
@@ -26,8 +25,7 @@ def company_counts(registry: DataFrame, precision: int = 13) -> DataFrame:
     axes = {"municipio": "municipio_nome", "regime": "regime_tributario"}
     cells = (
         with_valid_ids(registry.where(is_active()))
-        .coalesce(MAX_SKETCHES)
-        .groupBy(*axes.values())
+        .groupBy(*axes.values(), _merge_group())
         .agg(F.hll_sketch_agg(company_root(), precision).alias("sketch"))
     )
     companies = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("companies")
@@ -35,28 +33,31 @@ def company_counts(registry: DataFrame, precision: int = 13) -> DataFrame:
 
 
 def capital_quantiles(
-    registry: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
+    registry: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), size: int = 2000
 ) -> DataFrame:
     """Share-capital quantiles of active rows per regime and size class.
 
-    Each is one of the group's values, at most ``1 / accuracy`` away from the wanted rank.
+    Each is one of the group's values, from a KLL sketch of whole cents. With the default ``size``
+    it lies within about 0.15% of the wanted rank.
     """
     group = ["regime_tributario", "porte"]
-    rows = registry.where(is_active() & F.col("capital_social").isNotNull()).withColumn(
-        "approximate", F.col("capital_social").cast("double")
-    )
-    values = F.percentile_approx("approximate", [p / 100 for p in percentiles], accuracy)
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), values).alias("values")
-    quantiles = materialize(
-        rows.coalesce(MAX_SKETCHES)
+    cents = (F.col("capital_social").cast(MONEY) * 100).cast("long")
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    values = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    return (
+        registry.where(is_active() & F.col("capital_social").isNotNull())
+        .groupBy(*group, _merge_group())
+        .agg(F.kll_sketch_agg_bigint(cents, size).alias("sketch"))
         .groupBy(group)
-        .agg(F.count("*").alias("n"), by_percentile)
-        .select(*group, "n", F.explode("values").alias("percentile", "approximate"))
+        .agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), values)))
+        .select(
+            *group,
+            F.col("key").alias("percentile"),
+            F.kll_sketch_get_n_bigint("sketch").alias("n"),
+            (F.col("value").cast("decimal(18,0)") / 100).cast(MONEY).alias("capital"),
+        )
     )
-    # The sketch holds doubles, which drop the cents of huge amounts, so fetch the stored values.
-    key = F.struct(*group, "approximate")
-    found = lookup(rows, key, quantiles.select(key.alias("key"), "percentile", "n"), "key", "inner")
-    return found.groupBy(*group, "percentile", "n").agg(F.min("capital_social").alias("capital"))
 
 
 def frequent_debtors(debts: DataFrame, share: float = 0.001) -> DataFrame:
@@ -66,13 +67,21 @@ def frequent_debtors(debts: DataFrame, share: float = 0.001) -> DataFrame:
     quarter of ``share``, so a cut at three quarters of ``share`` keeps both promises.
     """
     counters = math.ceil(3.5 / (share / 4))
-    commonest = F.expr(f"approx_top_k(root, {math.ceil(2 / share)}, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    commonest = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)})")
     return (
         with_valid_ids(debts)
         .select(company_root().alias("root"))
-        .coalesce(MAX_SKETCHES)
-        .agg(F.count("*").alias("total"), commonest.alias("items"))
+        .groupBy(_merge_group())
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(root, {counters}) sketch"))
+        # Grouping by a constant gives no row, instead of an unreadable sketch, for no debts at all.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n").alias("total"), commonest.alias("items"))
         .select("total", F.inline("items"))
         .where(F.col("count") >= F.col("total") * (0.75 * share))
         .selectExpr("item AS root", "count AS n_rows")
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
