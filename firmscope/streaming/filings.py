@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmscope.functions.fields import utc_day
-from firmscope.operators.cleaning import valid_id_set, with_valid_ids, without_valid_id
+from firmscope.operators.cleaning import with_valid_ids, without_valid_id
 from firmscope.operators.enrichment import score_eligibility
 from firmscope.operators.filings import FILED_COLUMNS, RECENCY, latest_filings, parse_filings
-from firmscope.operators.joins import union_all
-from firmscope.operators.matching import flag_registers
+from firmscope.operators.joins import lookup, union_all
 from firmscope.operators.taxonomy import classify_rd_intensity
-from firmscope.storage.scratch import materialize
+from firmscope.storage.buckets import BUCKETS, BucketedTable
+from firmscope.storage.scratch import scratch_folder
 from firmscope.streaming.runner import StreamJob, start_query, start_upserts
 from firmscope.streaming.tables import AppendTable
 
@@ -69,22 +69,28 @@ def start_scoring(
     debts: DataFrame,
     folder: str,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Classify and score each filing once, against the lists and debts as they stand at the start.
 
-    Those are reduced to sets of IDs up front, and each batch picks out just the IDs it mentions.
+    Those are reduced up front to one table with a row per ID, in ``buckets``. A batch reads the
+    buckets of the IDs it mentions, and leaves nothing behind but its scored rows.
     """
+    spark = filings.sparkSession
     sources = {"flag_lei_do_bem": beneficiaries, "flag_inova": innovators, "flag_pgfn": debts}
-    listed = materialize(
-        union_all(valid_id_set(ids).withColumn("flag", F.lit(f)) for f, ids in sources.items())
+    mentions = union_all(
+        with_valid_ids(entries).select("cnpj", F.lit(flag).alias("flag"))
+        for flag, entries in sources.items()
     )
-    table = AppendTable(filings.sparkSession, f"{folder}/table", StructType.fromDDL(SCORED_SCHEMA))
+    flags = mentions.groupBy("cnpj").agg(*(F.bool_or(F.col("flag") == f).alias(f) for f in sources))
+    listed = BucketedTable(flags, "cnpj", f"{scratch_folder(spark)}/flags", buckets)
+    listed.store()
+    table = AppendTable(spark, f"{folder}/table", StructType.fromDDL(SCORED_SCHEMA))
 
     def score(arrivals: DataFrame, batch: int) -> None:
-        mentioned = listed.join(arrivals.select("cnpj").distinct(), "cnpj", "left_semi")
-        lists = {flag: mentioned.where(F.col("flag") == flag) for flag in sources}
-        flagged = flag_registers(classify_rd_intensity(arrivals, rules), lists)
-        table.append(score_eligibility(flagged), batch)
+        flagged = lookup(arrivals, "cnpj", listed.matching(arrivals), on="cnpj")
+        classified = classify_rd_intensity(flagged.fillna(False, list(sources)), rules)
+        table.append(score_eligibility(classified), batch)
 
     fresh = (
         parse_filings(with_valid_ids(filings))

@@ -9,6 +9,7 @@ from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.enrichment import score_eligibility
 from firmscope.operators.joins import lookup
 from firmscope.operators.matching import on_lists
+from firmscope.storage.buckets import BUCKETS, BucketedTable
 from firmscope.streaming.runner import StreamJob, start_query
 from firmscope.streaming.tables import UpsertTable
 
@@ -16,21 +17,34 @@ FLAG_LISTS = {"flag_lei_do_bem": BENEFICIARY_LIST, "flag_inova": PATENT_LIST}
 
 
 def start_list_flags(
-    entries: DataFrame, enriched: DataFrame, folder: str, every: str | None = None
+    entries: DataFrame,
+    enriched: DataFrame,
+    folder: str,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Raise flags and rescore rows as entries are published, noting when in ``flagged_since``.
 
-    ``enriched`` is stored on the first start. After that a batch rewrites only the rows it names.
+    ``enriched`` is stored in ``buckets`` on the first start and never written again. A batch reads
+    the buckets of the IDs it names and stores just their new rows, which readers lay over the old.
     """
     initial = enriched.withColumns(
         {"flagged_since": F.lit(None).cast("timestamp"), "plain_id": valid_id()}
     )
+    registry = BucketedTable(initial, "plain_id", f"{folder}/registry", buckets)
+    registry.store()
     table = UpsertTable(entries.sparkSession, f"{folder}/table", initial.schema, ["plain_id"])
-    table.initialize(initial)
+
+    def read() -> DataFrame:
+        flagged = table.read()
+        replaced = flagged.select("plain_id").distinct()
+        others = lookup(registry.read(), "plain_id", replaced, on="plain_id", how="left_anti")
+        return others.unionByName(flagged).drop("plain_id")
 
     def apply(listings: DataFrame, batch: int) -> None:
-        # A listing sums up all entries of its ID so far, so older rows serve as well as new ones.
-        named = lookup(table.read_snapshot(), "plain_id", listings, on="cnpj", how="inner")
+        # A listing sums up all entries of its ID so far, so the first rows serve as well as any.
+        stored = registry.matching(listings.withColumnRenamed("cnpj", "plain_id"))
+        named = lookup(stored, "plain_id", listings, on="cnpj", how="inner")
         changes = {flag: F.col(flag) | F.col(f"listed.{flag}") for flag in FLAG_LISTS}
         changes["flagged_since"] = F.col("listed.since")
         table.upsert(score_eligibility(named.withColumns(changes)), batch)
@@ -42,4 +56,4 @@ def start_list_flags(
     relevant = with_valid_ids(on_lists(entries, *FLAG_LISTS.values()))
     listings = relevant.groupBy("cnpj").agg(listed.alias("listed"))
     query = start_query(listings, apply, f"{folder}/checkpoint", every)
-    return StreamJob([query], lambda: table.read().drop("plain_id"))
+    return StreamJob([query], read)

@@ -11,9 +11,6 @@ from firmscope.operators.joins import lookup, no_rows
 from firmscope.storage.files import list_names
 from firmscope.storage.sinks import write_table
 
-# The number under which a table's initial rows are stored, before batch 0.
-INITIAL = -1
-
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -69,11 +66,6 @@ class UpsertTable:
         self._keep = keep
         self._snapshot_every = snapshot_every
 
-    def initialize(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts from, unless it has been started before."""
-        if not self._snapshots.batches():
-            self._snapshots.append(rows, INITIAL)
-
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch."""
         snapshot, _ = self._current()
@@ -95,11 +87,6 @@ class UpsertTable:
             rows = rows.where("_newest IS NULL OR batch = _newest")
         return rows.where(self._keep).drop("batch", "_newest")
 
-    def read_snapshot(self) -> DataFrame:
-        """The rows as of the last snapshot, which take no join to read."""
-        snapshot, _ = self._current()
-        return self._snapshots.read(snapshot).drop("batch")
-
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer needs, for a retention policy to expire."""
         snapshot, recent = self._current()

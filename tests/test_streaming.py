@@ -1,6 +1,7 @@
 """Streaming jobs must end up with the batch answer, however records arrive and runs are cut."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,9 +14,20 @@ from firmscope.operators.filings import current_states
 from firmscope.queries import streams
 from firmscope.sources.tables import read_table, table_path
 from firmscope.streaming import jobs
+from firmscope.streaming.filings import start_scoring
+from firmscope.streaming.runner import read_stream
 from firmscope.streaming.tables import AppendTable, UpsertTable
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, bag, run_sql
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    instant,
+    make_id,
+    run_sql,
+    scratch_tables,
+    write_tables,
+)
 
 CASES = {
     "registry_upsert": (["filings"], streams.STREAM_REGISTRY_UPSERT_SQL),
@@ -85,6 +97,36 @@ def test_a_running_job_follows_new_files(spark, tmp_path):
         job.stop()
 
 
+def test_ten_batches_of_scoring_leave_no_table_behind(spark, generated, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.shuffle.partitions": "2"})
+    (tmp_path / "in").mkdir()
+    for number in range(10):
+        filing = {"filing_id": number, "cnpj": make_id(number)}
+        pq.write_table(arrow_table("filings", [filing]), tmp_path / f"in/{number}.parquet")
+    filings = read_stream(spark, "filings", str(tmp_path / "in"), max_batch_bytes=1)
+    names = "sector_rules", "list_entries", "list_entries", "debt_entries"
+    before, sides = scratch_tables(spark), [read_table(spark, generated, name) for name in names]
+    assert start_scoring(filings, *sides, str(tmp_path / "out")).result().count() == 10
+    assert len(list(tmp_path.glob("out/table/batch=*"))) == 10 and scratch_tables(spark) == before
+
+
+def test_a_batch_of_one_list_entry_reads_one_bucket_and_writes_one_row(
+    spark, tmp_path, configure, written_plans
+):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    tables = write_tables(
+        tmp_path / "tables",
+        establishments=[{"cnpj": make_id(company)} for company in range(200)],
+        list_entries=[{"lista": "MCTI", "cnpj": make_id(7), "published_at": instant()}],
+    )
+    flagged = jobs.list_flags(spark, tables, str(tmp_path / "out")).result()
+    assert bag(flagged, "flag_lei_do_bem") == {(True,): 1, (False,): 199}
+    assert len(list(tmp_path.glob("out/registry/bucket*"))) > 20
+    assert len(set(re.findall(r"out/registry[\w/=]*", written_plans[-1]))) == 1
+    assert "out/registry/bucket" in written_plans[-1]
+    assert spark.read.parquet(str(tmp_path / "out/table/snapshots")).count() == 1
+
+
 def test_an_upsert_table_replaces_and_removes_keys_across_snapshots(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], "value > 0", snapshot_every=2)
