@@ -1,5 +1,7 @@
 """Conditions on registry rows and debt entries that many jobs share."""
 
+from datetime import MAXYEAR, MINYEAR, date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,10 @@ def is_candidate() -> Column:
 def is_blocking() -> Column:
     """The debt entry bars its debtor from the incentive; an unknown status does."""
     return ~is_true(F.col("situacao_debito").isin(*NON_BLOCKING_STATUSES))
+
+
+def opened_since(year: int) -> Column:
+    """Opened in that year or later. Compared as a date, the bound reaches the Parquet reader."""
+    if MINYEAR <= year <= MAXYEAR:
+        return F.col("data_abertura") >= date(year, 1, 1)
+    return F.year("data_abertura") >= year

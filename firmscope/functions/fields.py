@@ -7,6 +7,7 @@ from firmscope.domain import MEI, NORMAL, SIMPLES
 from firmscope.functions.columns import MONEY, ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
+QUOTED = '"(?:[^"]++|"")*+"'
 
 
 def tax_regime(mei: ColumnOrName = "opcao_mei", simples: ColumnOrName = "opcao_simples") -> Column:
@@ -38,8 +39,7 @@ def csv_fields(line: ColumnOrName, delimiter: str) -> Column:
     Unlike ``from_csv`` this needs no schema and tells an empty last field from a missing one,
     so files of different widths can be read in one scan.
     """
-    quoted = '"(?:[^"]++|"")*+"'
-    field = f"((?:{quoted})?+[^{delimiter}]*+){delimiter}"
+    field = f"((?:{QUOTED})?+[^{delimiter}]*+){delimiter}"
     return F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field), 1)
 
 

@@ -1,11 +1,17 @@
 """Comparing names regardless of case, accents and surrounding white space."""
 
 import unicodedata
+from functools import cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from firmscope.functions.columns import ColumnOrName, is_true
+from firmscope.functions.columns import ColumnOrName, as_column, is_true
+
+MARKS = r"\p{M}"
 
 # The characters with the Unicode White_Space property: six controls and all separators.
 WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
@@ -26,16 +32,22 @@ def has_text(value: ColumnOrName) -> Column:
 def fold(value: ColumnOrName) -> Column:
     """NFKD without combining marks, lower-cased and trimmed; null gives the empty text.
 
-    Spark has no normalisation function, but it ships ICU for collations. Calling that through
-    ``java_method`` covers all of Unicode without leaving the JVM. ASCII text skips the call.
+    Spark has no normalisation function, so Arrow's is applied to whole batches. It is
+    deterministic, which lets other filters pass below it. ASCII text is not sent there.
     """
-    text = F.coalesce(value, F.lit(""))
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True)
-    )
-    is_ascii = F.octet_length(text) == F.length(text)
-    unmarked = F.when(is_ascii, text).otherwise(F.regexp_replace(decomposed, r"\p{M}", ""))
-    return trim_space(F.lower(unmarked))
+
+    @F.arrow_udf(StringType())
+    def nfkd(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFKD")
+
+    text = as_column(value)
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return _plain(F.coalesce(F.regexp_replace(nfkd(beyond_ascii), MARKS, ""), text))
+
+
+def fold_keyword(value: ColumnOrName) -> Column:
+    """``fold`` for words in Latin letters, from built-in expressions alone."""
+    return _plain(F.translate(F.regexp_replace(value, MARKS, ""), *_latin_letters()))
 
 
 def fold_string(text: str) -> str:
@@ -43,3 +55,15 @@ def fold_string(text: str) -> str:
     decomposed = unicodedata.normalize("NFKD", text)
     marks = {ord(char): None for char in decomposed if unicodedata.category(char).startswith("M")}
     return decomposed.translate(marks).lower().strip(WHITE_SPACE)
+
+
+def _plain(unmarked: Column) -> Column:
+    return F.coalesce(trim_space(F.lower(unmarked)), F.lit(""))
+
+
+@cache
+def _latin_letters() -> tuple[str, str]:
+    """The accented letters of the Latin blocks, and the ASCII letters that they fold to."""
+    folded = {char: fold_string(char) for char in map(chr, range(0x80, 0x250))}
+    letters = {char: base for char, base in folded.items() if len(base) == 1 and "a" <= base <= "z"}
+    return "".join(letters), "".join(letters.values())

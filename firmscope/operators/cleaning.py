@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import is_true
@@ -51,7 +51,12 @@ def company_sizes(registry: DataFrame) -> DataFrame:
 
 def name_set(df: DataFrame, col: str) -> DataFrame:
     """The distinct non-blank folded names in ``col``, as the single column ``name``."""
-    return df.select(fold(col).alias("name")).where("name != ''").distinct()
+    return df.select(unless_blank(fold(col))).distinct()
+
+
+def unless_blank(name: Column) -> Column:
+    """A column ``name`` that drops its row if empty. A filter would compute it a second time."""
+    return F.explode(F.array_remove(F.array(name), "")).alias("name")
 
 
 def without_valid_id(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.domain import HIGH_CAPITAL, LARGE, REVENUE_LIMIT
-from firmscope.functions.columns import any_of, ascending, is_true
+from firmscope.functions.columns import any_of, is_true
 from firmscope.functions.conditions import (
     is_active,
     is_blocking,
@@ -24,8 +24,10 @@ from firmscope.functions.conditions import (
 from firmscope.functions.identifiers import company_root
 from firmscope.operators.cleaning import company_sizes, root_set, with_valid_ids
 from firmscope.operators.enrichment import score_eligibility
+from firmscope.operators.joins import lookup, union_all
 from firmscope.operators.matching import flag_registers
-from firmscope.operators.ordering import number_rows, paginate
+from firmscope.operators.ordering import number_rows
+from firmscope.operators.paging import SortKey, paginate
 from firmscope.operators.taxonomy import classify_rd_intensity
 
 STAGE_LABELS = (
@@ -36,6 +38,7 @@ STAGE_LABELS = (
     "Without blocking federal debt",
     "Not yet using the incentive",
 )
+SCREENED_COLUMNS = "cnpj situacao regime_tributario porte capital_social cnae_principal".split()
 
 
 @dataclass(frozen=True)
@@ -102,11 +105,13 @@ def rank_prospects(scored: DataFrame, k: int | None = None) -> DataFrame:
     """The outreach list of ``prospects``, or its first ``k``: innovators first, then by score."""
     listing = scored.select("cnpj", "razao_social", "pd_nivel", "flag_inova", "score_lei_do_bem")
     order = [
-        F.desc("flag_inova"),
-        F.desc("score_lei_do_bem"),
-        *ascending("cnpj", "razao_social", "pd_nivel"),
+        SortKey("flag_inova", descending=True),
+        SortKey("score_lei_do_bem", descending=True),
+        *map(SortKey, ("cnpj", "razao_social", "pd_nivel")),
     ]
-    return number_rows(listing, order) if k is None else paginate(listing, order, 0, k)
+    if k is None:
+        return number_rows(listing, [key.ordering() for key in order])
+    return paginate(listing, order, 0, k)
 
 
 def company_potential(
@@ -148,8 +153,43 @@ def proxy_sensitivity(
     return screened.agg(F.array(variants).alias("variants")).select(F.inline("variants"))
 
 
+def prospect_movements(
+    registry: DataFrame, states: DataFrame, evidence: Evidence, proxy: ProfitProxy = ProfitProxy()
+) -> DataFrame:
+    """The IDs that their ``current_states`` bring into or out of the last stage.
+
+    ``stage_before`` and ``stage_after`` are the furthest that any row of the ID gets; 0 without a
+    row. Only IDs that have filed are screened, and both sides share one join with the evidence.
+    """
+    before = lookup(with_valid_ids(registry), "cnpj", states.select("cnpj"), "cnpj", "left_semi")
+    rows = union_all(
+        side.select(*SCREENED_COLUMNS, F.lit(is_new).alias("is_new"))
+        for side, is_new in ((before, False), (states, True))
+    )
+    later_stages = sum(is_true(test).cast("int") for test in _cumulative_tests(proxy).values())
+    stage = F.when(_is_operating(), 2 + later_stages).otherwise(1)
+    furthest = {"stage_before": ~F.col("is_new"), "stage_after": F.col("is_new")}
+    stages = (
+        _consult(rows, replace(evidence, innovators=None), proxy)
+        .groupBy("cnpj")
+        .agg(*(F.max(F.when(on, stage).otherwise(0)).alias(name) for name, on in furthest.items()))
+    )
+    was, is_now = (F.col(name) == len(STAGE_LABELS) for name in furthest)
+    movement = F.when(is_now, "entered").otherwise("left").alias("movement")
+    return stages.where(was != is_now).select("cnpj", movement, *furthest)
+
+
+def _is_operating() -> Column:
+    return is_active() & is_normal_regime()
+
+
 def _screen(registry: DataFrame, evidence: Evidence, proxy: ProfitProxy) -> DataFrame:
-    """The rows that pass stage 2, with all that later stages ask, from a single join by ID."""
+    """The rows that pass stage 2, with all that later stages ask."""
+    return _consult(registry.where(_is_operating()), evidence, proxy)
+
+
+def _consult(rows: DataFrame, evidence: Evidence, proxy: ProfitProxy) -> DataFrame:
+    """Add what the evidence says of each row, from a single join by ID."""
     revenues, debts = evidence.revenues, evidence.debts
     lists = {
         "flag_lei_do_bem": evidence.beneficiaries,
@@ -157,8 +197,7 @@ def _screen(registry: DataFrame, evidence: Evidence, proxy: ProfitProxy) -> Data
         "_high_revenue": None if revenues is None else revenues.where(proxy.by_revenue()),
         "_blocked": None if debts is None else debts.where(is_blocking()),
     }
-    operating = registry.where(is_active() & is_normal_regime())
-    return flag_registers(classify_rd_intensity(operating, evidence.taxonomy), lists)
+    return flag_registers(classify_rd_intensity(rows, evidence.taxonomy), lists)
 
 
 def _cumulative_tests(proxy: ProfitProxy) -> dict[int, Column]:

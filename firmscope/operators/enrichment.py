@@ -9,10 +9,13 @@ from firmscope.domain import HIGH, HIGH_CAPITAL, LARGE, MEDIUM
 from firmscope.functions.columns import is_true, money_sum, sum_or_zero
 from firmscope.functions.conditions import is_active, is_candidate, is_normal_regime
 from firmscope.functions.identifiers import valid_id
+from firmscope.operators.joins import lookup
 from firmscope.operators.matching import flag_by_name, flag_by_root, flag_registers
 from firmscope.operators.taxonomy import classify_rd_intensity, rule_counts
+from firmscope.sources.tables import CORE_COLUMNS
 
 ADDED_COLUMNS = ("pd_nivel", "flag_lei_do_bem", "flag_inova", "score_lei_do_bem")
+ENRICHED_FROM = (*CORE_COLUMNS, "razao_social")
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,25 @@ def release_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def release_changes(live: DataFrame, backup: DataFrame) -> DataFrame:
+    """Add to each row of a republished registry its ``previous_score`` and its ``change``.
+
+    That is 'new_user' if it has become a beneficiary, else 'new_signal' if it has become an
+    innovator. There is no key, but rows that agree in ``ENRICHED_FROM`` were enriched alike.
+    """
+    same_row = F.struct(*ENRICHED_FROM)
+    outcomes = backup.groupBy(same_row.alias("row")).agg(
+        F.max("score_lei_do_bem").alias("previous_score"),
+        F.bool_or("flag_lei_do_bem").alias("_was_user"),
+        F.bool_or("flag_inova").alias("_had_signal"),
+    )
+    change = F.when(F.col("flag_lei_do_bem") & ~is_true("_was_user"), "new_user").when(
+        F.col("flag_inova") & ~is_true("_had_signal"), "new_signal"
+    )
+    compared = lookup(live, same_row, outcomes, on="row")
+    return compared.withColumn("change", change).drop("_was_user", "_had_signal")
+
+
 def input_summary(taxonomy: DataFrame, entries: DataFrame) -> DataFrame:
     """The usable rules per kind and the distinct valid IDs per list, to check before a run."""
     lists = entries.groupBy(F.col("lista").alias("name")).agg(

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import MAXYEAR, MINYEAR, date
 from decimal import Decimal
 from operator import ge, le, lt
 
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 
 from firmscope.domain import MARKER_LABELS
 from firmscope.functions.columns import all_of, ascending
-from firmscope.functions.conditions import is_candidate
+from firmscope.functions.conditions import is_candidate, opened_since
 from firmscope.functions.text import fold, fold_string, has_text
 from firmscope.operators.eligibility import ProfitProxy
-from firmscope.operators.ordering import PAGE_SIZE, number_rows, paginate
+from firmscope.operators.ordering import number_rows
+from firmscope.operators.paging import PAGE_SIZE, SortKey, paginate
 
 Choice = str | Sequence[str] | None
 Amount = Decimal | int | None
@@ -70,11 +70,15 @@ class Search:
         """What is sought in unpunctuated IDs; empty if the fragment filters nothing."""
         return "".join(re.findall("[0-9]", self.id_fragment or ""))
 
-    def derived_columns(self) -> dict[str, Column]:
-        """The computed columns that ``text_conditions`` read, so that searches can share them."""
+    def derived_columns(self, stored: Sequence[str]) -> dict[str, Column]:
+        """The computed columns that ``text_conditions`` read, so that searches can share them.
+
+        A ``folded_name`` among the ``stored`` columns saves folding each name again.
+        """
         derived = {}
         if self.folded_name:
-            derived["_name"] = fold("razao_social")
+            is_stored = "folded_name" in stored
+            derived["_name"] = F.col("folded_name") if is_stored else fold("razao_social")
         if self.id_digits:
             derived["_id"] = F.translate("cnpj", "./-", "")
         if self.has_email is not None:
@@ -99,7 +103,7 @@ class Search:
         if self.activity_prefix is not None:
             yield F.col("cnae_principal").startswith(self.activity_prefix)
         if self.opened_since is not None:
-            yield _opened_since(self.opened_since)
+            yield opened_since(self.opened_since)
         for marker, wanted in self.markers.items():
             if wanted is not None:
                 yield F.col(marker) if wanted else F.col(marker).isNull() | ~F.col(marker)
@@ -141,15 +145,14 @@ def explore(df: DataFrame, search: Search) -> DataFrame:
         raise ValueError("filtering by section needs a registry with activity sections attached")
     if (search.rd_levels is not None or search.potential) and "pd_nivel" not in df.columns:
         raise ValueError("filtering by research intensity or potential needs an enriched registry")
-    derived = search.derived_columns()
+    derived = search.derived_columns(df.columns)
     narrowed = df.where(all_of(search.stored_conditions()))
     return narrowed.withColumns(derived).where(all_of(search.text_conditions())).drop(*derived)
 
 
-def sort_order(col: str, descending: bool = False) -> list[Column]:
-    """Sort keys for one column in either direction: nulls last, ties by ID and then name."""
-    first = F.desc_nulls_last(col) if descending else F.asc_nulls_last(col)
-    return [first, *ascending(*TIE_BREAKERS)]
+def sort_order(col: str, descending: bool = False) -> list[SortKey]:
+    """Sort keys for one column in either direction, with ties by ID and then name."""
+    return [SortKey(col, descending), *(SortKey(name) for name in TIE_BREAKERS if name != col)]
 
 
 def sort_default(df: DataFrame) -> DataFrame:
@@ -159,13 +162,13 @@ def sort_default(df: DataFrame) -> DataFrame:
 
 def sort_by(df: DataFrame, col: str = "razao_social", descending: bool = False) -> DataFrame:
     """Number all rows by any one column, with the page (``pagina``) that each falls on."""
-    return _paged(number_rows(df, sort_order(col, descending)))
+    return _paged(number_rows(df, [key.ordering() for key in sort_order(col, descending)]))
 
 
 def explore_page(
     df: DataFrame,
     search: Search = Search(),
-    order: Sequence[Column] | None = None,
+    order: Sequence[SortKey] | None = None,
     page: int = 0,
     size: int = PAGE_SIZE,
     columns: Sequence[str] | None = None,
@@ -176,17 +179,13 @@ def explore_page(
     skip a row.
     """
     matches, shown = explore(df, search), columns or df.columns
-    leading = ascending(*DEFAULT_ORDER) if order is None else order
-    rows = paginate(matches, [*leading, *ascending(*shown)], page, size).select("position", *shown)
-    return rows.withColumn("total_matches", matches.agg(F.count("*")).scalar())
+    keys = {key.column: key for key in order or map(SortKey, DEFAULT_ORDER)}
+    keys |= {name: SortKey(name) for name in shown if name not in keys}
+    rows = paginate(matches.select(*keys), list(keys.values()), page, size)
+    total = matches.agg(F.count("*")).scalar()
+    return rows.select("position", *shown, total.alias("total_matches"))
 
 
 def _paged(numbered: DataFrame) -> DataFrame:
     page = F.expr(f"(position - 1) DIV {PAGE_SIZE}").alias("pagina")
     return numbered.select("position", page, *numbered.columns[1:])
-
-
-def _opened_since(year: int) -> Column:
-    if MINYEAR <= year <= MAXYEAR:
-        return F.col("data_abertura") >= date(year, 1, 1)
-    return F.year("data_abertura") >= year

@@ -10,7 +10,6 @@ from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.debt import registry_debt
 from firmscope.operators.joins import lookup
 from firmscope.operators.matching import REGISTER_MARKERS, attach_labels, register_markers
-from firmscope.storage.scratch import materialize
 
 # Of two filings for one ID, the greater in these columns holds the later state.
 RECENCY = ("filed_at", "filing_id")
@@ -98,8 +97,10 @@ def merge_states(registry: DataFrame, states: DataFrame) -> DataFrame:
     Columns that a filing does not state, such as debts, are carried over from a replaced row.
     Each row remembers its filing, and ``action`` ('kept', 'updated' or 'inserted') refers to the
     first snapshot. Batches may therefore be merged in any order and more than once.
+
+    ``states`` is read three times, so a job stores it first.
     """
-    stored, states = _with_bookkeeping(registry), materialize(states)
+    stored = _with_bookkeeping(registry)
     carried = [name for name in stored.columns if name not in states.columns]
     incoming = states.select("cnpj", F.struct(*RECENCY).alias("_incoming"))
     matched = lookup(stored, valid_id(), incoming, on="cnpj")

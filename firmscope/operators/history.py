@@ -1,4 +1,4 @@
-"""Periods under one tax regime, reconstructed from filings."""
+"""Periods under one tax regime and closing dates, reconstructed from filings."""
 
 from datetime import timedelta
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import is_true
-from firmscope.functions.fields import tax_regime
+from firmscope.functions.conditions import is_active
+from firmscope.functions.fields import tax_regime, utc_day
 from firmscope.operators.cleaning import with_valid_ids
+from firmscope.operators.joins import lookup, lookup_by_id
 
 REGIME = "regime_tributario"
 
@@ -26,6 +28,43 @@ def tax_regime_history(filings: DataFrame, span: timedelta = timedelta(hours=1))
     return runs.where(~on_border).select(columns).unionByName(joined_up.select(columns))
 
 
+def closing_dates(registry: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each valid ID's last ``situacao`` and, if that is inactive, since when (``data_situacao``).
+
+    A history starts with the ID's registry row, the one dated latest if there are several, and goes
+    on with its filings. A reopening clears the date, and moving between inactive statuses keeps
+    it. Two aggregations find it, so no history is ever gathered in one task.
+    """
+    latest_first = F.struct(
+        F.isnull("data_situacao"), -F.unix_date("data_situacao"), F.isnull("situacao"), "situacao"
+    )
+    stored = F.min_by(F.struct("situacao", "data_situacao"), latest_first).alias("state")
+    snapshot = with_valid_ids(registry).groupBy("cnpj").agg(stored)
+    filed = (
+        with_valid_ids(filings)
+        .groupBy("cnpj", "filed_at")
+        .agg(F.max_by("situacao", "filing_id").alias("situacao"))
+        .select("cnpj", "situacao", utc_day("filed_at"), F.unix_micros("filed_at"))
+    )
+    states = snapshot.select("cnpj", "state.*", F.lit(-(2**63)).alias("moment")).union(filed)
+    ends = states.groupBy("cnpj").agg(
+        F.max_by("situacao", "moment").alias("last"),
+        F.max(F.when(is_active(), F.col("moment"))).alias("last_active"),
+    )
+    for_good = ~is_active() & ~is_true(F.col("moment") < F.col("last_active"))
+    since = F.min_by("data_situacao", F.when(for_good & F.isnotnull("last"), F.col("moment")))
+    closings = lookup(states, "cnpj", ends, on="cnpj").groupBy("cnpj", "last").agg(since)
+    return closings.toDF("cnpj", "situacao", "data_situacao")
+
+
+def with_closing_dates(registry: DataFrame, closings: DataFrame) -> DataFrame:
+    """Set ``data_situacao`` from ``closing_dates`` in the rows that have their ID's last status."""
+    dated = lookup_by_id(registry, closings.select("cnpj", F.struct("*").alias("_closing")))
+    applies = F.isnotnull("_closing") & F.col("situacao").eqNullSafe(F.col("_closing.situacao"))
+    date = F.when(applies, F.col("_closing.data_situacao")).otherwise(F.col("data_situacao"))
+    return dated.withColumn("data_situacao", date).drop("_closing")
+
+
 def _runs_within_slices(filings: DataFrame, span: timedelta) -> DataFrame:
     """Runs cut at slice borders; ``valid_to`` is null for the last run of a slice."""
     last_word = (F.max_by(option, "filing_id") for option in ("opcao_mei", "opcao_simples"))

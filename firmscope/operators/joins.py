@@ -1,4 +1,8 @@
-"""Unions, and joins of a large table with a side table that tolerate hot keys."""
+"""Unions, and joins of a large table with a side table that tolerate hot keys.
+
+All of them only build a plan. Spark's size estimates ignore filters, so a job that draws a short
+list from a large source stores that list first if it wants it broadcast from the start.
+"""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -9,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from firmscope.functions.columns import ColumnOrName, as_column
 from firmscope.functions.identifiers import valid_id
-from firmscope.storage.scratch import materialize
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -37,20 +40,9 @@ def lookup(
     return keyed.join(table.withColumnRenamed(on, "_match"), same_key, how).drop("_key", "_match")
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """The table, stored first if Spark estimates it to be too large to broadcast.
-
-    Estimates ignore filters and aggregation, and by the time adaptive execution knows better the
-    other side of the join has been shuffled. A stored table is judged by its true size, so a
-    short list drawn from a large source does not cost a shuffle of the whole registry.
-    """
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return table if estimate <= _broadcast_limit(table) else materialize(table)
-
-
 def lookup_by_id(df: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
     """``lookup`` of each row's valid ID in a table with one row per plain ``cnpj``."""
-    return lookup(df, valid_id(), measured(table), on="cnpj", how=how)
+    return lookup(df, valid_id(), table, on="cnpj", how=how)
 
 
 def flag_members(df: DataFrame, key: ColumnOrName, sets: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,8 +60,4 @@ def flag_members(df: DataFrame, key: ColumnOrName, sets: Mapping[str, DataFrame]
     memberships = tagged.groupBy("member").agg(F.bit_or("bit").alias("_sets"))
     bits = F.coalesce("_sets", F.lit(0))
     flags = {name: bits.bitwiseAND(1 << index) != 0 for index, name in enumerate(sets)}
-    return lookup(df, key, measured(memberships), on="member").withColumns(flags).drop("_sets")
-
-
-def _broadcast_limit(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup(df, key, memberships, on="member").withColumns(flags).drop("_sets")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmscope.functions.conditions import is_active
+from firmscope.functions.conditions import is_active, opened_since
 from firmscope.functions.identifiers import ACTIVITY_LENGTH, activity_division, is_digits
 from firmscope.operators.overview import FIRST_YEAR
 
@@ -53,7 +53,7 @@ def cohort_survival(
     fate_known = is_active() | (F.col("data_situacao") >= F.col("data_abertura"))
     return (
         registry.withColumn("ano", F.year("data_abertura"))
-        .where((F.col("ano") >= since) & fate_known)
+        .where(opened_since(since) & fate_known)
         .groupBy("ano", "regime_tributario")
         .agg(F.array([outcome(years) for years in horizons]).alias("outcomes"))
         .select("ano", "regime_tributario", F.inline("outcomes"))

@@ -1,4 +1,4 @@
-"""Rankings, pages and row numbers that never sort a whole table in one task."""
+"""Rankings and row numbers that never sort a whole table in one task."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from firmscope.storage.scratch import materialize
 
-PAGE_SIZE = 50
-
 # Up to this rank every task keeps just its own best rows before anything is shuffled. It is the
 # default of spark.sql.optimizer.windowGroupLimitThreshold.
 SHALLOW_RANK = 1000
@@ -52,16 +50,6 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str) -> DataFra
     )
 
 
-def paginate(df: DataFrame, order: Sequence[Column], page: int, size: int = PAGE_SIZE) -> DataFrame:
-    """One page, counted from 0, with each row's ``position`` in the whole order."""
-    if page < 0 or size < 1:
-        raise ValueError(f"there is no page {page} of size {size}")
-    last = (page + 1) * size
-    numbered = top(df, order, last) if last <= SHALLOW_RANK else number_rows(df, order)
-    position = F.col("position").cast("long")
-    return numbered.withColumn("position", position).where(position.between(last - size + 1, last))
-
-
 def _sorted_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The rows sorted into consecutive ranges and numbered within each.
 

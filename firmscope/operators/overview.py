@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.domain import MARKER_LABELS
-from firmscope.functions.conditions import is_active
+from firmscope.functions.conditions import is_active, opened_since
 from firmscope.operators.crosstabs import with_margins
 from firmscope.operators.matching import attach_description
 from firmscope.operators.ordering import top
@@ -66,8 +66,8 @@ def regime_by_size(df: DataFrame) -> DataFrame:
 
 def openings_by_year(df: DataFrame, since: int = FIRST_YEAR) -> DataFrame:
     """Rows of any status by opening year, from ``since`` on."""
-    years = df.select(F.year("data_abertura").alias("ano"))
-    return _count(years.where(F.col("ano") >= since), "ano")
+    years = df.where(opened_since(since)).select(F.year("data_abertura").alias("ano"))
+    return _count(years, "ano")
 
 
 def capital_histogram(df: DataFrame, bands: Bands = CAPITAL_BANDS) -> DataFrame:

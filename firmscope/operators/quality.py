@@ -13,7 +13,7 @@ from firmscope.functions.identifiers import (
     is_valid_id,
 )
 from firmscope.functions.text import fold, trim_space
-from firmscope.operators.cleaning import name_set, with_valid_ids, without_valid_id
+from firmscope.operators.cleaning import name_set, unless_blank, with_valid_ids, without_valid_id
 from firmscope.operators.joins import flag_members
 from firmscope.storage.scratch import materialize
 
@@ -49,8 +49,8 @@ def duplicate_ids(registry: DataFrame) -> DataFrame:
 
 def ambiguous_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """Legal names of several companies, and whether an entry without ID would match by them."""
-    named = with_valid_ids(registry).select("cnpj", fold("razao_social").alias("folded_name"))
-    shared = _shared(named.where("folded_name != ''"), ["folded_name"], min_companies=2)
+    named = with_valid_ids(registry).select("cnpj", unless_blank(fold("razao_social")))
+    shared = _shared(named.toDF("cnpj", "folded_name"), ["folded_name"], min_companies=2)
     sought = name_set(without_valid_id(entries), "nome")
     return flag_members(shared, "folded_name", {"used_in_matching": sought})
 

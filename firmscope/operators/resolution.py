@@ -1,16 +1,22 @@
 """Finding the companies behind list entries that give a name but no usable ID."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.functions.columns import ColumnOrName, is_true
 from firmscope.functions.conditions import is_active
 from firmscope.functions.identifiers import company_root
 from firmscope.functions.text import fold
-from firmscope.operators.cleaning import name_set, root_set, with_valid_ids, without_valid_id
-from firmscope.operators.joins import flag_members, lookup
-from firmscope.operators.similarity import nearest_names
-from firmscope.storage.scratch import materialize
+from firmscope.operators.cleaning import (
+    name_set,
+    root_set,
+    unless_blank,
+    with_valid_ids,
+    without_valid_id,
+)
+from firmscope.operators.joins import flag_members, lookup, union_all
+from firmscope.operators.similarity import close_names, nearest_names
+from firmscope.storage.scratch import Store, materialize, workspace
 
 # Legal-form abbreviations and connectives, which publishers add, respell and drop at will.
 FILLER_WORDS = (
@@ -19,14 +25,21 @@ FILLER_WORDS = (
 )
 
 # The ways in which a name can lead to a company, the most trusted first.
-METHODS = ("same_name", "same_words", "one_edit", "dropped_words", "two_edits")
+METHODS = (
+    *("same_name", "same_words", "one_edit", "dropped_words", "two_edits"),
+    *("respelled_words", "contained_words"),
+)
+
+# Between shorter names of unknown companies, one edit is as likely another name as a slip.
+MIN_RESPELLED_LENGTH = 12
 
 
 def fuzzy_name_matches(entries: DataFrame, registry: DataFrame, max_edits: int = 2) -> DataFrame:
     """The nearest registry name for each name without ID that is not itself a registry name."""
-    known = materialize(name_set(registry, "razao_social"))
-    sought = name_set(without_valid_id(entries), "nome").join(known, "name", "left_anti")
-    return nearest_names(materialize(sought), known, max_edits).withColumnRenamed("name", "nome")
+    with workspace() as store:
+        known = store(name_set(registry, "razao_social"))
+        sought = store(name_set(without_valid_id(entries), "nome").join(known, "name", "left_anti"))
+        return nearest_names(sought, known, max_edits).withColumnRenamed("name", "nome")
 
 
 def significant_words(folded_name: ColumnOrName) -> Column:
@@ -42,36 +55,40 @@ def resolve_entities(entries: DataFrame, registry: DataFrame) -> DataFrame:
     A company is known by its names in the registry and in the entries that do give its ID.
     ``method`` is the first of ``METHODS`` that finds any company, and ``n_candidates`` how many
     it finds. Among namesakes, a company that stands on some list by ID is preferred, then an
-    active one. If that leaves several, ``root`` stays null rather than being guessed.
-    ``entity_id`` is the root, or else the significant words, so that the entries of an unknown
-    company are still tied together across lists.
+    active one. If that leaves several, ``root`` stays null rather than being guessed. The same
+    goes for companies whose different names are equally near.
+
+    ``entity_id`` is the root, or else significant words. Entries that lead to no company are held
+    against each other, so that those of an unknown one are tied together across lists.
     """
-    mentions = materialize(
-        without_valid_id(entries)
-        .groupBy("lista", "nome")
-        .agg(F.count("*").alias("n_entries"))
-        .withColumn("name", fold("nome"))
-        .where("name != ''")
-    )
-    companies = materialize(_company_names(registry, entries))
-    names = mentions.select("name").distinct()
-    probes = materialize(_probes(names, materialize(companies.select("name").distinct())))
-    directory = _directory(companies, probes.select("key").distinct())
-    hits = lookup(probes, "key", directory, on="key", how="inner")
-    first_hit = F.min(F.struct("trust", "root", "n_candidates")).alias("hit")
-    links = hits.groupBy("name").agg(first_hit).select("name", "hit.*")
-    words = F.coalesce(F.nullif(significant_words("name"), F.lit("")), "name")
-    linked = lookup(mentions, "name", links, on="name")
-    return flag_members(linked, "root", {"in_registry": root_set(registry)}).select(
-        "lista",
-        "nome",
-        "n_entries",
-        F.coalesce("root", F.concat(F.lit("name:"), words)).alias("entity_id"),
-        "root",
-        "in_registry",
-        F.get(F.lit(list(METHODS)), "trust").alias("method"),
-        F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
-    )
+    mentions = without_valid_id(entries).groupBy("lista", "nome").agg(F.count("*").alias("n"))
+    with workspace() as store:
+        mentions = store(mentions.withColumn("name", fold("nome"))).where("name != ''")
+        companies = store(_company_names(registry, entries))
+        names = store(_with_words(mentions))
+        probes = store(_probes(names, store(_with_words(companies)), store))
+        directory = _directory(companies, probes.select("key").distinct())
+        links = _most_trusted(lookup(probes, "key", directory, on="key", how="inner"))
+        names = store(names.join(links, "name", "left"))
+        unknown = names.where("trust IS NULL AND words != ''").select("words").distinct()
+        names = lookup(names, "words", _common_spellings(unknown, store), on="words")
+        words = F.coalesce("common_words", F.nullif("words", F.lit("")), "name")
+        linked = lookup(mentions, "name", names, on="name")
+        resolved = flag_members(linked, "root", {"in_registry": root_set(registry)}).select(
+            "lista",
+            "nome",
+            F.col("n").alias("n_entries"),
+            F.coalesce("root", F.concat(F.lit("name:"), words)).alias("entity_id"),
+            "root",
+            "in_registry",
+            F.get(F.lit(list(METHODS)), "trust").alias("method"),
+            F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
+        )
+        return materialize(resolved)
+
+
+def _with_words(named: DataFrame) -> DataFrame:
+    return named.select("name").distinct().withColumn("words", significant_words("name"))
 
 
 def _company_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
@@ -79,8 +96,7 @@ def _company_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
     aliases = entries.select("cnpj", F.col("nome").alias("razao_social"))
     names = (
         with_valid_ids(registry.unionByName(aliases, allowMissingColumns=True))
-        .select(company_root().alias("root"), fold("razao_social").alias("name"), "situacao")
-        .where("name != ''")
+        .select(company_root().alias("root"), unless_blank(fold("razao_social")), "situacao")
         .groupBy("root", "name")
         .agg(F.bool_or(is_true(is_active())).alias("active"))
     )
@@ -90,7 +106,7 @@ def _company_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _directory(companies: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row per wanted ``key`` under which companies are found, with the one it points to.
+    """One row per wanted ``key`` under which companies are found, summing up those ``rivals``.
 
     Namesakes are settled here by aggregation, so an entry is never paired with each of them.
     """
@@ -115,30 +131,108 @@ def _directory(companies: DataFrame, wanted: DataFrame) -> DataFrame:
         .groupBy("key", "root")
         .agg(F.max("standing").alias("standing"))
     )
+    summary = F.struct(
+        F.count("*").alias("n"),
+        F.min(F.struct(-F.col("standing"), "root")).alias("smallest"),
+        F.max(F.struct("standing", "root")).alias("greatest"),
+    )
+    return rivals.groupBy("key").agg(summary.alias("rivals"))
+
+
+def _most_trusted(hits: DataFrame) -> DataFrame:
+    """Per name, what all the keys of its first successful method say together.
+
+    Keys that lead to the same companies count once. Where they only overlap, the count is too high.
+    """
+    first = _least_of_each(hits, "trust").select("name", "trust", "rivals").distinct()
     # The leader is alone if the smallest and the greatest root of the best standing are the same.
-    greatest = F.max(F.struct("standing", "root"))["root"]
-    smallest = F.min(F.struct(-F.col("standing"), "root"))["root"]
-    return rivals.groupBy("key").agg(
-        F.when(smallest == greatest, smallest).alias("root"), F.count("*").alias("n_candidates")
+    smallest, greatest = F.min("rivals.smallest")["root"], F.max("rivals.greatest")["root"]
+    return first.groupBy("name", "trust").agg(
+        F.when(smallest == greatest, smallest).alias("root"),
+        F.sum("rivals.n").alias("n_candidates"),
     )
 
 
-def _probes(names: DataFrame, known: DataFrame) -> DataFrame:
+def _probes(names: DataFrame, known: DataFrame, store: Store) -> DataFrame:
     """The directory keys to try for each name, with the place of their method as ``trust``."""
-    words = significant_words("name")
-    keys = {
-        "same_name": _key("name", "name"),
-        "same_words": _key("words", words),
-        "dropped_words": _key("part", words),
+
+    def probe(rows: DataFrame, method: str, kind: str, text: str) -> DataFrame:
+        trust = F.lit(METHODS.index(method)).alias("trust")
+        return rows.select("name", trust, _key(kind, text).alias("key"))
+
+    def spellings(rows: DataFrame) -> DataFrame:
+        both = F.explode(F.array_remove(F.array("name", "words"), "")).alias("name")
+        return store(rows.select(both).distinct())
+
+    # One search serves whole names and significant words, since a slip may lie in a filler word.
+    strange = names.join(known, "name", "left_anti")
+    close = store(close_names(spellings(strange), spellings(known)))
+    nearest = {
+        kind: _least_of_each(lookup(close, "candidate", known, on=kind, how="semi"), "distance")
+        for kind in ("name", "words")
     }
-    by_trust = F.map_from_arrays(F.lit(list(map(METHODS.index, keys))), F.array(*keys.values()))
-    literal = names.select("name", F.explode(by_trust).alias("trust", "key"))
-    mistyped = nearest_names(materialize(names.join(known, "name", "left_anti")), known)
-    trust = F.when(F.col("distance") == 1, METHODS.index("one_edit"))
-    respelled = mistyped.select(
-        "name", trust.otherwise(METHODS.index("two_edits")), _key("name", "candidate")
+    mistyped = nearest["name"].join(strange, "name", "left_semi")
+    respelled = lookup(strange, "words", nearest["words"], on="name", how="inner")
+    containers = _containers(strange.select("words").distinct(), known.select("words").distinct())
+    contained = lookup(strange, "words", containers, on="words", how="inner")
+    return union_all(
+        [
+            probe(names, "same_name", "name", "name"),
+            probe(names, "same_words", "words", "words"),
+            probe(mistyped.where("distance = 1"), "one_edit", "name", "candidate"),
+            probe(names, "dropped_words", "part", "words"),
+            probe(mistyped.where("distance = 2"), "two_edits", "name", "candidate"),
+            probe(respelled, "respelled_words", "words", "candidate"),
+            probe(contained, "contained_words", "words", "candidate"),
+        ]
     )
-    return literal.union(respelled)
+
+
+def _containers(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """Each longer ``candidate`` that starts like the sought ``words`` and has them all in order.
+
+    A name is held only against those that share its first word and its rarest other one.
+    """
+    parts, first = F.split("words", " "), F.substring_index("words", " ", 1)
+    later = F.array_distinct(F.slice(parts, 2, F.size(parts)))
+    blocks = F.explode(F.transform(later, lambda word: F.xxhash64(first, word)))
+    asking = sought.select("words", blocks.alias("block"))
+    offered = known.select(F.col("words").alias("candidate"), blocks.alias("block"))
+    sized = lookup(asking, "block", offered.groupBy("block").count(), on="block")
+    rarest = sized.groupBy("words").agg(F.min(F.struct("count", "block"))["block"].alias("block"))
+    matched = F.reduce(
+        F.split("candidate", " "),
+        F.lit(0),
+        lambda n, word: n + word.eqNullSafe(F.get("parts", n)).cast("int"),
+    )
+    pairs = lookup(rarest.withColumn("parts", parts), "block", offered, on="block", how="inner")
+    contained = (matched == F.size("parts")) & (F.col("words") != F.col("candidate"))
+    return pairs.where(contained).select("words", "candidate")
+
+
+def _common_spellings(unknown: DataFrame, store: Store) -> DataFrame:
+    """The ``common_words`` by which to call each of the ``words`` that belong to no known company.
+
+    A name first takes the smallest spelling within one edit. If exactly one fullest name contains
+    that, it takes this name. So a short name never ties two longer ones together.
+    """
+    long_enough = unknown.where(F.length("words") >= MIN_RESPELLED_LENGTH).toDF("name")
+    close = store(close_names(long_enough, long_enough, max_edits=1))
+    smallest = close.groupBy(F.col("name").alias("words")).agg(F.min("candidate").alias("spelling"))
+    spelled = unknown.join(smallest, "words", "left")
+    spelled = store(spelled.withColumn("spelling", F.coalesce("spelling", "words")))
+    spellings = spelled.select(F.col("spelling").alias("words")).distinct()
+    within = store(_containers(spellings, spellings))
+    fullest = lookup(within, "candidate", within.select("words").distinct(), "words", "left_anti")
+    only = F.when(F.count("*") == 1, F.min("candidate")).alias("fullest")
+    placed = lookup(spelled, "spelling", fullest.groupBy("words").agg(only), on="words")
+    return placed.select("words", F.coalesce("fullest", "spelling").alias("common_words"))
+
+
+def _least_of_each(rows: DataFrame, measure: str) -> DataFrame:
+    """All rows of each ``name`` that have its least ``measure``."""
+    rank = F.rank().over(Window.partitionBy("name").orderBy(measure))
+    return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def _key(kind: str, text: ColumnOrName) -> Column:

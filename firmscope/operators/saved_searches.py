@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmscope.domain import MARKER_LABELS
-from firmscope.functions.columns import all_of, ascending
-from firmscope.operators.explorer import TIE_BREAKERS, Search, explore, sort_order
+from firmscope.functions.columns import all_of, any_of, ascending
+from firmscope.operators.explorer import TIE_BREAKERS, Search, sort_order
 from firmscope.operators.joins import no_rows, union_all
 from firmscope.operators.matching import attach_section
-from firmscope.operators.ordering import PAGE_SIZE, SHALLOW_RANK, paginate, top_per_group
+from firmscope.operators.ordering import top_per_group
+from firmscope.operators.paging import PAGE_SIZE, Cursor, read_pages
 
 SEARCHES_PER_SCAN = 64
 DEFAULT_SORT_COLUMN = "razao_social"
@@ -70,16 +71,10 @@ class SavedSearch:
             page=max(row.pagina or 0, 0),
         )
 
-    @property
-    def last_position(self) -> int:
-        """The position at which the wanted page ends."""
-        return (self.page + 1) * PAGE_SIZE
-
-    @property
-    def sort_keys(self) -> dict[str, str]:
-        """The columns that decide the order, each 'ascending' or 'descending'."""
-        keys = dict.fromkeys([self.sort_column, *TIE_BREAKERS], "ascending")
-        return {**keys, self.sort_column: "descending"} if self.descending else keys
+    def cursor(self) -> Cursor:
+        """The request for the stored page."""
+        order, offset = sort_order(self.sort_column, self.descending), self.page * PAGE_SIZE
+        return Cursor(self.search_id, self.matches(), order, offset, offset + PAGE_SIZE)
 
     def matches(self) -> Column:
         """Whether a row that has the search's derived columns passes all its filters."""
@@ -102,32 +97,31 @@ def saved_search_pages(registry: DataFrame, saved: DataFrame, activities: DataFr
     rows = attach_section(registry, activities)
     answers = [no_rows(saved.sparkSession, PAGE_SCHEMA)]
     for batch in _batches(saved, registry.columns):
-        shallow = [state for state in batch if state.last_position <= SHALLOW_RANK]
-        if shallow:
-            answers.append(_shallow_pages(rows, shallow))
-        answers += [_deep_page(rows, state) for state in batch if state not in shallow]
+        cursors = [state.cursor() for state in batch]
+        pages = read_pages(_with_derived(rows, batch), cursors, _fetch_together)
+        answers.append(pages.withColumnRenamed("listing", "search_id"))
     return union_all(answer.select(answers[0].columns) for answer in answers)
 
 
-def _shallow_pages(rows: DataFrame, batch: Sequence[SavedSearch]) -> DataFrame:
-    """Pages near the front, ranked among the rows that each task of one scan puts forward."""
-    order = [*_shared_sort_keys(rows, batch), *ascending(*TIE_BREAKERS)]
-    deepest = max(state.last_position for state in batch)
-    ranked = top_per_group(_contenders(rows, batch), ["_search"], order, deepest)
-    last = F.get(F.lit([state.last_position for state in batch]), "_search")
-    search_id = F.get(F.lit([state.search_id for state in batch]), "_search")
-    on_page = F.col("position").between(last - PAGE_SIZE + 1, last)
-    return ranked.where(on_page).withColumn("search_id", search_id)
+def _fetch_together(rows: DataFrame, cursors: Sequence[Cursor]) -> DataFrame:
+    """The rows in reach of each cursor, ranked among those that one scan puts forward."""
+    order = [*_shared_sort_keys(rows, cursors), *ascending(*TIE_BREAKERS)]
+    furthest = max(cursor.reach for cursor in cursors)
+    return top_per_group(_contenders(rows, cursors), ["_cursor"], order, furthest)
 
 
-def _contenders(rows: DataFrame, batch: Sequence[SavedSearch]) -> DataFrame:
-    """Each task's best matches of each search (``_search``), as many as its page can need.
+def _contenders(rows: DataFrame, cursors: Sequence[Cursor]) -> DataFrame:
+    """Each task's first rows ahead of each ``_cursor``, as many as it can need.
 
     A ranking window would sort a copy of every row for every search that it matches. Selecting
     on Arrow batches holds only the best rows so far, and is several times faster.
     """
-    shown = list(dict.fromkeys(name for state in batch for name in state.sort_keys))
-    wanted = [(state.sort_keys, state.last_position) for state in batch]
+    directions = [
+        {name: "descending" if descending else "ascending" for name, descending in cursor.order}
+        for cursor in cursors
+    ]
+    wanted = list(zip(directions, (cursor.reach for cursor in cursors)))
+    shown = list(dict.fromkeys(name for keys in directions for name in keys))
 
     def best_rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = {}
@@ -143,32 +137,30 @@ def _contenders(rows: DataFrame, batch: Sequence[SavedSearch]) -> DataFrame:
         for index, kept in best.items():
             absent = {name: pa.nulls(len(kept), chunk[name].type) for name in shown}
             values = {name: kept[name] for name in wanted[index][0]}
-            yield pa.record_batch({"_search": [index] * len(kept), **absent, **values})
+            yield pa.record_batch({"_cursor": [index] * len(kept), **absent, **values})
 
-    flags = (state.matches().alias(f"_in_{index}") for index, state in enumerate(batch))
-    schema = rows.select(F.lit(0).cast("long").alias("_search"), *shown).schema.toNullable()
-    return _with_derived(rows, batch).select(*shown, *flags).mapInArrow(best_rows, schema)
+    flags = {f"_in_{index}": cursor.ahead for index, cursor in enumerate(cursors)}
+    # Filters are not pushed through a generator, so each condition is evaluated only once.
+    flagged = F.inline(F.array(F.struct(*(flag.alias(name) for name, flag in flags.items()))))
+    matching = rows.select(*shown, flagged).where(any_of(map(F.col, flags)))
+    schema = rows.select(F.lit(0).cast("long").alias("_cursor"), *shown).schema.toNullable()
+    return matching.mapInArrow(best_rows, schema)
 
 
-def _shared_sort_keys(rows: DataFrame, batch: Sequence[SavedSearch]) -> Iterator[Column]:
-    """One sort key per data type and direction. Each search fills one and leaves the rest null."""
+def _shared_sort_keys(rows: DataFrame, cursors: Sequence[Cursor]) -> Iterator[Column]:
+    """One sort key per data type and direction. Each cursor fills one and leaves the rest null."""
     slots = defaultdict(lambda: defaultdict(list))
     types = dict(rows.dtypes)
-    for index, state in enumerate(batch):
-        slots[types[state.sort_column], state.descending][state.sort_column].append(index)
+    for index, cursor in enumerate(cursors):
+        name, descending = cursor.order[0]
+        slots[types[name], descending][name].append(index)
     for (_, descending), columns in slots.items():
         key = F.coalesce(
-            *(F.when(F.col("_search").isin(users), F.col(name)) for name, users in columns.items())
+            *(F.when(F.col("_cursor").isin(users), F.col(name)) for name, users in columns.items())
         )
         yield key.desc_nulls_last() if descending else key.asc_nulls_last()
 
 
-def _deep_page(rows: DataFrame, state: SavedSearch) -> DataFrame:
-    matches = explore(rows, state.search).select(*state.sort_keys)
-    page = paginate(matches, sort_order(state.sort_column, state.descending), state.page)
-    return page.withColumn("search_id", F.lit(state.search_id))
-
-
 def _batches(saved: DataFrame, sortable: Sequence[str]) -> Iterator[list[SavedSearch]]:
     states = (SavedSearch.from_row(row, sortable) for row in saved.toLocalIterator())
     while batch := list(islice(states, SEARCHES_PER_SCAN)):
@@ -178,5 +170,5 @@ def _batches(saved: DataFrame, sortable: Sequence[str]) -> Iterator[list[SavedSe
 def _with_derived(rows: DataFrame, batch: Sequence[SavedSearch]) -> DataFrame:
     derived = {}
     for state in batch:
-        derived |= state.search.derived_columns()
+        derived |= state.search.derived_columns(rows.columns)
     return rows.withColumns(derived)

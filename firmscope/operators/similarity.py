@@ -9,11 +9,14 @@ paired up, this time through the stretch in which its names differ. No match is
 comparisons in a block grow only in step with its size.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.joins import lookup, measured, union_all
-from firmscope.storage.scratch import materialize
+from firmscope.operators.joins import lookup, union_all
+from firmscope.storage.scratch import held_briefly, materialize, workspace
 
 CROWD = 32
 
@@ -24,41 +27,54 @@ USUAL_LENGTH = 50
 def nearest_names(
     sought: DataFrame, known: DataFrame, max_edits: int = 2, crowd: int = CROWD
 ) -> DataFrame:
-    """Each sought ``name`` with its nearest known name (``candidate``) within ``max_edits``.
+    """Each sought ``name`` with the nearest of its ``close_names``, the smallest on a tie."""
+    nearest = F.min(F.struct("distance", "candidate")).alias("nearest")
+    per_name = close_names(sought, known, max_edits, crowd).groupBy("name").agg(nearest)
+    return per_name.select("name", "nearest.candidate", "nearest.distance")
+
 
-    Both inputs hold distinct values in a column ``name``. Ties go to the smallest candidate. A
-    block is compared once either side has at most ``crowd`` names, which affects only the speed.
+def close_names(
+    sought: DataFrame, known: DataFrame, max_edits: int = 2, crowd: int = CROWD
+) -> DataFrame:
+    """A stored table of each sought ``name``, each ``candidate`` near it, and their ``distance``.
+
+    Both inputs hold distinct values in a column ``name``. A block is compared once either side has
+    at most ``crowd`` names, which affects only the speed.
     """
-    return (
-        candidate_pairs(sought, known, max_edits, crowd)
-        .where(F.levenshtein("rest", "candidate_rest", max_edits) >= 0)
-        .groupBy("name", "candidate")
-        .agg(F.levenshtein("name", "candidate", max_edits).alias("distance"))
-        .groupBy("name")
-        .agg(F.expr("min(struct(distance, candidate)) FILTER (WHERE distance >= 0) AS nearest"))
-        .where("nearest IS NOT NULL")
-        .select("name", "nearest.candidate", "nearest.distance")
-    )
+    # The generator keeps the filter above the distinct, so that each pair is measured once.
+    distance = F.explode(F.array(F.levenshtein("name", "candidate", max_edits)))
+    with candidate_pairs(sought, known, max_edits, crowd) as pairs:
+        return materialize(
+            pairs.where(F.levenshtein("rest", "candidate_rest", max_edits) >= 0)
+            .select("name", "candidate")
+            .distinct()
+            .withColumn("distance", distance)
+            .where("distance >= 0")
+        )
 
 
+@contextmanager
 def candidate_pairs(
     sought: DataFrame, known: DataFrame, k: int = 2, crowd: int = CROWD
-) -> DataFrame:
-    """Pairs of ``name`` and ``candidate`` with what is left of them to compare.
+) -> Iterator[DataFrame]:
+    """For the length of a block, pairs of ``name`` and ``candidate`` with what is left to compare.
 
     Two names within k edits appear at least once with remainders that are within k edits too.
     """
     sought, known = _by_length(sought, slack=k), _by_length(known, slack=0)
     pairs = []
-    while True:
-        sought, known = materialize(_cut(sought, k, shifted=True)), _cut(known, k, shifted=False)
-        crowded = materialize(_crowded_blocks(sought, known, k, crowd))
-        candidates = known.selectExpr("block", "name AS candidate", "rest AS candidate_rest")
-        pairs.append(_by_block(_by_block(sought, crowded, "left_anti"), candidates, "inner"))
-        if crowded.isEmpty():
-            return union_all(pairs).select("name", "rest", "candidate", "candidate_rest")
-        sought = _by_block(sought, crowded, "inner").distinct()
-        known = materialize(_by_block(known, crowded, "inner"))
+    with workspace() as store:
+        while True:
+            sought, known = store(_cut(sought, k, shifted=True)), _cut(known, k, shifted=False)
+            with held_briefly(_busy_blocks(sought, crowd)) as busy:
+                crowded = store(_crowded_blocks(busy, known, k, crowd))
+            candidates = known.selectExpr("block", "name AS candidate", "rest AS candidate_rest")
+            pairs.append(_by_block(_by_block(sought, crowded, "left_anti"), candidates, "inner"))
+            if crowded.isEmpty():
+                break
+            sought = _by_block(sought, crowded, "inner").distinct()
+            known = store(_by_block(known, crowded, "inner"))
+        yield union_all(pairs).select("name", "rest", "candidate", "candidate_rest")
 
 
 def _by_length(names: DataFrame, slack: int) -> DataFrame:
@@ -97,17 +113,20 @@ def _cut(rows: DataFrame, k: int, shifted: bool) -> DataFrame:
     )
 
 
-def _crowded_blocks(sought: DataFrame, known: DataFrame, k: int, crowd: int) -> DataFrame:
+def _busy_blocks(sought: DataFrame, crowd: int) -> DataFrame:
+    load = F.sum(F.ceil(F.col("size") / USUAL_LENGTH)).alias("load")
+    return sought.groupBy("block").agg(load).where(F.col("load") > crowd).select("block")
+
+
+def _crowded_blocks(busy: DataFrame, known: DataFrame, k: int, crowd: int) -> DataFrame:
     """The blocks to cut again, with the ``head`` and ``span`` of their known rests.
 
     A span of k characters or fewer cannot be cut, but then the alphabet bounds the block's size.
     """
-    load = F.sum(F.ceil(F.col("size") / USUAL_LENGTH)).alias("load")
-    busy = sought.groupBy("block").agg(load).where(F.col("load") > crowd).select("block")
     head, tail = _common_length(F.col("rest")), _common_length(F.reverse("rest"))
     span = F.min("size") - head - tail
     return (
-        _by_block(known, measured(busy), "left_semi")
+        _by_block(known, busy, "left_semi")
         .groupBy("block")
         .agg(F.count("*").alias("n"), head.alias("head"), span.alias("span"))
         .where((F.col("n") > crowd) & (F.col("span") > k))

@@ -7,9 +7,8 @@ from firmscope.domain import HIGH, MEDIUM
 from firmscope.functions.columns import any_of
 from firmscope.functions.conditions import is_active, is_normal_regime
 from firmscope.functions.identifiers import activity_class, activity_division
-from firmscope.functions.text import trim_space
-from firmscope.operators.cleaning import fold_text
-from firmscope.operators.joins import lookup, measured
+from firmscope.functions.text import fold_keyword, trim_space
+from firmscope.operators.joins import lookup
 
 RULE_KEY = ["nivel", "tipo", "codigo"]
 
@@ -54,7 +53,7 @@ def classify_rd_intensity(df: DataFrame, rules: DataFrame) -> DataFrame:
     )
     high = F.col("_high") | F.array_contains("_high_classes", activity_class())
     return (
-        lookup(df, activity_division(), measured(per_division), on="division")
+        lookup(df, activity_division(), per_division, on="division")
         .withColumn("pd_nivel", F.when(high, HIGH).when(F.col("_medium"), MEDIUM))
         .drop("_high_classes", "_high", "_medium")
     )
@@ -92,7 +91,7 @@ def rule_impact(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def _tidy(taxonomy: DataFrame) -> DataFrame:
     code = trim_space(F.coalesce("codigo", F.lit("")))
-    return fold_text(taxonomy.select("nivel", "tipo", code.alias("codigo")), ["nivel", "tipo"])
+    return taxonomy.select(fold_keyword("nivel"), fold_keyword("tipo"), code).toDF(*RULE_KEY)
 
 
 def _is_kind(level: str, kind: str) -> Column:

@@ -10,7 +10,7 @@ from firmscope.operators.resolution import resolve_entities
 from firmscope.operators.similarity import candidate_pairs, nearest_names
 from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs
-from tests.support import assert_matches_sql, bag, by_key, make_id
+from tests.support import assert_matches_sql, bag, by_key, make_id, scratch_tables, tables_read_by
 
 
 def edit_distance(left, right):
@@ -48,15 +48,16 @@ def test_nearest_names_equal_brute_force_however_often_blocks_are_cut(names, max
 def test_names_with_a_common_ending_are_not_all_compared(names):
     rng = random.Random(7)
     firms = ["".join(rng.choices("abcdefghij", k=12)) + " e filhos" for _ in range(4000)]
-    pairs = candidate_pairs(names(firms[:2000]), names(firms[2000:]))
-    assert pairs.count() < 2000 * 2000 / 100
+    with candidate_pairs(names(firms[:2000]), names(firms[2000:])) as pairs:
+        assert pairs.count() < 2000 * 2000 / 100
 
 
 def test_long_names_that_differ_in_one_word_do_not_multiply(names):
     rng = random.Random(11)
     known = ["".join(rng.choices("abcdefghij", k=12)) + " e filhos" * 150 for _ in range(200)]
     sought = {name[:700] + "#" + name[700:]: name for name in known[:100]}
-    assert candidate_pairs(names(sought), names(known)).count() < 20 * len(sought)
+    with candidate_pairs(names(sought), names(known)) as pairs:
+        assert pairs.count() < 20 * len(sought)
     assert by_key(nearest_names(names(sought), names(known)), "name", "candidate") == sought
 
 
@@ -70,6 +71,10 @@ def test_entries_are_resolved_by_the_most_trusted_method(table):
         6: ("Duna Turismo", ACTIVE),
         7: ("Elo Redes", ACTIVE),
         8: ("Elo Redes", CLOSED),
+        10: ("Marta Moveis Ltda", ACTIVE),
+        11: ("Marte Moveis Ltda", ACTIVE),
+        12: ("Ilha Comercio Atacadista Vidros Planos Ltda", ACTIVE),
+        13: ("Jade Textil Ltda", ACTIVE),
     }
     expected = {
         " AURORA TEXTIL S/A": ("00000001", "same_name", 1),
@@ -82,6 +87,16 @@ def test_entries_are_resolved_by_the_most_trusted_method(table):
         "Duna Turismo": ("name:duna turismo", "same_name", 2),
         "Elo Redes": ("00000008", "same_name", 2),
         "Gruta Minas": ("00000009", "same_words", 1),
+        "Marto Moveis Ltda": ("name:marto moveis", "one_edit", 2),
+        "Ilha Vidros Planos Ltda": ("00000012", "contained_words", 1),
+        "Ilha Planos Vidros Ltda": ("name:ilha planos vidros", None, 0),
+        "Jade Txtil Limitada": ("00000013", "respelled_words", 1),
+        "Lago Pescados Finos Ltda": ("name:lago pescados finos", None, 0),
+        "Lago Pescados Ltda": ("name:lago pescados finos", None, 0),
+        "Lago Pezcados": ("name:lago pescados finos", None, 0),
+        "Norte Sul": ("name:norte sul", None, 0),
+        "Norte Sul Cargas": ("name:norte sul cargas", None, 0),
+        "Norte Sul Viagens": ("name:norte sul viagens", None, 0),
         "Farol Pescados Ltda": ("name:farol pescados", None, 0),
         "FAROL PESCADOS S.A.": ("name:farol pescados", None, 0),
     }
@@ -99,7 +114,9 @@ def test_entries_are_resolved_by_the_most_trusted_method(table):
 
 def test_no_awkward_entry_is_lost_or_doubled(spark, awkward):
     inputs = Inputs(spark, awkward)
+    before = scratch_tables(spark)
     resolved = resolve_entities(inputs["list_entries"], inputs.registry)
+    assert scratch_tables(spark) - before == tables_read_by(resolved)
     mentions = f"""{sql.WITH_VIEWS}
         SELECT lista, nome, count(*) AS n_entries FROM entries
         WHERE id IS NULL AND {sql.has_text("nome")} GROUP BY ALL"""

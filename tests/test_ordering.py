@@ -1,23 +1,20 @@
 """Distributed ranking and paging against sorting in Python."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmscope.operators.explorer import Search, explore, explore_page, sort_order
-from firmscope.operators.ordering import (
-    SHALLOW_RANK,
-    number_rows,
-    paginate,
-    running_total,
-    top_per_group,
-)
+from firmscope.operators.ordering import SHALLOW_RANK, number_rows, running_total, top_per_group
+from firmscope.operators.paging import SAMPLE_ROWS, SortKey, paginate
 from firmscope.operators.saved_searches import saved_search_pages
 from firmscope.queries.explorer import SAVED_SEARCH_PAGES_SQL
 from firmscope.queries.inputs import Inputs
-from tests.support import assert_matches_sql, bag, by_key
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, bag, by_key, physical_plan, write_tables
 
 # A third of the values are equal, as when one row was copied over and over.
 VALUES = [*random.Random(3).choices(range(1000), k=2000), *[500] * 1000]
@@ -43,15 +40,44 @@ def test_running_totals_continue_across_tasks(numbers):
     assert by_key(totals, "position", "cumulative", "overall") == expected
 
 
-@pytest.mark.parametrize("page", [0, 19, 20, 59, 60])
+@pytest.mark.parametrize("page", [0, 19, 20, 30, 39, 40, 59, 60])
 def test_shallow_and_deep_pages(numbers, page):
     expected = list(enumerate(sorted(VALUES), start=1))[page * 50 : page * 50 + 50]
-    assert by_key(paginate(numbers, [F.asc("value")], page), "position", "value") == dict(expected)
+    found = paginate(numbers, [SortKey("value")], page)
+    assert by_key(found, "position", "value") == dict(expected)
+
+
+@pytest.mark.parametrize("page", [0, 20, 1000, 1199])
+def test_a_page_at_any_depth_stores_nothing_and_sorts_only_its_surroundings(
+    spark, written_plans, page
+):
+    rows = spark.range(59_990, numPartitions=5).selectExpr("nullif(id * 7 % 11, 3) AS kind", "id")
+    values = [(None if n * 7 % 11 == 3 else n * 7 % 11, n) for n in range(59_990)]
+    values.sort(key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+    found = paginate(rows, [SortKey("kind", descending=True), SortKey("id")], page)
+    (limit,) = re.findall(r"TakeOrderedAndProject\(limit=(\d+)", physical_plan(found))
+    assert int(limit) <= SAMPLE_ROWS + 50 and written_plans == []
+    expected = list(enumerate(values, start=1))[page * 50 : page * 50 + 50]
+    assert by_key(found, "position", "kind", "id") == dict(expected)
+
+
+def test_deep_saved_pages_share_their_scans_and_store_nothing(spark, tmp_path, written_plans):
+    tables = awkward_tables()
+    sorted_by = ["divida", "data_abertura", "flag_pat", "razao_social", "cnpj", "porte"]
+    tables["establishments"] *= 3
+    tables["saved_searches"] = [
+        {"search_id": n, "ordem_coluna": column, "ordem_desc": n % 2 == 0, "pagina": 20 + 8 * n}
+        for n, column in enumerate(sorted_by)
+    ] + [{"search_id": 9, "nome": "a", "pagina": 25}]
+    inputs = Inputs(spark, write_tables(tmp_path, **tables))
+    pages = saved_search_pages(inputs.registry, inputs["saved_searches"], inputs["activities"])
+    assert_matches_sql(pages, SAVED_SEARCH_PAGES_SQL, inputs.folder)
+    assert written_plans == []
 
 
 def test_there_is_no_negative_page(numbers):
     with pytest.raises(ValueError):
-        paginate(numbers, [F.asc("value")], -1)
+        paginate(numbers, [SortKey("value")], -1)
 
 
 @pytest.mark.parametrize("k", [3, SHALLOW_RANK + 1])
