@@ -5,24 +5,26 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.operators.enrichment import enrichment_summary
+from firmscope.operators.enrichment import Weights, enrichment_summary
 from firmscope.operators.explorer import Search, explore_page, sort_order
 from firmscope.operators.matching import attach_section
-from firmscope.operators.ordering import PAGE_SIZE
 from firmscope.operators.overview import marker_counts, registry_totals
+from firmscope.operators.paging import PAGE_SIZE
 from firmscope.plans import registry as registry_jobs
-from firmscope.plans.enrich import load_rules, republish, run_enrichment
+from firmscope.plans.enrich import Lists, Settings, load_rules, republish, run_enrichment
+from firmscope.plans.lists import audit_key_columns, ingest_lists
 from firmscope.plans.publish import EXPORT_COLUMNS, export_csv, run_overview
 from firmscope.plans.release import ReleaseSources, run_release
 from firmscope.queries import catalog
 from firmscope.session import create_session
-from firmscope.sources.id_lists import read_entries
+from firmscope.sources.id_lists import read_downloads
 from firmscope.sources.tables import read_declared, scan_registry
 from firmscope.storage.sinks import write_table
 from firmscope.storage.versions import VersionedTable
@@ -42,6 +44,15 @@ def parse_search(text: str) -> Search:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def parse_weights(text: str) -> dict[str, int]:
+    """Some fields of ``Weights`` from a JSON object."""
+    try:
+        Weights(**(changes := json.loads(text)))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return changes
+
+
 OPTIONS = {
     "registry": {"required": True, "help": "Parquet registry"},
     "tables": {"required": True, "help": "folder of input tables named <table>.parquet"},
@@ -56,7 +67,15 @@ OPTIONS = {
     "rules": {"help": "';'-separated sector taxonomy; the standard one if left out"},
     "beneficiaries": {"nargs": "+", "help": "CSV lists of the incentive's users"},
     "innovators": {"nargs": "+", "help": "CSV lists of patent holders and funded firms"},
-    "whole-companies": {"action": "store_true", "help": "match beneficiaries by company root"},
+    "lists": {"required": True, "nargs": "+", "help": "CSV list downloads or folders of them"},
+    "one-record-per-line": {"action": "store_true", "help": "split huge lists between tasks"},
+    "municipalities": {"required": True, "help": "Parquet municipality labels"},
+    "legal-forms": {"required": True, "help": "Parquet legal-form labels"},
+    "whole-companies": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "match beneficiaries by company root",
+    },
+    "weights": {"type": parse_weights, "help": "points per criterion as a JSON object"},
     "name-column": {"help": "match innovators without ID by the name in this column"},
     "search": {"type": parse_search, "default": Search(), "help": "filters as a JSON object"},
     "sections-from": {"help": "Parquet activity labels, for searching by section"},
@@ -69,6 +88,7 @@ OPTIONS = {
     "name": {"required": True, "choices": sorted(catalog()), "metavar": "NAME", "help": "report"},
     "save": {"help": "also write the whole result to this new Parquet folder"},
 }
+MATCHING = "rules beneficiaries innovators whole-companies name-column weights one-record-per-line"
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -81,16 +101,41 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("enrich", "registry out rules beneficiaries innovators whole-companies name-column")
+@_command("enrich", f"registry out {MATCHING}")
 def _enrich(spark: SparkSession, args: Arguments) -> DataFrame:
     """Classify, match and score a registry."""
     paths = args.registry, args.rules, args.out, args.beneficiaries, args.innovators
     enriched = run_enrichment(
-        spark, *paths, whole_companies=args.whole_companies, innovator_name_hint=args.name_column
+        spark,
+        *paths,
+        whole_companies=bool(args.whole_companies),
+        innovator_name_hint=args.name_column,
+        weights=Weights(**args.weights or {}),
+        one_record_per_line=args.one_record_per_line,
     )
     return enrichment_summary(enriched)
 
 
+@_command("check-lists", "lists one-record-per-line")
+def _check_lists(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Tell how each list download is understood and how many of its records are lost."""
+    downloads = read_downloads(spark, args.lists, one_record_per_line=args.one_record_per_line)
+    return downloads.load_report().orderBy("file_name")
+
+
+@_command("audit-lists", "lists one-record-per-line")
+def _audit_lists(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the valid IDs in every column of each list download."""
+    audit = audit_key_columns(spark, args.lists, one_record_per_line=args.one_record_per_line)
+    return audit.orderBy("file_name", "position")
+
+
+@_command("ingest-lists", "lists out")
+def _ingest_lists(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the valid IDs of list downloads, each folder being one list."""
+    return write_table(ingest_lists(spark, args.lists), args.out).groupBy("lista").count()
+
+
 @_command("overview", "registry activities out as-of")
 def _overview(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the overview panels as one JSON file."""
@@ -161,24 +206,42 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     return registry_totals(table.live())
 
 
-@_command("republish", "table release rules beneficiaries innovators")
+@_command("republish", f"table release {MATCHING}")
 def _republish(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Enrich the live version anew, keeping it as the backup."""
+    """Enrich the live version anew, with its own settings unless others are given."""
     table = VersionedTable(spark, args.table)
-    lists = (read_entries(spark, paths) for paths in (args.beneficiaries, args.innovators))
-    republish(table, args.release, load_rules(spark, args.rules), *lists)
+    kept = Settings.of(table.live()).but(name_column=args.name_column)
+    paths = args.beneficiaries, args.innovators
+    republish(
+        table,
+        args.release,
+        load_rules(spark, args.rules),
+        Lists.from_downloads(spark, *paths, kept.name_column, args.one_record_per_line),
+        whole_companies=args.whole_companies,
+        name_column=args.name_column,
+        weights=replace(kept.weights, **args.weights) if args.weights else None,
+    )
     return enrichment_summary(table.live())
 
 
-@_command("upsert", "table release filings quarantine")
+@_command("upsert", "table release filings quarantine municipalities legal-forms")
 def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge filings into the live version."""
     table = VersionedTable(spark, args.table)
     filings = read_declared(spark, "filings", args.filings)
-    merged = registry_jobs.run_upsert(table, filings, args.release, args.quarantine)
+    towns = read_declared(spark, "municipalities", args.municipalities)
+    forms = read_declared(spark, "legal_forms", args.legal_forms)
+    merged = registry_jobs.run_upsert(table, filings, args.release, args.quarantine, towns, forms)
     return merged.groupBy("action").count()
 
 
+@_command("date-closings", "registry filings out")
+def _date_closings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge filings into a registry and work out when each establishment ceased to be active."""
+    closings = registry_jobs.run_closing_dates(spark, args.registry, args.filings, args.out)
+    return closings.groupBy("situacao").count()
+
+
 @_command("stream", "job tables out every")
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run or resume a streaming job."""

@@ -1,23 +1,84 @@
 """The enrichment job: classify, match and score a registry, and publish the result."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmscope.operators.cleaning import valid_id_set, without_valid_id
 from firmscope.operators.enrichment import Weights, enrich_registry, input_summary
-from firmscope.operators.joins import union_all
+from firmscope.operators.joins import no_rows, union_all
 from firmscope.operators.taxonomy import RULE_KEY, ignored_rules
-from firmscope.sources.id_lists import Paths, as_paths, read_entries
+from firmscope.sources.id_lists import Paths, as_paths, read_downloads
 from firmscope.sources.tables import scan_registry
 from firmscope.sources.taxonomy import read_taxonomy, standard_taxonomy
 from firmscope.storage.files import check_output
+from firmscope.storage.provenance import fingerprint
+from firmscope.storage.scratch import workspace
 from firmscope.storage.sinks import write_table
 from firmscope.storage.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 RULES_NAMED_IN_WARNING = 20
+SCORE = "score_lei_do_bem"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How a registry is matched and scored. They travel with it, as metadata of its score column.
+
+    ``whole_companies`` matches beneficiaries by company root. With a ``name_column``, which says
+    where the innovator lists give the legal name, their entries without valid ID match by name.
+    """
+
+    whole_companies: bool = False
+    name_column: str = ""
+    weights: Weights = Weights()
+
+    @classmethod
+    def of(cls, registry: DataFrame) -> "Settings":
+        """The settings that a registry was enriched with, or else the defaults."""
+        stored = registry.schema[SCORE].metadata if SCORE in registry.columns else {}
+        stored = stored.get("settings", {})
+        return cls(**{**stored, "weights": Weights(**stored.get("weights", {}))})
+
+    def but(self, **changes: object) -> "Settings":
+        """These settings with the changes that are not ``None``."""
+        return replace(self, **{key: value for key, value in changes.items() if value is not None})
+
+
+@dataclass(frozen=True)
+class Lists:
+    """The entries to match against; any may be left out.
+
+    The name fallback reads ``named_innovators`` or, without those, all ``innovators``.
+    """
+
+    beneficiaries: DataFrame | None = None
+    innovators: DataFrame | None = None
+    named_innovators: DataFrame | None = None
+
+    @classmethod
+    def from_downloads(
+        cls,
+        spark: SparkSession,
+        beneficiary_paths: Paths,
+        innovator_paths: Paths,
+        name_column: str = "",
+        one_record_per_line: bool = False,
+    ) -> "Lists":
+        """Read each list from any number of CSV files or folders in any layout."""
+
+        def read(paths: Paths, name_hint: str | None) -> DataFrame | None:
+            if not paths:
+                return None
+            return read_downloads(spark, paths, "cnpj", name_hint, one_record_per_line).entries()
+
+        return cls(read(beneficiary_paths, None), read(innovator_paths, name_column or None))
 
 
 def run_enrichment(
@@ -31,45 +92,51 @@ def run_enrichment(
     whole_companies: bool = False,
     innovator_name_hint: str | None = None,
     weights: Weights = Weights(),
+    one_record_per_line: bool = False,
 ) -> DataFrame:
     """Write a Parquet registry with its four enrichment columns to a new folder, and return it.
 
     The rules are a ';'-separated CSV; ``None`` selects the standard taxonomy. Each list is any
-    number of CSV files or folders in any layout, and may be left out. ``whole_companies`` matches
-    beneficiaries by company root. With ``innovator_name_hint``, innovator entries without valid ID
-    match by the legal name in the column so named.
+    number of CSV files or folders, and may be left out. The options are those of ``Settings`` and
+    of ``read_downloads``.
     """
     inputs = (registry_path, rules_path, beneficiary_paths, innovator_paths)
     check_output(spark, output_path, [path for paths in inputs for path in as_paths(paths)])
     registry, rules = scan_registry(spark, registry_path), load_rules(spark, rules_path)
-    beneficiaries = read_entries(spark, beneficiary_paths)
-    innovators = read_entries(spark, innovator_paths, name_hint=innovator_name_hint)
-    _log_inputs(rules, beneficiaries=beneficiaries, innovators=innovators)
-    enriched = enrich_registry(
-        registry,
-        rules,
-        beneficiaries,
-        innovators,
-        whole_companies=whole_companies,
-        named_innovators=innovators if innovator_name_hint else None,
-        weights=weights,
-    )
-    return write_table(enriched, output_path)
+    settings = Settings(whole_companies, innovator_name_hint or "", weights)
+    lists = Lists.from_downloads(spark, *inputs[2:], settings.name_column, one_record_per_line)
+    return write_enriched(registry, rules, lists, output_path, settings)
+
+
+def write_enriched(
+    registry: DataFrame, rules: DataFrame, lists: Lists, path: str, settings: Settings = Settings()
+) -> DataFrame:
+    """``run_enrichment`` for inputs that are already DataFrames."""
+    with _enriched(registry, rules, lists, settings) as enriched:
+        return write_table(enriched, path)
 
 
 def republish(
     table: VersionedTable,
     release: str,
     rules: DataFrame,
-    beneficiaries: DataFrame | None = None,
-    innovators: DataFrame | None = None,
+    lists: Lists = Lists(),
+    *,
+    whole_companies: bool | None = None,
+    name_column: str | None = None,
+    weights: Weights | None = None,
 ) -> None:
     """Enrich the live table anew and make the result live; the old one becomes the backup.
 
-    Running it again for the same ``release``, as after a stop, changes nothing further.
+    The ``Settings`` that are not named stay those of the live table. Running it again for the same
+    ``release``, as after a stop, changes nothing further; with other inputs it is a ``ValueError``.
     """
-    live = scan_registry(table.spark, table.path())
-    table.publish(enrich_registry(live, rules, beneficiaries, innovators), release)
+    changes = {"whole_companies": whole_companies, "name_column": name_column, "weights": weights}
+    inputs = fingerprint(rules, *vars(lists).values(), changes)
+    if not table.holds(release, inputs):
+        live = scan_registry(table.spark, table.path())
+        with _enriched(live, rules, lists, Settings.of(live).but(**changes)) as enriched:
+            table.publish(enriched, release, inputs)
 
 
 def load_rules(spark: SparkSession, path: str | None) -> DataFrame:
@@ -77,15 +144,42 @@ def load_rules(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return standard_taxonomy(spark)
     taxonomy = read_taxonomy(spark, path)
-    ignored = ignored_rules(taxonomy).orderBy(RULE_KEY).take(RULES_NAMED_IN_WARNING)
-    if ignored:
-        logger.warning("%s has rules of no effect: %s", path, ", ".join(map("/".join, ignored)))
+    ignored = ignored_rules(taxonomy)
+    named = list(map("/".join, ignored.orderBy(RULE_KEY).take(RULES_NAMED_IN_WARNING + 1)))
+    if len(named) > RULES_NAMED_IN_WARNING:
+        named[-1] = f"and {ignored.count() - RULES_NAMED_IN_WARNING} more"
+    if named:
+        logger.warning("%s has rules of no effect: %s", path, ", ".join(named))
     return taxonomy
 
 
-def _log_inputs(rules: DataFrame, **lists: DataFrame) -> None:
+@contextmanager
+def _enriched(
+    registry: DataFrame, rules: DataFrame, lists: Lists, settings: Settings
+) -> Iterator[DataFrame]:
+    """The enriched registry, to be written within the block.
+
+    Whatever their size, the side inputs are read once and stored for that long. Spark then knows
+    how large they really are, and broadcasts short lists without ever shuffling the registry.
+    """
+    given = {"beneficiaries": lists.beneficiaries, "innovators": lists.innovators}
+    given = {name: entries for name, entries in given.items() if entries is not None}
+    named = lists.innovators if lists.named_innovators is None else lists.named_innovators
+    with workspace() as store:
+        rules = store(rules.select(RULE_KEY))
+        ids = {name: store(valid_id_set(entries)) for name, entries in given.items()}
+        _log_inputs(rules, ids)
+        if settings.name_column and named is not None:
+            ids["named_innovators"] = store(without_valid_id(named).select("cnpj", "nome"))
+        options = {"whole_companies": settings.whole_companies, "weights": settings.weights}
+        enriched = enrich_registry(registry, rules, **ids, **options)
+        yield enriched.withMetadata(SCORE, {"settings": asdict(settings)})
+
+
+def _log_inputs(rules: DataFrame, ids: dict[str, DataFrame]) -> None:
     """Say how many rules and valid IDs were found. Counting is skipped if nobody listens."""
     if logger.isEnabledFor(logging.INFO):
-        entries = union_all(rows.withColumn("lista", F.lit(name)) for name, rows in lists.items())
+        tagged = [rows.withColumn("lista", F.lit(name)) for name, rows in ids.items()]
+        entries = union_all([no_rows(rules.sparkSession, "cnpj string, lista string"), *tagged])
         counts = {row.name: row.n for row in input_summary(rules, entries).collect()}
-        logger.info("usable rules and valid IDs: %s", dict.fromkeys(lists, 0) | counts)
+        logger.info("usable rules and valid IDs: %s", dict.fromkeys(ids, 0) | counts)

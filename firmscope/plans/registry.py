@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from firmscope.operators.cleaning import without_valid_id
 from firmscope.operators.debt import attach_debt
 from firmscope.operators.filings import assemble_registry, current_states, merge_states
+from firmscope.operators.history import closing_dates, with_closing_dates
 from firmscope.operators.matching import refresh_markers
 from firmscope.operators.quality import invalid_rows
-from firmscope.sources.tables import read_declared, scan_registry, table_path
+from firmscope.sources.tables import CORE_COLUMNS, read_declared, scan_registry, table_path
 from firmscope.storage.files import check_output, exists, refuse_overlap
+from firmscope.storage.provenance import file_listing, fingerprint
+from firmscope.storage.scratch import held_briefly, materialize
 from firmscope.storage.sinks import write_table
 from firmscope.storage.versions import VersionedTable
 
@@ -41,15 +44,15 @@ def run_build(
 ) -> DataFrame:
     """Write a registry with one row per ID that has filed, and return it.
 
-    Filings without valid ID go to the quarantine folder, unless an interrupted run already put
-    them there.
+    Filings without valid ID go to a sub-folder of the quarantine folder that is named after the
+    files they came from. Builds may therefore share that folder, and a replay adds nothing to it.
     """
     check_output(spark, output_path, [*astuple(sources), quarantine_path])
     refuse_overlap(spark, quarantine_path, astuple(sources))
     filings, municipalities, legal_forms, debts, entries, partners = (
         sources.read(spark, field.name) for field in fields(RawSources)
     )
-    _set_aside(filings, quarantine_path)
+    _set_aside(filings, quarantine_path, fingerprint(file_listing(spark, [sources.filings])))
     states = current_states(filings, municipalities, legal_forms)
     return write_table(assemble_registry(states, debts, entries, partners), output_path)
 
@@ -64,14 +67,31 @@ def run_upsert(
 ) -> DataFrame:
     """Merge a named batch of filings into the live registry as its next version, and return it.
 
-    Without the label tables, municipality and legal form keep their stored values.
+    Without the label tables, municipality and legal form keep their stored values. A batch that
+    has been merged before is skipped, and other filings under its name raise ``ValueError``.
     """
-    _set_aside(filings, f"{quarantine_folder}/batch={batch}")
-    live = scan_registry(table.spark, table.path())
-    table.publish(merge_states(live, current_states(filings, municipalities, legal_forms)), batch)
+    inputs = fingerprint(filings, municipalities, legal_forms)
+    if not table.holds(batch, inputs):
+        _set_aside(filings, f"{quarantine_folder}/batch={batch}", inputs)
+        live = scan_registry(table.spark, table.path())
+        with held_briefly(current_states(filings, municipalities, legal_forms)) as states:
+            table.publish(merge_states(live, states), batch, inputs)
     return table.live()
 
 
+def run_closing_dates(
+    spark: SparkSession, registry_path: str, filings_path: str, output_path: str
+) -> DataFrame:
+    """Write the registry merged with the filings and dated; return each ID's ``closing_dates``."""
+    check_output(spark, output_path, [registry_path, filings_path])
+    registry = scan_registry(spark, registry_path, required=[*CORE_COLUMNS, "data_situacao"])
+    filings = read_declared(spark, "filings", filings_path)
+    closings = materialize(closing_dates(registry, filings))
+    with held_briefly(current_states(filings)) as states:
+        write_table(with_closing_dates(merge_states(registry, states), closings), output_path)
+    return closings
+
+
 def run_validation(spark: SparkSession, registry_path: str, output_path: str) -> DataFrame:
     """Check a registry's schema, then write its failing rows with their ``reasons``."""
     check_output(spark, output_path, [registry_path])
@@ -98,6 +118,7 @@ def run_debt_refresh(
     return write_table(attach_debt(registry, debts), output_path)
 
 
-def _set_aside(filings: DataFrame, path: str) -> None:
+def _set_aside(filings: DataFrame, folder: str, inputs: str) -> None:
+    path = f"{folder}/inputs={inputs}"
     if not exists(filings.sparkSession, path):
         write_table(without_valid_id(filings), path)

@@ -7,13 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.domain import BENEFICIARY_LIST, DEBT_CATEGORIES, PATENT_LIST
+from firmscope.functions.text import fold
 from firmscope.operators.enrichment import enrich_registry, release_summary
 from firmscope.operators.filings import RECENCY
 from firmscope.operators.matching import attach_section, on_lists
 from firmscope.plans.publish import run_overview
 from firmscope.plans.registry import RawSources, run_build
 from firmscope.sources.tables import scan_registry
-from firmscope.storage.files import exists, refuse_overlap
+from firmscope.storage.files import (
+    exists,
+    list_names,
+    read_text_file,
+    refuse_overlap,
+    write_text_file,
+)
+from firmscope.storage.provenance import INPUTS_FILE, file_listing, fingerprint
 from firmscope.storage.sinks import write_table
 
 logger = logging.getLogger(__name__)
@@ -39,9 +47,11 @@ def run_release(
     """Publish ``registry``, ``explorer`` and ``overview.json`` in a folder; return control totals.
 
     An output appears only when it is complete. After a stop, run the release again with the same
-    folder: the stages whose output exists are skipped.
+    folder: the stages whose output exists are skipped. If the source files or the date have changed
+    in between, ``ValueError`` is raised, since the outputs would not belong together.
     """
     refuse_overlap(spark, folder, astuple(sources))
+    _claim(spark, folder, fingerprint(file_listing(spark, astuple(sources)), as_of))
     registry, explorer = f"{folder}/registry", f"{folder}/explorer"
     overview, quarantine = f"{folder}/overview.json", f"{folder}/quarantine"
     stages = {
@@ -57,11 +67,20 @@ def run_release(
     return release_summary(scan_registry(spark, explorer))
 
 
+def _claim(spark: SparkSession, folder: str, inputs: str) -> None:
+    recorded = read_text_file(spark, f"{folder}/{INPUTS_FILE}")
+    if recorded is None and not list_names(spark, folder):
+        write_text_file(spark, f"{folder}/{INPUTS_FILE}", inputs)
+    elif recorded != inputs:
+        raise ValueError(f"{folder} holds a release from other inputs")
+
+
 def _write_explorer_table(
     spark: SparkSession, sources: ReleaseSources, registry_path: str, output_path: str
 ) -> None:
     entries = sources.read(spark, "list_entries")
     slim = scan_registry(spark, registry_path).drop(*NOT_EXPLORED)
+    slim = slim.withColumn("folded_name", fold("razao_social"))
     enriched = enrich_registry(
         attach_section(slim, sources.read(spark, "activities")),
         sources.read(spark, "sector_rules"),

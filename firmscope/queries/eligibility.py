@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.domain import BENEFICIARY_LIST
 from firmscope.functions.conditions import is_candidate
-from firmscope.operators import eligibility, matching, quality, targeting
+from firmscope.operators import eligibility, filings, matching, quality, targeting
 from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs, new_output
 from firmscope.queries.matching import SHARED_CONTACTS_SQL
@@ -56,6 +56,26 @@ FROM staged WHERE reached = 6
 """
 
 
+def prospect_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Who became or ceased to be a potential user through the new filings, and at which stage."""
+    inputs = Inputs(spark, folder)
+    states = filings.current_states(inputs["filings"])
+    return eligibility.prospect_movements(inputs.registry, states, inputs.evidence())
+
+
+_FURTHEST = f"{_WITH_STAGES} SELECT id AS cnpj, max(reached) AS stage FROM staged GROUP BY id"
+PROSPECT_MOVEMENTS_SQL = f"""
+SELECT cnpj, if(later.stage = 6, 'entered', 'left') AS movement,
+       coalesce(earlier.stage, 0) AS stage_before, later.stage AS stage_after
+FROM (
+    WITH filed_states AS ({sql.WITH_VIEWS} SELECT * EXCLUDE (id), false AS flag_pgfn FROM latest),
+         establishments AS (FROM filed_states)
+    FROM ({_FURTHEST})
+) later LEFT JOIN ({_FURTHEST}) earlier USING (cnpj)
+WHERE (stage_before = 6) <> (stage_after = 6)
+"""
+
+
 def prospect_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Each prospect with the phone and e-mail address that reach it rather than its bookkeeper."""
     inputs = Inputs(spark, folder)

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.domain import BENEFICIARY_LIST, INNOVATION_LISTS, LISTS_MATCHED_BY_NAME
 from firmscope.operators import enrichment, taxonomy
 from firmscope.operators.enrichment import ADDED_COLUMNS
+from firmscope.plans.enrich import write_enriched
 from firmscope.queries import sql
-from firmscope.queries.inputs import Inputs, new_output
+from firmscope.queries.inputs import FALLBACK, Inputs, fallback_lists, new_output, strict_lists
 from firmscope.sources import id_lists
-from firmscope.storage.sinks import write_table
 
 
 def write_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched registry with all its columns, as written to Parquet."""
-    return write_table(Inputs(spark, folder).enriched(), new_output(spark, "enriched"))
+    inputs = Inputs(spark, folder)
+    lists, path = strict_lists(inputs["list_entries"]), new_output(spark, "enriched")
+    return write_enriched(inputs.registry, inputs["sector_rules"], lists, path)
 
 
 WRITE_REGISTRY_SQL = f"{sql.WITH_VIEWS} SELECT * EXCLUDE (id, root, secao) FROM enriched"
@@ -35,15 +36,8 @@ FROM enriched
 def enrich_with_fallback_matching(spark: SparkSession, folder: str) -> DataFrame:
     """The enrichment with beneficiaries by company, and innovators by ID or else by name."""
     inputs = Inputs(spark, folder)
-    enriched = enrichment.enrich_registry(
-        inputs.registry,
-        inputs["sector_rules"],
-        inputs.listed(BENEFICIARY_LIST),
-        inputs.listed(*INNOVATION_LISTS),
-        whole_companies=True,
-        named_innovators=inputs.listed(*LISTS_MATCHED_BY_NAME),
-    )
-    written = write_table(enriched, new_output(spark, "enriched"))
+    lists, path = fallback_lists(inputs["list_entries"]), new_output(spark, "enriched")
+    written = write_enriched(inputs.registry, inputs["sector_rules"], lists, path, FALLBACK)
     return written.select("cnpj", "razao_social", *ADDED_COLUMNS)
 
 
@@ -118,7 +112,8 @@ SELECT 'list', lista, count(DISTINCT id) FROM entries GROUP BY lista
 def id_list_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """How each downloaded list file was understood, and how many of its lines were lost."""
     lines = Inputs(spark, folder)["list_lines"]
-    return id_lists.load_report(lines, id_lists.detect_layouts(lines.where("line_no = 1")))
+    layouts = id_lists.detect_layouts(lines.where("line_no = 1"))
+    return id_lists.parse_lines(lines, layouts).load_report()
 
 
 ID_LIST_LOAD_REPORT_SQL = f"""{sql.WITH_DOWNLOADS}

@@ -5,17 +5,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.domain import BENEFICIARY_LIST, INNOVATION_LISTS, PATENT_LIST
+from firmscope.domain import BENEFICIARY_LIST, INNOVATION_LISTS, LISTS_MATCHED_BY_NAME, PATENT_LIST
 from firmscope.operators.eligibility import Evidence
 from firmscope.operators.enrichment import enrich_registry
 from firmscope.operators.matching import on_lists
 from firmscope.operators.taxonomy import classify_rd_intensity
+from firmscope.plans.enrich import Lists, Settings
 from firmscope.sources.tables import read_table
 from firmscope.storage.scratch import scratch_folder
 
 # The day on which the registry snapshot was taken.
 SNAPSHOT_DATE = date(2026, 3, 31)
 
+# Matching as the written method prescribes: beneficiaries by company, innovators also by name.
+FALLBACK = Settings(whole_companies=True, name_column="nome")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -56,6 +60,17 @@ class Inputs:
         )
 
 
+def strict_lists(entries: DataFrame) -> Lists:
+    """The beneficiary and patent lists among some list entries."""
+    return Lists(on_lists(entries, BENEFICIARY_LIST), on_lists(entries, PATENT_LIST))
+
+
+def fallback_lists(entries: DataFrame) -> Lists:
+    """The beneficiaries, all innovation signals, and those of them that may match by name."""
+    groups = [BENEFICIARY_LIST], INNOVATION_LISTS, LISTS_MATCHED_BY_NAME
+    return Lists(*(on_lists(entries, *names) for names in groups))
+
+
 def new_output(spark: SparkSession, name: str) -> str:
     """An unused path in a new scratch folder."""
     return f"{scratch_folder(spark)}/{name}"

@@ -93,6 +93,32 @@ FROM latest
 """
 
 
+def derive_closing_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each establishment's status after the new filings, and since when it has been inactive."""
+    paths = table_path(folder, "establishments"), table_path(folder, "filings")
+    return jobs.run_closing_dates(spark, *paths, new_output(spark, "registry"))
+
+
+DERIVE_CLOSING_DATES_SQL = f"""{sql.WITH_VIEWS}, states AS (
+    SELECT id, NULL::TIMESTAMPTZ AS filed_at, situacao, data_situacao AS day
+    FROM registry WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY data_situacao DESC, situacao) = 1
+    UNION ALL
+    SELECT id, filed_at, situacao, make_timestamp(epoch_us(filed_at))::DATE FROM filed
+    QUALIFY row_number() OVER (PARTITION BY id, filed_at ORDER BY filing_id DESC) = 1
+), histories AS (
+    SELECT *, row_number() OVER backwards AS age,
+           count(*) FILTER (WHERE situacao = 'Ativa') OVER backwards AS reopenings
+    FROM states WINDOW backwards AS (PARTITION BY id ORDER BY filed_at DESC NULLS LAST)
+)
+SELECT id AS cnpj, first(situacao ORDER BY age) AS situacao,
+       CASE WHEN first(situacao ORDER BY age) <> 'Ativa' THEN
+           last(day ORDER BY age) FILTER (WHERE reopenings = 0 AND situacao IS NOT NULL)
+       END AS data_situacao
+FROM histories GROUP BY id
+"""
+
+
 def refresh_register_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's six register markers, recomputed from the current lists."""
     paths = table_path(folder, "establishments"), table_path(folder, "list_entries")

@@ -1,29 +1,106 @@
 """ID lists as their publishers offer them: CSV files whose layouts differ and are not known.
 
-Each file's layout is worked out from its header and joined back onto its lines. Any number of
-files is thus read by one Spark job, and a large file is split between tasks like any other text.
-A record is one line.
+Each file's layout is worked out from its header. Files of one layout are then read together as
+CSV, in which a quoted field may span lines. Since such a file cannot be split between tasks, there
+is also a reader for huge files that are known to hold one record per line.
 """
 
 import logging
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmscope.functions.columns import ColumnOrName, sum_or_zero
-from firmscope.functions.fields import csv_fields, unquoted
+from firmscope.functions.columns import ColumnOrName, as_column, is_true, sum_or_zero
+from firmscope.functions.fields import QUOTED, csv_fields, unquoted
 from firmscope.functions.identifiers import valid_id
-from firmscope.functions.text import fold, fold_string
-from firmscope.operators.joins import lookup, no_rows
-from firmscope.storage.scratch import materialize
+from firmscope.functions.text import fold_keyword, fold_string
+from firmscope.operators.joins import lookup, no_rows, union_all
 
 logger = logging.getLogger(__name__)
 
 Paths = str | Sequence[str] | None
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-FILES_NAMED_IN_WARNING = 20
+FILES_NAMED_IN_LOG = 20
+MAX_HEADER_LINES = 100
+RECORD_SCHEMA = "file_name string, fields array<string>, weight int"
+
+
+@dataclass(frozen=True)
+class Downloads:
+    """The ``layouts`` of some files, as ``detect_layouts`` gives them, and their ``records``.
+
+    A record has its ``file_name`` and its ``fields``, which are null if there are more than in the
+    header. It counts ``weight`` times.
+    """
+
+    layouts: DataFrame
+    records: DataFrame
+
+    def entries(self) -> DataFrame:
+        """Each file's distinct entries: a valid ``cnpj`` or else a ``nome``, with ``n_records``."""
+        found = self._outcomes().select("file_name", "cnpj", "nome", F.col("n").alias("n_records"))
+        return found.dropna(how="all", subset=["cnpj", "nome"])
+
+    def load_report(self) -> DataFrame:
+        """Per file: how it was understood, how many records were lost and how many IDs it gave."""
+        without_id = ~F.col("too_wide") & F.col("cnpj").isNull()
+        counts = {
+            "data_lines": F.sum("n"),
+            "skipped_lines": sum_or_zero(F.when(F.col("too_wide"), F.col("n"))),
+            "invalid_lines": sum_or_zero(F.when(without_id, F.col("n"))),
+            "valid_ids": F.count("cnpj"),
+        }
+        per_file = self._outcomes().groupBy("file_name")
+        per_file = per_file.agg(*(count.alias(name) for name, count in counts.items()))
+        described = self.layouts.select("file_name", "delimiter", "key_position")
+        return described.join(per_file, "file_name", "left").fillna(0, list(counts))
+
+    def audit_columns(self, name: ColumnOrName = "file_name") -> DataFrame:
+        """Per file and column: whether it is the key, its ``valid_ids``, and if they are more.
+
+        Files to which ``name`` gives one value count as parts of one download.
+        """
+        file = as_column(name).alias("file_name")
+        ids = (
+            self.records.select(file, "weight", F.posexplode("fields"))
+            .groupBy("file_name", "pos", valid_id("col").alias("cnpj"))
+            .agg(F.sum("weight").alias("n"))
+            .groupBy("file_name", "pos")
+            .agg(F.count(F.when(F.col("n") > 0, F.col("cnpj"))).alias("valid_ids"))
+        )
+        columns = self.layouts.where("header != ''")
+        columns = columns.select(file, "key_position", F.posexplode("columns")).distinct()
+        position, found = F.col("pos") + 1, F.coalesce("valid_ids", F.lit(0))
+        is_key = is_true(position == F.col("key_position"))
+        in_key = F.max(F.when(is_key, found).otherwise(0)).over(Window.partitionBy("file_name"))
+        return columns.join(ids, ["file_name", "pos"], "left").select(
+            "file_name",
+            position.alias("position"),
+            F.col("col").alias("column_name"),
+            is_key.alias("is_key"),
+            found.alias("valid_ids"),
+            (found > in_key).alias("better_than_key"),
+        )
+
+    def _outcomes(self) -> DataFrame:
+        """The number ``n`` of records per file, entry found and whether the record is too wide."""
+        positions = ["key_position", "name_position"]
+        key, name = (F.try_element_at("fields", F.col(position)) for position in positions)
+        layouts = self.layouts.select("file_name", *positions)
+        return (
+            lookup(self.records, "file_name", layouts, on="file_name")
+            .withColumns({"too_wide": F.isnull("fields"), "cnpj": valid_id(key)})
+            .withColumn("nome", F.when(F.col("cnpj").isNull(), F.nullif(name, F.lit(""))))
+            .groupBy("file_name", "too_wide", "cnpj", "nome")
+            .agg(F.sum("weight").alias("n"))
+            .where("n > 0")
+        )
 
 
 def as_paths(paths: Paths) -> list[str]:
@@ -33,49 +110,41 @@ def as_paths(paths: Paths) -> list[str]:
 
 def read_id_list(spark: SparkSession, paths: Paths, key_hint: str = "cnpj") -> DataFrame:
     """The distinct valid IDs in some CSV files or folders of them; empty without a path."""
-    return read_entries(spark, paths, key_hint).select("cnpj").distinct()
-
-
-def read_entries(
-    spark: SparkSession, paths: Paths, key_hint: str = "cnpj", name_hint: str | None = None
-) -> DataFrame:
-    """The distinct entries of each file: ``file_name`` (its full path), ``cnpj`` and ``nome``.
-
-    A line gives its valid ID or, failing that and given a ``name_hint``, its name. Lines with
-    more fields than their header are skipped.
-    """
-    if not paths:
-        return no_rows(spark, "file_name string, cnpj string, nome string")
-    outcomes = _outcomes(*read_downloads(spark, paths, key_hint, name_hint))
-    return outcomes.select("file_name", "cnpj", "nome").dropna(how="all", subset=["cnpj", "nome"])
+    return read_downloads(spark, paths, key_hint).entries().select("cnpj").distinct()
 
 
 def read_downloads(
-    spark: SparkSession, paths: Paths, key_hint: str = "cnpj", name_hint: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The lines and the layouts of UTF-8 CSV files, with a warning if some have no key column."""
-    text = spark.read.text(as_paths(paths), recursiveFileLookup=True)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("line_text"),
-    )
-    # A split is read from its start, so the first line of the split at offset 0 is the header.
-    headers = (
-        lines.where("offset = 0")
-        .withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", "serial").alias("line_text"))
-    )
-    layouts = materialize(detect_layouts(headers, key_hint, name_hint))
-    _warn_about_keyless_files(layouts, key_hint)
-    return lines.drop("offset"), layouts
+    spark: SparkSession,
+    paths: Paths,
+    key_hint: str = "cnpj",
+    name_hint: str | None = None,
+    one_record_per_line: bool = False,
+) -> Downloads:
+    """Read UTF-8 CSV files or folders of them, and log which column is each one's key.
+
+    The header is the first record that is not blank. With ``one_record_per_line`` it is the first
+    line, large files are split between tasks, and lines with unbalanced quotes cause a warning.
+    """
+    lines = no_rows(spark, "file_name string, offset long, line_text string")
+    if paths:
+        text = spark.read.text(as_paths(paths), recursiveFileLookup=True)
+        lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+        lines = lines.toDF("file_name", "offset", "line_text")
+    numbered = lines.withColumn("serial", F.monotonically_increasing_id())
+    headers = _first_lines(numbered) if one_record_per_line else _first_records(numbered)
+    # One row per file, which is no more than Spark's own listing of them holds.
+    found = detect_layouts(headers, key_hint, name_hint).toArrow().sort_by("file_name")
+    files, layouts = found.to_pylist(), spark.createDataFrame(found)
+    _log_layouts(files, key_hint)
+    if one_record_per_line:
+        return parse_lines(lines, layouts)
+    return Downloads(layouts, _read_records(spark, files))
 
 
 def detect_layouts(
     headers: DataFrame, key_hint: str = "cnpj", name_hint: str | None = None
 ) -> DataFrame:
-    """Each file's ``header``, ``delimiter``, ``width``, ``key_position`` and ``name_position``.
+    """Each file's ``header``, ``delimiter``, ``columns``, ``key_position`` and ``name_position``.
 
     The delimiter is ';' if the header holds one, else ','. A position counts from 1 and is that
     of the first column whose name contains the hint, ignoring case and accents, or else null.
@@ -84,72 +153,98 @@ def detect_layouts(
     def position(hint: str | None) -> Column:
         if hint is None:
             return F.lit(None).cast("int")
-        fits = F.transform("names", lambda name: name.contains(fold_string(hint)))
+        fits = F.transform("columns", lambda name: fold_keyword(name).contains(fold_string(hint)))
         return F.nullifzero(F.array_position(fits, True)).cast("int")
 
-    header = F.col("line_text")
-    delimiter = F.when(header.contains(";"), ";").otherwise(",")
-    names = F.transform(_fields(F.ltrim("header", F.lit(BYTE_ORDER_MARK))), fold)
-    positions = {"key_position": position(key_hint), "name_position": position(name_hint)}
+    columns = F.transform(_fields(F.ltrim("header", F.lit(BYTE_ORDER_MARK))), unquoted)
     return (
-        headers.select("file_name", header.alias("header"), delimiter.alias("delimiter"))
-        .withColumn("names", names)
-        .withColumns({"width": F.size("names"), **positions})
-        .drop("names")
+        headers.withColumnRenamed("line_text", "header")
+        .withColumn("delimiter", F.when(F.col("header").contains(";"), ";").otherwise(","))
+        .withColumn("columns", columns)
+        .withColumns({"key_position": position(key_hint), "name_position": position(name_hint)})
+        .withColumn("key_column", F.try_element_at("columns", F.col("key_position")))
     )
 
 
-def load_report(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per file: how it was understood, how many lines were lost and how many IDs it gave."""
-    without_id = ~F.col("too_wide") & F.col("cnpj").isNull()
-    counts = {
-        "data_lines": F.sum("n"),
-        "skipped_lines": sum_or_zero(F.when(F.col("too_wide"), F.col("n"))),
-        "invalid_lines": sum_or_zero(F.when(without_id, F.col("n"))),
-        "valid_ids": F.count("cnpj"),
-    }
-    per_file = (
-        _outcomes(lines, layouts)
-        .groupBy("file_name")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    described = layouts.select("file_name", "delimiter", "key_position")
-    return described.join(per_file, "file_name", "left").fillna(0, list(counts))
-
-
-def _outcomes(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The number ``n`` of data lines per file, entry found and whether the line is too wide."""
+def parse_lines(lines: DataFrame, layouts: DataFrame) -> Downloads:
+    """The records of lines (``file_name``, ``line_text``), headers included, one to a line."""
     # Text files carry no line numbers, so the header is counted with the rest and taken off once.
-    counted = lookup(lines.select("file_name", "line_text"), "file_name", layouts, on="file_name")
-    taken_off = layouts.withColumns({"line_text": F.col("header"), "weight": F.lit(-1)})
-    too_wide = F.size("fields") > F.col("width")
-    key, name = (
-        F.when(~too_wide, F.try_element_at("fields", F.col(position)))
-        for position in ("key_position", "name_position")
-    )
-    # Filters are not pushed through a generator, so this parses each line only once.
-    fields = F.explode(F.array(_fields("line_text")))
-    return (
+    shapes = layouts.select("file_name", "header", "delimiter", F.size("columns").alias("width"))
+    counted = lookup(lines.select("file_name", "line_text"), "file_name", shapes, on="file_name")
+    taken_off = shapes.withColumns({"line_text": F.col("header"), "weight": F.lit(-1)})
+    fields = F.when(F.size("quoted") <= F.col("width"), F.transform("quoted", unquoted))
+    records = (
         counted.withColumn("weight", F.lit(1))
         .unionByName(taken_off)
         .where("line_text != ''")
-        .withColumn("fields", fields)
-        .withColumns({"too_wide": too_wide, "cnpj": valid_id(key)})
-        .withColumn("nome", F.when(F.col("cnpj").isNull(), unquoted(name)))
-        .groupBy("file_name", "too_wide", "cnpj", "nome")
-        .agg(F.sum("weight").alias("n"))
-        .where("n > 0")
+        # Filters are not pushed through a generator, so this parses each line only once.
+        .withColumn("quoted", F.explode(F.array(_fields("line_text"))))
+        .select("file_name", fields.alias("fields"), "weight")
     )
+    return Downloads(layouts, records)
+
+
+def log_per_file(level: int, remarks: Sequence[str]) -> None:
+    """Log a remark on each of the first few files, and how many more there are."""
+    for remark in remarks[:FILES_NAMED_IN_LOG]:
+        logger.log(level, "%s", remark)
+    if len(remarks) > FILES_NAMED_IN_LOG:
+        logger.log(level, "and likewise for %d more files", len(remarks) - FILES_NAMED_IN_LOG)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """A split is read from its start, so the first line of the split at offset 0 is the header."""
+    unbalanced = F.count_if(F.regexp_count("line_text", F.lit('"')) % 2 == 1).alias("unbalanced")
+    first = F.min_by("line_text", F.struct("offset", "serial")).alias("line_text")
+    return lines.groupBy("file_name").agg(first, unbalanced)
+
+
+def _first_records(lines: DataFrame) -> DataFrame:
+    """The first line that is not blank, and those after it into which a quoted name runs on."""
+    filled = lines.where("offset = 0").where(F.col("line_text").rlike(rf"[^\s{BYTE_ORDER_MARK}]"))
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("serial"))
+    opening = filled.withColumn("place", place).where(F.col("place") <= MAX_HEADER_LINES)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
+    record = rf"\A(?:(?<![^;,{BYTE_ORDER_MARK}]){QUOTED}|[^\n])*+"
+    header = F.regexp_extract(F.array_join(in_order, "\n"), record, 0)
+    return opening.groupBy("file_name").agg(header.alias("line_text"))
+
+
+def _read_records(spark: SparkSession, files: Iterable[dict]) -> DataFrame:
+    by_layout = defaultdict(list)
+    for file in files:
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file["file_name"]))
+        by_layout[file["delimiter"], len(file["columns"])].append(literal_path)
+    records = [no_rows(spark, RECORD_SCHEMA)]
+    for (delimiter, width), paths in by_layout.items():
+        names = [f"field_{position}" for position in range(width)]
+        rows = spark.read.csv(
+            paths,
+            schema=", ".join(f"{name} string" for name in [*names, "ragged"]),
+            sep=delimiter,
+            header=True,
+            multiLine=True,
+            escape='"',
+            columnNameOfCorruptRecord="ragged",
+        )
+        # Spark hands over the text of a record that is too short or too long; short ones count.
+        ragged = csv_fields(F.ltrim("ragged", F.lit("\r\n")), delimiter)
+        fits = F.isnull("ragged") | (F.size(ragged) <= width)
+        records.append(rows.select("_metadata.file_path", F.when(fits, F.array(*names)), F.lit(1)))
+    return union_all(rows.toDF(*records[0].columns) for rows in records)
 
 
 def _fields(line: ColumnOrName) -> Column:
     return F.when(F.col("delimiter") == ";", csv_fields(line, ";")).otherwise(csv_fields(line, ","))
 
 
-def _warn_about_keyless_files(layouts: DataFrame, key_hint: str) -> None:
-    keyless = layouts.where("key_position IS NULL").select("file_name").orderBy("file_name")
-    names = [row.file_name for row in keyless.take(FILES_NAMED_IN_WARNING + 1)]
-    for name in names[:FILES_NAMED_IN_WARNING]:
-        logger.warning("%s has no column named like %r and gives no IDs", name, key_hint)
-    if len(names) > FILES_NAMED_IN_WARNING:
-        logger.warning("%d files in all have no column named like %r", keyless.count(), key_hint)
+def _log_layouts(files: Sequence[dict], key_hint: str) -> None:
+    keyed = "{file_name}: taking IDs from column {key_column!r}"
+    keyless = "{file_name} has no column named like {hint!r} among {columns} and gives no IDs"
+    torn = "{file_name} has {unbalanced} lines with unbalanced quotes; do its records span lines?"
+    for level, remark, concerned in (
+        (logging.INFO, keyed, (file for file in files if file["key_position"])),
+        (logging.WARNING, keyless, (file for file in files if not file["key_position"])),
+        (logging.WARNING, torn, (file for file in files if file.get("unbalanced"))),
+    ):
+        log_per_file(level, [remark.format(**file, hint=key_hint) for file in concerned])

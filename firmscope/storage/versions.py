@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.storage.files import list_names
-from firmscope.storage.sinks import write_table
+from firmscope.storage.files import list_names, publishing, read_text_file, write_text_file
+from firmscope.storage.provenance import INPUTS_FILE, fingerprint
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,30 @@ class VersionedTable:
         """The rows of the version that was live before."""
         return self.spark.read.parquet(self.path(age=1))
 
-    def publish(self, df: DataFrame, release: str) -> None:
-        """Make ``df`` the live version. A release that is already there is left alone."""
+    def holds(self, release: str, inputs: str) -> bool:
+        """Whether this release is published; ``ValueError`` if it is, but from other inputs."""
         if not release or "/" in release:
             raise ValueError(f"{release!r} cannot name a release")
-        if release not in self.releases():
-            numbers = (int(name.partition("-")[0]) for name in list_names(self.spark, self.folder))
-            write_table(df, f"{self.folder}/{max(numbers, default=0) + 1:06d}-{release}")
+        releases = self.releases()
+        if release not in releases:
+            return False
+        path = self.path(age=len(releases) - 1 - releases.index(release))
+        recorded = read_text_file(self.spark, f"{path}/{INPUTS_FILE}")
+        if inputs != (recorded or fingerprint(self.spark.read.parquet(path))):
+            raise ValueError(f"{release!r} was already published from other inputs")
+        return True
+
+    def publish(self, df: DataFrame, release: str, inputs: str = "") -> None:
+        """Make ``df`` the live version. A replay changes nothing; a name used before is refused.
+
+        ``inputs`` is the ``fingerprint`` of what the version is made from. Without one, a replay
+        is recognised by having the same rows.
+        """
+        compared = fingerprint(df) if release in self.releases() and not inputs else inputs
+        if self.holds(release, compared):
+            return
+        numbers = (int(name.partition("-")[0]) for name in list_names(self.spark, self.folder))
+        path = f"{self.folder}/{max(numbers, default=0) + 1:06d}-{release}"
+        with publishing(self.spark, path) as pending:
+            df.write.parquet(pending)
+            write_text_file(self.spark, f"{pending}/{INPUTS_FILE}", inputs)

@@ -6,6 +6,14 @@ import shlex
 import pytest
 
 from firmscope.cli import main
+from firmscope.operators.enrichment import Weights
+from firmscope.plans.enrich import Settings
+from firmscope.storage.versions import VersionedTable
+from tests.support import make_id
+
+UPSERT = """upsert --table $OUT/live --release second --filings $DATA/filings.parquet
+    --quarantine $OUT/rejects --municipalities $DATA/municipalities.parquet
+    --legal-forms $DATA/legal_forms.parquet"""
 
 
 @pytest.fixture
@@ -22,8 +30,9 @@ def run(spark, capsys, data_dir, tmp_path):
     return command
 
 
-def test_enrich_then_explore_and_export(run, tmp_path):
-    (summary,) = run("enrich --registry $DATA/establishments.parquet --out $OUT/enriched")
+def test_enrich_then_explore_and_export(spark, run, tmp_path):
+    options = """--out $OUT/enriched --whole-companies --weights '{"large": 5}'"""
+    (summary,) = run(f"enrich --registry $DATA/establishments.parquet {options}")
     source = """--registry $OUT/enriched --search '{"rd_levels": ["Alta", "Media"]}'"""
     page = run(f"explore {source} --sort score_lei_do_bem --descending --page 1 --columns cnpj")
     assert [int(row["position"]) for row in page] == list(range(51, 101))
@@ -33,6 +42,8 @@ def test_enrich_then_explore_and_export(run, tmp_path):
     run("publish --registry $OUT/enriched --table $OUT/live --release first")
     (after,) = run("republish --table $OUT/live --release second --beneficiaries $OUT/niche")
     assert summary["ja_usam"] == "0" != after["ja_usam"]
+    kept = Settings.of(VersionedTable(spark, str(tmp_path / "live")).live())
+    assert kept == Settings(whole_companies=True, weights=Weights(large=5))
 
 
 def test_a_release_can_be_checked_and_refreshed(run):
@@ -51,9 +62,23 @@ def test_a_release_can_be_checked_and_refreshed(run):
 def test_a_built_registry_already_holds_its_filings(run):
     (built,) = run("build --tables $DATA --out $OUT/built --quarantine $OUT/bad")
     run("publish --registry $OUT/built --table $OUT/live --release first")
-    filings = "--filings $DATA/filings.parquet --quarantine $OUT/rejects"
-    actions = run(f"upsert --table $OUT/live --release second {filings}")
-    assert actions == [{"action": "kept", "count": built["total"]}]
+    assert run(UPSERT) == [{"action": "kept", "count": built["total"]}]
+
+
+def test_inserted_rows_get_their_labels(spark, run, tmp_path):
+    run("publish --registry $DATA/establishments.parquet --table $OUT/live --release first")
+    run(UPSERT)
+    inserted = VersionedTable(spark, str(tmp_path / "live")).live().where("action = 'inserted'")
+    assert inserted.dropna(subset=["municipio_nome", "natureza"]).count() > 0.8 * inserted.count()
+
+
+def test_list_downloads_can_be_checked_before_use(run, tmp_path):
+    (tmp_path / "mcti").mkdir()
+    (tmp_path / "mcti/2024.csv").write_text(f"ano;cnpj\n2024;{make_id(1)}\n2024;n/d\n1;2;3\n")
+    (report,) = run("check-lists --lists $OUT/mcti")
+    assert list(report.values())[1:] == [";", "2", "3", "1", "1", "1"]
+    assert [row["valid_ids"] for row in run("audit-lists --lists $OUT/mcti")] == ["0", "1"]
+    assert run("ingest-lists --lists $OUT/mcti --out $OUT/ids") == [{"lista": "mcti", "count": "1"}]
 
 
 def test_reports_and_streams_by_name(run, tmp_path):

@@ -10,20 +10,28 @@ from pyspark.sql import functions as F
 
 from firmscope.operators.cleaning import without_valid_id
 from firmscope.operators.debt import DEBT_COLUMNS
-from firmscope.operators.enrichment import ADDED_COLUMNS, enrich_registry
+from firmscope.operators.enrichment import ADDED_COLUMNS, Weights, enrich_registry
 from firmscope.operators.explorer import Search
 from firmscope.operators.filings import current_states, merge_states
 from firmscope.operators.matching import REGISTER_MARKERS
 from firmscope.plans import registry as registry_jobs
 from firmscope.plans import release
-from firmscope.plans.enrich import republish, run_enrichment
+from firmscope.plans.enrich import Lists, Settings, republish, run_enrichment, write_enriched
 from firmscope.plans.publish import export_csv, write_overview
-from firmscope.queries.inputs import Inputs
+from firmscope.queries.inputs import FALLBACK, Inputs, fallback_lists
 from firmscope.queries.registry import REFRESH_END_TO_END_SQL
 from firmscope.sources.tables import table_path
 from firmscope.storage.sinks import write_table
 from firmscope.storage.versions import VersionedTable
-from tests.support import assert_matches_sql, bag, by_key, instant, make_id, punctuated
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    by_key,
+    instant,
+    make_id,
+    punctuated,
+    write_tables,
+)
 
 AS_OF = date(2026, 3, 31)
 
@@ -52,6 +60,7 @@ def test_enrichment_from_files(spark, table, tmp_path, caplog):
     assert run("bare") == [25, 25, 25, 25]
     with caplog.at_level("INFO", logger="firmscope"):
         assert run("strict", "users", "patents") == [None, 25, 45, 25]
+    assert "users: taking IDs from column 'CNPJ'" in caplog.text
     assert "'beneficiaries': 1, 'innovators': 1, 'alta/divisao': 1" in caplog.text
     loose = run("loose", "users", "patents", whole_companies=True, innovator_name_hint="titular")
     assert loose == [None, None, 45, 45]
@@ -60,13 +69,44 @@ def test_enrichment_from_files(spark, table, tmp_path, caplog):
         run("in")
 
 
+def test_quoted_line_breaks_and_blank_first_lines_neither_lose_nor_invent_an_id(
+    spark, table, tmp_path
+):
+    a, b, c, d = ids = [make_id(company) for company in range(4)]
+    write_table(table("establishments", *({"cnpj": cnpj} for cnpj in ids)), str(tmp_path / "in"))
+    (tmp_path / "users").mkdir()
+    (tmp_path / "users/name.csv").write_text(f'ano;nome;cnpj\n2020;"Sol\nLua";{a}')
+    (tmp_path / "users/remark.csv").write_text(f'cnpj;obs\n{b};"sucessora de\n{c}"')
+    (tmp_path / "users/blank.csv").write_text(f"\nano;cnpj\n2020;{d}\n")
+    registry, output, users = (str(tmp_path / name) for name in ("in", "out", "users"))
+    flags = by_key(run_enrichment(spark, registry, None, output, users), "cnpj", "flag_lei_do_bem")
+    assert flags == {a: True, b: True, c: False, d: True}
+
+
+def test_republishing_keeps_the_settings_that_are_not_named(spark, inputs, tmp_path):
+    def fresh(name, entries, settings):
+        lists, path = fallback_lists(entries), str(tmp_path / name)
+        return write_enriched(inputs.registry, rules, lists, path, settings)
+
+    rules, entries = inputs["sector_rules"], inputs["list_entries"]
+    settings = FALLBACK.but(weights=Weights(innovation_signal=33))
+    versions = VersionedTable(spark, str(tmp_path / "table"))
+    versions.publish(fresh("old", entries.where("ano < 2020"), settings), "2024")
+    republish(versions, "2025", rules, fallback_lists(entries))
+    assert bag(versions.live()) == bag(fresh("new", entries, settings)) != bag(versions.backup())
+    republish(versions, "2026", rules, whole_companies=False)
+    assert Settings.of(versions.live()) == settings.but(whole_companies=False)
+
+
 def test_republishing_twice_keeps_last_year_as_the_backup(spark, inputs, tmp_path):
     rules, lists = inputs["sector_rules"], (inputs.listed("MCTI"), inputs.listed("INPI"))
     last_year = enrich_registry(inputs.registry, rules)
     versions = VersionedTable(spark, str(tmp_path))
     versions.publish(last_year, "2024")
     for _ in range(2):
-        republish(versions, "2025", rules, *lists)
+        republish(versions, "2025", rules, Lists(*lists))
+    with pytest.raises(ValueError, match="other inputs"):
+        republish(versions, "2025", rules, Lists(*reversed(lists)))
     assert bag(versions.live()) == bag(inputs.enriched())
     assert bag(versions.backup()) == bag(last_year)
 
@@ -80,10 +120,32 @@ def test_filings_may_be_merged_in_any_batches_and_order(spark, inputs, tmp_path)
         batch = filings.where(condition)
         stored = registry_jobs.run_upsert(versions, batch, name, quarantine, *labels)
     assert bag(stored) == bag(merge_states(inputs.registry, current_states(filings, *labels)))
-    set_aside = spark.read.parquet(quarantine).where("batch != 'again'").drop("batch")
+    set_aside = spark.read.parquet(quarantine).where("batch != 'again'").drop("batch", "inputs")
     assert bag(set_aside) == bag(without_valid_id(filings))
 
 
+def test_a_replayed_batch_is_skipped_and_another_of_its_name_refused(spark, table, tmp_path):
+    def upsert(company, name):
+        filing = {"cnpj": make_id(company), "filing_id": company, "filed_at": instant()}
+        registry_jobs.run_upsert(versions, table("filings", filing), name, str(tmp_path / "bad"))
+
+    versions = VersionedTable(spark, str(tmp_path / "table"))
+    versions.publish(table("establishments"), "snapshot")
+    for company, name in [(1, "daily"), (2, "weekly"), (1, "daily")]:
+        upsert(company, name)
+    with pytest.raises(ValueError, match="'daily' was already published from other inputs"):
+        upsert(3, "daily")
+    assert versions.releases() == ["snapshot", "daily", "weekly"] and versions.live().count() == 2
+
+
+def test_builds_that_share_a_quarantine_folder_set_each_filing_aside_once(spark, tmp_path):
+    folders = [write_tables(tmp_path / name, filings=[{"cnpj": name}]) for name in ("old", "new")]
+    for run, folder in enumerate([*folders, folders[1]]):
+        sources = registry_jobs.RawSources.in_folder(folder)
+        registry_jobs.run_build(spark, sources, str(tmp_path / f"out{run}"), str(tmp_path / "bad"))
+    assert bag(spark.read.parquet(str(tmp_path / "bad")), "cnpj") == {("old",): 1, ("new",): 1}
+
+
 def test_a_merge_keeps_what_a_filing_does_not_state(table):
     old = {"cnpj": punctuated(make_id(1)), "email": "old@x.example", "divida": Decimal(5)}
     filing = {"cnpj": make_id(1), "filing_id": 1, "filed_at": instant(), "capital_texto": "9,00"}
@@ -107,25 +169,28 @@ def test_a_refresh_keeps_all_other_columns(spark, inputs, tmp_path, job, source,
 
 
 def test_a_stopped_release_resumes_after_its_last_finished_stage(
-    spark, inputs, tmp_path, monkeypatch
+    spark, inputs, empty, tmp_path, monkeypatch
 ):
     def stop(*_):
         raise InterruptedError
 
-    def run():
-        sources = release.ReleaseSources.in_folder(inputs.folder)
-        return release.run_release(spark, sources, str(tmp_path), AS_OF)
+    def run(folder=inputs.folder, as_of=AS_OF):
+        sources = release.ReleaseSources.in_folder(folder)
+        return release.run_release(spark, sources, str(tmp_path), as_of)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(release, "enrich_registry", stop)
         run()
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["quarantine", "registry"]
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {"_inputs", "quarantine", "registry"}
+    for changed in ({"folder": empty}, {"as_of": date(2026, 4, 1)}):
+        with pytest.raises(ValueError, match="other inputs"):
+            run(**changed)
 
     monkeypatch.setattr(release, "run_build", stop)
     totals = run()
     assert_matches_sql(totals, REFRESH_END_TO_END_SQL, inputs.folder)
     assert json.loads((tmp_path / "overview.json").read_text())["total"] == totals.first().total
-    set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine")).drop("inputs")
     assert bag(set_aside) == bag(without_valid_id(inputs["filings"]))
 
 

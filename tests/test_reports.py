@@ -5,18 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from firmscope.queries import catalog, equivalent_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import UNSCALABLE, assert_matches_sql, physical_plan, watching_writes
 
 REPORTS = catalog()
 
-# Operators that pair all rows with all rows, or call Python row by row.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+def assert_scalable(plan):
+    assert not UNSCALABLE.search(plan)
 
 
 def check(spark, name, folder):
     rows, statement = REPORTS[name](spark, folder), equivalent_sql(REPORTS[name])
-    plan = physical_plan(rows)
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    assert_scalable(physical_plan(rows))
     if statement:
         assert_matches_sql(rows, statement, folder)
     else:
@@ -29,11 +29,12 @@ def outcomes(spark, request):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
-        for name, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scalable):
+        yield {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(

@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firmscope.operators.cleaning import match_keys
 from firmscope.operators.debt import attach_debt
 from firmscope.operators.enrichment import enrich_registry
+from firmscope.operators.filters import filter_name, filter_status
 from firmscope.operators.matching import attach_revenue, match_by_name, refresh_markers
+from firmscope.plans.enrich import Lists, write_enriched
 from firmscope.queries import catalog
 from firmscope.queries.inputs import Inputs
-from tests.support import make_id, physical_plan
+from firmscope.storage.sinks import write_table
+from tests.support import make_id, physical_plan, scratch_tables
 
 REPORTS = catalog()
 
@@ -56,20 +60,55 @@ def test_an_id_on_a_third_of_the_rows_is_spread_over_tasks(inputs, configure, jo
     assert tasks.value_counts(normalize=True).max() < 0.1
 
 
-def test_short_lists_from_a_large_source_do_not_shuffle_the_registry(inputs, configure):
+def test_short_lists_from_a_large_source_do_not_shuffle_the_registry(
+    inputs, configure, written_plans
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    plan = physical_plan(inputs.enriched())
+    before = scratch_tables(inputs.spark)
+    REPORTS["write_registry"](inputs.spark, inputs.folder)
+    plan = written_plans[-1]
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
-    assert "list_entries" not in plan
+    assert "list_entries" not in plan and scratch_tables(inputs.spark) == before
 
 
-def test_side_tables_of_unknown_size_do_not_shuffle_the_registry(spark, inputs):
+def test_side_tables_of_unknown_size_do_not_shuffle_the_registry(
+    spark, inputs, written_plans, tmp_path
+):
     rules = spark.createDataFrame([("Alta", "divisao", "62")], ["nivel", "tipo", "codigo"])
     beneficiaries = spark.createDataFrame([(make_id(1),)], ["cnpj"])
-    plan = physical_plan(enrich_registry(inputs.registry, rules, beneficiaries))
+    write_enriched(inputs.registry, rules, Lists(beneficiaries), str(tmp_path / "out"))
+    plan = written_plans[-1]
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("threshold", ["-1", "20k", "1g"])
+def test_building_a_join_runs_no_job(spark, inputs, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    context, group = spark.sparkContext, f"building at {threshold}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        attach_debt(inputs.registry, inputs["debt_entries"])
+        refresh_markers(inputs.registry, inputs["list_entries"])
+        for name in ("score_eligibility", "eligibility_funnel", "list_coverage", "match_by_name"):
+            plan_of(inputs, name)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup(group) == []
+
+
+def test_a_filter_after_a_name_search_reaches_the_parquet_reader(inputs):
+    plan = physical_plan(filter_status(filter_name(inputs.registry, "aço"), "Ativa"))
+    assert "EqualTo(situacao,Ativa)" in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_a_stored_folded_name_is_searched_without_folding(inputs, tmp_path):
+    stored = write_table(match_keys(inputs.registry), str(tmp_path / "registry"))
+    found = filter_name(stored, "INDÚSTRIA")
+    plan = physical_plan(found)
+    assert "StringContains(folded_name,industria)" in plan and "Python" not in plan
+    assert found.count() == filter_name(inputs.registry, "industria").count() > 0
+
+
 @pytest.mark.parametrize(
     "name", ["score_eligibility", "eligibility_funnel", "lookup_records", "list_coverage"]
 )
@@ -87,6 +126,8 @@ def test_no_broadcast_is_forced_on_tables_that_grow(inputs, configure, name):
         ("filter_size", "EqualTo(porte,Demais)"),
         ("filter_min_capital", "GreaterThanOrEqual(capital_social,1000000.00)"),
         ("filter_opened_since", "GreaterThanOrEqual(data_abertura,2020-01-01)"),
+        ("openings_by_year", "GreaterThanOrEqual(data_abertura,1990-01-01)"),
+        ("cohort_survival", "GreaterThanOrEqual(data_abertura,1990-01-01)"),
         ("filter_municipality", "In(municipio_nome"),
         ("filter_debt", "GreaterThanOrEqual(divida,100000.00)"),
         ("filter_markers", "Or(IsNull(flag_pgfn),Not(EqualTo(flag_pgfn,true)))"),

@@ -1,6 +1,9 @@
 """Readers, writers and stored tables. IDs and broken files are made up for the tests."""
 
+import csv
 import gzip
+import random
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmscope.operators.taxonomy import taxonomy_rules
+from firmscope.plans.lists import audit_key_columns
 from firmscope.sources import id_lists
 from firmscope.sources.tables import (
     SchemaError,
@@ -20,7 +24,8 @@ from firmscope.sources.tables import (
 )
 from firmscope.sources.taxonomy import read_taxonomy
 from firmscope.storage.files import refuse_overlap
-from firmscope.storage.scratch import held_briefly, materialize, shared_folder
+from firmscope.storage.provenance import fingerprint
+from firmscope.storage.scratch import discard, held_briefly, materialize, shared_folder
 from firmscope.storage.sinks import write_table
 from firmscope.storage.versions import VersionedTable
 from tests.support import bag, by_key, make_id, punctuated
@@ -42,11 +47,13 @@ def file_name():
     return F.substring_index("file_name", "/", -1).alias("file")
 
 
-def test_each_download_is_read_by_its_own_layout(spark, tmp_path, caplog):
+@pytest.mark.parametrize("by_line", [False, True])
+def test_each_download_is_read_by_its_own_layout(spark, tmp_path, caplog, by_line):
     for name, (text, _) in DOWNLOADS.items():
         (tmp_path / name).write_bytes(text.encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"cnpj\n{C}\n".encode()))
-    found = id_lists.read_entries(spark, str(tmp_path)).select(file_name(), "cnpj")
+    downloads = id_lists.read_downloads(spark, str(tmp_path), one_record_per_line=by_line)
+    found = downloads.entries().select(file_name(), "cnpj")
     expected = [(name, cnpj) for name, (_, ids) in DOWNLOADS.items() for cnpj in ids]
     assert bag(found) == dict.fromkeys([*expected, ("packed.csv.gz", C)], 1)
     assert len(caplog.messages) == 1 and "keyless.csv has no column" in caplog.messages[0]
@@ -56,15 +63,47 @@ def test_a_download_split_between_tasks_keeps_its_header(spark, tmp_path, config
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     path = tmp_path / "long.csv"
     path.write_text("nome;cnpj\n" + "".join(f"cnpj;{make_id(i)}\n" for i in range(500)))
-    lines, layouts = id_lists.read_downloads(spark, str(path))
-    assert lines.rdd.getNumPartitions() > 5
-    assert tuple(id_lists.load_report(lines, layouts).first())[1:] == (";", 2, 500, 0, 0, 500)
+    downloads = id_lists.read_downloads(spark, str(path), one_record_per_line=True)
+    assert downloads.records.rdd.getNumPartitions() > 5
+    assert tuple(downloads.load_report().first())[1:] == (";", 2, 500, 0, 0, 500)
+
+
+@pytest.mark.parametrize(("delimiter", "ending"), [(";", "\n"), (",", "\r\n")])
+def test_records_are_read_as_a_csv_writer_wrote_them(spark, tmp_path, delimiter, ending):
+    rng, path = random.Random(4), tmp_path / "lista {1} [50%].csv"
+    remarks = ["", "x", 'a "b"', f"sucessora de\n{delimiter}{C}", "\r\n\n", "long " * 300, "\\"]
+    records = [
+        [rng.choice(remarks), make_id(rng.randrange(10, 99)), *rng.choices(remarks, k=extra)]
+        for extra in rng.choices(range(4), k=5000)
+    ]
+    with path.open("w", newline="") as file:
+        writer = csv.writer(file, delimiter=delimiter, lineterminator=ending)
+        writer.writerows([[], [], ["obs", "Nº do\nCNPJ", "ano"]])
+        for record in records:
+            writer.writerows([record, *[[]] * rng.randrange(2)])
+    downloads = id_lists.read_downloads(spark, str(tmp_path))
+    expected = Counter(record[1] for record in records if len(record) <= 3)
+    assert by_key(downloads.entries(), "cnpj", "n_records") == expected
+    assert downloads.layouts.first().key_column == "Nº do\nCNPJ"
+
+
+def test_the_line_reader_warns_about_records_that_span_lines(spark, tmp_path, caplog):
+    (tmp_path / "torn.csv").write_text(f'cnpj;obs\n{A};"sucessora de\n{B}"\n')
+    id_lists.read_downloads(spark, str(tmp_path), one_record_per_line=True)
+    assert "torn.csv has 2 lines with unbalanced quotes" in caplog.text
+
+
+def test_a_better_key_column_is_pointed_out(spark, tmp_path, caplog):
+    (tmp_path / "roots.csv").write_text(f"cnpj_raiz;cnpj\n{A[:8]};{A}\n{B[:8]};{B}\n;{B}\n")
+    audit = audit_key_columns(spark, str(tmp_path)).drop("file_name")
+    assert set(bag(audit)) == {(1, "cnpj_raiz", True, 0, False), (2, "cnpj", False, 2, True)}
+    assert "roots.csv has more valid IDs in ['cnpj']" in caplog.text
 
 
 def test_a_line_without_valid_id_gives_its_name(spark, tmp_path):
     path = tmp_path / "patents.csv"
     path.write_text(f'Depositante;cnpj\nSol;{A}\n"Lua; ""Mar""";n/d\n')
-    entries = id_lists.read_entries(spark, str(path), name_hint="depositante")
+    entries = id_lists.read_downloads(spark, str(path), name_hint="depositante").entries()
     assert bag(entries, "cnpj", "nome") == {(A, None): 1, (None, 'Lua; "Mar"'): 1}
 
 
@@ -140,6 +179,8 @@ def test_a_failed_publication_leaves_live_and_backup_alone(spark, tmp_path):
     assert versions.releases() == ["2023", "2024"]
     for _ in range(2):
         versions.publish(spark.range(3), "2025")
+    with pytest.raises(ValueError, match="other inputs"):
+        versions.publish(spark.range(1, 4), "2025")
     assert versions.releases() == ["2023", "2024", "2025"]
     assert (versions.live().count(), versions.backup().count()) == (3, 2)
 
@@ -164,6 +205,21 @@ def test_rows_held_briefly_are_removed_afterwards(spark):
     assert not stored.exists()
 
 
+def test_only_an_intermediate_result_can_be_discarded(spark, tmp_path):
+    with pytest.raises(ValueError):
+        discard(write_table(spark.range(3), str(tmp_path / "table")))
+    assert (tmp_path / "table").exists()
+
+
+def test_a_fingerprint_follows_the_rows_but_not_their_order(spark):
+    def of(*rows):
+        return fingerprint(spark.createDataFrame(rows, "a int, b int").coalesce(2))
+
+    rows = (1, None), (2, 3)
+    assert of(*rows) == of(*reversed(rows))
+    assert len({of(*rows), of((None, 1), (2, 3)), of(*rows, (2, 3))}) == 3
+
+
 def session_on(master, settings):
     """A stand-in with just what ``shared_folder`` asks of a session."""
     folders = [None]
