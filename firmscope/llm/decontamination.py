@@ -130,8 +130,8 @@ def _candidate_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
     """
     lengths = [row.length for row in index.select("length").distinct().collect()]
     word = F.expr(f"shiftrightunsigned(key, 12) % {SIEVE_WORDS} AS word")
-    bits = F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63))) AS bits")
-    entries = index.groupBy(word).agg(bits).toArrow()
+    bits = F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63)))")
+    entries = index.groupBy(word).agg(bits.alias("bits")).toArrow()
     words = np.zeros(SIEVE_WORDS, np.uint64)
     words[entries["word"].to_numpy()] = entries["bits"].to_numpy().view(np.uint64)
     sieve = docs.sparkSession.sparkContext.broadcast(words)

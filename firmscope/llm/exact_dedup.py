@@ -22,9 +22,10 @@ from firmscope.streaming.runner import BATCH_BYTES, StreamJob, start_query, stre
 SOURCE_SCHEMA = "doc_id bigint, text string"
 LOCATOR = "struct<file: string, row: bigint>"
 
-# ``origin`` is the locator that the state gave for the digest. ``variant`` is null if the bytes
-# there were equal, and otherwise the text itself, which keeps colliding texts apart.
-LEDGER_SCHEMA = f"doc_id bigint, locator {LOCATOR}, digest binary, origin {LOCATOR}, variant string"
+# ``first_id`` and ``origin`` are what the state gave for the digest. ``variant`` is null if the
+# bytes there were equal, and otherwise the text itself, which keeps colliding texts apart.
+LEDGER_SCHEMA = f"""doc_id bigint, locator {LOCATOR}, digest binary,
+    first_id bigint, origin {LOCATOR}, variant string"""
 
 
 def sha256(text: Column) -> Column:
@@ -51,8 +52,9 @@ class DedupStream:
         files = stream_parquet(self.spark, SOURCE_SCHEMA, self.source, self.max_batch_bytes)
         arrivals = files.select(self.digest(text_or_empty()).alias("digest"), "doc_id", _locator())
         first = F.min(F.struct("batch_time", "locator", "doc_id")).alias("first")
-        state = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(first)
-        origins = state.select("digest", F.col("first.locator").alias("origin"))
+        stamped = arrivals.withColumn("batch_time", F.current_timestamp())
+        state = stamped.groupBy("digest").agg(first)
+        origins = state.selectExpr("digest", "first.doc_id AS first_id", "first.locator AS origin")
         updates = arrivals.unionByName(origins, allowMissingColumns=True)
         query = start_query(updates, self._record, f"{self.folder}/checkpoint", every)
         return StreamJob([query], self.decisions)
@@ -60,9 +62,9 @@ class DedupStream:
     def decisions(self) -> DataFrame:
         """One row for each row taken in so far; none for an empty source.
 
-        The columns are ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and
-        ``locator``. Of equal texts exactly one row is kept: that with the largest ID, null being
-        the smallest, and of repeated rows the last in the source.
+        The columns are ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, the
+        ``first_id`` seen with that digest, and ``locator``. Of equal texts exactly one row is kept:
+        that with the largest ID, null being the smallest, and of repeated rows the last.
         """
         group = F.struct("origin", "variant")
         entry = F.struct("doc_id", "locator")
@@ -78,6 +80,7 @@ class DedupStream:
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
             (keeper["locator"] == F.col("locator")).alias("kept"),
             "digest",
+            "first_id",
             "locator",
         )
 
@@ -96,7 +99,7 @@ class DedupStream:
         path = f"{self.folder}/ledger/batch-{batch:09d}"
         if exists(self.spark, path):
             return
-        origins = updates.where("origin IS NOT NULL").select("digest", "origin")
+        origins = updates.where("origin IS NOT NULL").select("digest", "first_id", "origin")
         arrivals = updates.where("origin IS NULL").select("doc_id", "locator", "digest")
         with held_briefly(lookup(arrivals, "digest", origins, on="digest")) as traced:
             firsts = traced.where("locator = origin").withColumn("variant", F.lit(None))

@@ -41,7 +41,8 @@ class Forest:
 def train_forest(examples: DataFrame, trees: int, depth: int) -> Forest:
     """Train on rows of ``features`` and a boolean ``label``, of which both values must occur."""
     spark = examples.sparkSession
-    rows = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("int"))
+    vectors = array_to_vector("features").alias("features")
+    rows = examples.select(vectors, F.col("label").cast("int"))
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1)
     path = f"{scratch_folder(spark)}/forest"
     learner.setFeatureSubsetStrategy("onethird").fit(rows).save(path)

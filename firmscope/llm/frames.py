@@ -39,15 +39,16 @@ def bounded_sample(
     retried tasks. Each group is thinned to about twice its share before anything is shuffled.
     More than ``max_groups`` groups raise ``ValueError``.
     """
-    group = F.xxhash64(F.lit(0), *by)
-    counts = df.groupBy(group).count().limit(max_groups + 1).collect()
+    group, content = F.xxhash64(F.lit(0), *by), F.xxhash64(*df.columns)
+    distinct_rows = F.hll_sketch_estimate(F.hll_sketch_agg(content))
+    counts = df.groupBy(group).agg(distinct_rows).limit(max_groups + 1).collect()
     if len(counts) > max_groups:
         raise ValueError(f"more than {max_groups} different values of {', '.join(by)}")
     rates = F.map_from_arrays(
         F.lit([key for key, _ in counts]).cast("array<bigint>"),
         F.lit([(2 * size + 50) / rows for _, rows in counts]).cast("array<double>"),
     )
-    ticket = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 53)) / (1 << 53)
+    ticket = F.pmod(content, F.lit(1 << 53)) / (1 << 53)
     thinned = df.where(ticket < rates[group]).distinct()
     order = Window.partitionBy(group).orderBy(ticket, *df.columns)
     numbered = thinned.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= size)

@@ -101,7 +101,7 @@ WORDINGS = (
     ("agpl-3.0", "affero foundation", f"affero {GPL} {BY_THE_FSF} 3"),
     ("agpl-3.0", "affero copyleft", f"gnu affero {GPL} is a free copyleft license"),
     ("agpl-3.0-or-later", "affero foundation", f"affero {GPL} {BY_THE_FSF} 3 of the license or"),
-    ("apache-2.0", "apache asf", "licensed to the apache software foundation asf under one or more"),
+    ("apache-2.0", "apache asf", "licensed to the apache software foundation asf under"),
     ("apache-2.0", "apache january", "apache license version 2 0 january 2004"),
     ("apache-2.0", "compliance", "you may not use this file except in compliance with the license"),
     ("artistic-1.0", "semblance", "maintains some semblance of artistic control"),
@@ -112,13 +112,13 @@ WORDINGS = (
     ("bsd-3-clause", "endorse promote", "used to endorse or promote products derived from this"),
     ("bsd-3-clause-clear", "party patent", "no express or implied licenses to any party s patent"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
-    ("bsl-1.0", "hereby organization", "hereby granted free of charge to any person or organization"),
+    ("bsl-1.0", "organization", "hereby granted free of charge to any person or organization"),
     ("busl-1.1", "anniversary", "on the change date or the fourth anniversary of the first"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
     ("cddl", "cddl header", "include this cddl header (?:notice )?in each file"),
     ("commons-clause", "grant sell", "the license does not grant to you the right to sell the"),
-    ("elastic-2.0", "hosted managed", "provide the software to third parties as a hosted or managed"),
-    ("gfdl", "invariant", "with no invariant sections no front cover texts and no back cover texts"),
+    ("elastic-2.0", "hosted", "provide the software to third parties as a hosted or managed"),
+    ("gfdl", "invariant", "with no invariant sections no front cover texts and no back cover"),
     ("gpl-1.0-or-later", "foundation option", f"{GPL} {BY_THE_FSF} 1 or at your option any later"),
     ("gpl-2.0", "public foundation", f"{GPL} {BY_THE_FSF} 2"),
     ("gpl-2.0", "june 1991", f"gnu {GPL} version 2 june 1991"),
@@ -143,8 +143,8 @@ WORDINGS = (
     ("mpl-1.1", "mozilla subject", "are subject to the mozilla public license version 1 1"),
     ("mpl-2.0", "mpl distributed", "if a copy of the mpl was not distributed with this file"),
     ("ofl", "font sold", "neither the font software nor any of its .{1,60} may be sold by itself"),
-    ("openssl", "openssl toolkit", "developed by the openssl project for use in the openssl toolkit"),
-    ("postgresql", "fee agreement", "without fee and without a written agreement is hereby granted"),
+    ("openssl", "openssl", "developed by the openssl project for use in the openssl toolkit"),
+    ("postgresql", "hereby fee", "without fee and without a written agreement is hereby granted"),
     ("psf-2.0", "python psf", "license agreement is between the python software foundation psf"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
@@ -358,12 +358,13 @@ MENTIONS = (
     ("no-redistribution", "redistributed", "may not be (?:\\S+ ){0,4}redistributed"),
     ("no-redistribution", "reproduced", "no part of this \\S+ may be reproduced"),
     ("no-training", "train", "may not be used to train (?:ai|artificial|machine|language)"),
-    ("no-training", "mining", "rights (?:are reserved )?including (?:those )?for text and data mining"),
+    ("no-training", "mining", "including (?:those|rights) for text and data mining"),
     ("noncommercial", "only", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"),
     ("proprietary", "proprietary", "(?:proprietary and confidential|confidential and proprietary)"),
     ("proprietary", "copying", "unauthori[sz]ed copying of this \\S+ (?:via any medium )?is"),
     ("proprietary", "user agreement", f"end user {LICENSE} agreement"),
-    ("public-domain", "public domain", "(?:placed|released|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "public domain", "(?:is|placed|released) in(?:to)? the public domain"),
+    ("public-domain", "dedicated domain", "dedicated to the public domain"),
     ("rights-reserved", "rights reserved", "all rights reserved"),
     ("rights-reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("rights-reserved", "droits", "tous droits r[ée]serv[ée]s"),

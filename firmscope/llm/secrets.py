@@ -22,7 +22,7 @@ LONG_TOKEN = r"""(?<![\w+/-])[\w+/-]{16,}+(?:={1,2}(?=["']?(?:[\s,;]|$)))?"""
 CANDIDATE = f"{ASSIGNMENT}{ASSIGNED_VALUE}|{LONG_TOKEN}"
 
 # How the access keys of widely used services begin.
-KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abprs]-|npm_|hf_|eyJ"
+KEY_PREFIXES = "A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abprs]-|npm_|hf_|eyJ"
 
 CONTEXT_CHARS = 48
 NEIGHBOURS = 3
@@ -94,10 +94,10 @@ def fit_secret_model(
 ) -> SecretModel:
     """Learn from candidates, as ``find_candidates`` gives them, with a boolean ``is_secret``.
 
-    Up to ``sample_size`` distinct findings of each kind are used. The dictionary and the cues, up to
-    ``words`` each, come from their surroundings. A finding without label or candidate is left out,
-    and other nulls count as empty. With only one kind every candidate is taken to be of that kind,
-    and with no findings none is removed.
+    Up to ``sample_size`` distinct findings of each kind are used. The dictionary and the cues, up
+    to ``words`` each, come from their surroundings. A finding without label or candidate is left
+    out, and other nulls count as empty. With only one kind every candidate is taken to be of that
+    kind, and with no findings none is removed.
     """
     labelled = findings.select(*FINDING_COLUMNS, F.col("is_secret").alias("label"))
     usable = labelled.where("label IS NOT NULL AND candidate != ''")
@@ -157,8 +157,8 @@ def _learn_vocabulary(sample: DataFrame, sizes: dict[bool, int], limit: int) ->
     near = F.explode(F.expr(f"array_distinct(concat({', '.join(_cue_places())}))")).alias("word")
     for_it = F.count_if("label") / sizes[True]
     against = F.count_if(~F.col("label")) / sizes[False]
-    leans = sample.select("label", near).groupBy("word")
-    leans = leans.agg(F.count("*").alias("count"), (for_it / (for_it + against) - 0.5).alias("lean"))
+    lean = (for_it / (for_it + against) - 0.5).alias("lean")
+    leans = sample.select("label", near).groupBy("word").agg(F.count("*").alias("count"), lean)
     cues = commonest(leans.where(f"count >= {MIN_CUE_FINDINGS} AND abs(lean) >= {MIN_CUE_LEAN}"))
     return Vocabulary(
         dictionary=[row.word for row in commonest(ordinary.where("count > 1"))],

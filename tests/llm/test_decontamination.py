@@ -6,7 +6,7 @@ from firmscope.llm import queries
 from firmscope.llm.decontamination import MatchRules, drop_contaminated, find_contamination
 from firmscope.llm.tables import SCHEMAS, read_corpus
 from tests.llm.corpus import ODD_ROWS, arrow_rows, prose
-from tests.support import bag, by_key, run_sql
+from tests.support import bag, run_sql
 
 QUESTION = (
     "{} carries {} {} of flour and {} carries {} {} more than {}. How many {} does {} carry if {} "
@@ -16,7 +16,7 @@ ORIGINAL = QUESTION.format(*"Ana 12 kg Bruno 7 kg Ana kg Bruno Ana 12".split())
 RENAMED = QUESTION.format(*"Zoë 1,250.5 pounds Li one pound Zoë pounds Li Zoë 1,250.5".split())
 SCRAMBLED = QUESTION.format(*"Zoë 5 pounds Li 9 kg Omar tons Zoë Ivo 3".split())
 PASSAGE = prose("passage", 40)
-ITEMS = [(1, ORIGINAL), (2, PASSAGE), (3, "Which river crosses the old capital?"), (4, "Yes or no?")]
+ITEMS = [*enumerate([ORIGINAL, PASSAGE, "Which river crosses the old capital?", "Yes or no?"], 1)]
 
 
 @pytest.fixture

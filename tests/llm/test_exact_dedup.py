@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firmscope.llm import exact_dedup
 from firmscope.llm.exact_dedup import DedupStream, drop_exact_duplicates
 from tests.llm.corpus import arrow_rows
-from tests.support import bag, scratch_tables
+from tests.support import bag, by_key, scratch_tables
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -21,7 +21,9 @@ def brute_force(rows):
     for doc_id, text in rows:
         groups[text or ""].append(doc_id)
     return Counter(
-        (doc_id, max(ids), len(ids), doc_id == max(ids)) for ids in groups.values() for doc_id in ids
+        (doc_id, max(ids), len(ids), doc_id == max(ids))
+        for ids in groups.values()
+        for doc_id in ids
     )
 
 
@@ -66,7 +68,7 @@ def test_colliding_digests_late_copies_and_a_crash_leave_the_result_exact(
 def test_the_state_holds_id_and_locator_and_the_text_is_fetched_from_there(spark, source, tmp_path):
     stream = DedupStream(spark, str(source), str(tmp_path / "job"))
     deliver(source, "first", [(7, "one"), (8, "two"), (9, "two")])
-    stream.start().result()
+    assert by_key(stream.start().result(), "doc_id", "first_id") == {7: 7, 8: 8, 9: 8}
     offsets = (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
     assert "RocksDBStateStoreProvider" in offsets and '"batchWatermarkMs":0' in offsets
 

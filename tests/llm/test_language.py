@@ -21,7 +21,8 @@ def dictionaries(training):
 
 
 def test_held_out_documents_are_identified_and_hardly_any_rejected(spark, generated):
-    found = queries.document_languages(spark, generated).join(read_corpus(spark, generated), "doc_id")
+    truth = read_corpus(spark, generated)
+    found = queries.document_languages(spark, generated).join(truth, "doc_id")
     accuracy, rejected, lowest, highest = (
         found.where("held_out")
         .selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))", "min(score)", "max(score)")

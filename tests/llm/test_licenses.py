@@ -3,7 +3,6 @@
 import re
 import warnings
 
-import pytest
 from hypothesis import find, settings
 from hypothesis import strategies as st
 
@@ -40,7 +39,9 @@ NOTICES = {
 
 def test_common_notices_get_their_most_specific_label(documents):
     found = scan_licenses(documents(enumerate(NOTICES))).selectExpr(
-        "text", "array_join(licenses, ',') AS listed", "(license_score > 0) = (listed != '') AS fits"
+        "text",
+        "array_join(licenses, ',') AS listed",
+        "(license_score > 0) = (listed != '') AS fits",
     )
     assert by_key(found.where("fits"), "text", "listed") == NOTICES
 

@@ -5,7 +5,6 @@ import re
 import string
 from hashlib import sha256
 
-import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array

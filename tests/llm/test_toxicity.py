@@ -34,7 +34,8 @@ def examples(spark, documents):
 @pytest.fixture(scope="module")
 def model(examples):
     words = random.Random(1).choices(list(GRADE_OF), k=400)
-    return fit_severity(examples([(f"{prose(n, 20)} {w}", GRADE_OF[w]) for n, w in enumerate(words)]))
+    graded = [(f"{prose(n, 20)} {word}", GRADE_OF[word]) for n, word in enumerate(words)]
+    return fit_severity(examples(graded))
 
 
 def test_one_set_of_weights_and_ordered_thresholds_recover_four_grades(documents, model):
