@@ -17,6 +17,11 @@ SLICE_BYTES = 1 << 20
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def readable_text() -> Column:
+    """``text`` as Arrow needs it: empty for null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch between texts into parts of about ``SLICE_BYTES``. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -25,14 +30,14 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column computed from ``text``, null counting as empty, one slice of texts at a time."""
+    """A column computed from the ``readable_text``, one slice of texts at a time."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, slices(texts))
 
     ship_package(SparkSession.active())
-    return F.arrow_udf(over_slices, result_type)(text_or_empty())
+    return F.arrow_udf(over_slices, result_type)(readable_text())
 
 
 def record(**fields: pa.Array | np.ndarray) -> pa.StructArray:

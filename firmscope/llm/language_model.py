@@ -23,11 +23,12 @@ from firmscope.llm.batches import (
     hash_strings,
     lists,
     map_texts,
+    readable_text,
     record,
     slices,
 )
 from firmscope.llm.bloom import LogFrequencyFilter, Quantizer, build_shard, shard_of
-from firmscope.llm.frames import text_or_empty, with_fields
+from firmscope.llm.frames import with_fields
 from firmscope.operators.joins import lookup
 from firmscope.shipping import ship_package
 from firmscope.storage.scratch import held_briefly, materialize
@@ -75,7 +76,7 @@ def train_ngram_model(
     if order < 1 or base < 2:
         raise ValueError("the order must be at least 1 and the base at least 2")
     ship_package(docs.sparkSession)
-    texts, quantizer = docs.select(text_or_empty().alias("text")), Quantizer(base)
+    texts, quantizer = docs.select(readable_text()), Quantizer(base)
     tallies = texts.mapInArrow(_tally_words, "word string, count bigint")
     word_counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
@@ -112,7 +113,7 @@ def score_texts(
     limit changes a result.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", readable_text())
     scorer = context.broadcast(_Scorer(model, common_words))
     (size,) = model.filter_shards.selectExpr("coalesce(sum(length(bits)), 0)").first()
     if size <= max_broadcast_bytes:

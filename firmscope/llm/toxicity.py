@@ -19,6 +19,7 @@ from firmscope.llm.frames import bounded_sample, text_or_empty, with_fields
 from firmscope.storage.scratch import materialize
 
 MAX_GRADES = 16
+LONGEST_WORD = 64
 MARKER_PRECISION = 0.8
 
 
@@ -141,7 +142,8 @@ def _cumulative_link_loss(
 def _telling_words(examples: DataFrame, limit: int) -> dict[str, float]:
     """The words whose examples' grades deviate most significantly, with a cautious mean grade."""
     (mean,) = examples.agg(F.avg("grade")).first()
-    words = examples.select("grade", F.explode("words").alias("word")).groupBy("word")
+    words = examples.select("grade", F.explode("words").alias("word"))
+    words = words.where(F.length("word") <= LONGEST_WORD).groupBy("word")
     totals = words.agg(F.count("*").alias("n"), F.sum("grade").alias("total")).where("n > 1")
     deviation = F.abs(F.col("total") - F.col("n") * F.lit(mean)) / F.sqrt("n")
     best = totals.orderBy(deviation.desc(), "word").limit(limit)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.llm import frames
-from firmscope.llm.batches import SLICE_BYTES, slices
+from firmscope.llm.batches import SLICE_BYTES, map_texts, slices
 from firmscope.llm.fitting import minimize
 from tests.support import bag
 
@@ -36,6 +36,13 @@ def test_slices_are_bounded_and_lose_no_text():
     assert all(sum(map(len, part.to_pylist()[1:])) <= SLICE_BYTES for part in parts)
 
 
+def test_bytes_that_are_no_utf8_do_not_fail_a_batch(spark):
+    # Deliberately corrupted for the test.
+    broken = spark.range(0, 1, numPartitions=1).selectExpr("string(x'61ff62') AS text")
+    upper = map_texts(lambda texts: pa.array(map(str.upper, texts.to_pylist())), "string")
+    assert broken.select(upper).first()[0] == "A\N{REPLACEMENT CHARACTER}B"
+
+
 def test_the_minimiser_follows_a_curved_valley_and_says_when_it_gives_up(caplog):
     def valley(point):
         x, y = point
