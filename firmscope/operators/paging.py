@@ -69,7 +69,7 @@ def paginate(
 
 
 def read_pages(df: DataFrame, cursors: Sequence[Cursor], fetch: Fetch) -> DataFrame:
-    """The rows that the cursors ask for, with ``listing`` and ``position``, from shared scans."""
+    """The rows that the cursors ask for, with ``_listing`` and ``position``, from shared scans."""
     arrived = []
     for seed in count():
         arrived += [cursor for cursor in cursors if cursor.offset - cursor.passed <= SAMPLE_ROWS]
@@ -82,7 +82,7 @@ def read_pages(df: DataFrame, cursors: Sequence[Cursor], fetch: Fetch) -> DataFr
         values = F.lit([getattr(cursor, field) for cursor in arrived]).cast("array<bigint>")
         return F.get(values, "_cursor")
 
-    places = {"listing": own("listing"), "position": own("passed") + F.col("position")}
+    places = {"_listing": own("listing"), "position": own("passed") + F.col("position")}
     on_page = F.col("position").between(own("offset") + 1, own("last"))
     return fetch(df, arrived).withColumns(places).where(on_page).drop("_cursor")
 

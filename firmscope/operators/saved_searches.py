@@ -99,7 +99,7 @@ def saved_search_pages(registry: DataFrame, saved: DataFrame, activities: DataFr
     for batch in _batches(saved, registry.columns):
         cursors = [state.cursor() for state in batch]
         pages = read_pages(_with_derived(rows, batch), cursors, _fetch_together)
-        answers.append(pages.withColumnRenamed("listing", "search_id"))
+        answers.append(pages.withColumnRenamed("_listing", "search_id"))
     return union_all(answer.select(answers[0].columns) for answer in answers)
 
 
