@@ -102,7 +102,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataF
         windows = _candidate_windows(docs, index)
         known = index.withColumnsRenamed({"start": "item_start", "slots": "item_slots"}).drop("key")
         matches = lookup(windows, "reading", known, on="reading", how="inner")
-        return materialize(_judge(matches, rules))
+        return materialize(_gather(matches, rules))
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -145,7 +145,7 @@ def _candidate_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
     return texts.select("digest", F.inline(found)).drop("key", "length").distinct()
 
 
-def _judge(matches: DataFrame, rules: MatchRules) -> DataFrame:
+def _gather(matches: DataFrame, rules: MatchRules) -> DataFrame:
     """Gather matching windows into passages, passages into items and items into findings.
 
     Windows form a passage if they lie at the same offset, so it has no more than its item has.

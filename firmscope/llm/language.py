@@ -65,11 +65,11 @@ def identify_language(
     the result is ``und`` with margin 0, rejected. Every row is returned, repeated ones too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
-    verdict = map_texts(
+    outcome = map_texts(
         lambda texts: _identify(texts, shared.value, min_margin),
         "lang_pred string, lang_margin double, lang_rejected boolean",
     )
-    return with_fields(docs, verdict)
+    return with_fields(docs, outcome)
 
 
 def _identify(texts: pa.Array, dictionaries: Mapping[str, bytes], min_margin: float) -> pa.Array:

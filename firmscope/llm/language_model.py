@@ -2,7 +2,7 @@
 
 Tokens are the runs between ASCII white space, with A-Z in lower case, and then one end token.
 Every n-gram of the training texts is entered; none is pruned. Beside the model's score comes an
-exact unigram baseline to judge it by.
+exact unigram baseline to compare it with.
 """
 
 import math

@@ -113,14 +113,16 @@ def fit_secret_model(
             return SecretModel(vocabulary, train_forest(stored, trees, depth))
 
 
-def judge_candidates(candidates: DataFrame, model: SecretModel, cutoff: float = 0.5) -> DataFrame:
+def classify_candidates(
+    candidates: DataFrame, model: SecretModel, cutoff: float = 0.5
+) -> DataFrame:
     """Add or replace ``probability`` and ``is_secret``, which holds from ``cutoff`` upwards."""
     rows = candidates.select(F.struct("*").alias("row"), *FINDING_COLUMNS)
     probability = computed_once(model.forest.probability("features")).alias("probability")
     judged = _with_features(rows, model.vocabulary).select("row", probability)
-    verdict = F.col("row").withField("probability", F.col("probability"))
-    verdict = verdict.withField("is_secret", F.col("probability") >= cutoff)
-    return judged.select(verdict.alias("row")).select("row.*")
+    outcome = F.col("row").withField("probability", F.col("probability"))
+    outcome = outcome.withField("is_secret", F.col("probability") >= cutoff)
+    return judged.select(outcome.alias("row")).select("row.*")
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> DataFrame:
@@ -132,7 +134,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> D
     length = F.length("candidate")
     shown = F.left("candidate", F.least(F.lit(4), (length / 5).cast("int")))
     return (
-        judge_candidates(find_candidates(docs, path), model)
+        classify_candidates(find_candidates(docs, path), model)
         .where("is_secret")
         .select(
             "doc_id",

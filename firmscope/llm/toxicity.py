@@ -100,14 +100,14 @@ def fit_severity(
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Add the model's verdict on every whole ``text``, replacing columns of the same names.
+    """Add the model's assessment of every whole ``text``, replacing columns of the same names.
 
     ``expected_severity`` is the mean grade under the model and ``severity_grade`` the median one,
     the lower on a tie. ``toxicity`` is the probability of a grade above 0. A null or empty text is
     judged as having no words. Every row is returned, repeated ones too.
     """
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         words = alphanumeric_words(pc.utf8_lower(texts))
         known = pc.index_in(words.distinct, pa.array(model.words, pa.string()))
         features = known.fill_null(-1).to_numpy()[words.codes]
@@ -121,8 +121,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             expected_severity=probabilities @ model.grades,
         )
 
-    verdict = map_texts(judge, "toxicity double, severity_grade int, expected_severity double")
-    return with_fields(docs, verdict)
+    outcome = map_texts(assess, "toxicity double, severity_grade int, expected_severity double")
+    return with_fields(docs, outcome)
 
 
 def _cumulative_link_loss(

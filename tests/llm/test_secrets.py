@@ -11,7 +11,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from firmscope.llm.forest import train_forest
-from firmscope.llm.secrets import find_candidates, fit_secret_model, judge_candidates, scan_secrets
+from firmscope.llm.secrets import (
+    classify_candidates,
+    find_candidates,
+    fit_secret_model,
+    scan_secrets,
+)
 from tests.llm.corpus import LONG_TEXT, prose
 from tests.support import bag, physical_plan
 
@@ -72,7 +77,7 @@ def test_a_finding_does_not_give_its_secret_away(documents, model):
 
 def test_one_huge_candidate_and_thousands_in_one_text(documents, model):
     docs = documents([(1, "aB3" * 70_000), (2, "key=abcdef " * 5000)])
-    judged = judge_candidates(find_candidates(docs), model).where("probability BETWEEN 0 AND 1")
+    judged = classify_candidates(find_candidates(docs), model).where("probability BETWEEN 0 AND 1")
     assert bag(judged, "doc_id") == {(1,): 1, (2,): 5000}
 
 
@@ -80,15 +85,15 @@ def test_odd_rows(odd_docs, documents, model):
     assert scan_secrets(odd_docs, model).count() == scan_secrets(documents([]), model).count() == 0
     extra = {name: F.lit(None).cast("string") for name in ("path", "before", "after", "is_secret")}
     candidates = odd_docs.withColumns({**extra, "candidate": F.left("text", F.lit(30))})
-    judged = judge_candidates(candidates, model).where("is_secret IS NOT NULL")
+    judged = classify_candidates(candidates, model).where("is_secret IS NOT NULL")
     assert judged.columns == [*candidates.columns, "probability"]
     assert judged.count() == odd_docs.count()
 
 
-@pytest.mark.parametrize(("kept", "verdict"), [("false", True), ("NOT is_secret", False)])
-def test_findings_of_one_kind_or_none_give_a_constant_verdict(findings, kept, verdict):
-    judged = judge_candidates(findings, fit_secret_model(findings.where(kept)))
-    assert set(bag(judged, "is_secret")) == {(verdict,)}
+@pytest.mark.parametrize(("kept", "outcome"), [("false", True), ("NOT is_secret", False)])
+def test_findings_of_one_kind_or_none_give_a_constant_outcome(findings, kept, outcome):
+    judged = classify_candidates(findings, fit_secret_model(findings.where(kept)))
+    assert set(bag(judged, "is_secret")) == {(outcome,)}
 
 
 def test_the_sql_forest_gives_the_probabilities_of_the_trained_one(spark):
