@@ -93,12 +93,13 @@ def test_segments_are_compact(inputs):
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 8])
-def test_each_of_a_few_distinct_points_gets_its_own_segment(table, distinct):
+def test_each_of_a_few_distinct_points_gets_its_own_segment(table, caplog, distinct):
     capitals = [0] * 500 + [10**9, 1000, 1001, 1002, 1003, 1004, 1005][: distinct - 1]
     rows = ({"situacao": ACTIVE, "capital_social": Decimal(capital)} for capital in capitals)
     segmented = segment_establishments(table("establishments", *rows), date(2026, 1, 1))
     found = by_key(segmented.distinct(), "segment", "capital_social")
     assert found == dict(enumerate(sorted(set(capitals))))
+    assert (f"only {distinct} of 8 segments could be filled" in caplog.text) == (distinct < 8)
 
 
 @pytest.mark.parametrize(
