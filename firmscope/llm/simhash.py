@@ -5,6 +5,7 @@ differs in at most one bit. That segment is then equal as it stands, or with tha
 wildcard. Fingerprints are indexed under all these variants, joined on them and verified.
 """
 
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -21,6 +22,7 @@ from firmscope.storage.scratch import discard, held_briefly, materialize
 
 SHINGLE_SEED = 42
 SHINGLES_PER_VOTE = 1 << 15
+ALL_BITS = -1
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -48,15 +50,14 @@ def link_fingerprints(
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be between 0 and 63 bits")
-    crowd = (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .selectExpr("*", "0L AS bucket", "-1L AS unused", f"{max_distance} AS budget")
-    )
+    whole = [f"{ALL_BITS}L AS unused", f"{max_distance} AS budget", "0L AS bucket"]
+    crowd = fingerprints.select("fingerprint").distinct().selectExpr("*", *whole)
     crowded = F.expr(f"members > {bucket_limit} AND bit_count(unused) > budget")
-    levels = [materialize(_shared_signatures(crowd))]
-    while not (crowd := levels[-1].where(crowded)).isEmpty():
-        levels.append(materialize(_shared_signatures(crowd)))
+    levels, shapes = [], [(ALL_BITS, max_distance)]
+    while shapes:
+        levels.append(_shared_signatures(_signatures(crowd, shapes)))
+        crowd = levels[-1].where(crowded)
+        shapes = crowd.select("unused", "budget").distinct().collect()
     index = union_all(levels).where(~crowded).select("bucket", "fingerprint")
     pairs = index.toDF("bucket", "src").join(index.toDF("bucket", "dst"), "bucket")
     close = pairs.where(f"src < dst AND bit_count(src ^ dst) <= {max_distance}")
@@ -98,7 +99,7 @@ def _group_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
     own = fingerprint(shingle_words).alias("fingerprint")
     rows = materialize(docs.select(_row_key().alias("key"), own))
     links = link_fingerprints(rows, max_distance)
-    components = materialize(connected_components(links))
+    components = connected_components(links)
     discard(links)
     placed = lookup(rows, "fingerprint", components, on="node").select(
         "key", "fingerprint", F.coalesce("component", "fingerprint").alias("group")
@@ -114,12 +115,11 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _shared_signatures(crowd: DataFrame) -> DataFrame:
-    """The signatures that can link two fingerprints, each with its number of ``members``.
+def _shared_signatures(signatures: DataFrame) -> DataFrame:
+    """A stored table of the signatures that can link two fingerprints, with their ``members``.
 
     A wildcard does so only if it hides both values, since the plain segment finds the rest.
     """
-    signatures = _signatures(crowd)
     buckets = signatures.groupBy(F.col("bucket").alias("key")).agg(
         F.count("*").alias("members"), (F.min("hidden") != F.max("hidden")).alias("links")
     )
@@ -128,28 +128,23 @@ def _shared_signatures(crowd: DataFrame) -> DataFrame:
         return materialize(found.select("row.*", "members"))
 
 
-def _signatures(crowd: DataFrame) -> DataFrame:
-    """Cut the ``unused`` bits of each row for its ``budget`` of differences, and list all variants.
+def _signatures(crowd: DataFrame, shapes: Iterable[tuple[int, int]]) -> DataFrame:
+    """All variants of each row, whose ``unused`` bits and ``budget`` are one of the ``shapes``.
 
-    Bit sets are masks. ``hidden`` is what the variant leaves open: the bit under the wildcard or,
-    for a plain segment, the rest of the fingerprint. The ways of cutting, which are broadcast,
-    depend on the distance alone: for two bits there are at most a few hundred.
+    ``hidden`` is what a variant leaves open: the bit under the wildcard or, for a plain segment,
+    the rest of the fingerprint.
     """
-    bits = "filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), bit -> unused & bit != 0)"
-    segments = (
-        crowd.select("unused", "budget")
-        .distinct()
-        .selectExpr("*", f"{bits} AS bits", "budget DIV 2 + 1 AS parts")
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .withColumn("bits", F.expr("filter(bits, (bit, n) -> n * parts DIV size(bits) = part)"))
-    )
-    variants = segments.selectExpr(
-        "unused",
-        "budget",
-        "reduce(bits, 0L, (mask, bit) -> mask | bit) AS segment",
-        "explode(array_append(IF(budget > 0, bits, array()), 0L)) AS wildcard",
+    cases = " ".join(
+        f"WHEN unused = {unused}L AND budget = {budget} THEN array("
+        + ", ".join(f"({segment}L, {wildcard}L)" for segment, wildcard in _variants(unused, budget))
+        + ")"
+        for unused, budget in shapes
     )
-    return crowd.join(F.broadcast(variants), ["unused", "budget"]).selectExpr(
+    # The rows are about to multiply, so they must not be merged into a few small partitions first.
+    # Spark would skip a shuffle by the plain fingerprint, by which they have just been grouped.
+    tasks = int(crowd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = crowd.repartition(tasks, F.xxhash64("fingerprint"))
+    return spread.selectExpr("*", f"inline(CASE {cases} END) AS (segment, wildcard)").selectExpr(
         "fingerprint",
         "xxhash64(bucket, segment, wildcard, fingerprint & segment & ~wildcard) AS bucket",
         "unused & ~segment AS unused",
@@ -158,6 +153,15 @@ def _signatures(crowd: DataFrame) -> DataFrame:
     )
 
 
+def _variants(unused: int, budget: int) -> Iterator[tuple[int, int]]:
+    """Masks for each segment of the unused bits, alone and with each of its bits as wildcard."""
+    bits = [bit for bit in (*(1 << n for n in range(63)), -1 << 63) if unused & bit]
+    parts = budget // 2 + 1
+    for part in range(parts):
+        segment = bits[part * len(bits) // parts : (part + 1) * len(bits) // parts]
+        yield from ((sum(segment), wildcard) for wildcard in [0, *(segment if budget else [])])
+
+
 def _simhash(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
