@@ -16,13 +16,14 @@ from firmscope.streaming.tables import UpsertTable
 
 # Records count however late they come, so no watermark may expire state. RocksDB keeps that
 # state on disk instead of on the heap, checkpoints only what changed, and shares one memory
-# allowance among all partitions of an executor.
+# allowance among all partitions of an executor. It would also reserve 4 MB of disk for each.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 BATCH_BYTES = 64 << 30
 _starting = Lock()
