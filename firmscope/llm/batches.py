@@ -16,6 +16,21 @@ from firmscope.shipping import ship_package
 SLICE_BYTES = 1 << 20
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# Just under two slices, since a batch is closed by the text that takes it over the limit.
+BATCH_BYTES = 2_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and limit Arrow batches to ``BATCH_BYTES`` unless the session has a limit.
+
+    Spark's own batches hold tens of megabytes of text. Each is copied several times outside the
+    executor's heap, and the allocators there keep what they were once asked for.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def readable_text() -> Column:
     """``text`` as Arrow needs it: empty for null, and with U+FFFD for bytes that are no UTF-8."""
@@ -35,8 +50,10 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, slices(texts))
+        # The worker outlives its task and would sit on the freed buffers through later stages.
+        pa.default_memory_pool().release_unused()
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)(readable_text())
 
 

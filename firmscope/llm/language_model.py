@@ -23,6 +23,7 @@ from firmscope.llm.batches import (
     hash_strings,
     lists,
     map_texts,
+    prepare_workers,
     readable_text,
     record,
     slices,
@@ -30,7 +31,6 @@ from firmscope.llm.batches import (
 from firmscope.llm.bloom import LogFrequencyFilter, Quantizer, build_shard, shard_of
 from firmscope.llm.frames import with_fields
 from firmscope.operators.joins import lookup
-from firmscope.shipping import ship_package
 from firmscope.storage.scratch import held_briefly, materialize
 
 # In upper case, so that no word of a text can equal it. It also stands before the first word.
@@ -75,7 +75,7 @@ def train_ngram_model(
     """
     if order < 1 or base < 2:
         raise ValueError("the order must be at least 1 and the base at least 2")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts, quantizer = docs.select(readable_text()), Quantizer(base)
     tallies = texts.mapInArrow(_tally_words, "word string, count bigint")
     word_counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))

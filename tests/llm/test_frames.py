@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.llm import frames
-from firmscope.llm.batches import SLICE_BYTES, map_texts, slices
+from firmscope.llm.batches import (
+    BATCH_BYTES,
+    BATCH_SETTING,
+    SLICE_BYTES,
+    map_texts,
+    prepare_workers,
+    slices,
+)
 from firmscope.llm.fitting import minimize
 from tests.support import bag
 
@@ -36,6 +43,22 @@ def test_slices_are_bounded_and_lose_no_text():
     assert all(sum(map(len, part.to_pylist()[1:])) <= SLICE_BYTES for part in parts)
 
 
+@pytest.mark.parametrize("own_limit", [None, 100_000])
+def test_batches_are_bounded_and_a_limit_of_the_session_stands(spark, configure, own_limit):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    configure({BATCH_SETTING: str(own_limit or 1)})
+    if own_limit is None:
+        spark.conf.unset(BATCH_SETTING)
+    prepare_workers(spark)
+    texts = spark.range(0, 1000, numPartitions=1).selectExpr("rpad(id, 10000, 'x') AS text")
+    batches = texts.mapInArrow(sizes, "rows bigint")
+    rows, largest = batches.selectExpr("sum(rows)", "max(rows)").first()
+    assert rows == 1000
+    assert largest <= (own_limit or BATCH_BYTES) // 10_000 + 1
+
+
 def test_bytes_that_are_no_utf8_do_not_fail_a_batch(spark):
     # Deliberately corrupted for the test.
     broken = spark.range(0, 1, numPartitions=1).selectExpr("string(x'61ff62') AS text")
