@@ -62,6 +62,10 @@ class LogFrequencyFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The approximate count of each key."""
+        return self.quantizer.counts(self.levels(keys))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many probes in a row find each key."""
         words = np.frombuffer(self.bits, np.uint64)
         shards = shard_of(keys, len(self.sizes))
         levels, rising = np.zeros(len(keys), np.int8), np.arange(len(keys))
@@ -72,7 +76,7 @@ class LogFrequencyFilter:
             if not len(rising):
                 break
             levels[rising] = level
-        return self.quantizer.counts(levels)
+        return levels
 
 
 def _place(keys: np.ndarray, level: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

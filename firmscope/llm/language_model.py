@@ -8,7 +8,7 @@ exact unigram baseline to compare it with.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +83,7 @@ def train_ngram_model(
     shards = order * tokens // NGRAMS_PER_SHARD + 1
 
     def build(tallies: pa.Table) -> pa.Table:
-        keys, counts = (pc.list_flatten(tallies[name]).to_numpy() for name in ("keys", "counts"))
+        keys, counts = (_flat(tallies[name]) for name in ("keys", "counts"))
         keys, slots = np.unique(keys.view(np.uint64), return_inverse=True)
         bits = build_shard(keys, quantizer.levels(np.bincount(slots, counts)), bits_per_entry)
         return pa.table({"shard": tallies["shard"][:1], "bits": [bits]})
@@ -123,11 +123,12 @@ def score_texts(
         scored = _numbered(with_fields(texts, scores).drop("text"))
         whole.destroy()
     else:
-        with held_briefly(texts.withColumn("row", F.monotonically_increasing_id())) as rows:
-            answered = rows.join(_ask_shards(rows, model), "row").drop("row")
+        with held_briefly(_in_blocks(texts)) as blocks:
+            answered = blocks.groupBy("block").cogroup(_ask_shards(blocks, model).groupBy("asker"))
             scored = _numbered(
-                answered.mapInArrow(
-                    lambda batches: scorer.value.score_answered(batches), f"doc_id bigint, {SCORES}"
+                answered.applyInArrow(
+                    lambda rows, answers: scorer.value.score_block(rows, answers),
+                    f"doc_id bigint, {SCORES}",
                 )
             )
     scorer.destroy()
@@ -146,6 +147,7 @@ class _Scorer:
         self.hashes, self.words = hashes[by_hash], words.take(by_hash)
         self.counts = np.append(0, common["count"].to_numpy())[by_hash]
         self.order, self.smoothed_tokens = model.order, model.smoothed_tokens
+        self.quantizer = model.quantizer
 
     def score(self, texts: pa.Array, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
         """The ``SCORES`` of each text. Words that are not common are left over in ``rare``."""
@@ -167,17 +169,18 @@ class _Scorer:
             score=per_text(np.log10(self._probabilities(tokens, hashes, counts_of))),
         )
 
-    def score_answered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``score`` for texts that bring the ``answers`` of the shards with them."""
-        for batch in batches:
-            start = 0
-            for texts in slices(batch["text"]):
-                rows, start = batch.slice(start, len(texts)), start + len(texts)
-                keys, counts = (field.to_numpy() for field in rows["answers"].flatten().flatten())
-                keys, first = np.unique(keys.view(np.uint64), return_index=True)
-                scores = self.score(texts, lambda asked: counts[first[keys.searchsorted(asked)]])
-                ids = rows["doc_id"].cast(pa.int64())
-                yield pa.RecordBatch.from_struct_array(scores).add_column(0, "doc_id", ids)
+    def score_block(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """``score`` for a block of texts, given the ``answers`` of the shards to its questions."""
+        keys, levels = (np.append(_flat(answers[name]), 0) for name in ("keys", "levels"))
+        keys, first = np.unique(keys.view(np.uint64), return_index=True)
+        counts = self.quantizer.counts(levels[first])
+
+        def counts_of(asked: np.ndarray) -> np.ndarray:
+            slots = keys.searchsorted(asked) % len(keys)
+            return counts[slots] * (keys[slots] == asked)
+
+        scores = self.score(rows["text"].combine_chunks(), counts_of)
+        return pa.Table.from_struct_array(scores).add_column(0, "doc_id", rows["doc_id"])
 
     def _probabilities(
         self, tokens: Words, hashes: np.ndarray, counts_of: Callable[[np.ndarray], np.ndarray]
@@ -228,29 +231,78 @@ def _add_rare_words(scored: DataFrame, model: NgramModel) -> DataFrame:
     )
 
 
-def _ask_shards(rows: DataFrame, model: NgramModel) -> DataFrame:
-    """Each ``row`` with the ``answers`` of the filter for the distinct n-grams of its text."""
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """The texts with a ``block`` number, which the rows of one slice share. Store before use."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for part in slices(batch["text"]):
+                rows, start = batch.slice(start, len(part)), start + len(part)
+                yield rows.set_column(0, "block", pa.repeat(rows["block"][0], len(rows)))
+
+    numbered = texts.select(
+        F.monotonically_increasing_id().alias("block"), F.col("doc_id").cast("long"), "text"
+    )
+    return numbered.mapInArrow(label, "block bigint, doc_id bigint, text string")
+
+
+def _ask_shards(blocks: DataFrame, model: NgramModel) -> DataFrame:
+    """For each block, the ``asker``, those ``keys`` of its n-grams that have ``levels`` above 0.
+
+    A block asks about each n-gram once, in one row per shard. Each shard is sorted ahead of its
+    questions, which then stream past it, so a task holds one shard however many there are of both.
+    """
     order, shards, quantizer = model.order, model.shards, model.quantizer
 
-    def keys_of(texts: pa.Array) -> pa.Array:
-        keys, owners = _all_ngrams(texts, order)
-        by_text = owners.argsort(kind="stable")
-        return lists(keys[by_text].view(np.int64), owners[by_text], len(texts))
-
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        part = LogFrequencyFilter(dict(enumerate(shard["bits"].to_pylist())), 1, quantizer)
-        counts = part.counts(asked["key"].to_numpy().view(np.uint64))
-        return pa.table({"key": asked["key"], "count": counts})
-
-    keys = F.explode(F.array_distinct(map_texts(keys_of, "array<bigint>")))
-    questions = rows.select("row", keys.alias("key"))
-    shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * shards, 32).cast("int")
-    asked = questions.select("key").distinct().withColumn("shard", shard).groupBy("shard")
-    counts = asked.cogroup(model.filter_shards.groupBy("shard")).applyInArrow(
-        probe, "key bigint, count double"
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _runs_of_equal(batches, "block"):
+            keys = np.sort(pc.unique(_all_ngrams(rows["text"], order)).to_numpy())
+            packed = _packed_by_shard(keys, shards)
+            yield packed.append_column("asker", pa.repeat(block, len(packed)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for shard, rows in _runs_of_equal(batches, "shard"):
+            if bits := rows["bits"][0].as_py():
+                held, rows = {shard: LogFrequencyFilter({0: bits}, 1, quantizer)}, rows[1:]
+            if shard in held and len(rows):
+                keys = _flat(rows["keys"])
+                levels = held[shard].levels(keys.view(np.uint64))
+                owners = pc.list_parent_indices(rows["keys"]).to_numpy()[levels > 0]
+                found = (lists(values[levels > 0], owners, len(rows)) for values in (keys, levels))
+                yield pa.record_batch([rows["asker"], *found], ["asker", "keys", "levels"])
+
+    questions = blocks.mapInArrow(ask, "shard int, keys array<bigint>, asker bigint")
+    return (
+        questions.unionByName(model.filter_shards, allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.isnull("bits"))
+        .mapInArrow(answer, "asker bigint, keys array<bigint>, levels array<tinyint>")
     )
-    answers = F.collect_list(F.struct("key", "count")).alias("answers")
-    return lookup(questions, "key", counts, on="key").groupBy("row").agg(answers)
+
+
+def _runs_of_equal(
+    batches: Iterator[pa.RecordBatch], column: str
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each batch cut wherever an integer column changes, with the value that each part has."""
+    for batch in batches:
+        values = batch[column].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(values)) + 1), len(values)]
+        yield from ((int(values[at]), batch[at:stop]) for at, stop in pairwise(cuts) if stop > at)
+
+
+def _packed_by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their values as lists in one row per shard, to keep a shuffle small."""
+    present, starts = np.unique(shard_of(keys, shards), return_index=True)
+    offsets = np.append(starts, len(keys)).astype(np.int32)
+    columns = {"keys": keys.view(np.int64), **values}
+    packed = {name: pa.ListArray.from_arrays(offsets, column) for name, column in columns.items()}
+    return pa.record_batch({"shard": present, **packed})
+
+
+def _flat(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(packed).to_numpy()
 
 
 def _tokenize(texts: pa.Array) -> Words:
@@ -273,14 +325,11 @@ def _ngrams(
         yield keys, positions >= n - 2
 
 
-def _all_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the n-grams of all lengths, and the numbers of the texts they stand in."""
+def _all_ngrams(texts: pa.Array, order: int) -> np.ndarray:
+    """The keys of the n-grams of all lengths."""
     tokens = _tokenize(texts)
-    ngrams = list(_ngrams(tokens, hash_strings(tokens.distinct), order))
-    return (
-        np.concatenate([keys[whole] for keys, whole in ngrams]),
-        np.concatenate([tokens.owners[whole] for _, whole in ngrams]),
-    )
+    ngrams = _ngrams(tokens, hash_strings(tokens.distinct), order)
+    return np.concatenate([keys[whole] for keys, whole in ngrams])
 
 
 def _runs_of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ...]]:
@@ -301,16 +350,7 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tally_ngrams(
     batches: Iterator[pa.RecordBatch], order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Counts of distinct n-grams, packed into one row per shard to keep the shuffle small."""
     for run in _runs_of_slices(batches):
-        found = np.concatenate([_all_ngrams(texts, order)[0] for texts in run])
+        found = np.concatenate([_all_ngrams(texts, order) for texts in run])
         keys, counts = np.unique(found, return_counts=True)
-        present, starts = np.unique(shard_of(keys, shards), return_index=True)
-        offsets = np.append(starts, len(keys)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "shard": present,
-                "keys": pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
-            }
-        )
+        yield _packed_by_shard(keys, shards, counts=counts.astype(np.int32))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -78,6 +79,24 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(documents, monkeyp
     assert np.array(joined) == pytest.approx(np.array(broadcast))
 
 
+def test_shards_answer_for_odd_rows_however_the_batches_are_cut(odd_docs, configure, monkeypatch):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 20_000)
+    model = train_ngram_model(odd_docs)
+    broadcast = score_texts(odd_docs, model)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    joined = score_texts(odd_docs, model, max_broadcast_bytes=0)
+    columns = "doc_id", "n_tokens", "score"
+    assert bag(joined, *columns) == bag(broadcast, *columns)
+    assert score_texts(odd_docs.limit(0), model, max_broadcast_bytes=0).collect() == []
+
+
+def test_a_block_is_scored_though_no_shard_knows_any_of_it(documents):
+    model = train_ngram_model(documents([(1, "a b")]))
+    hollow = replace(model, filter_shards=model.filter_shards.limit(0))
+    scored = score_texts(documents([(1, "a b")]), hollow, max_broadcast_bytes=-1)
+    assert scored.first().score == pytest.approx(3 * math.log10(0.1 / model.smoothed_tokens))
+
+
 def test_familiar_word_order_scores_higher_though_the_baseline_cannot_tell(documents):
     words = TRAINING[0].split()
     docs = documents([(1, TRAINING[0]), (2, " ".join(random.Random(1).sample(words, len(words))))])
