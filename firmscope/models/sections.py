@@ -1,5 +1,7 @@
 """Suggesting the section of an establishment from the words of its legal name."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from firmscope.storage.scratch import materialize
 # family name, thus says little.
 SMOOTHING = 20
 
+# A task holds a count or a score per section for each of its words or names. Tasks are therefore
+# sized by rows: the compressed bytes by which Spark sizes them say little about that memory.
+ROWS_PER_TASK = 200_000
+
 
 def predict_sections(registry: DataFrame, activities: DataFrame) -> DataFrame:
     """Each row with a valid ID, its own ``secao`` and the ``predicted_secao`` of its name.
@@ -36,12 +42,18 @@ def predict_sections(registry: DataFrame, activities: DataFrame) -> DataFrame:
     if not priors:
         return rows.drop("name").withColumn("predicted_secao", F.lit(None).cast("string"))
 
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+    # Hashing the weights lets the many names with a word like "ltda" stream by without a sort.
+    weights = _word_weights(training.repartition(tasks, "name"), priors).hint("shuffle_hash")
     words = rows.select("name").distinct().select("name", _each_word())
     totals = (F.sum(F.col("weights")[i]) + F.log(F.lit(p)) for i, p in enumerate(priors.values()))
     scores = F.array(*totals)
     best = F.get(F.lit(list(priors)), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+    # The join scatters the words of a name, so summing before the shuffle would combine nothing.
     predictions = (
-        lookup(words, "word", _word_weights(training, priors), on="word", how="inner")
+        lookup(words, "word", weights, on="word", how="inner")
+        .repartition(tasks, "name")
         .groupBy("name")
         .agg(best.alias("predicted_secao"))
     )

@@ -1,5 +1,6 @@
 """The models by their accuracy on companies that they did not learn from."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from firmscope.models.sections import predict_sections
 from firmscope.models.segments import segment_establishments
 from firmscope.queries import models
 from firmscope.queries.inputs import SNAPSHOT_DATE, Inputs
-from tests.support import bag, by_key, make_id
+from tests.support import bag, by_key, make_id, physical_plan
 
 
 @pytest.fixture
@@ -78,6 +79,18 @@ def test_sections_are_predicted_without_the_held_out_labels(inputs):
     assert bag(blind, "cnpj", "predicted_secao") == bag(predicted, "cnpj", "predicted_secao")
 
 
+def test_sections_are_scored_in_tasks_of_a_bounded_size(inputs, configure, monkeypatch):
+    expected = bag(predict_sections(inputs.registry, inputs["activities"]))
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("firmscope.models.sections.ROWS_PER_TASK", 100, raising=False)
+    predicted = predict_sections(inputs.registry, inputs["activities"])
+    plan = physical_plan(predicted)
+    summed = re.search(r"partial_sum.*\n.*Exchange hashpartitioning\(name#\d+, (\d+)\)", plan)
+    assert summed and int(summed[1]) >= expected.total() / 100
+    assert re.search(r"ShuffledHashJoin .*Inner, BuildRight", plan)
+    assert bag(predicted) == expected
+
+
 def test_segments_are_compact(inputs):
     rows = models.segment_establishments(inputs.spark, inputs.folder).toPandas()
     rows["age"] = (pd.Timestamp(SNAPSHOT_DATE) - pd.to_datetime(rows.data_abertura)).dt.days
