@@ -15,6 +15,7 @@ from firmscope.operators.cleaning import (
     without_valid_id,
 )
 from firmscope.operators.joins import flag_members, lookup, union_all
+from firmscope.operators.sieves import sieve
 from firmscope.operators.similarity import close_names, nearest_names
 from firmscope.storage.scratch import Store, materialize, workspace
 
@@ -67,14 +68,15 @@ def resolve_entities(entries: DataFrame, registry: DataFrame) -> DataFrame:
         companies = store(_company_names(registry, entries))
         names = store(_with_words(mentions))
         probes = store(_probes(names, store(_with_words(companies)), store))
-        directory = _directory(companies, probes.select("key").distinct())
+        directory = _directory(companies, probes.select("key"), root_set(entries))
         links = _most_trusted(lookup(probes, "key", directory, on="key", how="inner"))
         names = store(names.join(links, "name", "left"))
+        roots = sieve(with_valid_ids(registry).select(company_root().alias("root")), "root", names)
         unknown = names.where("trust IS NULL AND words != ''").select("words").distinct()
         names = lookup(names, "words", _common_spellings(unknown, store), on="words")
         words = F.coalesce("common_words", F.nullif("words", F.lit("")), "name")
         linked = lookup(mentions, "name", names, on="name")
-        resolved = flag_members(linked, "root", {"in_registry": root_set(registry)}).select(
+        resolved = flag_members(linked, "root", {"in_registry": roots}).select(
             "lista",
             "nome",
             F.col("n").alias("n_entries"),
@@ -92,20 +94,17 @@ def _with_words(named: DataFrame) -> DataFrame:
 
 
 def _company_names(registry: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each company's folded names, with its ``standing`` against namesakes."""
+    """Each company's folded names, and whether it is ``active`` under them."""
     aliases = entries.select("cnpj", F.col("nome").alias("razao_social"))
-    names = (
+    return (
         with_valid_ids(registry.unionByName(aliases, allowMissingColumns=True))
         .select(company_root().alias("root"), unless_blank(fold("razao_social")), "situacao")
         .groupBy("root", "name")
         .agg(F.bool_or(is_true(is_active())).alias("active"))
     )
-    flagged = flag_members(names, "root", {"listed": root_set(entries)})
-    standing = F.col("listed").cast("int") * 2 + F.col("active").cast("int")
-    return flagged.select("root", "name", standing.alias("standing"))
 
 
-def _directory(companies: DataFrame, wanted: DataFrame) -> DataFrame:
+def _directory(companies: DataFrame, wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """One row per wanted ``key`` under which companies are found, summing up those ``rivals``.
 
     Namesakes are settled here by aggregation, so an entry is never paired with each of them.
@@ -124,13 +123,15 @@ def _directory(companies: DataFrame, wanted: DataFrame) -> DataFrame:
         F.transform(shortenings, lambda kept: _key("part", F.array_join(kept, " "))),
     )
     keyed = companies.withColumn("words", F.split(significant_words("name"), " ")).select(
-        "root", "standing", F.explode(keys).alias("key")
+        "root", "active", F.explode(keys).alias("key")
     )
-    rivals = (
-        lookup(keyed, "key", wanted, on="key", how="left_semi")
+    found = (
+        lookup(sieve(keyed, "key", wanted), "key", wanted.distinct(), on="key", how="left_semi")
         .groupBy("key", "root")
-        .agg(F.max("standing").alias("standing"))
+        .agg(F.bool_or("active").alias("active"))
     )
+    standing = F.col("listed").cast("int") * 2 + F.col("active").cast("int")
+    rivals = flag_members(found, "root", {"listed": listed}).withColumn("standing", standing)
     summary = F.struct(
         F.count("*").alias("n"),
         F.min(F.struct(-F.col("standing"), "root")).alias("smallest"),
@@ -160,21 +161,24 @@ def _probes(names: DataFrame, known: DataFrame, store: Store) -> DataFrame:
         trust = F.lit(METHODS.index(method)).alias("trust")
         return rows.select("name", trust, _key(kind, text).alias("key"))
 
-    def spellings(rows: DataFrame) -> DataFrame:
-        both = F.explode(F.array_remove(F.array("name", "words"), "")).alias("name")
-        return store(rows.select(both).distinct())
-
-    # One search serves whole names and significant words, since a slip may lie in a filler word.
-    strange = names.join(known, "name", "left_anti")
-    close = store(close_names(spellings(strange), spellings(known)))
-    nearest = {
-        kind: _least_of_each(lookup(close, "candidate", known, on=kind, how="semi"), "distance")
-        for kind in ("name", "words")
-    }
-    mistyped = nearest["name"].join(strange, "name", "left_semi")
-    respelled = lookup(strange, "words", nearest["words"], on="name", how="inner")
-    containers = _containers(strange.select("words").distinct(), known.select("words").distinct())
-    contained = lookup(strange, "words", containers, on="words", how="inner")
+    def without_known(rows: DataFrame, kind: str) -> DataFrame:
+        same = sieve(known.select(kind).where(F.col(kind) != ""), kind, names)
+        return lookup(rows, kind, same.distinct(), on=kind, how="left_anti")
+
+    def nearest(sought: DataFrame, among: DataFrame) -> DataFrame:
+        close = store(close_names(sought.toDF("name"), among.toDF("name")))
+        return _least_of_each(close, "distance")
+
+    # A search takes only the names for which the more trusted ones before it found nothing.
+    strange = store(without_known(without_known(names, "name"), "words"))
+    mistyped = nearest(strange.select("name"), known.select("name"))
+    remote = strange.join(mistyped, "name", "left_anti")
+    remote_words, known_words = (
+        store(rows.select("words").where("words != ''").distinct()) for rows in (remote, known)
+    )
+    respelled = lookup(remote, "words", nearest(remote_words, known_words), on="name", how="inner")
+    containers = _containers(remote_words, known_words)
+    contained = lookup(remote, "words", containers, on="words", how="inner")
     return union_all(
         [
             probe(names, "same_name", "name", "name"),
@@ -198,6 +202,7 @@ def _containers(sought: DataFrame, known: DataFrame) -> DataFrame:
     blocks = F.explode(F.transform(later, lambda word: F.xxhash64(first, word)))
     asking = sought.select("words", blocks.alias("block"))
     offered = known.select(F.col("words").alias("candidate"), blocks.alias("block"))
+    offered = sieve(offered, "block", asking)
     sized = lookup(asking, "block", offered.groupBy("block").count(), on="block")
     rarest = sized.groupBy("words").agg(F.min(F.struct("count", "block"))["block"].alias("block"))
     matched = F.reduce(

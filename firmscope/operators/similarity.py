@@ -6,7 +6,8 @@ segment need comparing. Company names share many segments, such as "comercio de"
 makes some blocks crowded on both sides. But taking the shared segment out of two close names
 leaves two close remainders, so a crowded block is cut again by the same rule instead of being
 paired up, this time through the stretch in which its names differ. No match is lost, and the
-comparisons in a block grow only in step with its size.
+comparisons in a block grow only in step with its size. Most segments of the known names meet no
+sought name; they are sieved out before the shuffle.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.operators.joins import lookup, union_all
-from firmscope.storage.scratch import held_briefly, materialize, workspace
+from firmscope.operators.sieves import sieve
+from firmscope.storage.scratch import materialize, workspace
 
 CROWD = 32
 
@@ -66,14 +68,16 @@ def candidate_pairs(
     with workspace() as store:
         while True:
             sought, known = store(_cut(sought, k, shifted=True)), _cut(known, k, shifted=False)
-            with held_briefly(_busy_blocks(sought, crowd)) as busy:
-                crowded = store(_crowded_blocks(busy, known, k, crowd))
+            busy = store(_busy_blocks(sought, crowd))
+            in_demand = sieve(known, "block", busy)
+            crowded = store(_crowded_blocks(busy, in_demand, k, crowd))
             candidates = known.selectExpr("block", "name AS candidate", "rest AS candidate_rest")
-            pairs.append(_by_block(_by_block(sought, crowded, "left_anti"), candidates, "inner"))
+            settled = _by_block(sought, crowded, "left_anti")
+            pairs.append(_by_block(settled, sieve(candidates, "block", settled), "inner"))
             if crowded.isEmpty():
                 break
             sought = _by_block(sought, crowded, "inner").distinct()
-            known = store(_by_block(known, crowded, "inner"))
+            known = store(_by_block(in_demand, crowded, "inner"))
         yield union_all(pairs).select("name", "rest", "candidate", "candidate_rest")
 
 

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -91,6 +91,17 @@ def watching_writes(inspect: Callable[[str], object]) -> Iterator[None]:
         yield
 
 
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each shuffle file that a local session holds just now."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disk.localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path.name] = path.stat().st_size
+    return sizes
+
+
 def scratch_tables(spark: SparkSession) -> set[str]:
     """The names of the intermediate tables that are in the shared folder just now."""
     folder = Path(shared_folder(spark).removeprefix("file:"))

@@ -10,7 +10,16 @@ from firmscope.operators.resolution import resolve_entities
 from firmscope.operators.similarity import candidate_pairs, nearest_names
 from firmscope.queries import sql
 from firmscope.queries.inputs import Inputs
-from tests.support import assert_matches_sql, bag, by_key, make_id, scratch_tables, tables_read_by
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    by_key,
+    make_id,
+    scratch_tables,
+    shuffle_files,
+    tables_read_by,
+    watching_writes,
+)
 
 
 def edit_distance(left, right):
@@ -112,6 +121,22 @@ def test_entries_are_resolved_by_the_most_trusted_method(table):
     assert by_key(resolved, "nome", "entity_id", "method", "n_candidates") == expected
 
 
+def test_companies_that_no_entry_resembles_are_shuffled_only_a_few_times(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(12)
+    firms = [rng.randbytes(16).hex(" ", 4) for _ in range(20_000)]
+    rows = ({"cnpj": make_id(company), "razao_social": name} for company, name in enumerate(firms))
+    expected = {firms[1][1:]: "00000001", firms[2][:9] + firms[2][27:]: "00000002"}
+    entries = table("list_entries", *({"lista": "INPI", "nome": name} for name in expected))
+    before, files = shuffle_files(spark), {}
+    with watching_writes(lambda _: files.update(shuffle_files(spark))):
+        resolved = resolve_entities(entries, table("establishments", *rows))
+    files.update(shuffle_files(spark))
+    assert by_key(resolved, "nome", "root") == expected
+    shuffled = sum(size for name, size in files.items() if name not in before)
+    assert 0 < shuffled / sum(map(len, firms)) < 6
+
+
 def test_no_awkward_entry_is_lost_or_doubled(spark, awkward):
     inputs = Inputs(spark, awkward)
     before = scratch_tables(spark)
