@@ -1,5 +1,6 @@
 """The command line, driven as an operator would drive it."""
 
+import logging
 import re
 import shlex
 
@@ -16,6 +17,15 @@ UPSERT = """upsert --table $OUT/live --release second --filings $DATA/filings.pa
     --legal-forms $DATA/legal_forms.parquet"""
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level():
+    """Undoes the log level that the command line sets for its whole process."""
+    logger = logging.getLogger("firmscope")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 @pytest.fixture
 def run(spark, capsys, data_dir, tmp_path):
     """Runs a command line and returns the rows of the table it prints."""
