derive_closing_dates: keep unchanged establishments out of the joins

Symptom: Dating a registry from 0.05 GB of input wrote 501 MB of shuffle and read 525 MB.
Evidence: Every establishment went through the history self-join, the merge and the dating join, although 6% of the rows have a filing; whole rows were shuffled twice (140 and 148 MB) and their carried columns once more (51 MB).
Fix: Reduce the filings to one row per ID before they meet the snapshot, and merge and date only rows whose ID has a filing, repeats or holds a stale date; the existing size-capped Bloom filter sends all others straight to the output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 700 s, shuffle 4.57 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.44 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 319 -> 173 MB; at 6 GB of input CPU 3004 -> 2032 s, shuffle 30.46 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 8.57 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 478 MB; with hot keys, at 1 GB of input CPU 859 -> 668 s, shuffle 4.57 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.44 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 319 -> 173 MB.

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmscope.domain import ACTIVE
 from firmscope.functions.columns import is_true
 from firmscope.functions.conditions import is_active
 from firmscope.functions.fields import tax_regime, utc_day
@@ -28,33 +29,34 @@ def tax_regime_history(filings: DataFrame, span: timedelta = timedelta(hours=1))
     return runs.where(~on_border).select(columns).unionByName(joined_up.select(columns))
 
 
-def closing_dates(registry: DataFrame, filings: DataFrame) -> DataFrame:
+def closing_dates(registry: DataFrame, filings: DataFrame, flag_changes: bool = False) -> DataFrame:
     """Each valid ID's last ``situacao`` and, if that is inactive, since when (``data_situacao``).
 
     A history starts with the ID's registry row, the one dated latest if there are several, and goes
     on with its filings. A reopening clears the date, and moving between inactive statuses keeps
-    it. Two aggregations find it, so no history is ever gathered in one task.
+    it. Both tables are aggregated by ID first, so their join adds no shuffle and meets no hot key.
+
+    ``flag_changes`` adds ``may_change``. It is false for an ID that has no filing and a single
+    registry row, which already holds the right date.
     """
     latest_first = F.struct(
         F.isnull("data_situacao"), -F.unix_date("data_situacao"), F.isnull("situacao"), "situacao"
     )
-    stored = F.min_by(F.struct("situacao", "data_situacao"), latest_first).alias("state")
-    snapshot = with_valid_ids(registry).groupBy("cnpj").agg(stored)
-    filed = (
-        with_valid_ids(filings)
-        .groupBy("cnpj", "filed_at")
-        .agg(F.max_by("situacao", "filing_id").alias("situacao"))
-        .select("cnpj", "situacao", utc_day("filed_at"), F.unix_micros("filed_at"))
-    )
-    states = snapshot.select("cnpj", "state.*", F.lit(-(2**63)).alias("moment")).union(filed)
-    ends = states.groupBy("cnpj").agg(
-        F.max_by("situacao", "moment").alias("last"),
-        F.max(F.when(is_active(), F.col("moment"))).alias("last_active"),
+    stored = F.min_by(F.struct("situacao", "data_situacao"), latest_first).alias("stored")
+    snapshot = with_valid_ids(registry).groupBy("cnpj").agg(stored, F.count("*").alias("n_rows"))
+    status, date = F.col("stored.situacao"), F.col("stored.data_situacao")
+    last = F.when(F.col("n_states") > 0, F.col("last")).otherwise(status)
+    stayed_closed = (status != ACTIVE) & ~is_true("filed_active")
+    since = F.when(stayed_closed, date).otherwise(F.col("closed_on"))
+    closings = (
+        snapshot.join(_filed_outcomes(filings), "cnpj", "full")
+        .withColumn("situacao", last)
+        .withColumn("data_situacao", F.when(~is_active(), since))
     )
-    for_good = ~is_active() & ~is_true(F.col("moment") < F.col("last_active"))
-    since = F.min_by("data_situacao", F.when(for_good & F.isnotnull("last"), F.col("moment")))
-    closings = lookup(states, "cnpj", ends, on="cnpj").groupBy("cnpj", "last").agg(since)
-    return closings.toDF("cnpj", "situacao", "data_situacao")
+    redated = ~F.col("data_situacao").eqNullSafe(date)
+    may_change = F.isnotnull("n_states") | (F.col("n_rows") > 1) | redated
+    flags = [may_change.alias("may_change")] if flag_changes else []
+    return closings.select("cnpj", "situacao", "data_situacao", *flags)
 
 
 def with_closing_dates(registry: DataFrame, closings: DataFrame) -> DataFrame:
@@ -65,6 +67,30 @@ def with_closing_dates(registry: DataFrame, closings: DataFrame) -> DataFrame:
     return dated.withColumn("data_situacao", date).drop("_closing")
 
 
+def _filed_outcomes(filings: DataFrame) -> DataFrame:
+    """Per valid ID, the ``last`` status filed and the first inactive day after the last active one.
+
+    Two aggregations find that day, so no history is ever gathered in one task.
+    """
+    states = (
+        with_valid_ids(filings)
+        .groupBy("cnpj", "filed_at")
+        .agg(F.max_by("situacao", "filing_id").alias("situacao"))
+    )
+    active = states.where(is_active()).groupBy("cnpj").agg(F.max("filed_at").alias("last_active"))
+    for_good = ~is_active() & ~is_true(F.col("filed_at") < F.col("last_active"))
+    return (
+        lookup(states, "cnpj", active, on="cnpj")
+        .groupBy("cnpj")
+        .agg(
+            F.count("filed_at").alias("n_states"),
+            F.max_by("situacao", "filed_at").alias("last"),
+            F.bool_or(F.isnotnull("last_active")).alias("filed_active"),
+            F.min(F.when(for_good, utc_day("filed_at"))).alias("closed_on"),
+        )
+    )
+
+
 def _runs_within_slices(filings: DataFrame, span: timedelta) -> DataFrame:
     """Runs cut at slice borders; ``valid_to`` is null for the last run of a slice."""
     last_word = (F.max_by(option, "filing_id") for option in ("opcao_mei", "opcao_simples"))

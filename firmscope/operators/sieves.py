@@ -7,6 +7,8 @@ each column of its slot. The table has a bounded size, so it can be broadcast wh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.identifiers import plain_spelling
+
 BIT_COLUMNS = ("_bits0", "_bits1", "_bits2", "_bits3")
 
 # With this many keys in a slot, fewer than one in a hundred other keys passes.
@@ -21,6 +23,27 @@ def sieve(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
     An exact join has to follow. ``wanted`` is counted at once, so it should be cheap to read.
     """
+    table, passes = _bloom_filter(key, wanted)
+    # Were this an inner join, the optimizer would move a semi-join that follows it ahead of it.
+    return df.join(table, passes, "left_semi")
+
+
+def split_by_id(df: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ID may be a plain ``cnpj`` of ``wanted``, and those whose ID cannot be.
+
+    Each row is in exactly one part, and only the first needs an exact join. Both parts scan ``df``
+    and neither shuffles it. ``wanted`` is counted at once, as for ``sieve``.
+    """
+    table, passes = _bloom_filter("_key", wanted.select(F.col("cnpj").alias("_key")))
+    keyed = df.withColumn("_key", plain_spelling())
+    return (
+        keyed.join(table, passes, "left_semi").drop("_key"),
+        keyed.join(table, passes, "left_anti").drop("_key"),
+    )
+
+
+def _bloom_filter(key: str, wanted: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The table of slots, and the conditions on which it joins a row whose ``key`` passes."""
     slots = min(wanted.count() // KEYS_PER_SLOT + 1, MAX_SLOTS)
     value = F.col(key).cast(wanted.schema[key].dataType)
     slot = F.pmod(F.hash(value), F.lit(slots))
@@ -29,8 +52,7 @@ def sieve(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         *(F.bit_or(bit).alias(name) for name, bit in bits.items())
     )
     passes = [F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()]
-    # Were this an inner join, the optimizer would move a semi-join that follows it ahead of it.
-    return df.join(F.broadcast(table), [slot == F.col("_slot"), *passes], "left_semi")
+    return F.broadcast(table), [slot == F.col("_slot"), *passes]
 
 
 def _bit(value: Column, index: int) -> Column:

@@ -8,8 +8,10 @@ from firmscope.operators.cleaning import without_valid_id
 from firmscope.operators.debt import attach_debt
 from firmscope.operators.filings import assemble_registry, current_states, merge_states
 from firmscope.operators.history import closing_dates, with_closing_dates
+from firmscope.operators.joins import no_rows
 from firmscope.operators.matching import refresh_markers
 from firmscope.operators.quality import invalid_rows
+from firmscope.operators.sieves import split_by_id
 from firmscope.sources.tables import CORE_COLUMNS, read_declared, scan_registry, table_path
 from firmscope.storage.files import check_output, exists, refuse_overlap
 from firmscope.storage.provenance import file_listing, fingerprint
@@ -82,14 +84,21 @@ def run_upsert(
 def run_closing_dates(
     spark: SparkSession, registry_path: str, filings_path: str, output_path: str
 ) -> DataFrame:
-    """Write the registry merged with the filings and dated; return each ID's ``closing_dates``."""
+    """Write the registry merged with the filings and dated; return each ID's ``closing_dates``.
+
+    Only the rows of IDs that may change are shuffled. The others go straight to the output.
+    """
     check_output(spark, output_path, [registry_path, filings_path])
     registry = scan_registry(spark, registry_path, required=[*CORE_COLUMNS, "data_situacao"])
     filings = read_declared(spark, "filings", filings_path)
-    closings = materialize(closing_dates(registry, filings))
+    closings = materialize(closing_dates(registry, filings, flag_changes=True))
+    changes = closings.where("may_change").drop("may_change")
+    affected, others = split_by_id(registry, changes)
     with held_briefly(current_states(filings)) as states:
-        write_table(with_closing_dates(merge_states(registry, states), closings), output_path)
-    return closings
+        dated = with_closing_dates(merge_states(affected, states), changes)
+        kept = merge_states(others, no_rows(spark, states.schema))
+        write_table(dated.unionByName(kept), output_path)
+    return closings.drop("may_change")
 
 
 def run_validation(spark: SparkSession, registry_path: str, output_path: str) -> DataFrame:

@@ -102,6 +102,15 @@ def shuffle_files(spark: SparkSession) -> dict[str, int]:
     return sizes
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` in a local session and return the number of bytes that it wrote to shuffles."""
+    before, files = shuffle_files(spark), {}
+    with watching_writes(lambda _: files.update(shuffle_files(spark))):
+        job()
+    files.update(shuffle_files(spark))
+    return sum(size for name, size in files.items() if name not in before)
+
+
 def scratch_tables(spark: SparkSession) -> set[str]:
     """The names of the intermediate tables that are in the shared folder just now."""
     folder = Path(shared_folder(spark).removeprefix("file:"))

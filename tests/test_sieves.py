@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.operators import sieves
-from tests.support import bag
+from tests.awkward import BAD_IDS
+from tests.support import bag, make_id, punctuated
 
 
 @pytest.mark.parametrize(("max_slots", "most_others"), [(sieves.MAX_SLOTS, 190), (1, 19_000)])
@@ -20,3 +21,18 @@ def test_keys_may_repeat_or_be_null_or_missing(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", 3)], "key string, n int")
     assert bag(sieves.sieve(rows, "key", rows.where("n < 3"))) == {("a", 1): 2, (None, 2): 1}
     assert sieves.sieve(rows, "key", rows.where("n > 3")).isEmpty()
+
+
+@pytest.mark.parametrize(("max_slots", "n_wanted"), [(sieves.MAX_SLOTS, 200), (1, 200), (1, 0)])
+def test_a_split_by_id_neither_loses_nor_repeats_a_row(table, monkeypatch, max_slots, n_wanted):
+    def registry(ids):
+        rows = table("establishments", *({"cnpj": cnpj} for cnpj in ids))
+        return rows.withColumn("_id", F.lit("a column of its own"))
+
+    monkeypatch.setattr(sieves, "MAX_SLOTS", max_slots)
+    wanted = [make_id(company) for company in range(n_wanted)]
+    spelled = [*wanted, *wanted, *map(punctuated, wanted), *(f" '{cnpj}" for cnpj in wanted)]
+    rows = registry([*spelled, *BAD_IDS, *(make_id(company, 2) for company in range(200))])
+    likely, others = sieves.split_by_id(rows, registry(wanted * 2))
+    assert bag(likely) >= bag(registry(spelled))
+    assert bag(likely) + bag(others) == bag(rows)
