@@ -19,30 +19,40 @@ from firmscope.operators.ordering import running_total, top, top_per_group
 DEBT_COLUMNS = ("divida", *DEBT_CATEGORIES, "qtd_inscricoes_uniao")
 
 
-def distinct_entries(debts: DataFrame, *columns: ColumnOrName) -> DataFrame:
+def distinct_entries(
+    debts: DataFrame, *columns: ColumnOrName, id_type: str = "string"
+) -> DataFrame:
     """The number, valid ID and ``columns`` of each entry, once. Works on streams too."""
-    entries = with_valid_ids(debts).select("inscricao_id", "cnpj", *columns)
+    entries = with_valid_ids(debts).select("inscricao_id", F.col("cnpj").cast(id_type), *columns)
     # Copies agree in everything. With the text in the key Spark can hash them instead of sorting.
-    text = [name for name, kind in entries.dtypes if kind == "string"]
-    return entries.dropDuplicates(["inscricao_id", *text])
+    text = [name for name, kind in entries.dtypes if kind == "string" and name != "cnpj"]
+    return entries.dropDuplicates(["inscricao_id", "cnpj", *text])
 
 
-def debt_by_id(debts: DataFrame) -> DataFrame:
-    """Per debtor: entries, total, components and what blocks the incentive. Works on streams."""
+def debt_by_id(debts: DataFrame, id_type: str = "string") -> DataFrame:
+    """Per debtor: entries, total, components and what blocks the incentive. Works on streams.
 
-    def owed_where(flag: str) -> Column:
-        return money_sum(F.when(F.col(flag), F.col("valor")))
+    ``cnpj`` has ``id_type``. A 'long' shuffles fewer bytes; text is ready for a join by ID.
+    """
 
-    in_category = ((F.col("categoria") == name).alias(f"is_{name}") for name in DEBT_CATEGORIES)
+    def owed_where(condition: Column) -> Column:
+        # Partial sums of zeros compress better in the shuffle than partial sums of nothing.
+        return money_sum(F.when(condition, F.col("valor")).otherwise(0))
+
+    category = F.array_position(F.lit(list(DEBT_CATEGORIES)), F.col("categoria")).alias("category")
+    components = (
+        owed_where(F.col("category") == position).alias(name)
+        for position, name in enumerate(DEBT_CATEGORIES, start=1)
+    )
     return (
-        distinct_entries(debts, "valor", is_blocking().alias("blocks"), *in_category)
+        distinct_entries(debts, "valor", is_blocking().alias("blocks"), category, id_type=id_type)
         .groupBy("cnpj")
         .agg(
             F.count("*").alias("n_entries"),
             money_sum("valor").alias("divida"),
-            *(owed_where(f"is_{name}").alias(name) for name in DEBT_CATEGORIES),
+            *components,
             F.count_if("blocks").alias("n_blocking"),
-            owed_where("blocks").alias("blocking_total"),
+            owed_where(F.col("blocks")).alias("blocking_total"),
         )
         .withColumn("regular", F.col("n_blocking") == 0)
     )

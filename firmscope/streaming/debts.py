@@ -1,20 +1,24 @@
 """Jobs over the stream of federal debt entries. ``folder`` and ``every`` are as for filings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.domain import CLOSED
 from firmscope.functions.columns import money_sum
 from firmscope.functions.conditions import is_blocking
+from firmscope.functions.identifiers import ID_LENGTH
 from firmscope.operators.cleaning import with_valid_ids
 from firmscope.operators.debt import debt_by_id, distinct_entries
 from firmscope.operators.filings import RECENCY
+from firmscope.storage.files import exists, write_text_file
 from firmscope.streaming.runner import StreamJob, start_upserts
 
 
 def start_debt_totals(debts: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each debtor's total, components and regularity."""
-    return start_upserts(debt_by_id(debts), ["cnpj"], folder, every)
+    totals = debt_by_id(debts, _state_id_type(debts.sparkSession, folder))
+    plain_id = F.lpad(F.col("cnpj").cast("string"), ID_LENGTH, "0")
+    return start_upserts(totals.withColumn("cnpj", plain_id), ["cnpj"], folder, every)
 
 
 def start_closed_debtors(
@@ -46,3 +50,16 @@ def start_closed_debtors(
         "blocking_total",
     )
     return start_upserts(updates, ["cnpj"], folder, every, keep="closed_at IS NOT NULL")
+
+
+def _state_id_type(spark: SparkSession, folder: str) -> str:
+    """The type of the IDs in a job's state, which Spark cannot change once it has a checkpoint.
+
+    A new job takes numbers and notes that in its folder. A checkpoint without the note holds text.
+    """
+    note = f"{folder}/_numeric_ids"
+    if not exists(spark, note):
+        if exists(spark, f"{folder}/checkpoint"):
+            return "string"
+        write_text_file(spark, note, "")
+    return "long"

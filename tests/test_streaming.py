@@ -2,6 +2,7 @@
 
 import random
 import re
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,13 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from firmscope.domain import DEBT_CATEGORIES
 from firmscope.operators.cleaning import without_valid_id
+from firmscope.operators.debt import debt_by_id
 from firmscope.operators.filings import current_states
 from firmscope.queries import streams
 from firmscope.sources.tables import read_table, table_path
 from firmscope.streaming import jobs
 from firmscope.streaming.filings import start_scoring
-from firmscope.streaming.runner import read_stream
+from firmscope.streaming.runner import read_stream, start_upserts
 from firmscope.streaming.tables import AppendTable, UpsertTable
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -24,8 +27,10 @@ from tests.support import (
     bag,
     instant,
     make_id,
+    punctuated,
     run_sql,
     scratch_tables,
+    shuffled_bytes,
     write_tables,
 )
 
@@ -83,6 +88,58 @@ def test_a_job_that_dies_after_storing_a_batch_resumes_exactly(spark, tmp_path,
         assert bag(final) == bag(current_states(filings), *final.columns)
 
 
+def totals_with_text_ids(spark, tables, out):
+    debts = read_stream(spark, "debt_entries", table_path(tables, "debt_entries"))
+    return start_upserts(debt_by_id(debts), ["cnpj"], out)
+
+
+def test_debt_totals_shuffle_less_than_with_text_ids(spark, tmp_path):
+    def moved_by(start, out):
+        return shuffled_bytes(spark, lambda: start(spark, tables, str(tmp_path / out)).result())
+
+    rng = random.Random(2)
+    entries = [
+        {"inscricao_id": number, "cnpj": make_id(rng.randrange(10**8), rng.randrange(100))}
+        | {"categoria": rng.choice(DEBT_CATEGORIES), "valor": Decimal(rng.randrange(1000))}
+        for number in range(5000)
+    ]
+    tables = write_tables(tmp_path / "tables", debt_entries=entries)
+    assert 0 < moved_by(jobs.debt_totals, "new") < 0.95 * moved_by(totals_with_text_ids, "text")
+
+
+@pytest.mark.parametrize("begin", [jobs.debt_totals, totals_with_text_ids])
+def test_debt_totals_of_odd_entries_resume_from_either_kind_of_state(spark, tmp_path, begin):
+    def deliver(name, entries):
+        columns = "inscricao_id", "cnpj", "categoria", "situacao_debito", "valor"
+        rows = arrow_table("debt_entries", (dict(zip(columns, entry)) for entry in entries))
+        pq.write_table(rows, arrivals / f"{name}.parquet")
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    arrivals = Path(table_path(tables, "debt_entries"))
+    arrivals.mkdir(parents=True)
+    zeros, nines = "0" * 14, "9" * 14
+    entries = [
+        (1, make_id(1), "fgts", "SUSPENSO", Decimal(5)),
+        (2, zeros, None, None, None),
+        (3, None, "fgts", None, Decimal(1)),
+        (4, "n/d", "fgts", None, Decimal(1)),
+        (5, make_id(1).lstrip("0"), "fgts", None, Decimal(1)),
+    ]
+    later = [
+        (1, punctuated(make_id(1)), "fgts", "SUSPENSO", Decimal(5)),
+        (1, nines, "previdenciario", "GARANTIDO", Decimal(-2)),
+        *[(None, make_id(1), "outra", "", Decimal(7))] * 2,
+    ]
+    deliver("first", entries * 2)
+    begin(spark, tables, out).result()
+    deliver("second", entries + later)
+    assert bag(jobs.debt_totals(spark, tables, out).result()) == {
+        (make_id(1), 2, 12, 0, 0, 5, 1, 7, False): 1,
+        (zeros, 1, 0, 0, 0, 0, 1, 0, False): 1,
+        (nines, 1, -2, -2, 0, 0, 0, 0, True): 1,
+    }
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     tables = str(tmp_path / "tables")
     arrivals = deliveries(tables, ["filings"], parts=2)
