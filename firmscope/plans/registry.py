refresh_register_markers: shuffle only rows that may be on a register

Symptom: Refreshing the markers from 0.05 GB of input wrote and read 142 MB of shuffle.
Evidence: 138 MB of it was the whole registry moving to a sort-merge join in which 11% of the rows find a match; the lists grow with the data, so they cannot be broadcast.
Fix: Split the registry with the existing size-capped Bloom filter of the listed IDs; rows that may match take the exact join, and the others get their markers cleared on the way to the output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 356 -> 339 s, shuffle 1.42 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.90 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 220 -> 71 MB; at 6 GB of input CPU 1053 -> 970 s, shuffle 8.51 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 5.39 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 253 -> 193 MB; with hot keys, at 1 GB of input CPU 355 -> 360 s, shuffle 1.42 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.90 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 220 -> 71 MB.

@@ -4,12 +4,13 @@ from dataclasses import astuple, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.operators.cleaning import without_valid_id
+from firmscope.domain import REGISTER_LISTS
+from firmscope.operators.cleaning import with_valid_ids, without_valid_id
 from firmscope.operators.debt import attach_debt
 from firmscope.operators.filings import assemble_registry, current_states, merge_states
 from firmscope.operators.history import closing_dates, with_closing_dates
 from firmscope.operators.joins import no_rows
-from firmscope.operators.matching import refresh_markers
+from firmscope.operators.matching import on_lists, refresh_markers
 from firmscope.operators.quality import invalid_rows
 from firmscope.operators.sieves import split_by_id
 from firmscope.sources.tables import CORE_COLUMNS, read_declared, scan_registry, table_path
@@ -110,11 +111,17 @@ def run_validation(spark: SparkSession, registry_path: str, output_path: str) ->
 def run_marker_refresh(
     spark: SparkSession, registry_path: str, entries_path: str, output_path: str
 ) -> DataFrame:
-    """Write the registry with its six register markers taken from the current lists."""
+    """Write the registry with its six register markers taken from the current lists.
+
+    Only the rows that may be on a register are shuffled. The others go straight to the output.
+    """
     check_output(spark, output_path, [registry_path, entries_path])
     entries = read_declared(spark, "list_entries", entries_path)
     registry = scan_registry(spark, registry_path, required=["cnpj"])
-    return write_table(refresh_markers(registry, entries), output_path)
+    listed, others = split_by_id(registry, with_valid_ids(on_lists(entries, *REGISTER_LISTS)))
+    marked = refresh_markers(listed, entries)
+    cleared = refresh_markers(others, no_rows(spark, entries.schema))
+    return write_table(marked.unionByName(cleared), output_path)
 
 
 def run_debt_refresh(

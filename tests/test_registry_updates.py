@@ -9,9 +9,12 @@ import pytest
 from firmscope.domain import ACTIVE, CLOSED
 from firmscope.operators.filings import current_states, merge_states
 from firmscope.operators.history import closing_dates, with_closing_dates
-from firmscope.plans.registry import run_closing_dates
+from firmscope.operators.matching import REGISTER_MARKERS, refresh_markers
+from firmscope.plans.registry import run_closing_dates, run_marker_refresh
 from firmscope.queries.inputs import Inputs
 from firmscope.sources.tables import table_path
+from firmscope.storage.sinks import write_table
+from tests.awkward import BAD_IDS
 from tests.support import bag, instant, make_id, punctuated, shuffled_bytes, write_tables
 
 ROWS, NAME_BYTES = 2000, 2000
@@ -97,3 +100,41 @@ def test_the_dated_registry_is_what_joining_every_row_gives(spark, request, tmp_
     expected = with_closing_dates(merged, closing_dates(registry, filings))
     written = spark.read.parquet(str(tmp_path / "out"))
     assert written.dtypes == expected.dtypes and bag(written) == bag(expected)
+
+
+def test_a_few_list_entries_do_not_shuffle_the_whole_registry(spark, wide_rows, tmp_path):
+    entries = [{"cnpj": make_id(n), "lista": "PAT"} for n in range(0, ROWS, 50)]
+    on_no_register = [{"cnpj": make_id(n), "lista": "MCTI"} for n in range(ROWS)]
+    folder = write_tables(
+        tmp_path / "tables", establishments=wide_rows, list_entries=entries + on_no_register
+    )
+    arguments = paths(folder, "list_entries", tmp_path)
+    moved = shuffled_bytes(spark, lambda: run_marker_refresh(spark, *arguments))
+    assert 0 < moved < ROWS * NAME_BYTES / 4
+    flags = bag(spark.read.parquet(arguments[2]), "flag_pat")
+    assert flags == {(True,): len(entries), (False,): ROWS - len(entries)}
+
+
+def test_stored_markers_are_cleared_on_unlisted_and_odd_rows(spark, tmp_path):
+    listed = [make_id(1), make_id(1), punctuated(make_id(1)), f" '{make_id(1)}\n"]
+    unlisted = [make_id(1, 2), make_id(2), make_id(2), *BAD_IDS]
+    rows = [{"cnpj": cnpj} | dict.fromkeys(REGISTER_MARKERS, True) for cnpj in listed + unlisted]
+    entries = [{"cnpj": cnpj, "lista": "CEIS"} for cnpj in [*listed, *BAD_IDS]]
+    entries += [{"cnpj": make_id(2), "lista": name} for name in (None, "ceis", "MCTI")]
+    folder = write_tables(tmp_path / "tables", establishments=rows, list_entries=entries)
+    refreshed = run_marker_refresh(spark, *paths(folder, "list_entries", tmp_path))
+    assert bag(refreshed, "cnpj", *REGISTER_MARKERS) == Counter(
+        (cnpj, *(cnpj in listed and flag == "flag_ceis" for flag in REGISTER_MARKERS))
+        for cnpj in listed + unlisted
+    )
+
+
+@pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
+def test_the_marked_registry_is_what_joining_every_row_gives(spark, request, tmp_path, tables):
+    inputs = Inputs(spark, request.getfixturevalue(tables))
+    source, entries = str(tmp_path / "in"), table_path(inputs.folder, "list_entries")
+    registry = inputs.registry.drop("flag_pat").withMetadata("porte", {"note": "kept"})
+    expected = refresh_markers(write_table(registry, source), inputs["list_entries"])
+    run_marker_refresh(spark, source, entries, str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.schema == expected.schema.toNullable() and bag(written) == bag(expected)
